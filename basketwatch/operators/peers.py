@@ -51,7 +51,8 @@ def style_clusters(positions: DataFrame, clusters: int = 6, seed: int = 7) -> Da
         .sortWithinPartitions("etf_ticker")
         .withColumn("features", array_to_vector(F.array(point)))
     )
-    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, predictionCol="cluster").fit(points)
+    # Only the row solver copes with fewer distinct points than clusters.
+    model = KMeans(k=clusters, seed=seed, maxIter=50, tol=0.01, solver="row", predictionCol="cluster").fit(points)
     return model.transform(points).drop("features")
 
 
