@@ -19,6 +19,15 @@ DATE_SHAPES = (
     r"\d{4}-\d{2}-\d{2}",
     r"\d{1,2}/\d{1,2}/\d{2,4}",
 )
+# Applied in turn to a lower-cased date, these put its parts in the order year-month-day.
+_TO_ISO_ORDER = (
+    (r"^(\d+)-([a-z]+)-(\d+)", "$3-$2-$1"),
+    (r"^([a-z]+)\D+(\d+)\D+(\d+)", "$3-$1-$2"),
+    (r"^(0?\d|1[012])/(\d+)/(\d+)", "$3-$1-$2"),
+    (r"^(\d+)/(\d+)/(\d+)", "$3-$2-$1"),
+    (r"^\d\d-", "20$0"),
+    (r"^0000-.*", ""),
+)
 _MONTH_NAMES = "january february march april may june july august september october november december".split()
 _MONTHS = {
     **{spelling: number for number, name in enumerate(_MONTH_NAMES, 1) for spelling in (name, name[:3])},
@@ -59,27 +68,13 @@ def utc_date(moment: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(moment) / _SECONDS_PER_DAY).cast("int"))
 
 
-def date_parts(line: Column) -> Column:
-    """The three parts of the leftmost date-shaped text in ``line``; one empty part if it has none."""
-    return F.split(F.lower(F.regexp_extract(line, "|".join(DATE_SHAPES), 0)), "[^a-z0-9]+")
-
-
-def date_from_parts(parts: Column) -> Column:
-    """The date that :func:`date_parts` found, or null if no such day exists.
+def leftmost_date(line: Column) -> Column:
+    """The date that the leftmost date-shaped text of ``line`` stands for; null if no such day exists.
 
     Slashed dates are month first unless that is impossible, and two-digit years mean 20xx.
     """
-    first, second, third = (F.get(parts, index) for index in range(3))
-
-    def iso(year: Column, month: Column, day: Column) -> Column:
-        full_year = F.when(F.length(year) == 2, F.concat(F.lit("20"), year)).when(year != "0000", year)
-        return F.concat(full_year, F.lit("-"), month.cast("string"), F.lit("-"), day)
-
-    return (
-        F.when(first.rlike("^[a-z]"), iso(third, look_up(first, _MONTHS), second))
-        .when(second.rlike("^[a-z]"), iso(third, look_up(second, _MONTHS), first))
-        .when(F.length(first) == 4, iso(first, second, third))
-        .when(F.lpad(first, 2, "0") > "12", iso(third, second, first))
-        .otherwise(iso(third, first, second))
-        .try_cast("date")
-    )
+    text = F.lower(F.regexp_extract(line, "|".join(DATE_SHAPES), 0))
+    for pattern, replacement in _TO_ISO_ORDER:
+        text = F.regexp_replace(text, pattern, replacement)
+    numbers = F.transform(F.split(text, "-"), lambda part: F.coalesce(look_up(part, _MONTHS), part))
+    return F.array_join(numbers, "-").try_cast("date")

@@ -11,7 +11,7 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketwatch.functions.text import look_up
+from basketwatch.functions.text import constant, look_up
 
 # Candidate delimiters; the earlier one wins a tie.
 DELIMITERS = (",", "\t", ";", "|")
@@ -21,6 +21,7 @@ _OPEN_QUOTE = r'"[^"]*+(?:""[^"]*+)*+'
 _CELL = rf'(?:{_OPEN_QUOTE}"|(?!")[^{{d}}\r\n]*+)'
 _SOUND_RECORD = rf"{_CELL}(?:{{d}}{_CELL})*+(?![^\r\n])"
 _BROKEN_RECORD = rf"(?:{_CELL}{{d}})*+{_OPEN_QUOTE}[^\r\n]*+"
+_RECORD = rf'(?=[^\r\n])(?:((?>[^"\r\n]*)(?!")|{_SOUND_RECORD})|{_BROKEN_RECORD})'
 
 
 def _pattern(template: str, delimiter: Column) -> Column:
@@ -29,15 +30,11 @@ def _pattern(template: str, delimiter: Column) -> Column:
 
 def sniff_delimiter(header_line: Column) -> Column:
     """The delimiter that occurs most often in a header line."""
-    tallies = (
-        F.struct(
-            F.length(F.replace(header_line, F.lit(delimiter))).alias("remaining"),
-            F.lit(preference).alias("preference"),
-            F.lit(delimiter).alias("delimiter"),
-        )
-        for preference, delimiter in enumerate(DELIMITERS)
-    )
-    return F.least(*tallies)["delimiter"]
+
+    def tally(delimiter: Column, preference: Column) -> Column:
+        return F.struct(F.length(F.replace(header_line, delimiter)), preference, delimiter.alias("delimiter"))
+
+    return F.array_min(F.transform(constant(list(DELIMITERS), "array<string>"), tally))["delimiter"]
 
 
 def split_records(text: Column, delimiter: Column) -> Column:
@@ -45,7 +42,12 @@ def split_records(text: Column, delimiter: Column) -> Column:
 
     Empty lines are skipped. A record with broken or unclosed quoting becomes the empty string.
     """
-    return F.regexp_extract_all(text, _pattern(rf"(?=[^\r\n])(?:({_SOUND_RECORD})|{_BROKEN_RECORD})", delimiter), 1)
+    return F.regexp_extract_all(text, _pattern(_RECORD, delimiter), 1)
+
+
+def first_record(text: Column, delimiter: Column) -> Column:
+    """The first of :func:`split_records`, found without reading the others."""
+    return F.call_function("regexp_extract", text, _pattern(_RECORD, delimiter))
 
 
 def split_cells(record: Column, delimiter: Column) -> Column:

@@ -7,9 +7,9 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from basketwatch.functions.text import column, strip
+from basketwatch.functions.text import SPACE, column, unless_empty
 
-_DECIMAL_NUMBER = r"^[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z"
+_DECIMAL_NUMBER = rf"^{SPACE}*([+-]?(?>\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?){SPACE}*\z"
 _WHOLE_FROM = 2.0**53
 _FRACTION_UNITS = 1e9
 
@@ -64,11 +64,18 @@ def percent_text(fraction: Column | str, decimals: int) -> Column:
     return F.format_string(f"%.{decimals}f%%", column(fraction) * 100)
 
 
-def parse_number(cell: Column | str) -> Column:
-    """A cell such as ``$1,200.50`` or ``5%`` as a number; null if it is not a plain decimal."""
-    for decoration in ",$%":
-        cell = F.replace(cell, F.lit(decoration))
-    return F.regexp_substr(strip(cell), F.lit(_DECIMAL_NUMBER)).cast("double")
+def parse_numbers(cells: Column) -> Column:
+    """An array of cells such as ``$1,200.50`` or ``5%`` as numbers.
+
+    Anything but a plain decimal is null, even ``5d`` or ``NaN``, which a cast would accept.
+    """
+
+    def digits(cell: Column) -> Column:
+        for decoration in ",$%":
+            cell = F.replace(cell, F.lit(decoration))
+        return F.regexp_extract(cell, _DECIMAL_NUMBER, 1)
+
+    return F.transform(F.transform(cells, digits), lambda text: unless_empty(text).cast("double"))
 
 
 def median_of_sorted(values: Column | str) -> Column:

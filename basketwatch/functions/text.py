@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import operator
 import re
 from collections.abc import Iterable, Mapping
@@ -36,7 +37,10 @@ def strip(text: Column | str) -> Column:
 
 def normal_ticker(ticker: Column | str) -> Column:
     """The one spelling under which issuers' tickers are compared: stripped and upper-cased."""
-    return F.upper(strip(ticker))
+    ticker = column(ticker)
+    # Stripping costs more than scanning, and a ticker with printable ASCII at both ends needs none.
+    is_bare = ticker.between("!", "~") & F.substring(ticker.cast("binary"), -1, 1).between(b"!", b"~")
+    return F.upper(F.when(is_bare, ticker).otherwise(strip(ticker)))
 
 
 def or_empty(text: Column | str) -> Column:
@@ -51,7 +55,7 @@ def unless_empty(text: Column | str) -> Column:
 
 def first_match(text: Column | str, pattern: str) -> Column:
     """Group 1 of the first match of ``pattern``, or null."""
-    return unless_empty(F.regexp_extract(text, pattern, 1))
+    return F.get(F.regexp_extract_all(text, F.lit(pattern), 1), 0)
 
 
 def any_of(phrases: Iterable[str]) -> str:
@@ -61,7 +65,7 @@ def any_of(phrases: Iterable[str]) -> str:
 
 def contains_any(text: Column, phrases: Iterable[str]) -> Column:
     """Whether ``text`` contains one of the phrases exactly."""
-    return reduce(operator.or_, (text.contains(phrase) for phrase in phrases), F.lit(False))
+    return reduce(operator.or_, (F.contains(text, F.lit(phrase)) for phrase in phrases), F.lit(False))
 
 
 def mentions_any(text: Column | str, phrases: Iterable[str]) -> Column:
@@ -69,11 +73,20 @@ def mentions_any(text: Column | str, phrases: Iterable[str]) -> Column:
     return column(text).rlike(f"(?iu){any_of(phrases)}")
 
 
-def look_up(key: Column, table: Mapping[str, object]) -> Column:
+def constant(value: list | dict, data_type: str) -> Column:
+    """A list or dict as one literal. ``lit`` would make a call to the JVM for every element."""
+    return F.from_json(F.lit(json.dumps(value)), data_type)
+
+
+def look_up(key: Column, table: Mapping[str, object], value_type: str = "string") -> Column:
     """The value that a small constant table has for ``key``, or null."""
-    if not table:
-        return F.lit(None).cast("string")
-    return F.try_element_at(F.map_from_arrays(F.lit(list(table)), F.lit(list(table.values()))), key)
+    return F.try_element_at(constant(dict(table), f"map<string, {value_type}>"), key)
+
+
+def split_lines(text: Column) -> Column:
+    """The lines of ``text``. Plain replacements are several times faster than splitting on a pattern."""
+    line_feed = F.lit("\n")
+    return F.split(F.replace(F.replace(text, F.lit("\r\n"), line_feed), F.lit("\r"), line_feed), line_feed)
 
 
 def base_name(path: Column | str) -> Column:

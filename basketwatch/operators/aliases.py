@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.functions.numbers import or_zero, rounded
-from basketwatch.functions.text import look_up, strip
+from basketwatch.functions.text import constant, look_up, strip
 from basketwatch.operators.layouts import header_texts
 from basketwatch.operators.skew import lookup, top_per_group
 from basketwatch.schemas import HOLDING_COLUMNS
@@ -121,5 +121,5 @@ def _spelling_likeness(aliases: Mapping[str, str]) -> Column:
     def likeness(alias: Column) -> Column:
         return 1 - F.levenshtein(F.lower("header"), F.lower(alias)) / F.greatest(F.length("header"), F.length(alias), F.lit(1))
 
-    spellings = F.filter(F.lit(list(aliases)).cast("array<string>"), lambda alias: look_up(alias, aliases) == F.col("field"))
+    spellings = F.filter(constant(list(aliases), "array<string>"), lambda alias: look_up(alias, aliases) == F.col("field"))
     return F.array_max(F.transform(spellings, likeness))

@@ -8,13 +8,13 @@ from pyspark.sql import functions as F
 from basketwatch import rules
 from basketwatch.functions import urls
 from basketwatch.functions.text import (
-    LINE_BREAK,
     SPACE,
     base_name,
     contains_any,
     decode_text,
     first_match,
     look_up,
+    split_lines,
     strip,
 )
 from basketwatch.operators.skew import lookup
@@ -76,9 +76,9 @@ def with_validity(rows: DataFrame, content: Column, extension: Column) -> DataFr
     Servers answer errors with tiny bodies, web pages or JSON, often under the name that was asked for.
     """
     opening = F.regexp_extract(decode_text(content), rf"^(?:{SPACE}*+[^\r\n]++){{0,{_SAMPLE_LINES}}}", 0)
-    opening_lines = F.array_remove(F.transform(F.split(opening, LINE_BREAK), lambda line: strip(line)), "")
+    opening_lines = F.array_remove(F.transform(split_lines(opening), lambda line: strip(line)), "")
     sample = F.lower(F.array_join("_opening_lines", ""))
-    least_bytes = F.coalesce(look_up(extension, rules.MIN_BYTES_BY_EXTENSION), F.lit(rules.MIN_FILE_BYTES))
+    least_bytes = F.coalesce(look_up(extension, rules.MIN_BYTES_BY_EXTENSION, "int"), F.lit(rules.MIN_FILE_BYTES))
     validity = (
         F.when(F.length(content) < least_bytes, "too_small")
         .when(contains_any(sample, ["<html", "<body"]), "html")

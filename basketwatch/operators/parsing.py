@@ -6,100 +6,115 @@ stage without a shuffle, and Spark skips the steps whose results a job does not
 
 from __future__ import annotations
 
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch import rules
-from basketwatch.functions.dates import date_from_parts, date_parts
-from basketwatch.functions.delimited import sniff_delimiter, split_cells, split_records
-from basketwatch.functions.text import LINE_BREAK, WORD_END, WORD_START, any_of, decode_text, mentions_any
+from basketwatch.functions import delimited
+from basketwatch.functions.dates import leftmost_date
+from basketwatch.functions.numbers import or_zero
+from basketwatch.functions.text import LINE_BREAK, WORD_END, WORD_START, any_of, constant, decode_text, split_lines
 from basketwatch.functions.workbooks import first_sheet
 
-_PARSED_COLUMNS = ("path", "run_date", "etf_ticker", "header_row", "score", "file_date", "table", "read_error")
+_PARSED_COLUMNS = ("path", "run_date", "etf_ticker", "header_row", "score", "header", "table", "read_error", "lines")
 
 
 def parse_files(files: DataFrame) -> DataFrame:
     """One row per inventory file, with:
 
     - ``header_row`` and ``score``: the line that looks most like a header, and how much;
-    - ``file_date``: the date that the file says it describes, if any;
+    - ``header``: its cells, or null;
     - ``table``: the header's cells followed by each record's, or null;
-    - ``read_error``: why there is no table.
+    - ``read_error``: why they are null;
+    - ``file_date``: the date that the file says it describes, if any.
     """
-    return parse_text_files(files).unionByName(parse_workbooks(files))
+    parsed = parse_text_files(files).unionByName(parse_workbooks(files))
+    return parsed.withColumn("file_date", _announced_date(F.col("lines"))).drop("lines")
 
 
 def parse_text_files(files: DataFrame) -> DataFrame:
-    """:func:`parse_files` for the delimited text files among ``files``."""
-    text, header_row, delimiter = F.col("text"), F.col("header_row"), F.col("delimiter")
-    header_line = F.get("lines", header_row)
-    from_header_on = F.element_at(F.split(text, LINE_BREAK, header_row + 1), -1)
+    """The delimited text files among ``files``, parsed, with their lower-cased ``lines`` in place of a date."""
+    text, body, header_row, delimiter = map(F.col, ("text", "body", "header_row", "delimiter"))
+    header_line, is_readable = F.get("lines", header_row), F.isnull("read_error")
     read_error = (
         F.when(~F.is_valid_utf8(F.col("content").cast("string")), "not_utf8")
         .when(header_line == "", "empty_header")
-        .when(F.get("records", 0) == "", "broken_header")
+        .when(F.col("header_record") == "", "broken_header")
     )
-    rows = F.transform(F.array_remove("records", ""), lambda record: split_cells(record, delimiter))
-    fitting_rows = F.filter("rows", lambda cells: F.size(cells) <= F.size(F.get("rows", 0)))
+    records = F.array_remove(delimited.split_records(body, delimiter), "")
+    rows = F.transform(records, lambda record: delimited.split_cells(record, delimiter))
+    fitting_rows = F.filter(rows, lambda cells: F.size(cells) <= F.size("header"))
     decoded = (
         files.where(F.col("ext").isin(*rules.TEXT_EXTENSIONS))
         .withColumn("text", decode_text("content"))
-        .withColumn("lines", F.split(text, LINE_BREAK))
+        .withColumn("lines", split_lines(F.lower(text)))
     )
     return (
-        _with_header(decoded, F.slice("lines", 1, rules.HEADER_TEXT_LINES))
-        .withColumn("delimiter", sniff_delimiter(header_line))
-        .withColumn("records", split_records(from_header_on, delimiter))
-        .withColumns({"rows": rows, "read_error": read_error, "file_date": _as_of_date(F.col("lines"))})
-        .withColumn("table", F.when(F.col("read_error").isNull(), fitting_rows))
+        _with_header_row(decoded, F.slice("lines", 1, rules.HEADER_TEXT_LINES))
+        .withColumn("delimiter", delimited.sniff_delimiter(header_line))
+        .withColumn("body", F.element_at(F.split(text, LINE_BREAK, header_row + 1), -1))
+        .withColumn("header_record", delimited.first_record(body, delimiter))
+        .withColumn("read_error", read_error)
+        .withColumn("header", F.when(is_readable, delimited.split_cells(F.col("header_record"), delimiter)))
+        .withColumn("table", F.when(F.isnotnull("header"), fitting_rows))
         .select(*_PARSED_COLUMNS)
     )
 
 
 def parse_workbooks(files: DataFrame) -> DataFrame:
-    """:func:`parse_files` for the workbooks among ``files``. The old binary ``.xls`` format is not read."""
-    is_xlsx = F.col("ext") == "xlsx"
-    header_lines = F.transform(F.slice("grid", 1, rules.HEADER_SHEET_ROWS), lambda cells: F.array_join(cells, " "))
-    date_lines = F.transform(
-        F.slice("grid", 1, rules.DATE_SHEET_ROWS), lambda cells: F.array_join(F.array_remove(cells, ""), " ")
-    )
-    width = F.coalesce(F.array_size(F.get("grid", F.col("header_row"))), F.lit(0))
-    read_error = (
-        F.when(~is_xlsx, "old_workbook_format")
-        .when(F.col("grid").isNull(), "broken_workbook")
-        .when(width == 0, "empty_header")
-    )
-    filled_rows = F.filter("grid", lambda cells, index: (index >= F.col("header_row")) & (F.size(cells) > 0))
-    table = F.when(width > 0, F.transform(filled_rows, lambda cells: F.slice(cells, 1, width)))
-    opened = files.where(F.col("ext").isin(*rules.WORKBOOK_EXTENSIONS)).withColumn(
-        "grid", first_sheet(F.when(is_xlsx, F.col("content")))
-    )
-    return (
-        _with_header(opened, header_lines)
-        .withColumns({"table": table, "read_error": read_error, "file_date": _as_of_date(date_lines)})
-        .select(*_PARSED_COLUMNS)
-    )
+    """Like :func:`parse_text_files` for the workbooks. The old binary ``.xls`` format is not read."""
+    is_xlsx, header_row = F.col("ext") == "xlsx", F.col("header_row")
+
+    def lines(count: int, cells: Callable[[Column], Column]) -> Column:
+        return F.transform(F.slice("grid", 1, count), lambda row: F.lower(F.array_join(cells(row), " ")))
+
+    header = F.get("grid", header_row)
+    has_header = or_zero(F.array_size(header)) > 0
+    filled_rows = F.filter("grid", lambda cells, index: (index >= header_row) & (F.size(cells) > 0))
+    results = {
+        "header": F.when(has_header, header),
+        "table": F.when(has_header, F.transform(filled_rows, lambda cells: F.slice(cells, 1, F.size(header)))),
+        "read_error": F.when(~is_xlsx, "old_workbook_format")
+        .when(F.isnull("grid"), "broken_workbook")
+        .when(~has_header, "empty_header"),
+        "lines": lines(rules.DATE_SHEET_ROWS, lambda row: F.array_remove(row, "")),
+    }
+    workbooks = files.where(F.col("ext").isin(*rules.WORKBOOK_EXTENSIONS))
+    opened = workbooks.withColumn("grid", first_sheet(F.when(is_xlsx, F.col("content"))))
+    located = _with_header_row(opened, lines(rules.HEADER_SHEET_ROWS, lambda row: row))
+    return located.withColumns(results).select(*_PARSED_COLUMNS)
 
 
 def table_rows(parsed: DataFrame) -> DataFrame:
     """One row per header (``row_no`` 0) and record, its ``cells`` padded to the header's width."""
-    rows = parsed.select(
-        "path", F.size(F.get("table", 0)).alias("width"), F.posexplode_outer("table").alias("row_no", "cells")
-    )
+    widths = parsed.select("path", "table", F.size("header").alias("width"))
+    rows = widths.select("path", "width", F.posexplode_outer("table").alias("row_no", "cells"))
     padding = F.array_repeat(F.lit(""), F.col("width") - F.size("cells"))
-    return rows.where(F.col("row_no").isNotNull()).select("path", "row_no", F.concat("cells", padding).alias("cells"))
+    return rows.dropna(subset="row_no").select("path", "row_no", F.concat("cells", padding).alias("cells"))
+
+
+def _with_header_row(files: DataFrame, lines: Column) -> DataFrame:
+    """Score each lower-cased line by its distinct header keywords; the earliest best line is the header."""
+    whole_keyword = F.lit(f"{WORD_START}{any_of(rules.HEADER_KEYWORDS)}{WORD_END}")
+
+    def line_score(line: Column) -> Column:
+        # The plain search spares nearly all lines the pattern.
+        keywords = F.array_distinct(F.regexp_extract_all(line, whole_keyword, 0))
+        return F.when(_has_any(line, rules.HEADER_KEYWORDS), F.size(keywords))
+
+    score = or_zero(F.array_max("scores"))
+    header_row = or_zero(F.when(score >= rules.MIN_HEADER_SCORE, F.array_position("scores", score) - 1))
+    scored = files.withColumn("scores", F.transform(lines, line_score))
+    return scored.withColumns({"score": score, "header_row": header_row.cast("int")})
 
 
-def _with_header(files: DataFrame, lines: Column) -> DataFrame:
-    """Score each line by its distinct header keywords; the earliest best line is the header."""
-    keyword = F.lit(f"{WORD_START}{any_of(rules.HEADER_KEYWORDS)}{WORD_END}")
-    scores = F.transform(lines, lambda line: F.size(F.array_distinct(F.regexp_extract_all(F.lower(line), keyword, 0))))
-    score = F.coalesce(F.array_max("scores"), F.lit(0))
-    header_row = F.when(score >= rules.MIN_HEADER_SCORE, F.array_position("scores", score) - 1).otherwise(0)
-    return files.withColumn("scores", scores).withColumns({"score": score, "header_row": header_row.cast("int")})
+def _announced_date(lines: Column) -> Column:
+    """The first real date on a lower-cased line that announces one."""
+    announcing = F.filter(lines, lambda line: _has_any(line, rules.DATE_CUES) & ~_has_any(line, rules.DATE_VETOES))
+    return F.get(F.array_compact(F.transform(announcing, leftmost_date)), 0)
 
 
-def _as_of_date(lines: Column) -> Column:
-    """The first real date on a line that announces one."""
-    announcing = F.filter(lines, lambda line: mentions_any(line, rules.DATE_CUES) & ~mentions_any(line, rules.DATE_VETOES))
-    return F.get(F.array_compact(F.transform(F.transform(announcing, date_parts), date_from_parts)), 0)
+def _has_any(line: Column, phrases: Sequence[str]) -> Column:
+    return F.exists(constant(list(phrases), "array<string>"), lambda phrase: F.contains(line, phrase))

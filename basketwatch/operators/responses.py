@@ -14,7 +14,8 @@ from basketwatch.functions.text import contains_any, first_match, mentions_any,
 from basketwatch.operators.files import with_validity
 from basketwatch.operators.links import with_base_score
 from basketwatch.operators.manifest import is_dated, with_attempt_url
-from basketwatch.operators.skew import filter_after, top_per_group
+from basketwatch.operators.costly_rows import filter_after
+from basketwatch.operators.skew import top_per_group
 
 REQUEST_KEY = ["job_id", "attempt", "seq"]
 
@@ -28,58 +29,61 @@ def classify(responses: DataFrame, portal_host: str = rules.PORTAL_HOST) -> Data
     A job's own page (kind ``entry``) is searched for links unless it plainly is a file. For a followed
     link the content outweighs the URL and the status, since issuers get both wrong.
     """
-    content_type, file_url, preview = or_empty("content_type"), F.col("file_url"), F.col("_preview")
-    opening_bytes = F.substring("body", 1, rules.PREVIEW_CHARACTERS * _MAX_BYTES_PER_CHARACTER)
-    opening = F.substring(F.make_valid_utf8(opening_bytes.cast("string")), 1, rules.PREVIEW_CHARACTERS)
-    wide_header = rf"^(?=[^\r\n]*?(?:Ticker|Weight))(?:[^,\r\n]*+,){{{_MIN_HEADER_COMMAS}}}"
-    previewed = responses.withColumns(
-        {
-            "file_url": urls.without_fragment(or_empty("final_url")),
-            "_preview": or_empty(F.when(mentions_any(content_type, ["text", "csv"]), opening)),
-        }
-    ).withColumns(
-        {
-            "_is_csv": contains_any(preview, rules.CSV_MARKERS) | preview.rlike(wide_header),
-            "_is_file": links.is_binary_type(content_type) | links.is_file_url(file_url, portal_host),
-            "_opening": F.lower(F.substring(preview, 1, rules.HTML_PREVIEW_CHARACTERS)),
-        }
-    )
-    is_csv, is_file = F.col("_is_csv"), F.col("_is_file")
-    entry_reason = (
-        F.when(F.col("status").between(400, 599), "http_error").when(is_file, "file").when(is_csv, "csv").otherwise("page")
-    )
+    is_csv, is_file = F.col("looks_like_csv"), F.col("is_binary_type") | F.col("is_file_url")
+    is_error = F.col("status").between(400, 599)
+    entry_reason = F.when(is_error, "http_error").when(is_file, "file").when(is_csv, "csv").otherwise("page")
     reason = (
-        F.when(F.col("status").isNull(), "no_response")
+        F.when(F.isnull("status"), "no_response")
         .when(F.col("kind") == "entry", entry_reason)
         .when(is_csv, "csv")
-        .when(contains_any(F.col("_opening"), rules.HTML_MARKERS), "html")
+        .when(F.col("looks_like_html"), "html")
         .when(is_file, "file")
         .when(F.col("base_score") >= rules.RESPONSE_SCORE_THRESHOLD, "high_score")
         .otherwise("not_download")
     )
+    located = responses.withColumn("file_url", urls.without_fragment(or_empty("final_url")))
+    return (
+        with_base_score(located, F.col("file_url"), F.lit(""), F.col("content_type"), portal_host)
+        .transform(_with_looks)
+        .transform(_with_extension)
+        .select(*responses.columns, "file_url", "extension", reason.alias("reason"))
+        .withColumn("is_download", F.col("reason").isin("csv", "file", "high_score"))
+    )
+
+
+def _with_looks(responses: DataFrame) -> DataFrame:
+    """Add whether a textual response opens like a holdings table and whether it opens like a web page."""
+    opening_bytes = F.substring("body", 1, rules.PREVIEW_CHARACTERS * _MAX_BYTES_PER_CHARACTER)
+    opening = F.substring(F.make_valid_utf8(opening_bytes.cast("string")), 1, rules.PREVIEW_CHARACTERS)
+    wide_header = rf"^(?=[^\r\n]*?(?:Ticker|Weight))(?:[^,\r\n]*+,){{{_MIN_HEADER_COMMAS}}}"
+    preview = F.col("preview")
+    looks = {
+        "looks_like_csv": contains_any(preview, rules.CSV_MARKERS) | preview.rlike(wide_header),
+        "looks_like_html": contains_any(F.col("html_preview"), rules.HTML_MARKERS),
+    }
     return (
-        with_base_score(previewed, file_url, F.lit(""), content_type, portal_host)
-        .withColumns({"reason": reason, "extension": _extension(is_csv | links.is_portal_download(file_url, portal_host))})
-        .select(*responses.columns, "file_url", "extension", "reason", F.col("reason").isin("csv", "file", "high_score").alias("is_download"))
+        responses.withColumn("preview", or_empty(F.when(mentions_any("content_type", ["text", "csv"]), opening)))
+        .withColumn("html_preview", F.lower(F.substring(preview, 1, rules.HTML_PREVIEW_CHARACTERS)))
+        .withColumns(looks)
     )
 
 
-def _extension(is_csv: Column) -> Column:
-    """The extension from the server's file name, else the URL, else the content, else the content type."""
+def _with_extension(responses: DataFrame) -> DataFrame:
+    """Add the extension from the server's file name, else the URL, else the content, else the content type."""
     offered_name = F.coalesce(
         urls.percent_decode(first_match("content_disposition", r"(?i)filename\*=UTF-8''([^;]+)")),
         first_match("content_disposition", r'(?i)filename="?([^";]+)'),
     )
-    url_suffix = urls.suffix(urls.percent_decode(urls.path("file_url")))
+    hints = {"offered_name": offered_name, "url_suffix": urls.suffix(urls.percent_decode(urls.path("file_url")))}
     known = (
-        F.when(offered_name.isNotNull(), urls.suffix(strip(offered_name)))
-        .when(url_suffix.isin(*rules.DOWNLOAD_EXTENSIONS), url_suffix)
-        .when(is_csv, ".csv")
+        F.when(F.isnotnull("offered_name"), urls.suffix(strip("offered_name")))
+        .when(F.col("url_suffix").isin(*rules.DOWNLOAD_EXTENSIONS), F.col("url_suffix"))
+        .when(F.col("is_portal_download") | F.col("looks_like_csv"), ".csv")
         .when(mentions_any("content_type", ["pdf"]), ".pdf")
         .when(mentions_any("content_type", ["csv"]), ".csv")
         .when(mentions_any("content_type", ["sheet", "excel", "officedocument"]), ".xlsx")
     )
-    return F.coalesce(known, F.lit(".bin"))
+    return responses.withColumns(hints).withColumn("extension", F.coalesce(known, F.lit(".bin")))
 
 
 def file_names(classified: DataFrame, jobs: DataFrame) -> DataFrame:

@@ -17,12 +17,9 @@ from pyspark.sql import functions as F
 
 from basketwatch.functions.numbers import or_zero
 from basketwatch.operators.graphs import connected_components
-from basketwatch.operators.skew import lookup, rank_within
+from basketwatch.operators.skew import every_block, lookup, own_block, rank_within
 from basketwatch.session import materialize
 
-# Funds that meet under one key are joined in blocks of about this many, each a task's worth of pairs.
-_BLOCK_SIZE = 500
-
 
 class Overlaps(NamedTuple):
     """``funds`` with their ``model``, ``size`` and number of ``copies``, and the ``links`` between models."""
@@ -55,13 +52,13 @@ def similar_pairs(overlaps: Overlaps) -> DataFrame:
     )
     group_sizes = funds.select(F.col("model").alias("model_b"), "copies").distinct()
     firsts = funds.select(F.col("model").alias("model_a"), F.col("etf_ticker").alias("fund_a"))
-    seconds = funds.select(F.col("model").alias("model_b"), F.col("etf_ticker").alias("fund_b"), _own_block("etf_ticker", "copies"))
+    seconds = funds.select(F.col("model").alias("model_b"), F.col("etf_ticker").alias("fund_b"), own_block("etf_ticker", "copies"))
     in_order = F.col("fund_a") < F.col("fund_b")
     pairs = (
         links.unionByName(among_copies)
         .join(group_sizes, "model_b")
         .join(firsts, "model_a")
-        .select("*", _every_block("copies"))
+        .select("*", every_block("copies"))
         .join(seconds, ["model_b", "block"])
         .where(in_order | (F.col("model_a") != F.col("model_b")))
     )
@@ -116,8 +113,8 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
             "holding_ticker", block, F.col("model").alias(f"model_{side}"), size.alias(f"size_{side}"), remaining.alias(f"remaining_{side}")
         )
 
-    smaller = prefix("a", 2 * threshold / (1 + threshold), _own_block("model", "holders"))
-    larger = prefix("b", threshold, _every_block("holders"))
+    smaller = prefix("a", 2 * threshold / (1 + threshold), own_block("model", "holders"))
+    larger = prefix("b", threshold, every_block("holders"))
     size_a, size_b = F.col("size_a"), F.col("size_b")
     return (
         smaller.join(larger, ["holding_ticker", "block"])
@@ -141,11 +138,3 @@ def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
 def _reaches(threshold: Fraction, shared: Column) -> Column:
     """Compared in whole numbers, so a pair exactly on the threshold is kept."""
     return shared * threshold.denominator >= (F.col("size_a") + F.col("size_b") - shared) * threshold.numerator
-
-
-def _own_block(member: str, group_size: str) -> Column:
-    return F.pmod(F.xxhash64(member), F.ceil(F.col(group_size) / _BLOCK_SIZE)).alias("block")
-
-
-def _every_block(group_size: str) -> Column:
-    return F.explode(F.sequence(F.lit(0), F.ceil(F.col(group_size) / _BLOCK_SIZE) - 1)).alias("block")

@@ -11,7 +11,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketwatch.session import materialize
+from basketwatch.session import materialize, materialize_columnar
+
+# In a join that multiplies rows, a large group is salted into blocks of about this many.
+BLOCK_ROWS = 500
 
 
 def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
@@ -21,9 +24,36 @@ def lookup(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str =
     partition into several tasks, but only if both sides come straight from a shuffle, which a table
     that was just grouped by ``keys`` does not. Joining on the keys' hash as well gives it one.
     """
-    key_hash = F.xxhash64(*keys)
-    joined = rows.withColumn("_key_hash", key_hash).join(per_key.withColumn("_key_hash", key_hash), ["_key_hash", *keys], how)
-    return joined.drop("_key_hash")
+    rows, per_key = (side.withColumn("_key_hash", F.xxhash64(*keys)) for side in (rows, per_key))
+    return rows.join(per_key, ["_key_hash", *keys], how).drop("_key_hash")
+
+
+def own_block(member: str, group_size: str) -> Column:
+    """The salt of one side of a multiplying join: the ``block`` of its group that a member falls in."""
+    return F.pmod(F.xxhash64(member), _block_count(group_size)).alias("block")
+
+
+def every_block(group_size: str) -> Column:
+    """The salt of the other side: one copy of the row for each ``block`` of the group."""
+    return F.explode(F.sequence(F.lit(0), _block_count(group_size) - 1)).alias("block")
+
+
+def _block_count(group_size: str) -> Column:
+    return F.coalesce(F.ceil(F.col(group_size) / BLOCK_ROWS), F.lit(1))
+
+
+def join_many_to_many(left: DataFrame, right: DataFrame, keys: Sequence[str], left_id: str) -> DataFrame:
+    """An inner join that salts the keys with many ``left`` rows, if there are any.
+
+    Adaptive execution looks only at a join's input, so it misses a key whose output is what is large.
+    """
+    sizes = left.groupBy(*keys).agg(F.count("*").alias("_rows"))
+    crowded = materialize_columnar(sizes.where(F.col("_rows") > BLOCK_ROWS))
+    if crowded.isEmpty():
+        return left.join(right, list(keys))
+    left = left.join(crowded, list(keys), "left").select(*left.columns, own_block(left_id, "_rows"))
+    right = right.join(crowded, list(keys), "left").select(*right.columns, every_block("_rows"))
+    return left.join(right, [*keys, "block"]).drop("block")
 
 
 def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
@@ -45,11 +75,11 @@ def rank_within(rows: DataFrame, groups: Sequence[str], order: Sequence[Column |
     """Add every row's ``rank`` in its group, from 1, and the ``group_size``.
 
     A range sort cuts a large group into slices. A rank is the row's place in its slice plus the
-    sizes of the group's earlier slices, so only one row per slice is ever brought together.
+    sizes of the group's earlier slices, so only one row per slice is ever brought together. The sorted
+    rows are checkpointed, which keeps their places fixed when a task has to run again.
     """
-    placed = materialize(
-        rows.orderBy(*groups, *order).withColumns({"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
+    places = {"_slice": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = materialize(rows.orderBy(*groups, *order).withColumns(places))
     group = Window.partitionBy(*groups)
     slices = (
         placed.groupBy(*groups, "_slice")
@@ -70,18 +100,3 @@ def medians(rows: DataFrame, groups: Sequence[str], value: str, name: str) -> Da
     ranked = rank_within(rows.select(*groups, value).where(F.col(value).isNotNull()), groups, [value])
     in_the_middle = (2 * F.col("rank") - F.col("group_size")).between(0, 2)
     return ranked.where(in_the_middle).groupBy(*groups).agg(F.avg(value).alias(name))
-
-
-def use_all_cores(rows: DataFrame, *keys: str) -> DataFrame:
-    """Spread a scan with fewer splits than cores before costly per-row work; leave others alone."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, *keys) if rows.rdd.getNumPartitions() < cores else rows
-
-
-def filter_after(rows: DataFrame, condition: Column) -> DataFrame:
-    """Filter on costly computed columns without computing them again.
-
-    Spark moves an ordinary filter beneath the projections and repeats their expressions in it, once
-    per mention. Rows that a generator drops are dropped where the generator stands.
-    """
-    return rows.withColumn("_kept", F.explode(F.when(condition, F.array(F.lit(True))))).drop("_kept")

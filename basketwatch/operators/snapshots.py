@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwatch import rules
@@ -24,11 +24,15 @@ SECURITY_DAY = ["run_date", "holding_ticker"]
 
 
 def to_lots(holdings: DataFrame) -> DataFrame:
-    """The lots among ``holdings``, under their normal tickers and with only finite figures."""
+    """The lots among ``holdings``, under their normal tickers and with only finite figures.
+
+    ``reported_value`` keeps the issuer's figure for when pricing has replaced ``market_value``.
+    """
     return holdings.where(is_positive("shares")).withColumns(
         {
             "holding_ticker": or_empty(normal_ticker("holding_ticker")),
             "market_value": finite("market_value"),
+            "reported_value": finite("market_value"),
             "weight_percent": finite("weight_percent"),
         }
     )
@@ -68,7 +72,6 @@ def score_snapshot(
         {
             "contribution_ratio": ratio,
             "data_risk": (ratio >= min_ratio) & (F.col("days_lag") >= min_lag),
-            "reported_value": F.col("market_value"),
         }
     )
 
@@ -115,10 +118,11 @@ def carry_forward(holdings: DataFrame, deliveries: DataFrame, run_dates: Sequenc
 
     A delivery without rows empties the fund, whereas a run without a delivery keeps the earlier rows.
     """
-    in_force = (
-        deliveries.withColumn("held_on", F.explode(F.lit(list(run_dates)).cast("array<date>")))
-        .where(F.col("run_date") <= F.col("held_on"))
-        .groupBy("etf_ticker", "held_on")
-        .agg(F.max("run_date").alias("run_date"))
+    next_delivery = F.lead("run_date").over(Window.partitionBy("etf_ticker").orderBy("run_date"))
+    served = F.filter(
+        F.lit(list(run_dates)).cast("array<date>"),
+        lambda day: (day >= F.col("run_date")) & (F.isnull("next_delivery") | (day < F.col("next_delivery"))),
     )
-    return lookup(holdings, in_force, FUND_DAY).drop("run_date").withColumnRenamed("held_on", "run_date")
+    in_force = deliveries.withColumn("next_delivery", next_delivery).withColumn("held_on", F.explode(served))
+    held = lookup(holdings, in_force.select(*FUND_DAY, "held_on"), FUND_DAY)
+    return held.drop("run_date").withColumnRenamed("held_on", "run_date")

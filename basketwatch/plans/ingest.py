@@ -61,8 +61,9 @@ def delimited_file_rows(spark: SparkSession, tables: str, downloads: str | None
 
 def workbook_rows(spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None) -> DataFrame:
     """Read the first sheet of every workbook into rows of cells, and store the list of unreadable ones."""
-    parsed = materialize(parsing.parse_workbooks(_inventory(spark, tables, downloads)).select("path", "table", "read_error"))
-    Warehouse(spark, output).save("unreadable_workbooks", parsed.where(F.col("read_error").isNotNull()).drop("table"))
+    parsed = parsing.parse_workbooks(_inventory(spark, tables, downloads))
+    parsed = materialize(parsed.select("path", "header", "table", "read_error"))
+    Warehouse(spark, output).save("unreadable_workbooks", parsed.select("path", "read_error").dropna())
     return parsing.table_rows(parsed)
 
 
@@ -98,7 +99,7 @@ def security_identity_resolution(spark: SparkSession, tables: str, downloads: st
 
 def store_cleaned(warehouse: Warehouse, records: DataFrame) -> None:
     """Store what classified, materialized ``records`` hold: cleaned rows, their files and the unusable files."""
-    delivered, fund_day = materialize(cleaning.deliveries(records)), ["run_date", "etf_ticker"]
+    delivered, fund_day = materialize_columnar(cleaning.deliveries(records)), ["run_date", "etf_ticker"]
     unusable = cleaning.unusable_files(records)
     run_together(
         warehouse.spark,

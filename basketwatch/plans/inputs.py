@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.operators.calendar import latest_date
 from basketwatch.operators.pricing import within_reach
-from basketwatch.operators.skew import use_all_cores
+from basketwatch.operators.costly_rows import use_all_cores
 from basketwatch.operators.snapshots import to_lots
 from basketwatch.sources.folders import read_download_folder, read_manifest_file
 from basketwatch.sources.tables import read_table

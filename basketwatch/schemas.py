@@ -43,7 +43,7 @@ POSITION_VERSIONS = (
     "etf_ticker string, holding_ticker string, valid_from date, valid_to date, shares double, last_seen date"
 )
 UNUSABLE_FILES = "path string, run_date date, etf_ticker string, problem string, detail string"
-REJECTED_PAYLOADS = "payload_id bigint, quote_date date, fetched_at timestamp, status int, problem string"
+REJECTED_PAYLOADS = "payload_id bigint, quote_date date, fetched_at timestamp, status int, problem string, body string"
 
 LIVE_LEDGER = f"record_date date, holding_ticker string, total_market_shares double, lot_count bigint, {_QUOTE}"
 LIVE_QUOTES = f"{QUOTES}, fetched_at timestamp, payload_id bigint, position int"

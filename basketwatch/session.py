@@ -57,7 +57,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_columnar(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, as Parquet: for wide rows of which each reader needs a few columns."""
+    """Like :func:`materialize`, as Parquet.
+
+    Readers then skip the columns that they do not need, and Spark plans joins by the rows' real size.
+    """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "rows")
     rows.write.parquet(folder)

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwatch.functions.dates import utc_date
-from basketwatch.functions.text import LINE_BREAK, decode_text
+from basketwatch.functions.text import decode_text, split_lines
 from basketwatch.functions.urls import percent_decode
 
 
@@ -30,12 +31,12 @@ def read_download_folder(spark: SparkSession, folder: str, run_date: date | None
 
 def listed_files(scan: DataFrame) -> DataFrame:
     """The ``path`` of every file that Spark listed for a scan, including the empty ones that it skips."""
-    uris = scan.sparkSession.createDataFrame([(uri,) for uri in scan.inputFiles()], "uri string")
+    uris = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
     return uris.select(F.regexp_replace(percent_decode(F.col("uri")), "^([^:/]+):///", "$1:/").alias("path"))
 
 
 def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
     """A hand-kept text manifest with the columns of the ``manifest_lines`` table; ids are line numbers."""
-    lines = F.split(decode_text("content"), LINE_BREAK)
+    lines = split_lines(decode_text("content"))
     numbered = spark.read.format("binaryFile").load(path).select(F.posexplode(lines).alias("position", "line"))
     return numbered.select((F.col("position") + 1).cast("bigint").alias("job_id"), "line")

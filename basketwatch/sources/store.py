@@ -2,22 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import date
+from functools import cached_property
 from itertools import islice
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from basketwatch.session import materialize
 from basketwatch.sources.filesystem import Folder, StagingFolder
 
-# Keys such as funds are hashed into this many folders: one folder per fund would mean millions of
-# tiny files. It is part of the stored layout, so existing tables must be rebuilt if it changes.
-KEY_BUCKETS = 8
+# Keys such as funds are hashed into buckets, because a folder per fund would mean millions of tiny
+# files. An upsert rewrites only the buckets that it touches. This session setting says how many a new
+# table gets; a table keeps the number that it was created with.
+BUCKETS_SETTING = "spark.basketwatch.store.buckets"
+DEFAULT_BUCKETS = 8
 
 _BUCKET = "bucket"
+_BUCKET_COUNT = "_buckets.json"
 _STAGING = "_staging"
 _TO_PUBLISH = "_to_publish.json"
 
@@ -35,16 +39,19 @@ class StoredTable:
 
     def read(self, dates: Iterable[date] | None = None) -> DataFrame:
         """All stored rows, or those of ``dates``. A table that was never written is empty."""
-        self._finish_interrupted_merge()
-        rows = self._scan(self.folder).select(*self.schema.names)
+        rows = self._scan(self.folder)
+        for staged, partitions in self._unpublished_merges():
+            rows = rows.where(~self._partition().isin(partitions)).unionByName(self._scan(staged))
+        rows = rows.select(*self.schema.names)
         return rows if dates is None else rows.where(F.col(self.by_date).isin(*dates))
 
     def newest_dates(self, count: int, until: date = date.max) -> list[date]:
-        """The ``count`` newest dates up to ``until`` that have rows, newest first."""
-        prefix = f"{self.by_date}="
-        stored = self.read()
-        listed = [date.fromisoformat(name.removeprefix(prefix)) for name in self.folder.names() if name.startswith(prefix)]
-        filled = (day for day in reversed(listed) if day <= until and not stored.where(F.col(self.by_date) == day).isEmpty())
+        """The ``count`` newest dates up to ``until`` that have rows, newest first. Older files stay unopened."""
+        prefix, rows = f"{self.by_date}=", self.read()
+        folders = [self.folder, *(staged for staged, _ in self._unpublished_merges())]
+        names = {name for folder in folders for name in folder.names() if name.startswith(prefix)}
+        listed = sorted((date.fromisoformat(name.removeprefix(prefix)) for name in names), reverse=True)
+        filled = (day for day in listed if day <= until and not rows.where(F.col(self.by_date) == day).isEmpty())
         return list(islice(filled, count))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -53,7 +60,7 @@ class StoredTable:
 
     def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
         """Replace the dates that ``rows`` has and no others. Any of ``dates`` that it lacks is emptied."""
-        self._finish_interrupted_merge()
+        self._finish_interrupted_merges()
         stored = [day for day in dates if self.folder.has(f"{self.by_date}={day}")]
         if stored:
             rows = materialize(rows)
@@ -64,48 +71,51 @@ class StoredTable:
     def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
         """Add ``rows`` in place of the stored rows with the same ``keys``; all other rows survive.
 
-        ``replaced`` lists the keys to replace when some of them are to be left without any row.
+        ``replaced`` lists the keys to replace, if some are to be left without any row or if they are
+        already at hand.
         """
         if replaced is None:
             replaced = rows = materialize(rows)
-        self.merge(
-            replaced,
-            lambda stored: stored.join(replaced.select(*keys), list(keys), "left_anti").unionByName(self._conform(rows)),
-        )
+        old_keys, new_rows = replaced.select(*keys), self._conform(rows)
+        self.merge(replaced, lambda stored: stored.join(old_keys, list(keys), "left_anti").unionByName(new_rows))
 
-    def merge(self, touched: DataFrame, combine: Callable[[DataFrame], DataFrame]) -> None:
+    def merge(self, touched: DataFrame, combine: Callable[[DataFrame], DataFrame], as_a_whole: bool = False) -> None:
         """Replace the partitions in which ``touched`` falls by ``combine`` of their stored rows.
 
         Replacing a Parquet folder is not atomic, and its old rows cannot be computed again. So the
-        merged rows are staged in full first, and whoever next opens the table publishes them if this
-        run stops half way.
+        merged rows are staged in full first. If this run stops while publishing them, readers see the
+        staged rows and the next writer finishes the job. Partitions that are all new have nothing to
+        lose and are written directly, unless they only make sense ``as_a_whole``.
         """
-        self._finish_interrupted_merge()
-        names = self._partition_columns
-        partitions = self._bucketed(touched).select(*names).distinct().collect()
-        folders = {"/".join(f"{name}={values[name]}" for name in names): values for values in partitions}
-        stored = [folder for folder in folders if self.folder.has(folder)]
-        if not stored:
-            self._write(self._laid_out(combine(self._no_rows())), self.folder, "dynamic")
+        self._finish_interrupted_merges()
+        # At most one partition per calendar day and bucket.
+        partitions = [row[0] for row in self._bucketed(touched).select(self._partition()).distinct().collect()]
+        stored = [partition for partition in partitions if self.folder.has(partition)]
+        merged = self._laid_out(combine(self._read_partitions(stored)))
+        if not stored and not as_a_whole:
+            self._write(merged, self.folder, "dynamic")
             return
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        old_rows = reader.parquet(*(f"{self.folder.path}/{folder}" for folder in stored)).select(*self.schema.names)
         staged = StagingFolder(self.folder.child(_STAGING))
-        self._write(self._laid_out(combine(old_rows)), staged, "static")
-        staged.write_json(_TO_PUBLISH, stored)
-        self._publish(staged, stored)
+        self._write(merged, staged, "static")
+        staged.write_json(_TO_PUBLISH, partitions)
+        self._publish(staged, partitions)
         staged.remove()
 
-    def _publish(self, staged: Folder, replaced: list[str]) -> None:
+    def _publish(self, staged: Folder, partitions: list[str]) -> None:
         self._write(self._scan(staged), self.folder, "dynamic")
-        self._empty(folder for folder in replaced if not staged.has(folder))
+        self._empty(partition for partition in partitions if self.folder.has(partition) and not staged.has(partition))
         staged.write_json(_TO_PUBLISH, [])
 
-    def _finish_interrupted_merge(self) -> None:
-        staging = self.folder.child(_STAGING)
-        for staged in map(staging.child, staging.names()):
-            if replaced := staged.read_json(_TO_PUBLISH):
-                self._publish(staged, replaced)
+    def _unpublished_merges(self) -> Iterator[tuple[Folder, list[str]]]:
+        if self.folder.has(_STAGING):
+            staging = self.folder.child(_STAGING)
+            for staged in map(staging.child, staging.names()):
+                if partitions := staged.read_json(_TO_PUBLISH):
+                    yield staged, partitions
+
+    def _finish_interrupted_merges(self) -> None:
+        for staged, partitions in self._unpublished_merges():
+            self._publish(staged, partitions)
 
     def _empty(self, partitions: Iterable[str]) -> None:
         for partition in partitions:
@@ -116,26 +126,41 @@ class StoredTable:
         rows = self.spark.read.schema(self.schema).parquet(folder.path) if folder.exists() else self._no_rows()
         return self._bucketed(rows)
 
+    def _read_partitions(self, partitions: list[str]) -> DataFrame:
+        if not partitions:
+            return self._no_rows()
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
+        return reader.parquet(*(f"{self.folder.path}/{name}" for name in partitions)).select(*self.schema.names)
+
     def _write(self, rows: DataFrame, folder: Folder, overwrite_mode: str) -> None:
         if self.by_key:
             rows = rows.sortWithinPartitions(*self._partition_columns, self.by_key)
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(*self._partition_columns).parquet(folder.path)
+        if self.by_key and not self.folder.read_json(_BUCKET_COUNT):
+            self.folder.write_json(_BUCKET_COUNT, self._buckets)
 
     def _laid_out(self, rows: DataFrame) -> DataFrame:
         """``rows`` ready for writing. Rebalancing splits a large bucket over many tasks."""
         rows = self._bucketed(self._conform(rows))
         return rows.hint("rebalance", *self._partition_columns) if self.by_key else rows
 
+    def _partition(self) -> Column:
+        """The folder, relative to the table, that a row belongs in."""
+        return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._partition_columns))
+
+    @cached_property
+    def _buckets(self) -> int:
+        return self.folder.read_json(_BUCKET_COUNT) or int(self.spark.conf.get(BUCKETS_SETTING, str(DEFAULT_BUCKETS)))
+
     def _bucketed(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.by_key), F.lit(KEY_BUCKETS))) if self.by_key else rows
+        return rows.withColumn(_BUCKET, F.pmod(F.xxhash64(self.by_key), F.lit(self._buckets))) if self.by_key else rows
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` in the table's schema, with null for the columns that they lack."""
         present = set(rows.columns)
-        return rows.select(
-            [field.name if field.name in present else F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-        )
+        absent = {field.name: F.lit(None).cast(field.dataType) for field in self.schema if field.name not in present}
+        return rows.withColumns(absent).select(*self.schema.names)
 
     def _no_rows(self) -> DataFrame:
         return self._conform(self.spark.range(0).drop("id")).limit(0)

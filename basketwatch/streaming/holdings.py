@@ -10,7 +10,8 @@ from basketwatch.functions.numbers import stable_sum
 from basketwatch.operators import cleaning, ledger, snapshots, trading
 from basketwatch.operators.calendar import all_dates
 from basketwatch.operators.pricing import within_reach
-from basketwatch.operators.skew import lookup, use_all_cores
+from basketwatch.operators.costly_rows import use_all_cores
+from basketwatch.operators.skew import lookup
 from basketwatch.session import materialize, materialize_columnar, run_together
 from basketwatch.sources.tables import read_header_aliases, read_table, stream_table
 from basketwatch.sources.warehouse import Warehouse

@@ -40,6 +40,10 @@ ALIASES = {
 }
 
 
+class Stop(Exception):
+    """Stands for the process being killed."""
+
+
 def may(day):
     """A day of May 2026, which starts on a Friday."""
     return date(2026, 5, day)

@@ -9,7 +9,7 @@ from basketwatch.plans import estimates
 from basketwatch.plans.inputs_sql import LATEST_RUN, LOTS
 from basketwatch.sources.warehouse import Warehouse
 from tests.comparing import assert_matches_sql, run_sql
-from tests.support import may, settings, table_rows, tuples
+from tests.support import Tables, may, settings, table_rows, tuples
 
 
 @pytest.fixture(scope="module")
@@ -33,7 +33,7 @@ def test_holder_estimates_are_close(spark, any_tables):
 def test_stored_sketches_combine_with_later_dates(spark, tables, tmp_path, output):
     tables.add_holdings([(may(4), f"F{number}", "ALFA", 1.0) for number in range(30_000)])
     estimates.approx_holder_counts(spark, tables.path, output)
-    later = type(tables)(tmp_path / "later").add_holdings([(may(5), f"F{number}", "ALFA", 1.0) for number in range(20_000, 50_000)])
+    later = Tables(tmp_path / "later").add_holdings([(may(5), f"F{number}", "ALFA", 1.0) for number in range(20_000, 50_000)])
     assert dict(tuples(estimates.approx_holder_counts(spark, later, output), "period", "holder_estimate")) == pytest.approx(
         {"2026-05-04": 50_000, "all": 50_000}, rel=0.03
     )
