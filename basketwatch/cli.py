@@ -64,7 +64,9 @@ def build_parser() -> argparse.ArgumentParser:
         hints = typing.get_type_hints(job)
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(flag, default=parameter.default, help="default: %(default)s", **_parsing(hints[parameter.name]))
+            command.add_argument(
+                flag, default=parameter.default, help="default: %(default)s", **_parsing(hints[parameter.name])
+            )
     return parser
 
 

@@ -32,7 +32,7 @@ def anchors(page: Column | str) -> Column:
 
     An anchor that is never closed ends at the next anchor or at the end of the page.
     """
-    marked = F.regexp_replace(F.replace(page, F.lit(_GAP), F.lit("�")), _MARKUP, f"{_GAP}$2")
+    marked = F.regexp_replace(F.replace(page, F.lit(_GAP), F.lit("\ufffd")), _MARKUP, f"{_GAP}$2")
     return F.regexp_extract_all(marked, F.lit(_ANCHOR), 0)
 
 
@@ -46,7 +46,9 @@ def anchor_texts(elements: Column | str) -> Column:
     """The text of each of :func:`anchors`: its stripped pieces between tags, separated by single spaces."""
     contents = F.transform(elements, lambda anchor: F.regexp_replace(anchor, f"(?i)^{_OPENING_TAG}", ""))
     between_pieces = rf"(?<!{SPACE}){SPACE}*+\x00[\x00{SPACE}]*+"
-    return F.transform(_decode_entities(contents), lambda content: strip(F.regexp_replace(content, between_pieces, " ")))
+    return F.transform(
+        _decode_entities(contents), lambda content: strip(F.regexp_replace(content, between_pieces, " "))
+    )
 
 
 def _decode_entities(texts: Column) -> Column:

@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 # Every character with the Unicode White_Space property. Spark's own trim knows only U+0020.
 WHITE_SPACE = (
-    "\t\n\v\f\r \x85\xa0            "
-    "    　"
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
 )
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # Regular-expression pieces, spelt out because Java's \s and \b differ between its versions.
 SPACE = r"\p{IsWhite_Space}"
@@ -102,6 +102,6 @@ def decode_text(content: Column | str) -> Column:
     text = F.when(marked, F.substr(content, F.lit(len(mark) + 1))).otherwise(content).cast("string")
     # Invalid bytes are turned into U+FFFD and deleted. A U+FFFD that the text really has waits
     # meanwhile as the non-character U+FFFF.
-    replacement, shelter = F.lit("�"), F.lit("￿")
+    replacement, shelter = F.lit("\ufffd"), F.lit("\uffff")
     repaired = F.replace(F.make_valid_utf8(F.replace(text, replacement, shelter)), replacement)
     return F.coalesce(F.try_validate_utf8(text), F.replace(repaired, shelter, replacement))

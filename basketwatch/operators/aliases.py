@@ -88,14 +88,18 @@ def _profile_columns(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame
         return cell
 
     def tally(one: Column) -> Column:
-        return F.struct(one.alias("shape"), (F.size("all_shapes") - F.size(F.array_remove("all_shapes", one))).alias("cells"))
+        return F.struct(
+            one.alias("shape"), (F.size("all_shapes") - F.size(F.array_remove("all_shapes", one))).alias("cells")
+        )
 
     records = F.slice("table", 2, F.size("table"))
     columns = F.transform(
         "headers",
         lambda header, index: F.struct(
             header.alias("header"),
-            F.filter(F.transform(records, lambda cells: strip(F.get(cells, index))), lambda cell: cell != "").alias("values"),
+            F.filter(
+                F.transform(records, lambda cells: strip(F.get(cells, index))), lambda cell: cell != ""
+            ).alias("values"),
         ),
     )
     return (
@@ -119,7 +123,11 @@ def _spelling_likeness(aliases: Mapping[str, str]) -> Column:
     """One minus the relative edit distance from ``header`` to the nearest alias of ``field``, case aside."""
 
     def likeness(alias: Column) -> Column:
-        return 1 - F.levenshtein(F.lower("header"), F.lower(alias)) / F.greatest(F.length("header"), F.length(alias), F.lit(1))
+        return 1 - F.levenshtein(F.lower("header"), F.lower(alias)) / F.greatest(
+            F.length("header"), F.length(alias), F.lit(1)
+        )
 
-    spellings = F.filter(constant(list(aliases), "array<string>"), lambda alias: look_up(alias, aliases) == F.col("field"))
+    spellings = F.filter(
+        constant(list(aliases), "array<string>"), lambda alias: look_up(alias, aliases) == F.col("field")
+    )
     return F.array_max(F.transform(spellings, likeness))

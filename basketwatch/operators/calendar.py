@@ -87,4 +87,6 @@ def in_both_comparisons(rows: DataFrame, column: str) -> DataFrame:
         F.lit(2), F.col(column), F.col("previous_date"), F.lit(True), F.col("next_date"), F.col(column), F.lit(False)
     )
     others = [name for name in rows.columns if name not in (column, "previous_date", "next_date")]
-    return rows.select(*others, sides.alias(column, "previous_date", "is_newer")).dropna(subset=[column, "previous_date"])
+    return rows.select(
+        *others, sides.alias(column, "previous_date", "is_newer")
+    ).dropna(subset=[column, "previous_date"])

@@ -61,7 +61,9 @@ def forecast(cases: Cases) -> Forecast:
         probability = vector_to_array(F.col("probability"))[1]
     else:
         probability = F.lit((positives + 1) / (count + 2))
-    predictions = materialize(new.select(*cases.keys, "outcome", rounded(probability, _PROBABILITY_DECIMALS).alias("probability")))
+    predictions = materialize(
+        new.select(*cases.keys, "outcome", rounded(probability, _PROBABILITY_DECIMALS).alias("probability"))
+    )
     happened = F.col("outcome").cast("double")
     errors = predictions.select(
         F.count("*").alias("scored_cases"),
@@ -97,7 +99,9 @@ def net_buying_cases(ledger: DataFrame, newest: date | None) -> Cases:
     """Whether the funds add to a security, from its earlier share and price moves."""
     moves = steps(ledger).withColumn("outcome", F.col("shares") > F.col("old_shares"))
     history = ticker_history()
-    share_sign, price_sign = F.signum(F.col("shares") - F.col("old_shares")), F.signum(F.col("price") - F.col("old_price"))
+    share_sign, price_sign = F.signum(
+        F.col("shares") - F.col("old_shares")
+    ), F.signum(F.col("price") - F.col("old_price"))
     features = {
         "habit": _earlier_log_odds(F.col("outcome"), history),
         "stillness": _earlier_log_odds(share_sign == 0, history),
@@ -116,7 +120,9 @@ def link_cases(responses: DataFrame, new_from: datetime) -> Cases:
         & (F.length("body") >= rules.MIN_FILE_BYTES)
         & ~mentions_any(or_empty("content_type"), ["html", "json"])
     )
-    requests = responses.select(*REQUEST_KEY, "kind", url, "fetched_at", got_file.eqNullSafe(True).alias("outcome")).distinct()
+    requests = responses.select(
+        *REQUEST_KEY, "kind", url, "fetched_at", got_file.eqNullSafe(True).alias("outcome")
+    ).distinct()
     is_entry, extension = F.col("kind") == "entry", or_empty(urls.suffix(urls.path(url)))
 
     def category(*parts: Column) -> Column:

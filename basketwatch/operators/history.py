@@ -38,7 +38,11 @@ def merge_versions(versions: DataFrame, lots: DataFrame) -> DataFrame:
     # An open version is an observation on day 0, just before the fund's first new date.
     carried = lookup(open_versions, first_new_days, ["etf_ticker"], "left").withColumn("day_no", F.lit(0))
     observed = lookup(to_positions(lots), new_days, FUND_DAY).withColumns(
-        {"shares": rounded("shares", rules.SHARE_DECIMALS), "valid_from": F.col("run_date"), "last_seen": F.col("run_date")}
+        {
+            "shares": rounded("shares", rules.SHARE_DECIMALS),
+            "valid_from": F.col("run_date"),
+            "last_seen": F.col("run_date"),
+        }
     )
     columns = [*POSITION, "shares", "valid_from", "last_seen", "next_date", "day_no"]
     same_size = Window.partitionBy(*POSITION, "shares").orderBy("day_no")
@@ -60,7 +64,11 @@ def present_versions(versions: DataFrame) -> DataFrame:
     """Stored versions for readers: an open one has a null ``valid_to`` and ``is_current``."""
     is_open = F.col("valid_to") == STILL_OPEN
     return versions.select(
-        *POSITION, "valid_from", F.when(~is_open, F.col("valid_to")).alias("valid_to"), "shares", is_open.alias("is_current")
+        *POSITION,
+        "valid_from",
+        F.when(~is_open, F.col("valid_to")).alias("valid_to"),
+        "shares",
+        is_open.alias("is_current"),
     )
 
 

@@ -11,78 +11,82 @@ from basketwatch.operators.graphs import connected_components
 from basketwatch.operators.skew import lookup
 from basketwatch.session import materialize
 
-# Legal forms, which issuers abbreviate or leave out as they please.
-LEGAL_FORMS = ("co", "company", "corp", "corporation", "inc", "incorporated", "limited", "ltd", "plc")
+# Endings of company names, which issuers abbreviate or leave out as they please.
+LEGAL_FORMS = ("co", "company", "corp", "corporation", "group", "holdings", "inc", "limited", "ltd", "plc")
 
 
 def name_key(name: Column | str) -> Column:
     """A name without letter case, punctuation and legal form; null if nothing is left."""
     words = F.trim(F.regexp_replace(F.lower(name), r"[^\p{L}\p{N}]+", " "))
-    return unless_empty(F.regexp_replace(words, rf" {any_of(LEGAL_FORMS)}\z", ""))
+    return unless_empty(F.regexp_replace(words, rf"(?: {any_of(LEGAL_FORMS)}){{1,3}}\z", ""))
 
 
-def resolve_identities(holdings: DataFrame, price_tolerance: float = 0.005) -> DataFrame:
+def resolve_identities(holdings: DataFrame, tolerance: float = 0.05, contested_tolerance: float = 0.001) -> DataFrame:
     """One row per identifier, with the ``security_id`` that it shares with its equivalents.
 
-    ``holdings`` need the ``file_date`` that their figures describe. Two identifiers are linked if they
-    carry the same name and imply the same price on the same day (``name_and_price``), which keeps
-    namesakes and share classes apart. An identifier that no price confirms or contradicts follows its
-    name (``name_only``), provided the name leaves no choice. A security goes by the identifier that the
-    most funds use.
+    Two identifiers are linked if, in one run, they carry the same name and imply about the same price
+    (``name_and_price``). ``tolerance`` allows for files that are a few days old. Where some fund lists two
+    identifiers under one name, that name covers several share classes, and prices must agree within
+    ``contested_tolerance``. An identifier that never implies a price follows its name (``name_only``) if
+    that leaves no choice. A security goes by the identifier that the most funds use.
     """
-    # Prices within the tolerance of each other meet in one of two overlapping bands.
-    price_step = F.floor(F.log(positive(F.try_divide("market_value", "shares"))) / price_tolerance)
     sightings = materialize(
         holdings.select(
             normal_ticker("holding_ticker").alias("identifier"),
             name_key("holding_name").alias("name"),
-            F.coalesce("file_date", "run_date").alias("day"),
-            price_step.alias("price_step"),
+            positive(F.try_divide("market_value", "shares")).alias("price"),
+            "run_date",
             "etf_ticker",
-        ).distinct()
+        )
     )
-    by_price = _components_by_price(sightings)
-    identifiers = (
+    by_price = _components_by_price(sightings, tolerance, contested_tolerance)
+    identifiers = materialize(
         sightings.groupBy("identifier")
-        .agg(F.count_distinct("etf_ticker").alias("fund_count"), F.min("name").alias("name"))
+        .agg(F.count_distinct("etf_ticker").alias("fund_count"))
         .join(by_price, "identifier", "left")
         .join(_components_by_name(sightings, by_price), "identifier", "left")
-        .withColumns(
-            {
-                "security": F.coalesce("price_component", "name_component", "identifier"),
-                "evidence": F.when(F.col("price_component").isNotNull(), "name_and_price").otherwise("name_only"),
-            }
-        )
+        .withColumn("security", F.coalesce("price_component", "name_component", "identifier"))
     )
-    identifiers = materialize(identifiers)
     securities = identifiers.groupBy("security").agg(
-        F.min(F.struct(-F.col("fund_count"), "identifier", "name")).alias("main"), F.count("*").alias("identifier_count")
+        F.min(F.struct(-F.col("fund_count"), "identifier"))["identifier"].alias("security_id"),
+        F.count("*").alias("identifier_count"),
+    )
+    evidence = (
+        F.when(F.col("identifier_count") == 1, "unlinked")
+        .when(F.isnotnull("price_component"), "name_and_price")
+        .otherwise("name_only")
     )
     return lookup(identifiers, securities, ["security"]).select(
-        "identifier",
-        F.col("main.identifier").alias("security_id"),
-        F.col("main.name").alias("name_key"),
-        F.when(F.col("identifier_count") > 1, F.col("evidence")).otherwise("unlinked").alias("evidence"),
-        "fund_count",
-        "identifier_count",
+        "identifier", "security_id", evidence.alias("evidence"), "fund_count", "identifier_count"
     )
 
 
-def _components_by_price(sightings: DataFrame) -> DataFrame:
-    """Tie each identifier in a block of equal name, day and price band to the block's least: no pairs."""
-    block = ["name", "day", "band"]
+def _components_by_price(sightings: DataFrame, tolerance: float, contested_tolerance: float) -> DataFrame:
+    """Tie each identifier in a block of equal name, run and price band to the block's least: no pairs."""
+    named = sightings.dropna(subset="name")
+    contested = (
+        named.groupBy("name", "run_date", "etf_ticker")
+        .agg(F.count_distinct("identifier").alias("identifiers"))
+        .where(F.col("identifiers") > 1)
+        .select("name", F.lit(contested_tolerance).alias("tolerance"))
+        .distinct()
+    )
+    # Prices within the tolerance of each other meet in one of two overlapping bands.
+    step = F.floor(F.log("price") / F.coalesce("tolerance", F.lit(tolerance)))
+    block = ["name", "run_date", "band"]
     banded = (
-        sightings.dropna(subset=["name", "price_step"])
-        .select("identifier", "name", "day", F.explode(F.array("price_step", F.col("price_step") + 1)).alias("band"))
+        lookup(named.dropna(subset="price"), contested, ["name"], "left")
+        .select("identifier", "name", "run_date", F.explode(F.array(step, step + 1)).alias("band"))
         .distinct()
     )
     least = banded.groupBy(*block).agg(F.min("identifier").alias("least"))
-    return connected_components(lookup(banded, least, block).select("identifier", "least")).toDF("identifier", "price_component")
+    edges = lookup(banded, least, block).select("identifier", "least")
+    return connected_components(edges).toDF("identifier", "price_component")
 
 
 def _components_by_name(sightings: DataFrame, by_price: DataFrame) -> DataFrame:
     """Tie identifiers that never imply a price to the one priced security of their name, if it is one."""
-    uses = sightings.dropna(subset="name").groupBy("identifier", "name").agg((F.count("price_step") > 0).alias("is_priced"))
+    uses = sightings.dropna(subset="name").groupBy("identifier", "name").agg((F.count("price") > 0).alias("is_priced"))
 
     def only(name: str) -> Column:
         return F.when(F.min(name) == F.max(name), F.min(name)).alias("name_component")

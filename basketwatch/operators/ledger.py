@@ -22,7 +22,9 @@ CHANGE_COLUMNS = [
 
 def security_totals(lots: DataFrame) -> DataFrame:
     """Shares and lots per run date and ticker. ``lots`` may be a stream."""
-    return lots.groupBy(*SECURITY_DAY).agg(stable_sum("shares").alias("total_market_shares"), F.count("*").alias("lot_count"))
+    return lots.groupBy(*SECURITY_DAY).agg(
+        stable_sum("shares").alias("total_market_shares"), F.count("*").alias("lot_count")
+    )
 
 
 def ledger_rows(totals: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -35,7 +37,8 @@ def ledger_rows(totals: DataFrame, quotes: DataFrame) -> DataFrame:
 def roll_up_priced(snapshots: DataFrame) -> DataFrame:
     """Ledger rows from snapshots that already carry their quotes, with totals at six decimals."""
     return snapshots.groupBy(F.col("run_date").alias("record_date"), "holding_ticker").agg(
-        rounded(stable_sum("shares"), 6).alias("total_market_shares"), *(F.max(name).alias(name) for name in QUOTE_COLUMNS)
+        rounded(stable_sum("shares"), 6).alias("total_market_shares"),
+        *(F.max(name).alias(name) for name in QUOTE_COLUMNS),
     )
 
 
@@ -113,7 +116,9 @@ def top_net_buys(changes: DataFrame, count: int = 5) -> DataFrame:
 def discrepancies(ledger: DataFrame, lots: DataFrame, absolute: float = 1e-4, relative: float = 1e-9) -> DataFrame:
     """The ledger rows that are ``missing``, ``leftover`` or ``different`` from the sums of the lots."""
     expected, stored = F.col("snapshot_shares"), F.col("ledger_shares")
-    totals = lots.groupBy(F.col("run_date").alias("record_date"), "holding_ticker").agg(F.sum("shares").alias("snapshot_shares"))
+    totals = lots.groupBy(
+        F.col("run_date").alias("record_date"), "holding_ticker"
+    ).agg(F.sum("shares").alias("snapshot_shares"))
     # Spark orders NaN above every number, so a total that is not finite counts as different.
     problem = (
         F.when(stored.isNull(), "missing")

@@ -28,7 +28,9 @@ def nesting(lots: DataFrame) -> DataFrame:
     """Every fund that a fund holds directly or through others, and whether it is held by it in turn."""
     direct = lookup(lots, _funds_as_tickers(lots), ["holding_ticker"], "left_semi")
     paths = shortest_paths(direct.select("etf_ticker", "holding_ticker")).toDF("etf_ticker", "held_fund", "depth")
-    returning = paths.select(F.col("held_fund").alias("etf_ticker"), F.col("etf_ticker").alias("held_fund"), F.lit(True).alias("is_circular"))
+    returning = paths.select(
+        F.col("held_fund").alias("etf_ticker"), F.col("etf_ticker").alias("held_fund"), F.lit(True).alias("is_circular")
+    )
     return paths.join(returning, ["etf_ticker", "held_fund"], "left").fillna({"is_circular": False})
 
 
@@ -49,9 +51,14 @@ def look_through(positions: DataFrame, levels: int = 10) -> DataFrame:
         .select(F.col("etf_ticker").alias("fund"), "holding_ticker", weight, is_fund)
     )
     nested = materialize(weights.where(is_fund))
-    starts = materialize(nested.select(F.col("fund").alias("etf_ticker"), "fund", F.lit(1.0).alias("reached")).distinct())
+    starts = materialize(
+        nested.select(F.col("fund").alias("etf_ticker"), "fund", F.lit(1.0).alias("reached")).distinct()
+    )
     chains = nested.select(
-        F.col("fund").alias("etf_ticker"), F.col("holding_ticker").alias("fund"), weight.alias("reached"), weight.alias("longest")
+        F.col("fund").alias("etf_ticker"),
+        F.col("holding_ticker").alias("fund"),
+        weight.alias("reached"),
+        weight.alias("longest"),
     )
     for level in range(1, levels):
         chains = (
@@ -85,12 +92,17 @@ def centrality(positions: DataFrame, iterations: int = 20, damping: float = 0.85
     links = materialize(links.drop("value"))
 
     # Scores are kept as multiples of 1 / N, so that the number of nodes is needed only at the end.
-    scores = positions.select("holding_ticker", F.lit(None).cast("double").alias("earlier"), F.lit(1.0).alias("later")).distinct()
+    scores = positions.select(
+        "holding_ticker", F.lit(None).cast("double").alias("earlier"), F.lit(1.0).alias("later")
+    ).distinct()
     latest = {"security": scores}
     for done in range(iterations + 1):
         (sender, sender_key), (receiver, receiver_key) = sides
         part = F.col(f"part_of_{sender}")
-        received = [F.coalesce(1 - damping + damping * F.sum(F.col(name) * part), F.lit(1.0)).alias(name) for name in ("earlier", "later")]
+        received = [
+            F.coalesce(1 - damping + damping * F.sum(F.col(name) * part), F.lit(1.0)).alias(name)
+            for name in ("earlier", "later")
+        ]
         scores = lookup(links, scores, [sender_key]).groupBy(receiver_key).agg(*received)
         if done >= iterations - 1 or (done + 1) % _PASSES_PER_CHECKPOINT == 0:
             scores = materialize(scores)
@@ -99,7 +111,9 @@ def centrality(positions: DataFrame, iterations: int = 20, damping: float = 0.85
 
     # The side that received last is one iteration ahead.
     ahead, behind = (
-        latest[node_type].select(F.lit(node_type).alias("node_type"), F.col(key).alias("node"), F.col(name).alias("score"))
+        latest[node_type].select(
+            F.lit(node_type).alias("node_type"), F.col(key).alias("node"), F.col(name).alias("score")
+        )
         for (node_type, key), name in zip(sides, ("earlier", "later"))
     )
     nodes = ahead.unionByName(behind)

@@ -38,7 +38,9 @@ def style_clusters(positions: DataFrame, clusters: int = 6, seed: int = 7) -> Da
         )
     )
     axes = [F.log("position_count"), F.log("total_value"), F.col("top_weight"), F.col("hhi")]
-    funds, means, deviations = styles.select(F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))).collect()[0]
+    funds, means, deviations = styles.select(
+        F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
+    ).collect()[0]
     if funds < 2:
         return styles.withColumn("cluster", F.lit(0))
     point = [
@@ -88,10 +90,14 @@ def suggest_positions(members: DataFrame, count: int = 10, circles_per_fund: int
         .agg(rounded(F.sum(F.col("votes") * weight), 12).alias("score"))
         .join(members, POSITION, "left_anti")
     )
-    return top_per_group(scores, ["etf_ticker"], [F.desc("score"), "holding_ticker"], count).select("etf_ticker", "rank", "holding_ticker")
+    return top_per_group(
+        scores, ["etf_ticker"], [F.desc("score"), "holding_ticker"], count
+    ).select("etf_ticker", "rank", "holding_ticker")
 
 
 def mark_bought(suggestions: DataFrame, later_lots: DataFrame) -> DataFrame:
     """Add whether the fund holds the suggested ticker in ``later_lots``."""
     held = later_lots.select(*POSITION, F.lit(True).alias("was_bought")).distinct()
-    return suggestions.join(held, POSITION, "left").fillna({"was_bought": False}).select(*suggestions.columns, "was_bought")
+    return suggestions.join(held, POSITION, "left").fillna({"was_bought": False}).select(
+        *suggestions.columns, "was_bought"
+    )

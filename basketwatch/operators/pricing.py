@@ -26,7 +26,9 @@ def quote_days(quotes: DataFrame, lookback: int = rules.QUOTE_LOOKBACK_DAYS) ->
     One day serves the whole market: a ticker that is missing on it does not fall back further.
     """
     days = quotes.select(F.explode(F.collect_set("quote_date")).alias("quote_date"))
-    served = days.withColumn("run_date", F.explode(F.array([F.date_add("quote_date", age) for age in range(lookback + 1)])))
+    served = days.withColumn(
+        "run_date", F.explode(F.array([F.date_add("quote_date", age) for age in range(lookback + 1)]))
+    )
     return served.groupBy("run_date").agg(F.max("quote_date").alias("quote_date"))
 
 

@@ -83,7 +83,15 @@ def implied_price_outliers(lots: DataFrame, low: float = 0.8, high: float = 1.25
     return (
         lookup(priced, consensus, SECURITY_DAY)
         .where(~ratio.between(low, high))
-        .select(*FUND_DAY, "row_no", "holding_ticker", "implied_price", "median_price", ratio.alias("price_ratio"), "fund_count")
+        .select(
+            *FUND_DAY,
+            "row_no",
+            "holding_ticker",
+            "implied_price",
+            "median_price",
+            ratio.alias("price_ratio"),
+            "fund_count",
+        )
     )
 
 
@@ -98,7 +106,9 @@ def weight_totals(holdings: DataFrame) -> DataFrame:
         .otherwise("high")
     )
     totals = holdings.groupBy(*FUND_DAY).agg(
-        F.count("*").alias("row_count"), F.count(weight).alias("weighted_rows"), rounded(F.sum(weight), 4).alias("weight_total")
+        F.count("*").alias("row_count"),
+        F.count(weight).alias("weighted_rows"),
+        rounded(F.sum(weight), 4).alias("weight_total"),
     )
     return totals.withColumn("verdict", verdict)
 
@@ -106,7 +116,9 @@ def weight_totals(holdings: DataFrame) -> DataFrame:
 def name_master(lots: DataFrame) -> DataFrame:
     """One display name per ticker: the spelling that the most funds use."""
     # Names are stripped after the first aggregation, which has already removed the daily repeats.
-    uses = lots.groupBy(*POSITION, "holding_name").agg(F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen"))
+    uses = lots.groupBy(*POSITION, "holding_name").agg(
+        F.min("run_date").alias("first_seen"), F.max("run_date").alias("last_seen")
+    )
     seen = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     spellings = uses.groupBy("holding_ticker", unless_empty(strip("holding_name")).alias("spelling")).agg(
         F.count_distinct("etf_ticker").alias("funds"), *seen

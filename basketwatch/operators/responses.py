@@ -4,17 +4,17 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch import rules
-from basketwatch.functions import links, urls
+from basketwatch.functions import urls
 from basketwatch.functions.numbers import or_zero
 from basketwatch.functions.text import contains_any, first_match, mentions_any, or_empty, strip
+from basketwatch.operators.costly_rows import filter_after
 from basketwatch.operators.files import with_validity
 from basketwatch.operators.links import with_base_score
 from basketwatch.operators.manifest import is_dated, with_attempt_url
-from basketwatch.operators.costly_rows import filter_after
 from basketwatch.operators.skew import top_per_group
 
 REQUEST_KEY = ["job_id", "attempt", "seq"]
@@ -118,7 +118,9 @@ def files_to_keep(winners: DataFrame, jobs: DataFrame, run_date: date) -> DataFr
     )
 
 
-def download_log(jobs: DataFrame, kept_files: DataFrame, run_date: date, attempts: int = rules.DOWNLOAD_ATTEMPTS) -> DataFrame:
+def download_log(
+    jobs: DataFrame, kept_files: DataFrame, run_date: date, attempts: int = rules.DOWNLOAD_ATTEMPTS
+) -> DataFrame:
     """How each job ended. ``jobs`` say in ``is_cached`` whether their file was there before this run."""
     attempt, is_cached = F.col("attempt"), F.col("is_cached")
     failed, fell_back = attempt.isNull(), (attempt > 0) & is_dated()
@@ -178,7 +180,11 @@ def fetch_health(responses: DataFrame, period: str = "10 minutes") -> DataFrame:
     """Distinct requests, failures and bytes per host and period. ``responses`` may be a stream."""
     status = F.col("status")
     requests = responses.select(
-        *REQUEST_KEY, urls.host("url").alias("host"), "fetched_at", status, or_zero(F.length("body")).alias("body_bytes")
+        *REQUEST_KEY,
+        urls.host("url").alias("host"),
+        "fetched_at",
+        status,
+        or_zero(F.length("body")).alias("body_bytes"),
     ).dropDuplicates(REQUEST_KEY)
     counts = requests.groupBy("host", F.window("fetched_at", period).alias("period_start")).agg(
         F.count("*").alias("requests"),

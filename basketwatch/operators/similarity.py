@@ -52,7 +52,9 @@ def similar_pairs(overlaps: Overlaps) -> DataFrame:
     )
     group_sizes = funds.select(F.col("model").alias("model_b"), "copies").distinct()
     firsts = funds.select(F.col("model").alias("model_a"), F.col("etf_ticker").alias("fund_a"))
-    seconds = funds.select(F.col("model").alias("model_b"), F.col("etf_ticker").alias("fund_b"), own_block("etf_ticker", "copies"))
+    seconds = funds.select(
+        F.col("model").alias("model_b"), F.col("etf_ticker").alias("fund_b"), own_block("etf_ticker", "copies")
+    )
     in_order = F.col("fund_a") < F.col("fund_b")
     pairs = (
         links.unionByName(among_copies)
@@ -87,17 +89,22 @@ def families(overlaps: Overlaps) -> DataFrame:
     placed = (
         models.join(linked, "model", "left")
         .join(components, "model", "left")
-        .withColumns({"family_id": F.coalesce("component", "model"), "link_count": F.col("copies") - 1 + or_zero("linked_funds")})
+        .withColumns(
+            {"family_id": F.coalesce("component", "model"), "link_count": F.col("copies") - 1 + or_zero("linked_funds")}
+        )
     )
     sized = lookup(placed, placed.groupBy("family_id").agg(F.sum("copies").alias("family_size")), ["family_id"])
-    return lookup(funds.select("etf_ticker", "model"), sized, ["model"]).select("etf_ticker", "family_id", "family_size", "link_count")
+    return lookup(funds.select("etf_ticker", "model"), sized, ["model"]).select(
+        "etf_ticker", "family_id", "family_size", "link_count"
+    )
 
 
 def _group_equal_sets(members: DataFrame) -> DataFrame:
     """Equal sets are recognised by their size and a 128-bit digest that can be summed up in any order."""
     digest = ["size", "digest_0", "digest_1"]
     sets = members.groupBy("etf_ticker").agg(
-        F.count("*").alias("size"), *(F.bit_xor(F.xxhash64(F.lit(seed), "holding_ticker")).alias(f"digest_{seed}") for seed in (0, 1))
+        F.count("*").alias("size"),
+        *(F.bit_xor(F.xxhash64(F.lit(seed), "holding_ticker")).alias(f"digest_{seed}") for seed in (0, 1)),
     )
     groups = sets.groupBy(*digest).agg(F.min("etf_ticker").alias("model"), F.count("*").alias("copies"))
     return lookup(sets, groups, digest).select("etf_ticker", "model", "size", "copies")
@@ -110,7 +117,11 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
 
     def prefix(side: str, needed_part: Fraction, block: Column) -> DataFrame:
         return ordered.where(remaining * needed_part.denominator >= size * needed_part.numerator).select(
-            "holding_ticker", block, F.col("model").alias(f"model_{side}"), size.alias(f"size_{side}"), remaining.alias(f"remaining_{side}")
+            "holding_ticker",
+            block,
+            F.col("model").alias(f"model_{side}"),
+            size.alias(f"size_{side}"),
+            remaining.alias(f"remaining_{side}"),
         )
 
     smaller = prefix("a", 2 * threshold / (1 + threshold), own_block("model", "holders"))

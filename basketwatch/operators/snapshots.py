@@ -103,7 +103,9 @@ def replace_with_newer(stored: DataFrame, arrived: DataFrame, deliveries: DataFr
     ``deliveries`` has one row per fund: ``etf_ticker``, followed by the columns that say how new rows are.
     """
     version = F.struct(*deliveries.columns[1:])
-    stored_versions = stored.select(*deliveries.columns).distinct().select("etf_ticker", version.alias("stored_version"))
+    stored_versions = stored.select(*deliveries.columns).distinct().select(
+        "etf_ticker", version.alias("stored_version")
+    )
     accepted = (
         deliveries.join(stored_versions, "etf_ticker", "left")
         .where(F.col("stored_version").isNull() | (version >= F.col("stored_version")))

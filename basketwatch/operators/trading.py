@@ -56,7 +56,12 @@ def largest_movers(changes: DataFrame, count: int = 3) -> DataFrame:
     )
     movers = top_per_group(changes, ["holding_ticker"], [size.desc(), "etf_ticker"], count)
     return movers.join(totals, "holding_ticker").select(
-        "holding_ticker", "rank", "etf_ticker", "delta_shares", "net_shares", (size / F.col("gross_shares")).alias("gross_ratio")
+        "holding_ticker",
+        "rank",
+        "etf_ticker",
+        "delta_shares",
+        "net_shares",
+        (size / F.col("gross_shares")).alias("gross_ratio"),
     )
 
 

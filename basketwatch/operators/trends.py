@@ -52,9 +52,13 @@ def accumulation_streaks(ledger: DataFrame, min_steps: int = 3) -> DataFrame:
     """Unbroken runs of rising (``buy``) or falling (``sell``) totals."""
     moves = steps(ledger).where(F.col("shares") != F.col("old_shares"))
     is_buy = F.col("shares") > F.col("old_shares")
-    moves_alike = F.when(is_buy, F.count_if(is_buy).over(ticker_history())).otherwise(F.count_if(~is_buy).over(ticker_history()))
+    moves_alike = F.when(
+        is_buy, F.count_if(is_buy).over(ticker_history())
+    ).otherwise(F.count_if(~is_buy).over(ticker_history()))
     return (
-        moves.withColumns({"direction": F.when(is_buy, "buy").otherwise("sell"), "streak": F.col("day_no") - moves_alike})
+        moves.withColumns(
+            {"direction": F.when(is_buy, "buy").otherwise("sell"), "streak": F.col("day_no") - moves_alike}
+        )
         .groupBy("holding_ticker", "direction", "streak")
         .agg(
             F.min("previous_date").alias("start_date"),
@@ -105,7 +109,9 @@ def split_candidates(ledger: DataFrame) -> DataFrame:
     )
 
 
-def unusual_flows(ledger: DataFrame, min_score: float = 10.0, min_steps: int = 10, min_spread: float = 1e-6) -> DataFrame:
+def unusual_flows(
+    ledger: DataFrame, min_score: float = 10.0, min_steps: int = 10, min_spread: float = 1e-6
+) -> DataFrame:
     """Changes that lie more than ``min_score`` median absolute deviations from the ticker's median change."""
     log_change = F.log(F.col("shares") / F.col("old_shares"))
     changes, center, spread = F.col("steps.log_change"), F.col("center"), F.col("spread")

@@ -9,7 +9,8 @@ from basketwatch import schemas
 from basketwatch.functions.numbers import or_zero, positive
 from basketwatch.operators.calendar import with_calendar
 from basketwatch.operators.ledger import LEDGER_KEY
-from basketwatch.session import run_together
+from basketwatch.operators.skew import top_per_group
+from basketwatch.session import materialize_columnar, run_together
 from basketwatch.sources import csv_folders
 from basketwatch.sources.warehouse import Warehouse
 
@@ -18,7 +19,9 @@ def merge_cleaned_files(spark: SparkSession, folder: str, output: str | None = N
     """Unite the funds' cleaned CSV files, whose columns differ, into the master table, replacing the earlier one."""
     warehouse, found = Warehouse(spark, output), csv_folders.read_cleaned_holdings(spark, folder)
     master = warehouse.table("master_holdings", schemas.MASTER_HOLDINGS)
-    _, skipped = run_together(spark, lambda: master.overwrite(found.rows), lambda: _report_unreadable(warehouse, "cleaned", found))
+    _, skipped = run_together(
+        spark, lambda: master.overwrite(found.rows), lambda: _report_unreadable(warehouse, "cleaned", found)
+    )
     warehouse.summarize("merge_cleaned_files", rows=master.read().count(), unreadable_files=skipped)
     return master.read()
 
@@ -36,17 +39,31 @@ def load_snapshot_archive(spark: SparkSession, folder: str, output: str | None =
         F.count("*").alias("row_count"), or_zero(F.sum(positive("shares"))).alias("total_shares")
     )
     return with_calendar(funds, stored, "run_date").select(
-        F.col("run_date").alias("snapshot_date"), "etf_ticker", (F.col("later_days") + 1).alias("date_rank"), "row_count", "total_shares"
+        F.col("run_date").alias("snapshot_date"),
+        "etf_ticker",
+        (F.col("later_days") + 1).alias("date_rank"),
+        "row_count",
+        "total_shares",
     )
 
 
 def load_ledger_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Upsert ledger CSV files with old or new column headers into the typed ledger."""
+    """Upsert ledger CSV files with old or new column headers into the typed ledger.
+
+    Rows without a date or a ticker are set aside. Where files overlap, the greatest path wins.
+    """
     warehouse, found = Warehouse(spark, output), csv_folders.read_ledger_files(spark, folder)
-    _, skipped = run_together(
-        spark, lambda: warehouse.ledger.upsert(found.rows, LEDGER_KEY), lambda: _report_unreadable(warehouse, "ledger", found)
+    rows = materialize_columnar(found.rows)
+    has_key = F.isnotnull("record_date") & F.isnotnull("holding_ticker")
+    preference = [F.desc(name) for name in rows.columns if name not in LEDGER_KEY]
+    newest = top_per_group(rows.where(has_key), LEDGER_KEY, preference, 1)
+    _, rejected, skipped = run_together(
+        spark,
+        lambda: warehouse.ledger.upsert(newest, LEDGER_KEY, replaced=rows.where(has_key)),
+        lambda: warehouse.save("rejected_ledger_rows", rows.where(~has_key)).count(),
+        lambda: _report_unreadable(warehouse, "ledger", found),
     )
-    warehouse.summarize("load_ledger_files", unreadable_files=skipped)
+    warehouse.summarize("load_ledger_files", rejected_rows=rejected, unreadable_files=skipped)
     return warehouse.ledger.read()
 
 

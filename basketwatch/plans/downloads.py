@@ -82,7 +82,9 @@ def response_classes(spark: SparkSession, tables: str, portal_host: str = rules.
     return classified.select(*responses.REQUEST_KEY, "is_download", "reason").distinct()
 
 
-def payload_validity(spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None) -> DataFrame:
+def payload_validity(
+    spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None
+) -> DataFrame:
     """Check every downloaded file, and set aside those that are too small, error pages or nearly empty."""
     checked = validate_files(inputs.raw_files(spark, tables, downloads))
     verdicts = materialize(checked.select("path", "size_bytes", "is_valid", "reason"))
@@ -119,10 +121,14 @@ def resolve_downloads(
     cache = store.read([] if overwrite else [run_date]).select(*job_key, F.lit(True).alias("is_cached"))
     jobs = materialize(listed.join(cache, job_key, "left").fillna({"is_cached": False}))
 
-    winners = responses.first_valid_downloads(responses.classify(read_table(spark, tables, "fetch_responses"), portal_host))
+    winners = responses.first_valid_downloads(
+        responses.classify(read_table(spark, tables, "fetch_responses"), portal_host)
+    )
     store.upsert(responses.files_to_keep(winners, jobs.where(~F.col("is_cached")), run_date), ["run_date", *job_key])
 
-    outcomes = warehouse.report("download_log", responses.download_log(jobs, store.read([run_date]), run_date), ["job_id"])
+    outcomes = warehouse.report(
+        "download_log", responses.download_log(jobs, store.read([run_date]), run_date), ["job_id"]
+    )
     total, succeeded = outcomes.select(F.count("*"), F.count_if(F.col("ok") == "Y")).collect()[0]
     warehouse.summarize("resolve_downloads", jobs=total, succeeded=succeeded, failed=total - succeeded)
     return outcomes
@@ -142,7 +148,9 @@ def _jobs(spark: SparkSession, tables: str, run_date: date = rules.DOWNLOAD_RUN_
 def _checked_jobs(warehouse: Warehouse, lines: DataFrame, run_date: date, strict: bool) -> DataFrame:
     malformed = warehouse.save("malformed_manifest_lines", manifests.malformed_entries(lines))
     if first_ids := [row.job_id for row in malformed.select("job_id").orderBy("job_id").take(_MALFORMED_LINES_SHOWN)]:
-        message = f"Malformed manifest lines, from job ids {first_ids} on; see {warehouse.root.path}/malformed_manifest_lines"
+        message = (
+            f"Malformed manifest lines, from job ids {first_ids} on; see {warehouse.root.path}/malformed_manifest_lines"
+        )
         if strict:
             raise ValueError(message)
         log.warning(message)

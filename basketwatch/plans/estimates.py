@@ -22,7 +22,9 @@ LINK_MODEL_CUTOFF = datetime(2026, 4, 9, 7, tzinfo=UTC)
 
 def approx_holder_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
     """Estimate each security's distinct holders per week and overall, from stored daily sketches."""
-    stored = Warehouse(spark, output).save("holder_sketches", sketches.holder_sketches(all_lots(spark, tables)), "run_date")
+    stored = Warehouse(spark, output).save(
+        "holder_sketches", sketches.holder_sketches(all_lots(spark, tables)), "run_date"
+    )
     return sketches.holder_estimates(stored)
 
 
@@ -73,7 +75,9 @@ def new_position_suggestions(spark: SparkSession, tables: str, output: str | Non
     suggestions, baseline_hits = run_together(
         spark,
         lambda: materialize(peers.mark_bought(peers.suggest_positions(members, count), later_lots)),
-        lambda: peers.mark_bought(peers.suggest_positions(members, count, circles_per_fund=0), later_lots).where("was_bought").count(),
+        lambda: peers.mark_bought(
+            peers.suggest_positions(members, count, circles_per_fund=0), later_lots
+        ).where("was_bought").count(),
     )
     model_hits = suggestions.where("was_bought").count()
     Warehouse(spark, output).summarize("new_position_suggestions", model_hits=model_hits, baseline_hits=baseline_hits)

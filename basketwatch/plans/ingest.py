@@ -16,7 +16,9 @@ from basketwatch.sources.tables import read_header_aliases, read_table
 from basketwatch.sources.warehouse import Warehouse
 
 
-def clean_holdings_files(spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None) -> DataFrame:
+def clean_holdings_files(
+    spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None
+) -> DataFrame:
     """Turn issuers' text files and workbooks into one typed holdings table, stored by run date and fund.
 
     A rerun replaces the funds that it delivers. Unusable files are set aside and never stop the run.
@@ -26,12 +28,16 @@ def clean_holdings_files(spark: SparkSession, tables: str, output: str | None =
     return warehouse.cleaned.read()
 
 
-def freshness_report(spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None) -> DataFrame:
+def freshness_report(
+    spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None
+) -> DataFrame:
     """Report for every file its date, whether it is fresh and readable, and how many rows it gave."""
     return write_freshness_report(Warehouse(spark, output), _records(spark, tables, downloads))
 
 
-def rejected_rows_audit(spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None) -> DataFrame:
+def rejected_rows_audit(
+    spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None
+) -> DataFrame:
     """Quarantine every record that cleaning drops, with the reason, so that wrongly dropped holdings can be found."""
     rejected = cleaning.rejected_records(_records(spark, tables, downloads))
     return Warehouse(spark, output).save("rejected_records", rejected).drop("run_date")
@@ -59,7 +65,9 @@ def delimited_file_rows(spark: SparkSession, tables: str, downloads: str | None
     return parsing.table_rows(parsing.parse_text_files(_inventory(spark, tables, downloads)))
 
 
-def workbook_rows(spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None) -> DataFrame:
+def workbook_rows(
+    spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None
+) -> DataFrame:
     """Read the first sheet of every workbook into rows of cells, and store the list of unreadable ones."""
     parsed = parsing.parse_workbooks(_inventory(spark, tables, downloads))
     parsed = materialize(parsed.select("path", "header", "table", "read_error"))
@@ -89,7 +97,9 @@ def republished_files(spark: SparkSession, tables: str) -> DataFrame:
 
 def header_alias_suggestions(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
     """Suggest the standard field for unknown headers, so that new layouts load without guesswork."""
-    return suggest_aliases(parsing.parse_files(_inventory(spark, tables, downloads)), read_header_aliases(spark, tables))
+    return suggest_aliases(
+        parsing.parse_files(_inventory(spark, tables, downloads)), read_header_aliases(spark, tables)
+    )
 
 
 def security_identity_resolution(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
@@ -105,7 +115,9 @@ def store_cleaned(warehouse: Warehouse, records: DataFrame) -> None:
         warehouse.spark,
         lambda: warehouse.cleaned.upsert(cleaning.cleaned_holdings(records, delivered), fund_day, replaced=delivered),
         lambda: warehouse.deliveries.upsert(delivered, fund_day, replaced=delivered),
-        lambda: warehouse.table("unusable_files", unusable.schema, "run_date").replace_dates(unusable, all_dates(records)),
+        lambda: warehouse.table(
+            "unusable_files", unusable.schema, "run_date"
+        ).replace_dates(unusable, all_dates(records)),
     )
 
 
@@ -120,7 +132,9 @@ def _inventory(spark: SparkSession, tables: str, downloads: str | None) -> DataF
 
 
 def _layouts(spark: SparkSession, tables: str, downloads: str | None) -> DataFrame:
-    return layouts.file_layouts(parsing.parse_files(_inventory(spark, tables, downloads)), read_header_aliases(spark, tables))
+    return layouts.file_layouts(
+        parsing.parse_files(_inventory(spark, tables, downloads)), read_header_aliases(spark, tables)
+    )
 
 
 def _records(spark: SparkSession, tables: str, downloads: str | None) -> DataFrame:

@@ -87,7 +87,9 @@ bars AS (
            TRY_CAST(bar ->> 'v' AS DOUBLE) AS volume, TRY_CAST(bar ->> 'vw' AS DOUBLE) AS vwap
     FROM listed_bars
     WHERE ticker IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY quote_date, ticker ORDER BY fetched_at DESC, payload_id DESC, place DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY quote_date, ticker ORDER BY fetched_at DESC, payload_id DESC, place DESC
+    ) = 1
 )"""
 
 LEDGER_DAYS = """

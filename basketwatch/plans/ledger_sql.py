@@ -9,7 +9,9 @@ FROM priced_lots
 GROUP BY ALL
 """
 
-_FINITE_LEDGER = f"SELECT record_date, holding_ticker, {finite_columns('total_market_shares, ' + QUOTE)} FROM share_ledger"
+_FINITE_LEDGER = (
+    f"SELECT record_date, holding_ticker, {finite_columns('total_market_shares, ' + QUOTE)} FROM share_ledger"
+)
 
 _UPSERT_BATCH = f"""
 SELECT * EXCLUDE (lot_count) FROM batch

@@ -21,7 +21,9 @@ def approx_similar_funds(spark: SparkSession, tables: str, min_jaccard: float =
     A few misses would be acceptable, but there are none. MinHash bands would fill with the tickers that
     nearly every fund holds, whereas the exact join on rare tickers never looks at those.
     """
-    return fund_overlap_pairs(spark, tables, min_jaccard).select("fund_a", "fund_b", F.col("jaccard").alias("similarity_estimate"))
+    return fund_overlap_pairs(spark, tables, min_jaccard).select(
+        "fund_a", "fund_b", F.col("jaccard").alias("similarity_estimate")
+    )
 
 
 def fund_families(spark: SparkSession, tables: str, min_jaccard: float = 0.7) -> DataFrame:

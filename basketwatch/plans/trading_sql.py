@@ -68,7 +68,9 @@ FROM newer FULL JOIN older USING (etf_ticker, run_date, previous_date, holding_t
 GROUP BY etf_ticker, run_date, previous_date
 """
 
-_LINES = f"SELECT run_date, etf_ticker, holding_ticker, row_no, {finite_columns('shares, market_value')} FROM fund_holdings"
+_LINES = (
+    f"SELECT run_date, etf_ticker, holding_ticker, row_no, {finite_columns('shares, market_value')} FROM fund_holdings"
+)
 
 _SIGNALS_OF_LINES = f"""
 implied AS (SELECT *, CASE WHEN shares > 0 THEN market_value / shares ELSE 0 END AS price FROM lines)

@@ -28,7 +28,9 @@ def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: i
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A stream takes a folder or a pattern, so a table that is a single file is named by a pattern.
     entry = f"{name}.parquet"
-    return reader.parquet(f"{tables}/{{{entry}}}" if Folder(spark, f"{tables}/{entry}").is_file() else f"{tables}/{entry}")
+    return reader.parquet(
+        f"{tables}/{{{entry}}}" if Folder(spark, f"{tables}/{entry}").is_file() else f"{tables}/{entry}"
+    )
 
 
 def read_header_aliases(spark: SparkSession, tables: str) -> dict[str, str]:

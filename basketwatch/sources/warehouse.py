@@ -28,7 +28,9 @@ class Warehouse:
         self.spark = spark
         self.root = Folder(spark, root or scratch_folder(spark, "warehouse"))
 
-    def table(self, name: str, schema: StructType | str, by_date: str | None = None, by_key: str | None = None) -> StoredTable:
+    def table(
+        self, name: str, schema: StructType | str, by_date: str | None = None, by_key: str | None = None
+    ) -> StoredTable:
         return StoredTable(self.root.child(name), schema, by_date, by_key)
 
     @property

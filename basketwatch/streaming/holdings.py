@@ -9,8 +9,8 @@ from basketwatch import schemas
 from basketwatch.functions.numbers import stable_sum
 from basketwatch.operators import cleaning, ledger, snapshots, trading
 from basketwatch.operators.calendar import all_dates
-from basketwatch.operators.pricing import within_reach
 from basketwatch.operators.costly_rows import use_all_cores
+from basketwatch.operators.pricing import within_reach
 from basketwatch.operators.skew import lookup
 from basketwatch.session import materialize, materialize_columnar, run_together
 from basketwatch.sources.tables import read_header_aliases, read_table, stream_table
@@ -33,7 +33,9 @@ def stream_file_cleaning(
     def store_batch(files: DataFrame, _: int) -> None:
         records = materialize_columnar(cleaning.read_records(use_all_cores(files, "path"), aliases))
         usable = records.where(F.col("problem").isNull() & F.col("reason").isNull())
-        newest = usable.where(F.col("row_no") == 0).groupBy("etf_ticker").agg(F.max(F.struct("run_date", "path")).alias("file"))
+        newest = usable.where(F.col("row_no") == 0).groupBy("etf_ticker").agg(
+            F.max(F.struct("run_date", "path")).alias("file")
+        )
 
         def replace_funds() -> None:
             delivered = materialize(newest.select("etf_ticker", "file.*"))
@@ -42,7 +44,9 @@ def stream_file_cleaning(
         run_together(spark, replace_funds, lambda: set_aside.upsert(cleaning.unusable_files(records), ["path"]))
 
     catch_up(stream_table(spark, tables, "raw_files", files_per_batch), warehouse, "file_cleaning", store_batch)
-    return current.read().where(F.col("row_no") > 0).select("etf_ticker", "row_no", "path", "run_date", *schemas.HOLDING_COLUMNS)
+    return current.read().where(F.col("row_no") > 0).select(
+        "etf_ticker", "row_no", "path", "run_date", *schemas.HOLDING_COLUMNS
+    )
 
 
 def stream_ledger_rollup(
@@ -85,7 +89,9 @@ def stream_position_changes(
         arrived = materialize(sums.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         funds = materialize(arrived.select("etf_ticker").distinct())
         recent.merge(
-            funds, lambda stored: trading.own_latest_two_dates(stored.where(F.col("batch_id") != batch_id).unionByName(arrived))
+            funds, lambda stored: trading.own_latest_two_dates(
+                stored.where(F.col("batch_id") != batch_id).unionByName(arrived)
+            )
         )
         affected = lookup(recent.read(), funds, ["etf_ticker"], "left_semi")
         trades.upsert(trading.latest_trades(affected), ["etf_ticker"], replaced=funds)

@@ -9,8 +9,8 @@ from datetime import UTC, date, datetime, timedelta
 
 from tests.support import ALIASES, at, may, payload, workbook
 
-FUNDS = ["AAA", "BBB", "CCC", "DDD", "aaa", "ccc 主题", "E/F=1", "\U0001d400X", "ＡX"]
-TICKERS = ["ALFA", " alfa", "ALFA　", "VZ", "vz\t", "PFE", "0700", "700", "USD", "XCASH", "-", "AAA", "BBB", "CCC"]
+FUNDS = ["AAA", "BBB", "CCC", "DDD", "aaa", "ccc 主题", "E/F=1", "\U0001d400X", "\uff21X"]
+TICKERS = ["ALFA", " alfa", "ALFA\u3000", "VZ", "vz\t", "PFE", "0700", "700", "USD", "XCASH", "-", "AAA", "BBB", "CCC"]
 NAMES = [None, "", " ", "Alfa Corp", " Alfa Corp\xa0", 'A "B", C\nD', "NUCLEAR Quantum", "Solid State 电池"]
 ODD_NUMBERS = [None, math.nan, math.inf, -math.inf, 0.0, -5.0]
 RUN_DATES = [may(1), may(4), may(7), may(10), may(12)]
@@ -48,7 +48,8 @@ def _holdings(chance):
                 value = _number(chance, (shares or 1) * chance.choice([4, 4, 4.5, 400]), 1 if fund == "DDD" else 0.2)
                 weight = _number(chance, chance.choice([0.25, 5, 5, 25]))
                 loaded = at(day.day, 23, 59) + timedelta(minutes=chance.choice([0, 0, 1]))
-                yield day, fund, row_no, chance.choice(TICKERS), chance.choice(NAMES), shares, value, weight, "f", loaded
+                ticker, name = chance.choice(TICKERS), chance.choice(NAMES)
+                yield day, fund, row_no, ticker, name, shares, value, weight, "f", loaded
     yield may(8), "AAA", 1, "ALFA", "a run without any lot", 0.0, 1.0, 100.0, "f", at(8)
 
 
@@ -81,11 +82,24 @@ def _ledger(chance):
 
 def _payloads(chance):
     for payload_id in range(60):
-        sound = payload(*((chance.choice(["ALFA", "alfa", "VZ", "PFE", None]), chance.randint(1, 99)) for _ in range(3)))
-        odd = [None, "", "null", "[]", "{}", '{"results":[]}', '{"Results":[{"T":"VZ"}]}', '{"results":[{"T":"0700"},null]}']
+        sound = payload(
+            *((chance.choice(["ALFA", "alfa", "VZ", "PFE", None]), chance.randint(1, 99)) for _ in range(3))
+        )
+        odd = [
+            None,
+            "",
+            "null",
+            "[]",
+            "{}",
+            '{"results":[]}',
+            '{"Results":[{"T":"VZ"}]}',
+            '{"results":[{"T":"0700"},null]}',
+        ]
         damaged = [sound[:-1], sound[:-9], sound + "x", sound + "," + sound, sound.replace('"', "'")]
         body = chance.choice([sound] * 10 + odd + damaged)
-        yield payload_id, may(chance.choice([3, 7, 8, 13])), chance.choice([200] * 6 + [500, None]), body, at(chance.choice([13, 14]))
+        yield payload_id, may(
+            chance.choice([3, 7, 8, 13])
+        ), chance.choice([200] * 6 + [500, None]), body, at(chance.choice([13, 14]))
 
 
 def _raw_files(chance):
@@ -99,9 +113,30 @@ def _raw_files(chance):
     ]
     preambles = [
         "", "Example Fund", "As of 6-May-26", "AsOf Sept 9 2014", "Holdings 13/5/2026", "Date 2026-02-30 or 2026-05-06",
-        "Maturity date 1/2/2079", "updated: Smarch 6, 2026", "as of 5/6/202", "Holdings as of May 06, 2026", "name_x price名",
+        "Maturity date 1/2/2079",
+        "updated: Smarch 6, 2026",
+        "as of 5/6/202",
+        "Holdings as of May 06, 2026",
+        "name_x price名",
+    ]
+    cells = [
+        "ALFA",
+        " beta ",
+        "0700",
+        "NANO",
+        "NA",
+        "",
+        "Total",
+        "10",
+        "$1,200.50",
+        "5%",
+        "(5)",
+        "-3",
+        "1e3",
+        "5d",
+        ".5",
+        " 7 ",
     ]
-    cells = ["ALFA", " beta ", "0700", "NANO", "NA", "", "Total", "10", "$1,200.50", "5%", "(5)", "-3", "1e3", "5d", ".5", " 7 "]
     quoted = ['"a,b;c|d\te"', '"two\r\nlines"', '"say ""x"""', 'in"side', '""', '"1,000"', '"bad"tail', '"unclosed']
     for number in range(150):
         day, header = chance.choice([may(7), may(8), may(11)]), chance.choice(headers)
@@ -112,8 +147,13 @@ def _raw_files(chance):
         rows = [[line] for line in chance.sample(preambles, chance.randint(0, 3))] + [header]
         rows += [chance.choices(pool, k=chance.choice(widths)) for _ in range(chance.choice([0, 1, 5, 20]))]
         text = chance.choice(["\n", "\r\n", "\r"]).join(map(chance.choice(",\t;|").join, rows))
-        content = workbook(rows) if extension == "xlsx" else (chance.choice(["", "﻿"]) + text).encode()
-        damaged = [b"", content[: len(content) // 2], content.replace(b"e", b"\xffe", 2), b"<HTML>\n<p>paused</p>\n" * 12]
+        content = workbook(rows) if extension == "xlsx" else (chance.choice(["", "\ufeff"]) + text).encode()
+        damaged = [
+            b"",
+            content[: len(content) // 2],
+            content.replace(b"e", b"\xffe", 2),
+            b"<HTML>\n<p>paused</p>\n" * 12,
+        ]
         content = chance.choice([content] * 16 + damaged + [b'\n \n{ "cusip" : null }' * 12, b"x" * 300])
         yield f"downloads/{day}/{number}/{name}.{extension}", day, content, at(day.day)
 
@@ -121,12 +161,17 @@ def _raw_files(chance):
 HOSTS = ["https://www.norvale.example", "http://WWW.Brindlock.example", "https://funds.example"]
 PATHS = [
     "", "/", "/us/financial-products/etfs/a-fund.HTML", "/downloads/holdings/x.csv", "/a/b.PDF?x=1#top", "/a.csv/b",
-    "/us/financial-products/etfs/holdings/main/holdings/0?action=&action=DownLoad&ticker=A", "/f_20240101_202500001.xlsx",
+    "/us/financial-products/etfs/holdings/main/holdings/0?action=&action=DownLoad&ticker=A",
+    "/f_20240101_202500001.xlsx",
     "/us/financial-products/etfs/holdings/main/holdings/0?reaction=download&action=view", "/full-holdings?fileType=csv",
     "/a%2Exls", "/100%.csv", "/news/portfolio#holdings", "/a/.csv", "?dataType=fund/x", "/shareholdings",
 ]
-LINK_TEXTS = [None, "", "Download CSV", "Fund Holdings", "下载holdings", "Summary Prospectus", "View all holdings", "Export data"]
-CONTENT_TYPES = [None, "", "text/html", "Text/CSV; charset=utf-8", "application/pdf", "application/vnd.ms-excel", "text/plain"]
+LINK_TEXTS = [
+    None, "", "Download CSV", "Fund Holdings", "下载holdings", "Summary Prospectus", "View all holdings", "Export data"
+]
+CONTENT_TYPES = [
+    None, "", "text/html", "Text/CSV; charset=utf-8", "application/pdf", "application/vnd.ms-excel", "text/plain"
+]
 
 
 def _url(chance):
@@ -134,30 +179,55 @@ def _url(chance):
 
 
 def _manifest(chance):
-    labels = ["", " AAA", "\tAAA core", "　US Tech QQQM", " com3", " a/b:\x01c..", " ...", " 主题BB与CCC", " DDDDDDD", " " + "x" * 119 + " y"]
+    labels = [
+        "",
+        " AAA",
+        "\tAAA core",
+        "\u3000US Tech QQQM",
+        " com3",
+        " a/b:\x01c..",
+        " ...",
+        " 主题BB与CCC",
+        " DDDDDDD",
+        " " + "x" * 119 + " y",
+    ]
     others = ["", " \t", "# https://funds.example", "HTTPS://funds.example AAA", "http:// x", "no url", "a/b/"]
     for job_id in range(70):
-        line = chance.choice(others) if job_id % 7 == 0 else chance.choice(["", "\xa0"]) + _url(chance) + chance.choice(labels)
-        yield job_id, line
+        if job_id % 7 == 0:
+            yield job_id, chance.choice(others)
+        else:
+            yield job_id, chance.choice(["", "\xa0"]) + _url(chance) + chance.choice(labels)
 
 
 def _pages(chance):
     pieces = [
-        '<a href="{url}">{text}</a>', "<A class=x HREF='../../up/./{name}.csv#f'> {text} <b>&amp;&nbsp;</b> <!-- c --> more</A>",
-        "<a href=//cdn.example/holdings/{name}.xlsx>{text}", '<a title="a > b href=no" data-href="no" href=" ?tab=1&amp;b=2 "></a>',
+        '<a href="{url}">{text}</a>',
+        "<A class=x HREF='../../up/./{name}.csv#f'> {text} <b>&amp;&nbsp;</b> <!-- c --> more</A>",
+        "<a href=//cdn.example/holdings/{name}.xlsx>{text}",
+        '<a title="a > b href=no" data-href="no" href=" ?tab=1&amp;b=2 "></a>',
         '<a href="&#32;">blank</a>', '<a name="top">none</a>', '<a href="mailto:desk@funds.example">a < b</a>',
-        '<a href="#main">two\n  words</a>', '<a href="..">up</a>', '<abbr href="/no">x</abbr>', '<img alt="<a href=/no>">',
-        '<!-- <a href="/old/holdings/{name}.xls">old</a> -->', '<script>x = "<a href=/s/holdings/{name}.CSV.bak>";</script>',
-        " /contentdetail?contentId=1 /x/ContentDetail?contentid={name}#z ", "<p>Fund ticker： {name}</p>", "<p>Ticker: NYSE</p>",
+        '<a href="#main">two\n  words</a>',
+        '<a href="..">up</a>',
+        '<abbr href="/no">x</abbr>',
+        '<img alt="<a href=/no>">',
+        '<!-- <a href="/old/holdings/{name}.xls">old</a> -->',
+        '<script>x = "<a href=/s/holdings/{name}.CSV.bak>";</script>',
+        " /contentdetail?contentId=1 /x/ContentDetail?contentid={name}#z ",
+        "<p>Fund ticker\uff1a {name}</p>",
+        "<p>Ticker: NYSE</p>",
         '{{"symbol" = "{name}"}}', "<p>{name}\nFund description</p>", "<p>名Ticker {name}7</p>",
     ]
     for job_id in range(60):
         html = "".join(
-            piece.format(url=_url(chance), text=chance.choice(LINK_TEXTS) or "", name=chance.choice(["abc", "QQQ", "LONGERX"]))
+            piece.format(
+                url=_url(chance), text=chance.choice(LINK_TEXTS) or "", name=chance.choice(["abc", "QQQ", "LONGERX"])
+            )
             for piece in chance.choices(pieces, k=chance.choice([0, 3, 8, 150]))
         )
         url = chance.choice([HOSTS[0] + PATHS[2], _url(chance)])
-        yield job_id, chance.choice([" rsp ", "ETF", "My Fund", "My Fund", "ticker: x"]), url, chance.choice([html] * 9 + [None])
+        yield job_id, chance.choice(
+            [" rsp ", "ETF", "My Fund", "My Fund", "ticker: x"]
+        ), url, chance.choice([html] * 9 + [None])
 
 
 def _captures(chance):
@@ -173,11 +243,31 @@ def _responses(chance):
         None, b"", table, table, table[:150], b"a,b,c,d,e,Ticker\n\xff" * 20, b"<!DOCTYPE html>\n" * 400, b"x\n" * 3000,
         "字".encode() * 3994 + b"Weight,", "字".encode() * 3993 + b"Weight,", b" " * 2996 + b"<html",
     ]
-    names = [None] * 6 + ["inline", 'attachment; filename="a.b.CSV "', "FILENAME=plain", "filename=x.pdf; filename*=utf-8''a+b%2Etxt"]
+    names = [None] * 6 + [
+        "inline",
+        'attachment; filename="a.b.CSV "',
+        "FILENAME=plain",
+        "filename=x.pdf; filename*=utf-8''a+b%2Etxt",
+    ]
     for job_id in range(3, 75):
-        for attempt, seq in chance.sample([(attempt, seq) for attempt in range(5) for seq in range(2)], chance.randint(0, 6)):
-            kind, status = chance.choice(["entry", "direct-link", "static-dom"]), chance.choice([200] * 5 + [None, 404, 429, 600])
+        for attempt, seq in chance.sample(
+            [(attempt, seq) for attempt in range(5) for seq in range(2)], chance.randint(0, 6)
+        ):
+            kind, status = chance.choice(
+                ["entry", "direct-link", "static-dom"]
+            ), chance.choice([200] * 5 + [None, 404, 429, 600])
             moment = datetime(2026, 4, 9, 6, 40, tzinfo=UTC) + timedelta(minutes=5 * chance.randint(0, 6))
-            answer = (chance.choice([_url(chance)] * 9 + [None]), status, chance.choice(CONTENT_TYPES), chance.choice(names))
-            response = (job_id, attempt, seq, kind, chance.choice([_url(chance)] * 9 + ["nowhere"]), *answer, chance.choice(bodies), moment)
+            answer = (
+                chance.choice([_url(chance)] * 9 + [None]), status, chance.choice(CONTENT_TYPES), chance.choice(names)
+            )
+            response = (
+                job_id,
+                attempt,
+                seq,
+                kind,
+                chance.choice([_url(chance)] * 9 + ["nowhere"]),
+                *answer,
+                chance.choice(bodies),
+                moment,
+            )
             yield from [response] * chance.choice([1, 1, 2])

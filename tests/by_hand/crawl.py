@@ -10,7 +10,9 @@ from basketwatch.operators.links import EMBEDDED_URL_PATTERNS, TICKER_PATTERNS
 
 def in_python(pattern):
     """One of the library's patterns in the dialect of ``re``."""
-    return re.compile(pattern.replace(r"\p{IsWhite_Space}", r"\s").replace(r"\p{L}\p{N}", r"\w").replace(r"\z", r"\Z"), re.I)
+    return re.compile(
+        pattern.replace(r"\p{IsWhite_Space}", r"\s").replace(r"\p{L}\p{N}", r"\w").replace(r"\z", r"\Z"), re.I
+    )
 
 
 def has_any(text, phrases):
@@ -31,7 +33,9 @@ class Link:
         self.portal_download = at_portal and rules.PORTAL_EXPORT_PATH in path and actions[:1] == ["download"]
         self.browser_page = rules.BROWSER_HOST in parts.netloc.lower() and rules.BROWSER_PAGE_PATH in path
         self.file = path.endswith(rules.DOWNLOAD_EXTENSIONS) or self.portal_download
-        self.direct = has_any(f"{url.lower()}?", [*(f"{end}?" for end in rules.DOWNLOAD_EXTENSIONS), *rules.DIRECT_LINK_HINTS])
+        self.direct = has_any(
+            f"{url.lower()}?", [*(f"{end}?" for end in rules.DOWNLOAD_EXTENSIONS), *rules.DIRECT_LINK_HINTS]
+        )
         self.binary = has_any(content_type, rules.BINARY_CONTENT_TYPES)
         self.routes = (["browser"] if self.browser_page else ["direct"] * self.direct) + ["static", "browser"]
         wording = f"{url} {text or ''} {content_type}".lower()
@@ -53,12 +57,17 @@ class Page(HTMLParser):
         self.feed(source)
         self.close()
         self.anchors = [
-            (self._absolute(href), " ".join(filter(None, map(str.strip, pieces)))) for href, pieces in self._found if href
+            (self._absolute(href), " ".join(filter(None, map(str.strip, pieces))))
+            for href, pieces in self._found
+            if href
         ]
         matches = (match for pattern in EMBEDDED_URL_PATTERNS for match in in_python(pattern).findall(source))
         self.embedded = list(dict.fromkeys(map(self._absolute, matches)))
         guesses = [
-            guess.upper() for text in (row["page_name"], source) for pattern in TICKER_PATTERNS for guess in in_python(pattern).findall(text)[:1]
+            guess.upper()
+            for text in (row["page_name"], source)
+            for pattern in TICKER_PATTERNS
+            for guess in in_python(pattern).findall(text)[:1]
         ]
         self.ticker = next((guess for guess in guesses if guess not in rules.NOT_TICKERS), None)
         queries = [f"audienceType={audience}&" for audience in rules.PORTAL_AUDIENCES] + [""]
@@ -100,7 +109,9 @@ class Response:
         signs = {
             "no_response": self.status is None,
             "http_error": self.status in range(400, 600),
-            "csv": has_any(preview, rules.CSV_MARKERS) or (first_line.count(",") > 4 and has_any(first_line, ["Ticker", "Weight"])),
+            "csv": has_any(preview, rules.CSV_MARKERS) or (
+                first_line.count(",") > 4 and has_any(first_line, ["Ticker", "Weight"])
+            ),
             "html": has_any(preview[:3000].lower(), rules.HTML_MARKERS),
             "file": link.binary or link.file,
             "high_score": link.score >= 120,
@@ -110,7 +121,10 @@ class Response:
         self.is_download = self.reason in ("csv", "file", "high_score")
 
         disposition = row["content_disposition"] or ""
-        offered = [*map(unquote, re.findall(r"(?i)filename\*=UTF-8''([^;]+)", disposition)), *re.findall('(?i)filename="?([^";]+)', disposition)]
+        offered = [
+            *map(unquote, re.findall(r"(?i)filename\*=UTF-8''([^;]+)", disposition)),
+            *re.findall('(?i)filename="?([^";]+)', disposition),
+        ]
         by_type = {"pdf": ".pdf", "csv": ".csv", "sheet": ".xlsx", "excel": ".xlsx", "officedocument": ".xlsx"}
         self.extension = [
             *(suffix(name.strip()) or ".bin" for name in offered),

@@ -17,7 +17,9 @@ WRITTEN_DATE = re.compile(
     r"(?P<d1>\d\d?)-(?P<m1>[a-z]{3})-(?P<y1>\d{2,4})|(?P<m2>[a-z]{3,9})\s+(?P<d2>\d\d?),?\s+(?P<y2>\d{2,4})"
     r"|(?P<y3>\d{4})-(?P<m3>\d\d)-(?P<d3>\d\d)|(?P<m4>\d\d?)/(?P<d4>\d\d?)/(?P<y4>\d{2,4})"
 )
-MONTHS = {name.lower(): number for names in (calendar.month_name, calendar.month_abbr) for number, name in enumerate(names)}
+MONTHS = {
+    name.lower(): number for names in (calendar.month_name, calendar.month_abbr) for number, name in enumerate(names)
+}
 
 
 class File:
@@ -66,12 +68,17 @@ class File:
             filled = rows.get(number, {})
             return [filled.get(place, "") for place in range(width or max(filled, default=-1) + 1)]
 
-        self._scan_lines([" ".join(cells(n)) for n in range(300)], [" ".join(filter(None, cells(n))) for n in range(200)])
+        self._scan_lines(
+            [" ".join(cells(n)) for n in range(300)], [" ".join(filter(None, cells(n))) for n in range(200)]
+        )
         width = len(cells(self.header_row))
         self.table = [cells(number, width) for number in sorted(rows) if width and number >= self.header_row]
 
     def _scan_lines(self, header_lines, date_lines):
-        scores = [sum(bool(re.search(rf"\b{word}\b", line.lower())) for word in rules.HEADER_KEYWORDS) for line in header_lines]
+        scores = [
+            sum(bool(re.search(rf"\b{word}\b", line.lower())) for word in rules.HEADER_KEYWORDS)
+            for line in header_lines
+        ]
         self.score = max(scores, default=0)
         self.header_row = scores.index(self.score) if self.score > 1 else 0
         self.file_date = next(filter(None, map(announced_date, date_lines)), None)
@@ -87,15 +94,22 @@ class File:
         if any(reasons.values()):
             self.rejected.append((self.path, row_no, max(reasons, key=reasons.get), ticker, shares))
             return
-        figures = [(_number(cells[field]) or 0.0) if field in cells else None for field in ("shares", "market_value", "weight_percent")]
-        self.kept.append((self.path, row_no, self.run_date, self.fund, ticker, None if name in rules.NULL_TOKENS else name, *figures))
+        figures = [
+            (_number(cells[field]) or 0.0) if field in cells else None
+            for field in ("shares", "market_value", "weight_percent")
+        ]
+        self.kept.append(
+            (self.path, row_no, self.run_date, self.fund, ticker, None if name in rules.NULL_TOKENS else name, *figures)
+        )
 
 
 @cache
 def read_files(tables):
     aliases = {row["header"]: row["field"] for row in table_rows(tables, "header_aliases")}
     rows = sorted(table_rows(tables, "raw_files"), key=lambda row: (row["run_date"], row["path"]))
-    return [File(row, aliases) for row in rows if re.fullmatch(r"(?is)(?!.*download_log).*\.(csv|bin|xlsx?)", row["path"])]
+    return [
+        File(row, aliases) for row in rows if re.fullmatch(r"(?is)(?!.*download_log).*\.(csv|bin|xlsx?)", row["path"])
+    ]
 
 
 def winning_files(tables):
@@ -140,7 +154,10 @@ def _sheet(content):
     rows = defaultdict(dict)
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
-        links = {link.getAttribute("Id"): link.getAttribute("Target") for link in elements("_rels/workbook.xml.rels", "Relationship")}
+        links = {
+            link.getAttribute("Id"): link.getAttribute("Target")
+            for link in elements("_rels/workbook.xml.rels", "Relationship")
+        }
         cells = elements(links[elements("workbook.xml", "sheet")[0].getAttribute("r:id")], "c")
     except (zipfile.BadZipFile, IndexError):
         return rows

@@ -35,7 +35,9 @@ def assert_rows(frame, expected):
 
 
 def _order(row):
-    return [repr(value) for value in row if not _is_number(value)], [f"{value + 0.0:.7g}" for value in row if _is_number(value)]
+    return [repr(value) for value in row if not _is_number(value)], [
+        f"{value + 0.0:.7g}" for value in row if _is_number(value)
+    ]
 
 
 def _is_number(value):

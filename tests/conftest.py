@@ -11,7 +11,9 @@ pytest.register_assert_rewrite("tests.comparing")
 
 
 def pytest_addoption(parser):
-    parser.addoption("--scale", default="sf0.01", help="the folder beneath TEST_DATA_DIR on which whole jobs are tested")
+    parser.addoption(
+        "--scale", default="sf0.01", help="the folder beneath TEST_DATA_DIR on which whole jobs are tested"
+    )
 
 
 @pytest.fixture(scope="session")

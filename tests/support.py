@@ -3,6 +3,7 @@
 import csv
 import io
 import json
+import string
 import zipfile
 from contextlib import contextmanager
 from datetime import UTC, date, datetime
@@ -61,7 +62,9 @@ class Tables:
 
     def add(self, name, rows):
         """Add rows given as tuples in the table's column order; columns left off the end are null."""
-        schema = pa.schema([(column, ARROW_TYPES[kind]) for column, kind in map(str.split, INPUT_TABLES[name].split(","))])
+        schema = pa.schema(
+            [(column, ARROW_TYPES[kind]) for column, kind in map(str.split, INPUT_TABLES[name].split(","))]
+        )
         folder = Path(self.path, f"{name}.parquet")
         folder.mkdir(parents=True, exist_ok=True)
         records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
@@ -81,7 +84,9 @@ class Tables:
     def add_files(self, run_date, files):
         """Add downloads given as ``{name: text or bytes}``."""
         encoded = {name: content.encode() if isinstance(content, str) else content for name, content in files.items()}
-        return self.add("raw_files", [(f"downloads/{run_date}/{name}", run_date, data, at(1)) for name, data in encoded.items()])
+        return self.add(
+            "raw_files", [(f"downloads/{run_date}/{name}", run_date, data, at(1)) for name, data in encoded.items()]
+        )
 
 
 def table_rows(tables, name):
@@ -132,7 +137,8 @@ def workbook_of_xml(rows_xml, strings_xml="", styles_xml="", properties=""):
         ("styles", "styles.xml"),
     ]
     links = "".join(
-        f'<Relationship Id="r{number}" Type="{related}/{kind}" Target="{target}"/>' for number, (kind, target) in enumerate(targets)
+        f'<Relationship Id="r{number}" Type="{related}/{kind}" Target="{target}"/>'
+        for number, (kind, target) in enumerate(targets)
     )
     sheets = '<sheet name="Z" sheetId="2" r:id="r0"/><sheet name="A" sheetId="1" r:id="r1"/>'
     parts = {
@@ -158,10 +164,8 @@ def workbook(rows):
             return f'<c r="{address}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
         return "" if value is None else f'<c r="{address}"><v>{value}</v></c>'
 
-    return workbook_of_xml(
-        "".join(
-            f'<row r="{number}">{"".join(cell(chr(65 + place) + str(number), value) for place, value in enumerate(row))}</row>'
-            for number, row in enumerate(rows, 1)
-            if row
-        )
-    )
+    def row_xml(number, row):
+        cells = (cell(f"{letter}{number}", value) for letter, value in zip(string.ascii_uppercase, row))
+        return f'<row r="{number}">{"".join(cells)}</row>'
+
+    return workbook_of_xml("".join(row_xml(number, row) for number, row in enumerate(rows, 1) if row))

@@ -8,7 +8,7 @@ from basketwatch.sources.warehouse import Warehouse
 from tests.by_hand.files import read_files
 from tests.support import ALIASES, Tables, at, may, report_rows, table_rows, tuples, workbook, workbook_of_xml
 
-CORE_FUND = """﻿Example Core Fund
+CORE_FUND = """\ufeffExample Core Fund
 Fund Holdings as of,"May 06, 2026"
 
 Ticker,Name,Market Value,Weight (%),Notional Value,Quantity
@@ -165,7 +165,7 @@ def test_withheld_aliases_are_suggested_and_other_columns_are_not(spark, sample,
 def test_identifiers_are_linked_by_name_and_price(spark, tables):
     header = "Ticker,Name,Shares,Market Value\n"
     files = {
-        "AAA.csv": header + "ALFA,Alfa Corp,10,100\nALFA.B,Alfa Corp,10,500\nBETA,Beta Ltd,1,7\n",
+        "AAA.csv": header + "ALFA,Alfa Corp,10,100\nALFA.B,Alfa Corp,10,101\nBETA,Beta Ltd,1,7\n",
         "BBB.csv": header + ' alfa ,Alfa Corp,1,10\nZ001,"ALFA, INC.",3,30.01\n',
         "CCC.csv": "Ticker,Name\nZ002,beta\nZ003,Alfa Corp\nZ004,\n",
     }
@@ -185,14 +185,14 @@ def test_identities_agree_with_files_that_list_two_identifiers(spark, data_root)
     """Cleaning uses only the leftmost identifier column, so a second one is evidence that the job never saw."""
     large_sample = str(data_root / "sf0.1")
     securities = dict(tuples(ingest.security_identity_resolution(spark, large_sample), "identifier", "security_id"))
+    # Layouts put the two columns in either order, so a pair is a set.
     stated = {
-        tuple(cell.strip().upper() for cell, field in zip(cells, file.fields) if field == "holding_ticker")
+        frozenset(cell.strip().upper() for cell, field in zip(cells, file.fields) if field == "holding_ticker")
         for file in read_files(large_sample)
         if file.fields.count("holding_ticker") == 2
         for cells in file.table[1:]
     }
-    pairs = [(code, ticker) for code, ticker in stated if code != ticker and {code, ticker} <= securities.keys()]
-    tickers = {ticker for _, ticker in pairs}
+    pairs = [sorted(pair) for pair in stated if len(pair) == 2 and pair <= securities.keys()]
     assert len(pairs) > 100
-    assert sum(securities[code] == securities[ticker] for code, ticker in pairs) >= 0.9 * len(pairs)
-    assert len({securities[ticker] for ticker in tickers}) >= 0.99 * len(tickers)
+    assert sum(securities[first] == securities[second] for first, second in pairs) >= 0.99 * len(pairs)
+    assert len({securities[first] for first, _ in pairs}) >= 0.99 * len(pairs)

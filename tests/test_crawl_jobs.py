@@ -59,12 +59,18 @@ def test_payload_validity(spark, any_tables):
 def test_pending_jobs(spark, any_tables):
     files = table_rows(any_tables, "raw_files")
     latest = max(row["run_date"] for row in files)
-    cached = [(row["path"].split("/")[-1], validity(row["content"], suffix(row["path"]))) for row in files if row["run_date"] == latest]
+    cached = [
+        (row["path"].split("/")[-1], validity(row["content"], suffix(row["path"])))
+        for row in files
+        if row["run_date"] == latest
+    ]
     expected = []
     for job_id, job in jobs(any_tables).items():
         verdicts = {verdict for name, verdict in cached if name.startswith(job["name"] + ".")}
         if "ok" not in verdicts:
-            expected.append((job_id, job["name"], job["url"], Link(job["url"]).routes, "invalid_file" if verdicts else "no_file"))
+            expected.append(
+                (job_id, job["name"], job["url"], Link(job["url"]).routes, "invalid_file" if verdicts else "no_file")
+            )
     assert_rows(downloads.pending_jobs(spark, any_tables), expected)
 
 
@@ -76,7 +82,10 @@ def test_response_classes(spark, any_tables):
 def test_file_names(spark, any_tables):
     names = {job_id: job["name"] for job_id, job in jobs(any_tables).items()}
     answered = [each for each in responses(any_tables) if each.status is not None and each.key[0] in names]
-    assert_rows(downloads.payload_file_names(spark, any_tables), [(*each.key, names[each.key[0]] + each.extension) for each in answered])
+    assert_rows(
+        downloads.payload_file_names(spark, any_tables),
+        [(*each.key, names[each.key[0]] + each.extension) for each in answered],
+    )
 
 
 def test_download_log(spark, any_tables):
@@ -88,7 +97,9 @@ def test_download_log(spark, any_tables):
             return attempts[job_id, 3]["url"], "N", None, None, None, "none"
         winner, attempt = won[job_id], won[job_id].key[1]
         fallback = f" (Fallback T-{attempt})" if attempt and attempts[job_id, attempt]["target_date"] else ""
-        return attempts[job_id, attempt]["url"], "Y", attempt, name + winner.extension, winner.url, winner.kind + fallback
+        return (
+            attempts[job_id, attempt]["url"], "Y", attempt, name + winner.extension, winner.url, winner.kind + fallback
+        )
 
     expected = [(job_id, job["name"], *outcome(job_id, job["name"])) for job_id, job in jobs(any_tables).items()]
     assert_rows(downloads.resolve_downloads(spark, any_tables).drop("note"), expected)
@@ -98,12 +109,16 @@ def test_host_reliability(spark, any_tables):
     hosts = {job_id: urlsplit(job["url"]).netloc.lower() for job_id, job in jobs(any_tables).items()}
     counts, won = defaultdict(Counter), winners(any_tables)
     for job_id, host in hosts.items():
-        counts[host].update(["jobs", "failed" if job_id not in won else "recovered" if won[job_id].key[1] else "first_try"])
+        counts[host].update(
+            ["jobs", "failed" if job_id not in won else "recovered" if won[job_id].key[1] else "first_try"]
+        )
     for each in responses(any_tables):
         if each.key[0] in hosts:
             counts[hosts[each.key[0]]].update(requests=1, timeouts=each.status is None)
     names = ("jobs", "first_try", "recovered", "failed", "requests", "timeouts")
-    expected = [(host, *(count[name] for name in names), 1 - count["failed"] / count["jobs"]) for host, count in counts.items()]
+    expected = [
+        (host, *(count[name] for name in names), 1 - count["failed"] / count["jobs"]) for host, count in counts.items()
+    ]
     assert_rows(downloads.host_reliability(spark, any_tables), expected)
 
 
@@ -122,7 +137,11 @@ def test_page_tickers(spark, any_tables):
 
 
 def test_portal_exports(spark, any_tables):
-    expected = [(page.job_id, variant, url, 260 - variant) for page in pages(any_tables) for variant, url in enumerate(page.exports, 1)]
+    expected = [
+        (page.job_id, variant, url, 260 - variant)
+        for page in pages(any_tables)
+        for variant, url in enumerate(page.exports, 1)
+    ]
     assert_rows(links.portal_candidates(spark, any_tables), expected)
 
 

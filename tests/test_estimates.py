@@ -33,17 +33,25 @@ def test_holder_estimates_are_close(spark, any_tables):
 def test_stored_sketches_combine_with_later_dates(spark, tables, tmp_path, output):
     tables.add_holdings([(may(4), f"F{number}", "ALFA", 1.0) for number in range(30_000)])
     estimates.approx_holder_counts(spark, tables.path, output)
-    later = Tables(tmp_path / "later").add_holdings([(may(5), f"F{number}", "ALFA", 1.0) for number in range(20_000, 50_000)])
-    assert dict(tuples(estimates.approx_holder_counts(spark, later, output), "period", "holder_estimate")) == pytest.approx(
+    later = Tables(tmp_path / "later").add_holdings(
+        [(may(5), f"F{number}", "ALFA", 1.0) for number in range(20_000, 50_000)]
+    )
+    assert dict(
+        tuples(estimates.approx_holder_counts(spark, later, output), "period", "holder_estimate")
+    ) == pytest.approx(
         {"2026-05-04": 50_000, "all": 50_000}, rel=0.03
     )
 
 
 def test_quantiles_stand_near_their_positions(spark, any_tables):
-    statement = f"WITH {LOTS} SELECT run_date, list(market_value ORDER BY market_value) AS sorted FROM lots WHERE market_value IS NOT NULL GROUP BY ALL"
+    statement = f"""WITH {LOTS}
+        SELECT run_date, list(market_value ORDER BY market_value) AS sorted
+        FROM lots WHERE market_value IS NOT NULL GROUP BY ALL"""
     values = {row["run_date"]: row["sorted"] for row in run_sql(statement, any_tables).to_pylist()}
     quantiles = tuples(estimates.approx_lot_value_quantiles(spark, any_tables))
-    assert [row[:3] for row in quantiles] == [(day, part, len(values[day])) for day in sorted(values) for part in (1, 25, 50, 75, 99)]
+    assert [row[:3] for row in quantiles] == [
+        (day, part, len(values[day])) for day in sorted(values) for part in (1, 25, 50, 75, 99)
+    ]
     for day, percentile, count, estimate in quantiles:
         positions = np.flatnonzero(np.array(values[day]) == estimate) + 1
         assert np.abs(positions - percentile / 100 * count).min() <= 0.002 * count + 1
@@ -58,7 +66,9 @@ def test_forecasts_beat_the_earlier_rate(spark, large_sample, output, job, error
     predictions = tuples(job(spark, large_sample, output))
     figures = Warehouse(spark, output).summary(job.__name__)
     assert all(0 <= probability <= 1 for *_, probability in predictions)
-    assert figures["model_error"] == pytest.approx(np.mean([(probability - outcome) ** 2 for *_, outcome, probability in predictions]))
+    assert figures["model_error"] == pytest.approx(
+        np.mean([(probability - outcome) ** 2 for *_, outcome, probability in predictions])
+    )
     assert figures["model_error"] <= error_ratio * figures["baseline_error"]
 
 
@@ -67,15 +77,23 @@ def without_outcomes(predictions):
 
 
 def test_the_stale_forecast_does_not_look_at_the_run_it_predicts(spark, awkward, tables):
-    rows = [row | {"file_date": may(1)} if row["run_date"] == may(12) else row for row in table_rows(awkward, "file_log")]
+    rows = [
+        row | {"file_date": may(1)} if row["run_date"] == may(12) else row for row in table_rows(awkward, "file_log")
+    ]
     changed = estimates.stale_file_forecast(spark, tables.add("file_log", rows))
     assert without_outcomes(changed) == without_outcomes(estimates.stale_file_forecast(spark, awkward))
-    assert tuples(changed, "etf_ticker", "is_stale") == sorted({(row["etf_ticker"], True) for row in rows if row["run_date"] == may(12)})
+    assert tuples(changed, "etf_ticker", "is_stale") == sorted(
+        {(row["etf_ticker"], True) for row in rows if row["run_date"] == may(12)}
+    )
 
 
 def test_the_buying_forecast_does_not_look_at_the_date_it_predicts(spark, awkward, tables):
     rows = [
-        row | {"total_market_shares": row["total_market_shares"] * 9, "price": 1.0, "volume": None} if row["record_date"] == may(24) else row
+        row | {
+            "total_market_shares": row["total_market_shares"] * 9,
+            "price": 1.0,
+            "volume": None,
+        } if row["record_date"] == may(24) else row
         for row in table_rows(awkward, "share_ledger")
     ]
     changed = estimates.net_buying_forecast(spark, tables.add("share_ledger", rows))
@@ -85,9 +103,14 @@ def test_the_buying_forecast_does_not_look_at_the_date_it_predicts(spark, awkwar
 
 def test_the_link_model_does_not_look_at_the_answers_it_predicts(spark, awkward, tables):
     lost = dict.fromkeys(["final_url", "status", "content_type", "content_disposition", "body"])
-    rows = [row | lost if row["fetched_at"] >= estimates.LINK_MODEL_CUTOFF else row for row in table_rows(awkward, "fetch_responses")]
+    rows = [
+        row | lost if row["fetched_at"] >= estimates.LINK_MODEL_CUTOFF else row
+        for row in table_rows(awkward, "fetch_responses")
+    ]
     original = estimates.link_success_model(spark, awkward)
-    assert without_outcomes(estimates.link_success_model(spark, tables.add("fetch_responses", rows))) == without_outcomes(original)
+    assert without_outcomes(
+        estimates.link_success_model(spark, tables.add("fetch_responses", rows))
+    ) == without_outcomes(original)
     outcomes = """
         SELECT DISTINCT job_id, attempt, seq,
                coalesce(status = 200 AND octet_length(body) >= 200, false)
@@ -113,12 +136,16 @@ def test_style_clusters_are_tight_and_repeatable(spark, any_tables):
     points = np.column_stack([np.log(funds.position_count), np.log(funds.total_value), funds.top_weight, funds.hhi])
     points = (points - points.mean(axis=0)) / points.std(axis=0)
     clusters, own = np.unique(funds.cluster, return_inverse=True)
-    distances = np.column_stack([((points - points[funds.cluster == each].mean(axis=0)) ** 2).sum(axis=1) for each in clusters])
+    distances = np.column_stack(
+        [((points - points[funds.cluster == each].mean(axis=0)) ** 2).sum(axis=1) for each in clusters]
+    )
     assert set(clusters) <= set(range(6))
     assert np.mean(distances.argmin(axis=1) == own) >= 0.95
     assert np.choose(own, distances.T).sum() <= 0.45 * (points**2).sum()
     with settings(spark, {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}):
-        assert tuples(estimates.fund_style_clusters(spark, any_tables), "etf_ticker", "cluster") == tuples(clustered, "etf_ticker", "cluster")
+        assert tuples(
+            estimates.fund_style_clusters(spark, any_tables), "etf_ticker", "cluster"
+        ) == tuples(clustered, "etf_ticker", "cluster")
 
 
 def test_identical_funds_form_one_cluster(spark, tables):
@@ -132,11 +159,15 @@ def test_suggestions_are_eligible_and_complete(spark, any_tables, output):
         positions[positions.run_date == day].groupby("etf_ticker").holding_ticker.agg(set).to_dict()
         for day in (positions.run_date.min(), positions.run_date.max())
     )
-    by_popularity = sorted(set().union(*first.values()), key=lambda ticker: (-sum(ticker in held for held in first.values()), ticker))
+    by_popularity = sorted(
+        set().union(*first.values()), key=lambda ticker: (-sum(ticker in held for held in first.values()), ticker)
+    )
     popular = {fund: [ticker for ticker in by_popularity if ticker not in held][:10] for fund, held in first.items()}
 
     suggestions = tuples(estimates.new_position_suggestions(spark, any_tables, output))
-    assert [row[:2] for row in suggestions] == [(fund, rank + 1) for fund in sorted(first) for rank in range(len(popular[fund]))]
+    assert [row[:2] for row in suggestions] == [
+        (fund, rank + 1) for fund in sorted(first) for rank in range(len(popular[fund]))
+    ]
     assert len({(fund, ticker) for fund, _, ticker, _ in suggestions}) == len(suggestions)
     for fund, _, ticker, was_bought in suggestions:
         assert ticker in by_popularity and ticker not in first[fund]

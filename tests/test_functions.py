@@ -50,7 +50,7 @@ def test_written_dates(check):
 
 
 def test_formatted_numbers(check):
-    readable = {"$1,200.50": 1200.5, "5%": 5.0, "　-.5\t": -0.5, "+1.E3": 1000.0, "0700": 700.0}
+    readable = {"$1,200.50": 1200.5, "5%": 5.0, "\u3000-.5\t": -0.5, "+1.E3": 1000.0, "0700": 700.0}
     unreadable = [None, "", "-", ".", "(5)", "5d", "1f", "NaN", "Infinity", "0x10", "1 000", "1e"]
     check(lambda cell: numbers.parse_numbers(F.array(cell))[0], {**readable, **dict.fromkeys(unreadable)})
 
@@ -70,13 +70,13 @@ def test_stable_sum_does_not_depend_on_order(spark):
 
 
 def test_tickers_lose_every_kind_of_padding(check):
-    cases = {"vz": "VZ", "　 brk.b\xa0\t": "BRK.B", "vz\x85": "VZ", "a b": "A B", "é": "É", " ": "", None: None}
+    cases = {"vz": "VZ", "\u3000 brk.b\xa0\t": "BRK.B", "vz\x85": "VZ", "a b": "A B", "é": "É", " ": "", None: None}
     check(text.normal_ticker, cases)
 
 
 def test_decoding_drops_only_the_mark_and_invalid_bytes(check):
     # Deliberately damaged bytes, made up for this test.
-    cases = {b"\xef\xbb\xbfa": "a", b"a\xffb\xe4\xb8": "ab", b"\xef\xbf\xbd\xff": "�", b"": ""}
+    cases = {b"\xef\xbb\xbfa": "a", b"a\xffb\xe4\xb8": "ab", b"\xef\xbf\xbd\xff": "\ufffd", b"": ""}
     check(text.decode_text, cases, "binary")
 
 
@@ -97,5 +97,5 @@ def test_suffixes(check):
 
 
 def test_safe_file_names(check):
-    cases = {"PRN": "PRN_ETF", "com0": "com0", "a/b:\tc": "a_b_c", "...": "holdings", "a　 b. .": "a b."}
+    cases = {"PRN": "PRN_ETF", "com0": "com0", "a/b:\tc": "a_b_c", "...": "holdings", "a\u3000 b. .": "a b."}
     check(safe_file_name, {**cases, "x" * 119 + " y": "x" * 119})

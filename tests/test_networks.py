@@ -68,7 +68,9 @@ def test_a_pair_exactly_on_the_threshold_is_found(spark, tables):
 def test_no_pair_is_missed_at_other_thresholds(spark, tables, threshold):
     chance = random.Random(3)
     sets = {f"F{number:03}": set(chance.sample("ABCDEFGHIJKL", chance.randint(1, 9))) for number in range(120)}
-    expected = [(a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold]
+    expected = [
+        (a, b) for a, b in combinations(sets, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold
+    ]
     pairs = networks.fund_overlap_pairs(spark, tables.add_holdings(holding(sets)), threshold)
     assert tuples(pairs, "fund_a", "fund_b") == expected
 
@@ -84,7 +86,9 @@ def test_large_groups_of_copies_and_near_copies_are_kept_whole(spark, tables):
 
 def test_a_family_follows_a_long_chain(spark, tables):
     names = random.Random(5).sample(range(100, 140), 40)
-    path = tables.add_holdings(holding({f"F{name}": [f"T{start + k}" for k in range(6)] for start, name in enumerate(names)}))
+    path = tables.add_holdings(
+        holding({f"F{name}": [f"T{start + k}" for k in range(6)] for start, name in enumerate(names)})
+    )
     families = networks.fund_families(spark, path)
     assert_matches_sql(families, networks_sql.FAMILIES, path)
     assert tuples(families.select("family_id", "family_size").distinct()) == [("F100", 40)]

@@ -92,7 +92,9 @@ def test_the_date_and_the_columns_reach_the_scan(spark, sample, capsys):
 
 
 def test_files_are_parsed_once_without_a_shuffle(spark, sample, capsys):
-    plan = plan_of(cleaning.rejected_records(cleaning.read_records(read_table(spark, sample, "raw_files"), ALIASES)), capsys)
+    plan = plan_of(
+        cleaning.rejected_records(cleaning.read_records(read_table(spark, sample, "raw_files"), ALIASES)), capsys
+    )
     assert "Exchange" not in plan
     assert plan.count("read_first_sheets") == plan.count("tryValidateUTF8String") == 1
 
