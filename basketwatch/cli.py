@@ -59,9 +59,12 @@ def build_parser() -> argparse.ArgumentParser:
     for name, job in jobs().items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
-        command.add_argument("-i", "--input", required=True, help="the folder that holds the job's input")
         command.add_argument("--result", help="write the result as Parquet to this new folder instead of showing it")
         hints = typing.get_type_hints(job)
+        several = "+" if "tables" in hints else None
+        command.add_argument(
+            "-i", "--input", required=True, nargs=several, metavar="FOLDER", help="where the input lies"
+        )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
             command.add_argument(

@@ -31,31 +31,15 @@ def suggest_aliases(parsed: DataFrame, aliases: Mapping[str, str], min_confidenc
     ``suggested_field`` is null below ``min_confidence``, as for a sector or a price column.
     """
     columns = materialize(_profile_columns(parsed, aliases))
-    headers = columns.groupBy("header", "field").agg(
-        F.count("*").alias("file_count"),
-        F.avg("variety").alias("variety"),
-        F.min("example").alias("example"),
-        F.sum("cell_count").alias("cell_count"),
-        F.map_from_arrays(
-            F.lit(list(HOLDING_COLUMNS)),
-            F.array([F.avg((F.array_position("fields", field) == 0).cast("double")) for field in HOLDING_COLUMNS]),
-        ).alias("lacking_rates"),
-    )
-    headers = materialize(headers)
-    counts = columns.select("header", F.inline("shapes")).groupBy("header", "shape").agg(F.sum("cells").alias("cells"))
-    shapes = lookup(counts, headers, ["header"]).withColumn("part", F.col("cells") / F.col("cell_count"))
-
-    # A shape brings an unknown header together with at most as many headers as the alias table has.
-    known = shapes.where(F.col("field").isNotNull()).select(
-        "shape", "field", *(F.col(name).alias(f"known_{name}") for name in ("header", "part", "variety"))
-    )
-    overlap = F.sum(F.sqrt(F.col("part") * F.col("known_part")))
-    likeness = (
-        shapes.where(F.col("field").isNull())
-        .drop("field")
-        .join(known, "shape")
-        .groupBy("header", "known_header", "field")
-        .agg((overlap * F.max(1 - F.abs(F.col("variety") - F.col("known_variety")))).alias("content_score"))
+    lacking_rates = [F.avg((F.array_position("fields", field) == 0).cast("double")) for field in HOLDING_COLUMNS]
+    headers = materialize(
+        columns.groupBy("header", "field").agg(
+            F.count("*").alias("file_count"),
+            F.avg("variety").alias("variety"),
+            F.min("example").alias("example"),
+            F.sum("cell_count").alias("cell_count"),
+            F.map_from_arrays(F.lit(list(HOLDING_COLUMNS)), F.array(lacking_rates)).alias("lacking_rates"),
+        )
     )
     signs = {
         "content_score": or_zero("content_score"),
@@ -66,7 +50,7 @@ def suggest_aliases(parsed: DataFrame, aliases: Mapping[str, str], min_confidenc
     scored = (
         headers.where(F.col("field").isNull())
         .drop("field")
-        .join(likeness, "header", "left")
+        .join(_content_likeness(columns, headers), "header", "left")
         .withColumns({name: rounded(value, 4) for name, value in {**signs, "confidence": confidence}.items()})
     )
     return top_per_group(scored, ["header"], [F.desc("confidence"), "known_header"], 1).select(
@@ -88,20 +72,14 @@ def _profile_columns(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame
         return cell
 
     def tally(one: Column) -> Column:
-        return F.struct(
-            one.alias("shape"), (F.size("all_shapes") - F.size(F.array_remove("all_shapes", one))).alias("cells")
-        )
+        cells = F.size("all_shapes") - F.size(F.array_remove("all_shapes", one))
+        return F.struct(one.alias("shape"), cells.alias("cells"))
 
-    records = F.slice("table", 2, F.size("table"))
-    columns = F.transform(
-        "headers",
-        lambda header, index: F.struct(
-            header.alias("header"),
-            F.filter(
-                F.transform(records, lambda cells: strip(F.get(cells, index))), lambda cell: cell != ""
-            ).alias("values"),
-        ),
-    )
+    def filled_cells(header: Column, index: Column) -> Column:
+        cells = F.transform(F.slice("table", 2, F.size("table")), lambda record: strip(F.get(record, index)))
+        return F.struct(header.alias("header"), F.filter(cells, lambda cell: cell != "").alias("values"))
+
+    columns = F.transform("headers", filled_cells)
     return (
         parsed.withColumn("headers", header_texts())
         .select(F.transform("headers", lambda header: look_up(header, aliases)).alias("fields"), F.inline(columns))
@@ -119,15 +97,30 @@ def _profile_columns(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame
     )
 
 
+def _content_likeness(columns: DataFrame, headers: DataFrame) -> DataFrame:
+    """For each unknown and known header, the overlap of their shares of shapes, less any gap in variety."""
+    counts = columns.select("header", F.inline("shapes")).groupBy("header", "shape").agg(F.sum("cells").alias("cells"))
+    shapes = lookup(counts, headers, ["header"]).withColumn("part", F.col("cells") / F.col("cell_count"))
+    known = shapes.where(F.col("field").isNotNull()).select(
+        "shape", "field", *(F.col(name).alias(f"known_{name}") for name in ("header", "part", "variety"))
+    )
+    overlap = F.sum(F.sqrt(F.col("part") * F.col("known_part")))
+    # A shape brings an unknown header together with at most as many headers as the alias table has.
+    return (
+        shapes.where(F.col("field").isNull())
+        .drop("field")
+        .join(known, "shape")
+        .groupBy("header", "known_header", "field")
+        .agg((overlap * F.max(1 - F.abs(F.col("variety") - F.col("known_variety")))).alias("content_score"))
+    )
+
+
 def _spelling_likeness(aliases: Mapping[str, str]) -> Column:
     """One minus the relative edit distance from ``header`` to the nearest alias of ``field``, case aside."""
 
     def likeness(alias: Column) -> Column:
-        return 1 - F.levenshtein(F.lower("header"), F.lower(alias)) / F.greatest(
-            F.length("header"), F.length(alias), F.lit(1)
-        )
+        longer = F.greatest(F.length("header"), F.length(alias), F.lit(1))
+        return 1 - F.levenshtein(F.lower("header"), F.lower(alias)) / longer
 
-    spellings = F.filter(
-        constant(list(aliases), "array<string>"), lambda alias: look_up(alias, aliases) == F.col("field")
-    )
-    return F.array_max(F.transform(spellings, likeness))
+    of_field = F.map_filter(constant(dict(aliases), "map<string, string>"), lambda _, field: field == F.col("field"))
+    return F.array_max(F.transform(F.map_keys(of_field), likeness))

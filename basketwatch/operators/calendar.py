@@ -38,12 +38,12 @@ class DatePair(NamedTuple):
 
 def all_dates(rows: DataFrame, column: str = "run_date") -> list[date]:
     """The distinct dates of a column, oldest first."""
-    return rows.select(F.sort_array(F.collect_set(column))).collect()[0][0]
+    return rows.select(F.sort_array(F.collect_set(column))).first()[0]
 
 
 def latest_date(rows: DataFrame, column: str = "run_date") -> date | None:
     """The newest date of a column; None for an empty table."""
-    return rows.select(F.max(column)).collect()[0][0]
+    return rows.select(F.max(column)).first()[0]
 
 
 def on_latest_date(rows: DataFrame, column: str = "run_date") -> DataFrame:
@@ -87,6 +87,5 @@ def in_both_comparisons(rows: DataFrame, column: str) -> DataFrame:
         F.lit(2), F.col(column), F.col("previous_date"), F.lit(True), F.col("next_date"), F.col(column), F.lit(False)
     )
     others = [name for name in rows.columns if name not in (column, "previous_date", "next_date")]
-    return rows.select(
-        *others, sides.alias(column, "previous_date", "is_newer")
-    ).dropna(subset=[column, "previous_date"])
+    both = rows.select(*others, sides.alias(column, "previous_date", "is_newer"))
+    return both.dropna(subset=[column, "previous_date"])

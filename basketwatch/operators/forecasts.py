@@ -51,7 +51,7 @@ def forecast(cases: Cases) -> Forecast:
     """
     rows = materialize(cases.rows.withColumn("label", F.col("outcome").cast("double")))
     earlier, new = rows.where(~F.col("is_new")), rows.where("is_new")
-    count, positives = earlier.select(F.count("*"), F.count_if("outcome")).collect()[0]
+    count, positives = earlier.select(F.count("*"), F.count_if("outcome")).first()
     if 0 < positives < count:
         features = [name for name in cases.rows.columns if name not in (*cases.keys, "outcome", "is_new")]
         hasher = FeatureHasher(inputCols=features, outputCol="features", numFeatures=_HASHED_FEATURES)
@@ -69,7 +69,7 @@ def forecast(cases: Cases) -> Forecast:
         F.count("*").alias("scored_cases"),
         F.avg((happened - F.col("probability")) ** 2).alias("model_error"),
         F.avg((happened - (positives / count if count else 0.5)) ** 2).alias("baseline_error"),
-    ).collect()[0]
+    ).first()
     return Forecast(predictions, {"training_cases": count, **errors.asDict()})
 
 

@@ -41,17 +41,15 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hand every node and its lower neighbours to its lowest neighbour."""
     moved = lookup(edges, _lowest_neighbours(edges, "high"), ["high"])
-    return _downward(
-        moved.select(F.explode(F.array("high", "low")).alias("node"), "lowest"), "node", "lowest"
-    ).distinct()
+    both_ends = moved.select(F.explode(F.array("high", "low")).alias("node"), "lowest")
+    return _downward(both_ends, "node", "lowest").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:
     """Whether every node that points to a lower one has no other edge."""
     ends = edges.select(F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("node", "points_down"))
-    return ends.groupBy("node").agg(
-        (F.max("points_down") & (F.count("*") > 1)).alias("unsettled")
-    ).where("unsettled").isEmpty()
+    nodes = ends.groupBy("node").agg((F.max("points_down") & (F.count("*") > 1)).alias("unsettled"))
+    return nodes.where("unsettled").isEmpty()
 
 
 def shortest_paths(edges: DataFrame) -> DataFrame:

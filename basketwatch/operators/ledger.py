@@ -116,9 +116,7 @@ def top_net_buys(changes: DataFrame, count: int = 5) -> DataFrame:
 def discrepancies(ledger: DataFrame, lots: DataFrame, absolute: float = 1e-4, relative: float = 1e-9) -> DataFrame:
     """The ledger rows that are ``missing``, ``leftover`` or ``different`` from the sums of the lots."""
     expected, stored = F.col("snapshot_shares"), F.col("ledger_shares")
-    totals = lots.groupBy(
-        F.col("run_date").alias("record_date"), "holding_ticker"
-    ).agg(F.sum("shares").alias("snapshot_shares"))
+    totals = lots.groupBy(*SECURITY_DAY).agg(F.sum("shares")).toDF(*LEDGER_KEY, "snapshot_shares")
     # Spark orders NaN above every number, so a total that is not finite counts as different.
     problem = (
         F.when(stored.isNull(), "missing")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.operators.graphs import shortest_paths
@@ -13,6 +13,8 @@ from basketwatch.session import materialize
 # executor costs at most this many again.
 _PASSES_PER_CHECKPOINT = 5
 
+_NODE_TYPES = {"etf_ticker": "fund", "holding_ticker": "security"}
+
 
 def _with_part_of(positions: DataFrame, owner: str, name: str) -> DataFrame:
     """Add, as ``name``, each position's part of the total ``value`` of its fund or of its ticker."""
@@ -83,38 +85,39 @@ def centrality(positions: DataFrame, iterations: int = 20, damping: float = 0.85
     """The PageRank of funds and securities over links weighted by value; the scores add up to 1.
 
     Funds receive only from securities and the reverse. So a pass crosses the links in one direction
-    only, and carries the scores of two successive iterations: half the work of updating both sides.
+    only, and carries the scores of two successive iterations, ``earlier`` and ``later``: half the work
+    of updating both sides. Scores are kept as multiples of 1 / N until the end.
     """
-    sides = [("security", "holding_ticker"), ("fund", "etf_ticker")]
     links = positions = materialize(positions)
-    for node_type, key in sides:
-        links = _with_part_of(links, key, f"part_of_{node_type}")
+    for side in _NODE_TYPES:
+        links = _with_part_of(links, side, f"part_of_{side}")
     links = materialize(links.drop("value"))
 
-    # Scores are kept as multiples of 1 / N, so that the number of nodes is needed only at the end.
-    scores = positions.select(
-        "holding_ticker", F.lit(None).cast("double").alias("earlier"), F.lit(1.0).alias("later")
-    ).distinct()
-    latest = {"security": scores}
-    for done in range(iterations + 1):
-        (sender, sender_key), (receiver, receiver_key) = sides
-        part = F.col(f"part_of_{sender}")
-        received = [
-            F.coalesce(1 - damping + damping * F.sum(F.col(name) * part), F.lit(1.0)).alias(name)
-            for name in ("earlier", "later")
-        ]
-        scores = lookup(links, scores, [sender_key]).groupBy(receiver_key).agg(*received)
-        if done >= iterations - 1 or (done + 1) % _PASSES_PER_CHECKPOINT == 0:
+    start = {"earlier": F.lit(None).cast("double"), "later": F.lit(1.0)}
+    scores = positions.select("holding_ticker").distinct().withColumns(start)
+    for done in range(1, iterations + 1):
+        scores = _pass_scores(links, scores, damping)
+        if done % _PASSES_PER_CHECKPOINT == 0 or done == iterations:
             scores = materialize(scores)
-        latest[receiver] = scores
-        sides.reverse()
 
-    # The side that received last is one iteration ahead.
-    ahead, behind = (
-        latest[node_type].select(
-            F.lit(node_type).alias("node_type"), F.col(key).alias("node"), F.col(name).alias("score")
-        )
-        for (node_type, key), name in zip(sides, ("earlier", "later"))
-    )
-    nodes = ahead.unionByName(behind)
+    # One more pass gives the other side, whose last iteration is then its earlier one.
+    other_side = _pass_scores(links, scores, damping)
+    nodes = materialize(_as_nodes(scores, "later").unionByName(_as_nodes(other_side, "earlier")))
     return nodes.withColumn("score", F.try_divide("score", F.lit(nodes.count())))
+
+
+def _pass_scores(links: DataFrame, scores: DataFrame, damping: float) -> DataFrame:
+    """The other side's scores one iteration on. From before the start (null) it gets the starting score."""
+    sender = scores.columns[0]
+    (receiver,) = _NODE_TYPES.keys() - {sender}
+
+    def updated(name: str) -> Column:
+        received = F.sum(F.col(name) * F.col(f"part_of_{sender}"))
+        return F.coalesce(1 - damping + damping * received, F.lit(1.0)).alias(name)
+
+    return lookup(links, scores, [sender]).groupBy(receiver).agg(updated("earlier"), updated("later"))
+
+
+def _as_nodes(scores: DataFrame, iteration: str) -> DataFrame:
+    side = scores.columns[0]
+    return scores.select(F.lit(_NODE_TYPES[side]), side, iteration).toDF("node_type", "node", "score")

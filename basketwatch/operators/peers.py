@@ -23,6 +23,7 @@ _MIN_CIRCLE_HOLDERS = 3
 _CIRCLE_PRIOR = 5
 
 # The circle of all funds fills every list, and otherwise only breaks ties.
+_MARKET = "all funds"
 _MARKET_WEIGHT = 0.01
 
 
@@ -38,9 +39,8 @@ def style_clusters(positions: DataFrame, clusters: int = 6, seed: int = 7) -> Da
         )
     )
     axes = [F.log("position_count"), F.log("total_value"), F.col("top_weight"), F.col("hhi")]
-    funds, means, deviations = styles.select(
-        F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes))
-    ).collect()[0]
+    moments = styles.select(F.count("*"), F.array(*map(F.avg, axes)), F.array(*map(F.stddev_pop, axes)))
+    funds, means, deviations = moments.first()
     if funds < 2:
         return styles.withColumn("cluster", F.lit(0))
     point = [
@@ -58,41 +58,42 @@ def style_clusters(positions: DataFrame, clusters: int = 6, seed: int = 7) -> Da
     return model.transform(points).drop("features")
 
 
-def suggest_positions(members: DataFrame, count: int = 10, circles_per_fund: int = _CIRCLES_PER_FUND) -> DataFrame:
-    """For each fund, the ``count`` tickers that it lacks and its peers hold most, ranked.
+def suggest_positions(members: DataFrame, count: int = 10) -> DataFrame:
+    """For each fund and ``method``, the ``count`` best tickers that it lacks, ranked.
 
     ``members`` has one row per fund and ticker. Funds that share a rare ticker tend to follow the same
-    theme, so each fund joins a *circle* for a few of its rarest, and the circles vote. The work is a
-    small multiple of the holdings: no pairs of funds or of tickers are formed. With
-    ``circles_per_fund`` 0 the result is simply the most widely held tickers.
+    theme, so each fund joins a *circle* for a few of its rarest, and the circles vote: that is the method
+    ``peers``. The baseline ``popularity`` asks only the circle of all funds. The work is a small multiple
+    of the holdings, as no pairs of funds or of tickers are formed.
     """
     sizes = members.groupBy("etf_ticker").agg(F.count("*").alias("size"))
-    memberships = sizes.select("etf_ticker", F.lit("market").alias("circle"))
-    if circles_per_fund:
-        holders = members.groupBy("holding_ticker").agg(F.count("*").alias("holders"))
-        shared = lookup(members, holders.where(F.col("holders") >= _MIN_CIRCLE_HOLDERS), ["holding_ticker"])
-        rarest = top_per_group(shared, ["etf_ticker"], ["holders", "holding_ticker"], circles_per_fund)
-        circles = rarest.select("etf_ticker", F.concat(F.lit("holders of "), "holding_ticker").alias("circle"))
-        memberships = materialize(memberships.unionByName(circles))
-
-    votes = members.join(memberships, "etf_ticker").groupBy("circle", "holding_ticker").agg(F.count("*").alias("votes"))
+    circles = materialize(_circles(members).join(sizes, "etf_ticker"))
+    votes = members.join(circles, "etf_ticker").groupBy("circle", "holding_ticker").agg(F.count("*").alias("votes"))
     favourites = rank_within(votes, ["circle"], [F.desc("votes"), "holding_ticker"])
-    circle_sizes = memberships.groupBy("circle").agg(F.count("*").alias("voters"))
-    weight = F.when(F.col("circle") == "market", _MARKET_WEIGHT).otherwise(1.0) / (F.col("voters") + _CIRCLE_PRIOR)
 
+    is_market = F.col("circle") == _MARKET
+    methods = F.when(is_market, F.lit(["peers", "popularity"])).otherwise(F.lit(["peers"]))
+    weight = F.when(is_market, _MARKET_WEIGHT).otherwise(1.0) / (F.col("voters") + _CIRCLE_PRIOR)
     # Even if a fund holds all of a circle's favourites, its best new ones are within its size plus ``count``.
     scores = (
-        lookup(memberships, circle_sizes, ["circle"])
-        .join(sizes, "etf_ticker")
+        lookup(circles, circles.groupBy("circle").agg(F.count("*").alias("voters")), ["circle"])
         .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("size") + count)))
         .join(favourites, ["circle", "rank"])
-        .groupBy(*POSITION)
+        .withColumn("method", F.explode(methods))
+        .groupBy("method", *POSITION)
         .agg(rounded(F.sum(F.col("votes") * weight), 12).alias("score"))
         .join(members, POSITION, "left_anti")
     )
-    return top_per_group(
-        scores, ["etf_ticker"], [F.desc("score"), "holding_ticker"], count
-    ).select("etf_ticker", "rank", "holding_ticker")
+    best = top_per_group(scores, ["method", "etf_ticker"], [F.desc("score"), "holding_ticker"], count)
+    return best.select("method", "etf_ticker", "rank", "holding_ticker")
+
+
+def _circles(members: DataFrame) -> DataFrame:
+    holders = members.groupBy("holding_ticker").agg(F.count("*").alias("holders"))
+    shared = lookup(members, holders.where(F.col("holders") >= _MIN_CIRCLE_HOLDERS), ["holding_ticker"])
+    rarest = top_per_group(shared, ["etf_ticker"], ["holders", "holding_ticker"], _CIRCLES_PER_FUND)
+    by_ticker = rarest.select("etf_ticker", F.concat(F.lit("holders of "), "holding_ticker").alias("circle"))
+    return by_ticker.unionByName(members.select("etf_ticker").distinct().withColumn("circle", F.lit(_MARKET)))
 
 
 def mark_bought(suggestions: DataFrame, later_lots: DataFrame) -> DataFrame:

@@ -18,6 +18,7 @@ from basketwatch.functions.numbers import finite, is_positive, positive
 from basketwatch.functions.text import normal_ticker, or_empty
 from basketwatch.operators.freshness import last_file_per_fund
 from basketwatch.operators.skew import lookup
+from basketwatch.session import materialize_columnar
 
 FUND_DAY = ["run_date", "etf_ticker"]
 SECURITY_DAY = ["run_date", "holding_ticker"]
@@ -51,8 +52,8 @@ def valued_positions(lots: DataFrame) -> DataFrame:
 
 
 def punctual(holdings: DataFrame) -> DataFrame:
-    """The rows that had arrived by the end of their run date, in UTC."""
-    return holdings.where(utc_date("loaded_at") <= F.col("run_date"))
+    """The rows that are not known to have arrived after the end of their run date, in UTC."""
+    return holdings.where(F.isnull("loaded_at") | (utc_date("loaded_at") <= F.col("run_date")))
 
 
 def score_snapshot(
@@ -106,7 +107,7 @@ def replace_with_newer(stored: DataFrame, arrived: DataFrame, deliveries: DataFr
     stored_versions = stored.select(*deliveries.columns).distinct().select(
         "etf_ticker", version.alias("stored_version")
     )
-    accepted = (
+    accepted = materialize_columnar(
         deliveries.join(stored_versions, "etf_ticker", "left")
         .where(F.col("stored_version").isNull() | (version >= F.col("stored_version")))
         .drop("stored_version")

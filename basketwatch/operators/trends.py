@@ -52,9 +52,9 @@ def accumulation_streaks(ledger: DataFrame, min_steps: int = 3) -> DataFrame:
     """Unbroken runs of rising (``buy``) or falling (``sell``) totals."""
     moves = steps(ledger).where(F.col("shares") != F.col("old_shares"))
     is_buy = F.col("shares") > F.col("old_shares")
-    moves_alike = F.when(
-        is_buy, F.count_if(is_buy).over(ticker_history())
-    ).otherwise(F.count_if(~is_buy).over(ticker_history()))
+    buys, sells = (F.count_if(move).over(ticker_history()) for move in (is_buy, ~is_buy))
+    # Within a streak the day and the count of such moves rise together, so their difference names it.
+    moves_alike = F.when(is_buy, buys).otherwise(sells)
     return (
         moves.withColumns(
             {"direction": F.when(is_buy, "buy").otherwise("sell"), "streak": F.col("day_no") - moves_alike}

@@ -1,7 +1,7 @@
 """Runnable batch jobs.
 
-A job takes a session and ``tables``, the folder of input tables, and returns its result as a
-DataFrame. Jobs that store something also take ``output``, the warehouse folder; without one they
+A job takes a session and ``tables``, the folder or folders of input tables, and returns its result
+as a DataFrame. Jobs that store something also take ``output``, the warehouse folder; without one they
 write to a new folder beneath ``spark.checkpoint.dir``.
 
 The ``*_sql`` module beside a job states the same result in plain DuckDB SQL. The tests compare the

@@ -29,7 +29,8 @@ def merge_cleaned_files(spark: SparkSession, folder: str, output: str | None = N
 def load_snapshot_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load CSV snapshots that are dated only by their names, and count what each date holds per fund."""
     warehouse, found = Warehouse(spark, output), csv_folders.read_snapshot_archive(spark, folder)
-    rows = found.rows.withColumn("reported_value", F.coalesce("reported_value", "market_value"))
+    named = found.rows.fillna("", ["etf_ticker", "holding_ticker"])
+    rows = named.withColumn("reported_value", F.coalesce("reported_value", "market_value"))
     _, skipped = run_together(
         spark, lambda: warehouse.snapshots.replace_dates(rows), lambda: _report_unreadable(warehouse, "snapshot", found)
     )
@@ -50,17 +51,17 @@ def load_snapshot_archive(spark: SparkSession, folder: str, output: str | None =
 def load_ledger_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Upsert ledger CSV files with old or new column headers into the typed ledger.
 
-    Rows without a date or a ticker are set aside. Where files overlap, the greatest path wins.
+    Rows without a date are set aside. Where files overlap, the greatest path wins.
     """
     warehouse, found = Warehouse(spark, output), csv_folders.read_ledger_files(spark, folder)
-    rows = materialize_columnar(found.rows)
-    has_key = F.isnotnull("record_date") & F.isnotnull("holding_ticker")
+    rows = materialize_columnar(found.rows.fillna("", "holding_ticker"))
+    is_dated = F.isnotnull("record_date")
     preference = [F.desc(name) for name in rows.columns if name not in LEDGER_KEY]
-    newest = top_per_group(rows.where(has_key), LEDGER_KEY, preference, 1)
+    newest = top_per_group(rows.where(is_dated), LEDGER_KEY, preference, 1)
     _, rejected, skipped = run_together(
         spark,
-        lambda: warehouse.ledger.upsert(newest, LEDGER_KEY, replaced=rows.where(has_key)),
-        lambda: warehouse.save("rejected_ledger_rows", rows.where(~has_key)).count(),
+        lambda: warehouse.ledger.upsert(newest, LEDGER_KEY, replaced=rows.where(is_dated)),
+        lambda: warehouse.save("rejected_ledger_rows", rows.where(~is_dated)).count(),
         lambda: _report_unreadable(warehouse, "ledger", found),
     )
     warehouse.summarize("load_ledger_files", rejected_rows=rejected, unreadable_files=skipped)

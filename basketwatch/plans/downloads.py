@@ -15,7 +15,7 @@ from basketwatch.operators.calendar import on_latest_date
 from basketwatch.operators.files import validate_files
 from basketwatch.plans import inputs
 from basketwatch.session import materialize
-from basketwatch.sources.tables import read_table
+from basketwatch.sources.tables import Folders, read_table
 from basketwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,7 +25,7 @@ _MALFORMED_LINES_SHOWN = 10
 
 def manifest_jobs(
     spark: SparkSession,
-    tables: str,
+    tables: Folders,
     output: str | None = None,
     run_date: date = rules.DOWNLOAD_RUN_DATE,
     strict: bool = False,
@@ -38,14 +38,14 @@ def manifest_jobs(
     return _checked_jobs(Warehouse(spark, output), inputs.manifest_lines(spark, tables, manifest), run_date, strict)
 
 
-def malformed_manifest_lines(spark: SparkSession, tables: str, manifest: str | None = None) -> DataFrame:
+def malformed_manifest_lines(spark: SparkSession, tables: Folders, manifest: str | None = None) -> DataFrame:
     """List the manifest lines that give no job, so that they can be mended."""
     return manifests.malformed_entries(inputs.manifest_lines(spark, tables, manifest))
 
 
 def url_routes(
     spark: SparkSession,
-    tables: str,
+    tables: Folders,
     portal_host: str = rules.PORTAL_HOST,
     browser_host: str = rules.BROWSER_HOST,
     browser: bool = True,
@@ -55,14 +55,14 @@ def url_routes(
     return routed.drop("original_url", "url", "name")
 
 
-def attempt_plan(spark: SparkSession, tables: str, run_date: date = rules.DOWNLOAD_RUN_DATE) -> DataFrame:
+def attempt_plan(spark: SparkSession, tables: Folders, run_date: date = rules.DOWNLOAD_RUN_DATE) -> DataFrame:
     """Plan four attempts per job, each asking a dated URL for one weekday earlier."""
     return manifests.plan_attempts(_jobs(spark, tables, run_date), run_date)
 
 
 def pending_jobs(
     spark: SparkSession,
-    tables: str,
+    tables: Folders,
     output: str | None = None,
     run_date: date = rules.DOWNLOAD_RUN_DATE,
     overwrite: bool = False,
@@ -76,14 +76,14 @@ def pending_jobs(
     return Warehouse(spark, output).save("fetch_queue", queue)
 
 
-def response_classes(spark: SparkSession, tables: str, portal_host: str = rules.PORTAL_HOST) -> DataFrame:
+def response_classes(spark: SparkSession, tables: Folders, portal_host: str = rules.PORTAL_HOST) -> DataFrame:
     """Decide for each stored response whether it is a data file, a page or an error."""
     classified = responses.classify(read_table(spark, tables, "fetch_responses"), portal_host)
     return classified.select(*responses.REQUEST_KEY, "is_download", "reason").distinct()
 
 
 def payload_validity(
-    spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None
+    spark: SparkSession, tables: Folders, output: str | None = None, downloads: str | None = None
 ) -> DataFrame:
     """Check every downloaded file, and set aside those that are too small, error pages or nearly empty."""
     checked = validate_files(inputs.raw_files(spark, tables, downloads))
@@ -93,7 +93,7 @@ def payload_validity(
 
 
 def payload_file_names(
-    spark: SparkSession, tables: str, run_date: date = rules.DOWNLOAD_RUN_DATE, portal_host: str = rules.PORTAL_HOST
+    spark: SparkSession, tables: Folders, run_date: date = rules.DOWNLOAD_RUN_DATE, portal_host: str = rules.PORTAL_HOST
 ) -> DataFrame:
     """Name the file for each response, inferring its extension from headers, URL and content."""
     classified = responses.classify(read_table(spark, tables, "fetch_responses"), portal_host)
@@ -102,7 +102,7 @@ def payload_file_names(
 
 def resolve_downloads(
     spark: SparkSession,
-    tables: str,
+    tables: Folders,
     output: str | None = None,
     run_date: date = rules.DOWNLOAD_RUN_DATE,
     overwrite: bool = False,
@@ -129,19 +129,19 @@ def resolve_downloads(
     outcomes = warehouse.report(
         "download_log", responses.download_log(jobs, store.read([run_date]), run_date), ["job_id"]
     )
-    total, succeeded = outcomes.select(F.count("*"), F.count_if(F.col("ok") == "Y")).collect()[0]
+    total, succeeded = outcomes.select(F.count("*"), F.count_if(F.col("ok") == "Y")).first()
     warehouse.summarize("resolve_downloads", jobs=total, succeeded=succeeded, failed=total - succeeded)
     return outcomes
 
 
-def host_reliability(spark: SparkSession, tables: str, portal_host: str = rules.PORTAL_HOST) -> DataFrame:
+def host_reliability(spark: SparkSession, tables: Folders, portal_host: str = rules.PORTAL_HOST) -> DataFrame:
     """Show which issuers' sites deliver at once, need retries or fail."""
     requests = read_table(spark, tables, "fetch_responses")
     winners = responses.first_valid_downloads(responses.classify(requests, portal_host))
     return responses.host_reliability(_jobs(spark, tables), requests, winners)
 
 
-def _jobs(spark: SparkSession, tables: str, run_date: date = rules.DOWNLOAD_RUN_DATE) -> DataFrame:
+def _jobs(spark: SparkSession, tables: Folders, run_date: date = rules.DOWNLOAD_RUN_DATE) -> DataFrame:
     return manifests.parse_jobs(inputs.manifest_lines(spark, tables), run_date)
 
 

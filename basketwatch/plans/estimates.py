@@ -12,15 +12,15 @@ from basketwatch.operators.calendar import latest_date
 from basketwatch.operators.snapshots import to_lots, valued_positions
 from basketwatch.operators.trading import POSITION
 from basketwatch.plans.inputs import LatestRun, all_lots
-from basketwatch.session import materialize, run_together
-from basketwatch.sources.tables import read_table
+from basketwatch.session import materialize
+from basketwatch.sources.tables import Folders, read_table
 from basketwatch.sources.warehouse import Warehouse
 
 # By default the link model learns from the requests before this moment and is judged on the rest.
 LINK_MODEL_CUTOFF = datetime(2026, 4, 9, 7, tzinfo=UTC)
 
 
-def approx_holder_counts(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def approx_holder_counts(spark: SparkSession, tables: Folders, output: str | None = None) -> DataFrame:
     """Estimate each security's distinct holders per week and overall, from stored daily sketches."""
     stored = Warehouse(spark, output).save(
         "holder_sketches", sketches.holder_sketches(all_lots(spark, tables)), "run_date"
@@ -28,12 +28,12 @@ def approx_holder_counts(spark: SparkSession, tables: str, output: str | None =
     return sketches.holder_estimates(stored)
 
 
-def approx_lot_value_quantiles(spark: SparkSession, tables: str) -> DataFrame:
+def approx_lot_value_quantiles(spark: SparkSession, tables: Folders) -> DataFrame:
     """Estimate the distribution of reported lot values on each run, to notice shifts in the incoming data."""
     return sketches.lot_value_quantiles(all_lots(spark, tables))
 
 
-def stale_file_forecast(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def stale_file_forecast(spark: SparkSession, tables: Folders, output: str | None = None) -> DataFrame:
     """Learn which funds' files will be stale on the latest run, so that their downloads can be retried later."""
     file_log = read_table(spark, tables, "file_log")
     result = forecasts.forecast(forecasts.stale_file_cases(file_log, latest_date(file_log)))
@@ -41,7 +41,7 @@ def stale_file_forecast(spark: SparkSession, tables: str, output: str | None = N
     return result.predictions.withColumnsRenamed({"outcome": "is_stale", "probability": "stale_probability"})
 
 
-def net_buying_forecast(spark: SparkSession, tables: str, output: str | None = None) -> DataFrame:
+def net_buying_forecast(spark: SparkSession, tables: Folders, output: str | None = None) -> DataFrame:
     """Learn from the ledger whether the funds together add to a security on its latest date."""
     ledger = read_table(spark, tables, "share_ledger")
     result = forecasts.forecast(forecasts.net_buying_cases(ledger, latest_date(ledger, "record_date")))
@@ -50,7 +50,7 @@ def net_buying_forecast(spark: SparkSession, tables: str, output: str | None = N
 
 
 def link_success_model(
-    spark: SparkSession, tables: str, output: str | None = None, cutoff: datetime = LINK_MODEL_CUTOFF
+    spark: SparkSession, tables: Folders, output: str | None = None, cutoff: datetime = LINK_MODEL_CUTOFF
 ) -> DataFrame:
     """Learn from the request log which links return a file, as a successor to the hand-tuned link score."""
     result = forecasts.forecast(forecasts.link_cases(read_table(spark, tables, "fetch_responses"), cutoff))
@@ -58,27 +58,24 @@ def link_success_model(
     return result.predictions.withColumnsRenamed({"outcome": "got_file", "probability": "file_probability"})
 
 
-def fund_style_clusters(spark: SparkSession, tables: str, clusters: int = 6) -> DataFrame:
+def fund_style_clusters(spark: SparkSession, tables: Folders, clusters: int = 6) -> DataFrame:
     """Group the funds of the latest run into peer groups by breadth, size and concentration."""
     return peers.style_clusters(valued_positions(LatestRun(spark, tables).lots), clusters)
 
 
-def new_position_suggestions(spark: SparkSession, tables: str, output: str | None = None, count: int = 10) -> DataFrame:
+def new_position_suggestions(
+    spark: SparkSession, tables: Folders, output: str | None = None, count: int = 10
+) -> DataFrame:
     """Suggest from the earliest run what each fund is likely to buy next, and judge that on the latest.
 
     The baseline suggests the most widely held tickers that the fund lacks.
     """
     holdings = read_table(spark, tables, "fund_holdings")
-    first, last = holdings.select(F.min("run_date"), F.max("run_date")).collect()[0]
+    first, last = holdings.select(F.min("run_date"), F.max("run_date")).first()
     members = materialize(to_lots(holdings.where(F.col("run_date") == first)).select(*POSITION).distinct())
     later_lots = to_lots(holdings.where(F.col("run_date") == last))
-    suggestions, baseline_hits = run_together(
-        spark,
-        lambda: materialize(peers.mark_bought(peers.suggest_positions(members, count), later_lots)),
-        lambda: peers.mark_bought(
-            peers.suggest_positions(members, count, circles_per_fund=0), later_lots
-        ).where("was_bought").count(),
-    )
-    model_hits = suggestions.where("was_bought").count()
+    judged = materialize(peers.mark_bought(peers.suggest_positions(members, count), later_lots))
+    by_peers = F.col("method") == "peers"
+    model_hits, baseline_hits = judged.where("was_bought").select(F.count_if(by_peers), F.count_if(~by_peers)).first()
     Warehouse(spark, output).summarize("new_position_suggestions", model_hits=model_hits, baseline_hits=baseline_hits)
-    return suggestions
+    return judged.where(by_peers).drop("method")

@@ -12,12 +12,12 @@ from basketwatch.operators.identity import resolve_identities
 from basketwatch.plans import inputs
 from basketwatch.session import materialize, materialize_columnar, run_together
 from basketwatch.sources.folders import read_download_folder
-from basketwatch.sources.tables import read_header_aliases, read_table
+from basketwatch.sources.tables import Folders, read_header_aliases, read_table
 from basketwatch.sources.warehouse import Warehouse
 
 
 def clean_holdings_files(
-    spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None
+    spark: SparkSession, tables: Folders, output: str | None = None, downloads: str | None = None
 ) -> DataFrame:
     """Turn issuers' text files and workbooks into one typed holdings table, stored by run date and fund.
 
@@ -29,44 +29,44 @@ def clean_holdings_files(
 
 
 def freshness_report(
-    spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None
+    spark: SparkSession, tables: Folders, output: str | None = None, downloads: str | None = None
 ) -> DataFrame:
     """Report for every file its date, whether it is fresh and readable, and how many rows it gave."""
     return write_freshness_report(Warehouse(spark, output), _records(spark, tables, downloads))
 
 
 def rejected_rows_audit(
-    spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None
+    spark: SparkSession, tables: Folders, output: str | None = None, downloads: str | None = None
 ) -> DataFrame:
     """Quarantine every record that cleaning drops, with the reason, so that wrongly dropped holdings can be found."""
     rejected = cleaning.rejected_records(_records(spark, tables, downloads))
     return Warehouse(spark, output).save("rejected_records", rejected).drop("run_date")
 
 
-def unusable_files(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
+def unusable_files(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """List the files that give no holdings, with what is wrong with each."""
     return cleaning.unusable_files(materialize(cleaning.file_outcomes(_records(spark, tables, downloads))))
 
 
-def raw_file_inventory(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
+def raw_file_inventory(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """List the downloaded files that the cleaner takes and name the fund of each."""
     found = read_download_folder(spark, downloads) if downloads else read_table(spark, tables, "raw_files")
     return files.inventory(found).select("path", "run_date", "ext", "size_bytes", "etf_ticker")
 
 
-def header_row_detection(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
+def header_row_detection(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """Find the header row of each holdings file beneath a preamble of unknown length."""
     readable = _inventory(spark, tables, downloads).where(F.col("ext") != "xls")
     return parsing.parse_files(readable).select("path", "header_row", "score")
 
 
-def delimited_file_rows(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
+def delimited_file_rows(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """Parse text files with differing delimiters, preambles and quoting into rows of cells."""
     return parsing.table_rows(parsing.parse_text_files(_inventory(spark, tables, downloads)))
 
 
 def workbook_rows(
-    spark: SparkSession, tables: str, output: str | None = None, downloads: str | None = None
+    spark: SparkSession, tables: Folders, output: str | None = None, downloads: str | None = None
 ) -> DataFrame:
     """Read the first sheet of every workbook into rows of cells, and store the list of unreadable ones."""
     parsed = parsing.parse_workbooks(_inventory(spark, tables, downloads))
@@ -75,49 +75,46 @@ def workbook_rows(
     return parsing.table_rows(parsed)
 
 
-def file_as_of_dates(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
+def file_as_of_dates(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """Find the date that each holdings file says it describes."""
     return parsing.parse_files(_inventory(spark, tables, downloads)).select("path", "file_date")
 
 
-def header_column_mapping(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
+def header_column_mapping(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """Map each file's headers to the standard fields, showing which are used, shadowed or unknown."""
     return layouts.column_mapping(_layouts(spark, tables, downloads))
 
 
-def layout_drift(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
+def layout_drift(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """Alert when an issuer changes a fund file's columns between runs, and show which fields were lost."""
     return layouts.layout_changes(_layouts(spark, tables, downloads))
 
 
-def republished_files(spark: SparkSession, tables: str) -> DataFrame:
+def republished_files(spark: SparkSession, tables: Folders) -> DataFrame:
     """Find downloads that repeat an earlier day's bytes, which reveals staleness even in undated files."""
     return files.republished(files.inventory(read_table(spark, tables, "raw_files")))
 
 
-def header_alias_suggestions(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
+def header_alias_suggestions(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """Suggest the standard field for unknown headers, so that new layouts load without guesswork."""
     return suggest_aliases(
         parsing.parse_files(_inventory(spark, tables, downloads)), read_header_aliases(spark, tables)
     )
 
 
-def security_identity_resolution(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
+def security_identity_resolution(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """Link the tickers and codes under which different issuers list the same security."""
-    return resolve_identities(_records(spark, tables, downloads).transform(cleaning.surviving_records))
+    return resolve_identities(cleaning.surviving_records(_records(spark, tables, downloads)))
 
 
 def store_cleaned(warehouse: Warehouse, records: DataFrame) -> None:
     """Store what classified, materialized ``records`` hold: cleaned rows, their files and the unusable files."""
     delivered, fund_day = materialize_columnar(cleaning.deliveries(records)), ["run_date", "etf_ticker"]
-    unusable = cleaning.unusable_files(records)
     run_together(
         warehouse.spark,
         lambda: warehouse.cleaned.upsert(cleaning.cleaned_holdings(records, delivered), fund_day, replaced=delivered),
         lambda: warehouse.deliveries.upsert(delivered, fund_day, replaced=delivered),
-        lambda: warehouse.table(
-            "unusable_files", unusable.schema, "run_date"
-        ).replace_dates(unusable, all_dates(records)),
+        lambda: warehouse.unusable_files.replace_dates(cleaning.unusable_files(records), all_dates(records)),
     )
 
 
@@ -127,15 +124,15 @@ def write_freshness_report(warehouse: Warehouse, records: DataFrame) -> DataFram
     return warehouse.report("freshness", graded, [freshness.status_order(), "etf_ticker", "path"], by_date="run_date")
 
 
-def _inventory(spark: SparkSession, tables: str, downloads: str | None) -> DataFrame:
+def _inventory(spark: SparkSession, tables: Folders, downloads: str | None) -> DataFrame:
     return files.inventory(inputs.raw_files(spark, tables, downloads))
 
 
-def _layouts(spark: SparkSession, tables: str, downloads: str | None) -> DataFrame:
+def _layouts(spark: SparkSession, tables: Folders, downloads: str | None) -> DataFrame:
     return layouts.file_layouts(
         parsing.parse_files(_inventory(spark, tables, downloads)), read_header_aliases(spark, tables)
     )
 
 
-def _records(spark: SparkSession, tables: str, downloads: str | None) -> DataFrame:
+def _records(spark: SparkSession, tables: Folders, downloads: str | None) -> DataFrame:
     return cleaning.read_records(inputs.raw_files(spark, tables, downloads), read_header_aliases(spark, tables))

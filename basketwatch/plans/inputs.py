@@ -13,22 +13,22 @@ from basketwatch.operators.costly_rows import use_all_cores
 from basketwatch.operators.pricing import within_reach
 from basketwatch.operators.snapshots import to_lots
 from basketwatch.sources.folders import read_download_folder, read_manifest_file
-from basketwatch.sources.tables import read_table
+from basketwatch.sources.tables import Folders, read_table
 
 
-def all_lots(spark: SparkSession, tables: str) -> DataFrame:
+def all_lots(spark: SparkSession, tables: Folders) -> DataFrame:
     """The lots of every run date."""
     return to_lots(read_table(spark, tables, "fund_holdings"))
 
 
-def raw_files(spark: SparkSession, tables: str, downloads: str | None = None) -> DataFrame:
+def raw_files(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """The downloaded files: those beneath the folder ``downloads`` if it is given, else the table."""
     if downloads:
         return read_download_folder(spark, downloads)
     return use_all_cores(read_table(spark, tables, "raw_files"), "path")
 
 
-def manifest_lines(spark: SparkSession, tables: str, manifest: str | None = None) -> DataFrame:
+def manifest_lines(spark: SparkSession, tables: Folders, manifest: str | None = None) -> DataFrame:
     """The download list: the text file ``manifest`` if it is given, else the table."""
     return read_manifest_file(spark, manifest) if manifest else read_table(spark, tables, "manifest_lines")
 
@@ -36,7 +36,7 @@ def manifest_lines(spark: SparkSession, tables: str, manifest: str | None = None
 class LatestRun:
     """The input tables cut down, at the scan, to what the newest run date of the holdings needs."""
 
-    def __init__(self, spark: SparkSession, tables: str):
+    def __init__(self, spark: SparkSession, tables: Folders):
         self._spark, self._tables = spark, tables
         holdings = self._read("fund_holdings")
         self.date: date | None = latest_date(holdings)

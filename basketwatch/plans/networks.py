@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 from basketwatch.operators import ownership, similarity
 from basketwatch.operators.snapshots import valued_positions
 from basketwatch.plans.inputs import LatestRun
+from basketwatch.sources.tables import Folders
 
 
-def fund_overlap_pairs(spark: SparkSession, tables: str, min_jaccard: float = 0.7) -> DataFrame:
+def fund_overlap_pairs(spark: SparkSession, tables: Folders, min_jaccard: float = 0.7) -> DataFrame:
     """Find all pairs of funds that hold nearly the same securities."""
     return similarity.similar_pairs(similarity.find_overlaps(LatestRun(spark, tables).lots, min_jaccard))
 
 
-def approx_similar_funds(spark: SparkSession, tables: str, min_jaccard: float = 0.5) -> DataFrame:
+def approx_similar_funds(spark: SparkSession, tables: Folders, min_jaccard: float = 0.5) -> DataFrame:
     """Find the pairs of funds that share at least half their securities.
 
     A few misses would be acceptable, but there are none. MinHash bands would fill with the tickers that
@@ -26,21 +27,21 @@ def approx_similar_funds(spark: SparkSession, tables: str, min_jaccard: float =
     )
 
 
-def fund_families(spark: SparkSession, tables: str, min_jaccard: float = 0.7) -> DataFrame:
+def fund_families(spark: SparkSession, tables: Folders, min_jaccard: float = 0.7) -> DataFrame:
     """Group funds into families of near copies, so that one index tracked many times counts as one opinion."""
     return similarity.families(similarity.find_overlaps(LatestRun(spark, tables).lots, min_jaccard))
 
 
-def fund_nesting(spark: SparkSession, tables: str) -> DataFrame:
+def fund_nesting(spark: SparkSession, tables: Folders) -> DataFrame:
     """List every fund that a fund holds directly or through others, exposing double counting and circles."""
     return ownership.nesting(LatestRun(spark, tables).lots)
 
 
-def fund_look_through(spark: SparkSession, tables: str, levels: int = 10) -> DataFrame:
+def fund_look_through(spark: SparkSession, tables: Folders, levels: int = 10) -> DataFrame:
     """Resolve funds that hold other funds into their weights in the underlying securities."""
     return ownership.look_through(valued_positions(LatestRun(spark, tables).lots), levels)
 
 
-def ownership_centrality(spark: SparkSession, tables: str, iterations: int = 20) -> DataFrame:
+def ownership_centrality(spark: SparkSession, tables: Folders, iterations: int = 20) -> DataFrame:
     """Rank securities and funds by how central they are in the network of who holds what."""
     return ownership.centrality(valued_positions(LatestRun(spark, tables).lots), iterations)

@@ -5,29 +5,29 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwatch.operators import trends
-from basketwatch.sources.tables import read_table
+from basketwatch.sources.tables import Folders, read_table
 
 
-def ledger_rolling_trends(spark: SparkSession, tables: str, runs: int = 5) -> DataFrame:
+def ledger_rolling_trends(spark: SparkSession, tables: Folders, runs: int = 5) -> DataFrame:
     """Compute moving figures of held shares, price and volume for every security."""
     return trends.rolling_trends(read_table(spark, tables, "share_ledger"), runs)
 
 
-def accumulation_streaks(spark: SparkSession, tables: str, min_steps: int = 3) -> DataFrame:
+def accumulation_streaks(spark: SparkSession, tables: Folders, min_steps: int = 3) -> DataFrame:
     """Find securities that the funds together kept buying, or kept selling, for several runs in a row."""
     return trends.accumulation_streaks(read_table(spark, tables, "share_ledger"), min_steps)
 
 
-def signal_forward_returns(spark: SparkSession, tables: str) -> DataFrame:
+def signal_forward_returns(spark: SparkSession, tables: Folders) -> DataFrame:
     """Test the flow signals on history: how prices moved after each of them."""
     return trends.signal_forward_returns(read_table(spark, tables, "share_ledger"))
 
 
-def split_candidates(spark: SparkSession, tables: str) -> DataFrame:
+def split_candidates(spark: SparkSession, tables: Folders) -> DataFrame:
     """Flag jumps in held shares that are probably stock splits and not buying or selling."""
     return trends.split_candidates(read_table(spark, tables, "share_ledger"))
 
 
-def unusual_flows(spark: SparkSession, tables: str, min_score: float = 10.0) -> DataFrame:
+def unusual_flows(spark: SparkSession, tables: Folders, min_score: float = 10.0) -> DataFrame:
     """Flag changes in held shares that are extreme by the security's own history."""
     return trends.unusual_flows(read_table(spark, tables, "share_ledger"), min_score)

@@ -25,6 +25,15 @@ DATE_SHEET_ROWS = 200
 DATE_CUES = ("as of", "asof", "date", "holdings")
 DATE_VETOES = ("maturity",)
 
+# The headers under which issuers publish each standard field, unless a header_aliases table says otherwise.
+HEADER_ALIASES = {
+    "holding_ticker": ("Holding_Ticker", "Ticker", "Symbol", "Holding Ticker", "Security Identifier", "Identifier"),
+    "holding_name": ("Holding_Name", "Name", "Description", "Holding Name", "Security Name", "Company Name", "Company"),
+    "weight_percent": ("Weight_Percent", "Weight (%)", "Weight", "Fund Weight", "Weighting", "% of Net Assets"),
+    "shares": ("Shares", "Shares Held", "Quantity", "Shares/Par Value", "Share/ Par", "Share/Par", "Nominal", "Amount"),
+    "market_value": ("Market_Value", "Market Value", "MarketValue", "Value", "Notional Value"),
+}
+
 # Cells that mean "no value".
 NULL_TOKENS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan", "None", "<NA>", "#N/A")
 
@@ -48,6 +57,12 @@ QUOTE_LOOKBACK_DAYS = 4
 # Share changes that vanish at this many decimals are floating-point noise.
 SHARE_DECIMALS = 4
 
+# Tickers that stand for money, unless a currency_codes table says otherwise.
+CURRENCY_CODES = (
+    "AUD", "BRL", "CAD", "CHF", "CNY", "DKK", "EUR", "GBP", "HKD", "IDR", "ILS", "INR", "JPY", "KRW", "MXN",
+    "MYR", "NOK", "NZD", "PHP", "SEK", "SGD", "THB", "TRY", "TWD", "USD", "VND", "ZAR", "CASH", "CURRENCY", "MONEY",
+)
+
 # Defaults of the top holdings, watch list and theme reports.
 TOP_HOLDINGS = 50
 WATCH_LIST = ("VZ", "PFE", "BBAI", "ONDS")

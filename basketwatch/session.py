@@ -6,6 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -36,12 +37,15 @@ def shared_folder(spark: SparkSession) -> str:
 
     Only a local session may leave the setting out; it then gets a temporary folder.
     """
-    context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        folder = spark.conf.get("spark.checkpoint.dir", None)
-        if not folder and not context.master.startswith("local"):
+    context, configured = spark.sparkContext, spark.conf.get("spark.checkpoint.dir", None)
+    in_use = context.getCheckpointDir()
+    if configured:
+        if in_use is None or urlsplit(configured).path.strip("./") not in in_use:
+            context.setCheckpointDir(configured)
+    elif in_use is None:
+        if not context.master.startswith("local"):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
-        context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="basketwatch-"))
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="basketwatch-"))
     return context.getCheckpointDir()
 
 

@@ -20,6 +20,9 @@ from basketwatch.sources.filesystem import Folder, StagingFolder
 BUCKETS_SETTING = "spark.basketwatch.store.buckets"
 DEFAULT_BUCKETS = 8
 
+# Beyond this many dates in one write, a file per task and date would cost more than a shuffle by date.
+_MANY_DATES = 31
+
 _BUCKET = "bucket"
 _BUCKET_COUNT = "_buckets.json"
 _STAGING = "_staging"
@@ -58,7 +61,7 @@ class StoredTable:
         """Replace the whole table."""
         self._write(self._laid_out(rows), self.folder, "static")
 
-    def replace_dates(self, rows: DataFrame, dates: Iterable[date] = ()) -> None:
+    def replace_dates(self, rows: DataFrame, dates: Sequence[date] = ()) -> None:
         """Replace the dates that ``rows`` has and no others. Any of ``dates`` that it lacks is emptied."""
         self._finish_interrupted_merges()
         stored = [day for day in dates if self.folder.has(f"{self.by_date}={day}")]
@@ -66,7 +69,7 @@ class StoredTable:
             rows = materialize(rows)
             filled = {row[0] for row in rows.select(self.by_date).distinct().collect()}
             self._empty(f"{self.by_date}={day}" for day in stored if day not in filled)
-        self._write(self._laid_out(rows), self.folder, "dynamic")
+        self._write(self._laid_out(rows, len(dates)), self.folder, "dynamic")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
         """Add ``rows`` in place of the stored rows with the same ``keys``; all other rows survive.
@@ -91,7 +94,7 @@ class StoredTable:
         # At most one partition per calendar day and bucket.
         partitions = [row[0] for row in self._bucketed(touched).select(self._partition()).distinct().collect()]
         stored = [partition for partition in partitions if self.folder.has(partition)]
-        merged = self._laid_out(combine(self._read_partitions(stored)))
+        merged = self._laid_out(combine(self._read_partitions(stored)), len(partitions))
         if not stored and not as_a_whole:
             self._write(merged, self.folder, "dynamic")
             return
@@ -140,10 +143,10 @@ class StoredTable:
         if self.by_key and not self.folder.read_json(_BUCKET_COUNT):
             self.folder.write_json(_BUCKET_COUNT, self._buckets)
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        """``rows`` ready for writing. Rebalancing splits a large bucket over many tasks."""
+    def _laid_out(self, rows: DataFrame, date_count: int = 1) -> DataFrame:
+        """``rows`` ready for writing. Rebalancing gathers a partition's rows, but a large one's in many tasks."""
         rows = self._bucketed(self._conform(rows))
-        return rows.hint("rebalance", *self._partition_columns) if self.by_key else rows
+        return rows.hint("rebalance", *self._partition_columns) if self.by_key or date_count > _MANY_DATES else rows
 
     def _partition(self) -> Column:
         """The folder, relative to the table, that a row belongs in."""

@@ -2,40 +2,68 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from basketwatch import rules
 from basketwatch.schemas import INPUT_TABLES
 from basketwatch.sources.filesystem import Folder
 
+# Where input tables lie: one folder, or several of which the first that has a table supplies it. A
+# warehouse is such a folder, so one job's output can be the next one's input.
+Folders = str | Sequence[str]
+
 # The alias table is a hand-kept vocabulary that becomes part of the cleaning plan.
 MAX_HEADER_ALIASES = 10_000
 
 
-def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
-    """One input table from the folder ``tables``."""
-    return spark.read.schema(INPUT_TABLES[name]).parquet(f"{tables}/{name}.parquet")
+def has_table(spark: SparkSession, tables: Folders, name: str) -> bool:
+    """Whether one of the folders holds an input table."""
+    return _folder_with(spark, tables, name) is not None
 
 
-def has_table(spark: SparkSession, tables: str, name: str) -> bool:
-    """Whether the folder ``tables`` holds an input table."""
-    return Folder(spark, tables).has(f"{name}.parquet")
+def read_table(spark: SparkSession, tables: Folders, name: str) -> DataFrame:
+    """One input table."""
+    return spark.read.schema(INPUT_TABLES[name]).parquet(_locate(spark, tables, name))
 
 
-def stream_table(spark: SparkSession, tables: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+def stream_table(spark: SparkSession, tables: Folders, name: str, files_per_batch: int | None = None) -> DataFrame:
     """One input table as a stream of the Parquet files that appear in it."""
-    reader = spark.readStream.schema(INPUT_TABLES[name])
+    reader, path = spark.readStream.schema(INPUT_TABLES[name]), _locate(spark, tables, name)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    # A stream takes a folder or a pattern, so a table that is a single file is named by a pattern.
-    entry = f"{name}.parquet"
-    return reader.parquet(
-        f"{tables}/{{{entry}}}" if Folder(spark, f"{tables}/{entry}").is_file() else f"{tables}/{entry}"
-    )
+    if Folder(spark, path).is_file():
+        # A stream takes a folder or a pattern, so a table that is a single file is named by a pattern.
+        folder, _, entry = path.rpartition("/")
+        path = f"{folder}/{{{entry}}}"
+    return reader.parquet(path)
 
 
-def read_header_aliases(spark: SparkSession, tables: str) -> dict[str, str]:
-    """The standard field that each known column header stands for."""
+def read_header_aliases(spark: SparkSession, tables: Folders) -> dict[str, str]:
+    """The standard field that each known column header stands for; the built-in list if there is no table."""
+    if not has_table(spark, tables, "header_aliases"):
+        return {header: field for field, headers in rules.HEADER_ALIASES.items() for header in headers}
     aliases = read_table(spark, tables, "header_aliases").limit(MAX_HEADER_ALIASES + 1).collect()
     if len(aliases) > MAX_HEADER_ALIASES:
         raise ValueError(f"header_aliases has more than {MAX_HEADER_ALIASES} rows; is it the right table?")
     return {alias.header: alias.field for alias in aliases}
+
+
+def read_currency_codes(spark: SparkSession, tables: Folders) -> DataFrame:
+    """The ``code`` of every ticker that stands for money; the built-in list if there is no table."""
+    if has_table(spark, tables, "currency_codes"):
+        return read_table(spark, tables, "currency_codes")
+    return spark.tvf.explode(F.lit(list(rules.CURRENCY_CODES))).toDF("code")
+
+
+def _locate(spark: SparkSession, tables: Folders, name: str) -> str:
+    if folder := _folder_with(spark, tables, name):
+        return f"{folder.path}/{name}.parquet"
+    raise FileNotFoundError(f"There is no {name}.parquet in {tables}.")
+
+
+def _folder_with(spark: SparkSession, tables: Folders, name: str) -> Folder | None:
+    paths = tables if isinstance(tables, list | tuple) else [tables]
+    return next((folder for path in paths if (folder := Folder(spark, path)).has(f"{name}.parquet")), None)

@@ -22,7 +22,10 @@ BYTE_ORDER_MARK_SETTING = "spark.basketwatch.reports.byteOrderMark"
 
 
 class Warehouse:
-    """Names everything that jobs store beneath one root, by default a new shared scratch folder."""
+    """Names everything that jobs store beneath one root, by default a new shared scratch folder.
+
+    Tables that other jobs can take as input go by the names of the input tables.
+    """
 
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
@@ -36,7 +39,7 @@ class Warehouse:
     @property
     def downloads(self) -> StoredTable:
         """The file kept for each download job."""
-        return self.table("downloads", schemas.DOWNLOADS, by_date="run_date")
+        return self.table("raw_files.parquet", schemas.DOWNLOADS, by_date="run_date")
 
     @property
     def cleaned(self) -> StoredTable:
@@ -46,7 +49,17 @@ class Warehouse:
     @property
     def deliveries(self) -> StoredTable:
         """The file that each fund's cleaned rows came from on each run, even if it gave none."""
-        return self.table("deliveries", schemas.DELIVERIES, by_date="run_date")
+        return self.table("file_log.parquet", schemas.DELIVERIES, by_date="run_date")
+
+    @property
+    def unusable_files(self) -> StoredTable:
+        """The files that the cleaner set aside, with the reason."""
+        return self.table("unusable_files", schemas.UNUSABLE_FILES, by_date="run_date")
+
+    @property
+    def holdings(self) -> StoredTable:
+        """Every fund's cleaned rows as they stood on each run, whether delivered that day or carried over."""
+        return self.table("fund_holdings.parquet", schemas.CLEANED_HOLDINGS, by_date="run_date")
 
     @property
     def current_holdings(self) -> StoredTable:
@@ -66,12 +79,12 @@ class Warehouse:
     @property
     def quotes(self) -> StoredTable:
         """End-of-day quotes by trading day."""
-        return self.table("quotes", schemas.QUOTES, by_date="quote_date")
+        return self.table("daily_quotes.parquet", schemas.QUOTES, by_date="quote_date")
 
     @property
     def ledger(self) -> StoredTable:
         """The shares that all funds together held of each security on each date."""
-        return self.table("ledger", schemas.LEDGER, by_date="record_date")
+        return self.table("share_ledger.parquet", schemas.LEDGER, by_date="record_date")
 
     def save(self, name: str, rows: DataFrame, by_date: str | None = None) -> DataFrame:
         """Store ``rows`` as a table, replacing it or only their dates, and return it as read back."""

@@ -8,13 +8,13 @@ from basketwatch import schemas
 from basketwatch.functions.dates import utc_date
 from basketwatch.operators import quotes, responses
 from basketwatch.session import materialize, run_together
-from basketwatch.sources.tables import stream_table
+from basketwatch.sources.tables import Folders, stream_table
 from basketwatch.sources.warehouse import Warehouse
 from basketwatch.streaming.runner import catch_up
 
 
 def stream_latest_quotes(
-    spark: SparkSession, tables: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, tables: Folders, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the newest quote of every security while payloads, repeats and corrections arrive.
 
@@ -40,7 +40,7 @@ def stream_latest_quotes(
 
 
 def stream_fetch_health(
-    spark: SparkSession, tables: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, tables: Folders, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Count requests per issuer host in ten-minute periods, to spot outages and throttling.
 

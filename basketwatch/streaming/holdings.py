@@ -13,13 +13,13 @@ from basketwatch.operators.costly_rows import use_all_cores
 from basketwatch.operators.pricing import within_reach
 from basketwatch.operators.skew import lookup
 from basketwatch.session import materialize, materialize_columnar, run_together
-from basketwatch.sources.tables import read_header_aliases, read_table, stream_table
+from basketwatch.sources.tables import Folders, read_header_aliases, read_table, stream_table
 from basketwatch.sources.warehouse import Warehouse
 from basketwatch.streaming.runner import catch_up
 
 
 def stream_file_cleaning(
-    spark: SparkSession, tables: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, tables: Folders, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Clean issuers' files as they arrive and keep each fund's current holdings up to date.
 
@@ -33,24 +33,20 @@ def stream_file_cleaning(
     def store_batch(files: DataFrame, _: int) -> None:
         records = materialize_columnar(cleaning.read_records(use_all_cores(files, "path"), aliases))
         usable = records.where(F.col("problem").isNull() & F.col("reason").isNull())
-        newest = usable.where(F.col("row_no") == 0).groupBy("etf_ticker").agg(
-            F.max(F.struct("run_date", "path")).alias("file")
-        )
 
         def replace_funds() -> None:
-            delivered = materialize(newest.select("etf_ticker", "file.*"))
+            delivered = materialize(cleaning.newest_files(records))
             current.merge(delivered, lambda stored: snapshots.replace_with_newer(stored, usable, delivered))
 
         run_together(spark, replace_funds, lambda: set_aside.upsert(cleaning.unusable_files(records), ["path"]))
 
     catch_up(stream_table(spark, tables, "raw_files", files_per_batch), warehouse, "file_cleaning", store_batch)
-    return current.read().where(F.col("row_no") > 0).select(
-        "etf_ticker", "row_no", "path", "run_date", *schemas.HOLDING_COLUMNS
-    )
+    holdings = current.read().where(F.col("row_no") > 0)
+    return holdings.select("etf_ticker", "row_no", "path", "run_date", *schemas.HOLDING_COLUMNS)
 
 
 def stream_ledger_rollup(
-    spark: SparkSession, tables: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, tables: Folders, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Keep the daily totals per security current while funds' rows arrive, some of them days late.
 
@@ -72,7 +68,7 @@ def stream_ledger_rollup(
 
 
 def stream_position_changes(
-    spark: SparkSession, tables: str, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession, tables: Folders, output: str | None = None, files_per_batch: int | None = None
 ) -> DataFrame:
     """Publish each fund's trades as soon as its next file arrives, correcting them when a late file comes.
 
@@ -88,11 +84,11 @@ def stream_position_changes(
         sums = lots.groupBy("run_date", *trading.POSITION).agg(stable_sum("shares").alias("shares"))
         arrived = materialize(sums.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
         funds = materialize(arrived.select("etf_ticker").distinct())
-        recent.merge(
-            funds, lambda stored: trading.own_latest_two_dates(
-                stored.where(F.col("batch_id") != batch_id).unionByName(arrived)
-            )
-        )
+
+        def with_arrived(stored: DataFrame) -> DataFrame:
+            return trading.own_latest_two_dates(stored.where(F.col("batch_id") != batch_id).unionByName(arrived))
+
+        recent.merge(funds, with_arrived)
         affected = lookup(recent.read(), funds, ["etf_ticker"], "left_semi")
         trades.upsert(trading.latest_trades(affected), ["etf_ticker"], replaced=funds)
 

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 from basketwatch.plans import ingest
+from basketwatch.sources.tables import read_currency_codes, read_header_aliases
 from basketwatch.sources.warehouse import Warehouse
 from tests.by_hand.files import read_files
 from tests.support import ALIASES, Tables, at, may, report_rows, table_rows, tuples, workbook, workbook_of_xml
@@ -50,6 +51,11 @@ def test_layouts_become_one_typed_table(spark, tables, output):
     ]
 
 
+def test_the_built_in_vocabulary_equals_the_sample_tables(spark, sample, tables):
+    assert read_header_aliases(spark, tables.path) == read_header_aliases(spark, sample)
+    assert tuples(read_currency_codes(spark, tables.path)) == tuples(read_currency_codes(spark, sample))
+
+
 def test_the_freshness_report_lists_problems_first(spark, tables, output):
     ingest.freshness_report(spark, with_files(tables, may(7), FILES), output)
     rows = report_rows(output, "freshness/run_date=2026-05-07")

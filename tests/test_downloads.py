@@ -3,7 +3,7 @@
 import pytest
 
 from basketwatch import cli
-from basketwatch.plans import downloads, links
+from basketwatch.plans import downloads, ingest, links
 from basketwatch.sources.warehouse import Warehouse
 from tests.support import at, may, report_rows, tuples
 
@@ -31,6 +31,9 @@ def test_a_restart_keeps_stored_files_unless_told_to_overwrite(spark, tables, ou
     assert run() == (["cached", "direct-link"], [("AAA.csv", TABLE), ("BBB.csv", TABLE)])
     assert run(overwrite=True) == (["direct-link", "direct-link"], [("AAA.csv", TABLE * 2), ("BBB.csv", TABLE)])
 
+    ready_for_cleaning = ingest.raw_file_inventory(spark, [output, tables.path])
+    assert tuples(ready_for_cleaning, "run_date", "etf_ticker") == [(may(5), "AAA"), (may(5), "BBB")]
+
 
 def test_the_exit_status_tells_whether_a_job_failed(spark, tables, tmp_path, output):
     tables.add("manifest_lines", MANIFEST)
