@@ -38,8 +38,12 @@ def anchors(page: Column | str) -> Column:
 
 def anchor_hrefs(elements: Column | str) -> Column:
     """The decoded and stripped ``href`` of each of :func:`anchors`; empty where there is none."""
-    hrefs = F.transform(elements, lambda anchor: F.regexp_extract(anchor, _HREF, 1))
-    return F.transform(_decode_entities(hrefs), lambda href: strip(href))
+
+    def written_href(anchor: Column) -> Column:
+        # In a URL only a terminated entity is one: "&region=us" does not start with a registered sign.
+        return F.regexp_replace(F.regexp_extract(anchor, _HREF, 1), r"&(?!#|\w+;)", "&amp;")
+
+    return F.transform(_decode_entities(F.transform(elements, written_href)), lambda href: strip(href))
 
 
 def anchor_texts(elements: Column | str) -> Column:

@@ -64,6 +64,13 @@ def percent_text(fraction: Column | str, decimals: int) -> Column:
     return F.format_string(f"%.{decimals}f%%", column(fraction) * 100)
 
 
+def plain_text(value: Column | str) -> Column:
+    """A double as text in all its digits, where a cast would write ten million as ``1.0E7``."""
+    value = column(value)
+    digits = F.regexp_replace(value.cast("decimal(38, 10)").cast("string"), r"(?<!\.)0+$", "")
+    return F.when(F.abs(value).between(1e7, 1e27), digits).otherwise(value.cast("string"))
+
+
 def parse_numbers(cells: Column) -> Column:
     """An array of cells such as ``$1,200.50`` or ``5%`` as numbers.
 

@@ -29,7 +29,14 @@ SESSION_SETTINGS = {
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session with the recommended settings. The jobs also run in any other session."""
     builder = SparkSession.builder.appName("basketwatch").config(map={**SESSION_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    if _is_local(spark) and spark.conf.get("spark.sql.shuffle.partitions", None) is None:
+        spark.conf.set("spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism)
+    return spark
+
+
+def _is_local(spark: SparkSession) -> bool:
+    return spark.sparkContext.master.startswith("local")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -43,7 +50,7 @@ def shared_folder(spark: SparkSession) -> str:
         if in_use is None or urlsplit(configured).path.strip("./") not in in_use:
             context.setCheckpointDir(configured)
     elif in_use is None:
-        if not context.master.startswith("local"):
+        if not _is_local(spark):
             raise ValueError("Set spark.checkpoint.dir to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="basketwatch-"))
     return context.getCheckpointDir()

@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketwatch import schemas
+from basketwatch.functions.numbers import plain_text
 from basketwatch.functions.text import BYTE_ORDER_MARK
 from basketwatch.session import materialize, scratch_folder
 from basketwatch.sources.filesystem import Folder
@@ -111,6 +112,7 @@ class Warehouse:
         rows = materialize(rows)
         dates = [by_date] if by_date else []
         shown = present(rows.orderBy(*dates, *order))
+        shown = shown.withColumns({column: plain_text(column) for column, kind in shown.dtypes if kind == "double"})
         if self.spark.conf.get(BYTE_ORDER_MARK_SETTING, "false") == "true":
             shown = shown.withColumnRenamed(shown.columns[0], BYTE_ORDER_MARK + shown.columns[0])
         shown.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*dates).csv(

@@ -93,6 +93,8 @@ class Page(HTMLParser):
     def handle_comment(self, _):
         self._pieces.append("")
 
+    handle_decl = handle_comment
+
     def handle_data(self, data):
         if self._pieces and self.cdata_elem not in ("script", "style"):
             self._pieces[-1] += data

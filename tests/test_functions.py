@@ -61,6 +61,11 @@ def test_rounding_equals_numpy_and_survives_huge_values(check):
     check(lambda value: numbers.rounded(value, 4).cast("string"), {-0.00001: "0.0"}, "double")
 
 
+def test_large_numbers_are_written_in_plain_digits(check):
+    cases = {12.5: "12.5", 1e7: "10000000.0", -58425221.1134: "-58425221.1134", 1e300: "1.0E300", None: None}
+    check(numbers.plain_text, cases, "double")
+
+
 def test_stable_sum_does_not_depend_on_order(spark):
     chance = random.Random(1)
     values = [round(chance.uniform(0, 1e7), 5) for _ in range(500)]
