@@ -63,7 +63,7 @@ def republished(files: DataFrame) -> DataFrame:
 
 
 def validate_files(raw_files: DataFrame) -> DataFrame:
-    """Add ``size_bytes``, ``is_valid`` and ``reason`` to downloaded files, judged under their own names."""
+    """Add ``size_bytes``, ``is_valid`` and ``reason`` to downloaded files, checked under their own names."""
     checked = with_validity(raw_files, F.col("content"), urls.suffix("path"))
     return checked.withColumnRenamed("validity", "reason").withColumns(
         {"size_bytes": F.length("content").cast("bigint"), "is_valid": F.col("reason") == "ok"}

@@ -1,7 +1,7 @@
 """Probabilities learnt from earlier runs: stale files, net buying and links that return a file.
 
 Each model is a table of *cases* for :func:`forecast`. A case's features are computed only from what
-was known before it happened, so judging the model on the newest cases is an honest test.
+was known before it happened, so scoring the model on the newest cases is an honest test.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from basketwatch.operators.trends import steps, ticker_history
 from basketwatch.session import materialize
 
 _HASHED_FEATURES = 1 << 14
-_PROBABILITY_DECIMALS = 6
+
+# Far coarser than the noise from the order in which gradients are summed, so reruns agree.
+_PROBABILITY_DECIMALS = 4
 
 
 class Cases(NamedTuple):

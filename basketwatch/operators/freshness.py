@@ -11,7 +11,7 @@ from basketwatch.operators.calendar import with_calendar
 
 
 def freshness_status() -> Column:
-    """``file_date`` judged against the weekday before ``run_date``, which a punctual file describes."""
+    """``file_date`` compared with the weekday before ``run_date``, which a punctual file describes."""
     file_date, expected = F.col("file_date"), previous_weekday("run_date")
     return (
         F.when(file_date.isNull(), "unknown")

@@ -72,6 +72,6 @@ def present_versions(versions: DataFrame) -> DataFrame:
     )
 
 
-def positions_on(versions: DataFrame, day: date) -> DataFrame:
-    """What each fund held on any calendar day, from the stored versions."""
-    return versions.where((F.col("valid_from") <= day) & (F.col("valid_to") > day)).select(*POSITION, "shares")
+def valid_on(versions: DataFrame, day: date) -> DataFrame:
+    """The stored versions that say what each fund held on a calendar day. Earlier closings are not read."""
+    return versions.where((F.col("valid_from") <= day) & (F.col("valid_to") > day))

@@ -1,4 +1,4 @@
-"""Jobs that load folders of CSV files, such as those that a pandas pipeline leaves behind."""
+"""Jobs that load folders of CSV files, such as the archives of an earlier system."""
 
 from __future__ import annotations
 

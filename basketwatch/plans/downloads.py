@@ -1,4 +1,4 @@
-"""The download jobs. They plan requests and judge stored responses; none opens a connection."""
+"""The download jobs. They plan requests and assess stored responses; none opens a connection."""
 
 from __future__ import annotations
 
@@ -121,14 +121,13 @@ def resolve_downloads(
     cache = store.read([] if overwrite else [run_date]).select(*job_key, F.lit(True).alias("is_cached"))
     jobs = materialize(listed.join(cache, job_key, "left").fillna({"is_cached": False}))
 
-    winners = responses.first_valid_downloads(
-        responses.classify(read_table(spark, tables, "fetch_responses"), portal_host)
-    )
-    store.upsert(responses.files_to_keep(winners, jobs.where(~F.col("is_cached")), run_date), ["run_date", *job_key])
+    pending = jobs.where(~F.col("is_cached")).withColumn("run_date", F.lit(run_date))
+    classified = responses.classify(read_table(spark, tables, "fetch_responses"), portal_host)
+    new_files = responses.files_to_keep(responses.first_valid_downloads(classified), pending, run_date)
+    store.upsert(new_files, ["run_date", *job_key], replaced=pending)
 
-    outcomes = warehouse.report(
-        "download_log", responses.download_log(jobs, store.read([run_date]), run_date), ["job_id"]
-    )
+    outcomes = responses.download_log(jobs, store.read([run_date]), run_date)
+    outcomes = warehouse.report("download_log", outcomes, ["job_id"])
     total, succeeded = outcomes.select(F.count("*"), F.count_if(F.col("ok") == "Y")).first()
     warehouse.summarize("resolve_downloads", jobs=total, succeeded=succeeded, failed=total - succeeded)
     return outcomes
@@ -148,9 +147,7 @@ def _jobs(spark: SparkSession, tables: Folders, run_date: date = rules.DOWNLOAD_
 def _checked_jobs(warehouse: Warehouse, lines: DataFrame, run_date: date, strict: bool) -> DataFrame:
     malformed = warehouse.save("malformed_manifest_lines", manifests.malformed_entries(lines))
     if first_ids := [row.job_id for row in malformed.select("job_id").orderBy("job_id").take(_MALFORMED_LINES_SHOWN)]:
-        message = (
-            f"Malformed manifest lines, from job ids {first_ids} on; see {warehouse.root.path}/malformed_manifest_lines"
-        )
+        message = f"Malformed manifest lines, first in jobs {first_ids}; all are listed in {warehouse.root.path}."
         if strict:
             raise ValueError(message)
         log.warning(message)

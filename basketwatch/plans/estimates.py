@@ -16,7 +16,7 @@ from basketwatch.session import materialize
 from basketwatch.sources.tables import Folders, read_table
 from basketwatch.sources.warehouse import Warehouse
 
-# By default the link model learns from the requests before this moment and is judged on the rest.
+# By default the link model learns from the requests before this moment and is scored on the rest.
 LINK_MODEL_CUTOFF = datetime(2026, 4, 9, 7, tzinfo=UTC)
 
 
@@ -66,7 +66,7 @@ def fund_style_clusters(spark: SparkSession, tables: Folders, clusters: int = 6)
 def new_position_suggestions(
     spark: SparkSession, tables: Folders, output: str | None = None, count: int = 10
 ) -> DataFrame:
-    """Suggest from the earliest run what each fund is likely to buy next, and judge that on the latest.
+    """Suggest from the earliest run what each fund is likely to buy next, and check that on the latest.
 
     The baseline suggests the most widely held tickers that the fund lacks.
     """

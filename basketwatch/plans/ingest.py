@@ -40,7 +40,10 @@ def rejected_rows_audit(
 ) -> DataFrame:
     """Quarantine every record that cleaning drops, with the reason, so that wrongly dropped holdings can be found."""
     rejected = cleaning.rejected_records(_records(spark, tables, downloads))
-    return Warehouse(spark, output).save("rejected_records", rejected).drop("run_date")
+    quarantine = Warehouse(spark, output).table("rejected_records", rejected.schema, by_date="run_date")
+    dates = all_dates(inputs.raw_files(spark, tables, downloads))
+    quarantine.replace_dates(rejected, dates)
+    return quarantine.read(dates).drop("run_date")
 
 
 def unusable_files(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:

@@ -21,8 +21,10 @@ def read_download_folder(spark: SparkSession, folder: str, run_date: date | None
     underscore are hidden.
     """
     scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    filled = scan.select("path", "content", F.col("modificationTime").alias("saved_at"))
-    empty = listed_files(scan).join(scan.select("path"), "path", "left_anti").withColumn("content", F.lit(b""))
+    # Filters on a path that comes from the metadata are applied to the listing, before any file is opened.
+    path = percent_decode(F.col("_metadata.file_path")).alias("path")
+    filled = scan.select(path, "content", F.col("modificationTime").alias("saved_at"))
+    empty = listed_files(scan).join(scan.select(path), "path", "left_anti").withColumn("content", F.lit(b""))
     dated_folder = F.regexp_extract("path", r"^.*/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
     return filled.unionByName(empty, allowMissingColumns=True).select(
         "path", F.coalesce(F.lit(run_date), dated_folder, utc_date("saved_at")).alias("run_date"), "content", "saved_at"

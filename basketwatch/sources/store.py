@@ -40,22 +40,24 @@ class StoredTable:
         self.by_key = by_key
         self._partition_columns = ([by_date] if by_date else []) + ([_BUCKET] if by_key else [])
 
-    def read(self, dates: Iterable[date] | None = None) -> DataFrame:
-        """All stored rows, or those of ``dates``. A table that was never written is empty."""
-        rows = self._scan(self.folder)
+    def read(self, dates: Sequence[date] | None = None) -> DataFrame:
+        """All stored rows, or those of ``dates`` without listing the rest. A table that was never written is empty."""
+        if dates is None:
+            rows = self._scan(self.folder)
+        else:
+            rows = self._scan(self.folder, filter(self.folder.has, map(self._date_folder, sorted(set(dates)))))
         for staged, partitions in self._unpublished_merges():
-            rows = rows.where(~self._partition().isin(partitions)).unionByName(self._scan(staged))
-        rows = rows.select(*self.schema.names)
+            untouched = self._bucketed(rows).where(~self._partition().isin(partitions))
+            rows = self._conform(untouched).unionByName(self._scan(staged))
         return rows if dates is None else rows.where(F.col(self.by_date).isin(*dates))
 
     def newest_dates(self, count: int, until: date = date.max) -> list[date]:
         """The ``count`` newest dates up to ``until`` that have rows, newest first. Older files stay unopened."""
-        prefix, rows = f"{self.by_date}=", self.read()
+        prefix = f"{self.by_date}="
         folders = [self.folder, *(staged for staged, _ in self._unpublished_merges())]
         names = {name for folder in folders for name in folder.names() if name.startswith(prefix)}
         listed = sorted((date.fromisoformat(name.removeprefix(prefix)) for name in names), reverse=True)
-        filled = (day for day in listed if day <= until and not rows.where(F.col(self.by_date) == day).isEmpty())
-        return list(islice(filled, count))
+        return list(islice((day for day in listed if day <= until and not self.read([day]).isEmpty()), count))
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
@@ -64,11 +66,11 @@ class StoredTable:
     def replace_dates(self, rows: DataFrame, dates: Sequence[date] = ()) -> None:
         """Replace the dates that ``rows`` has and no others. Any of ``dates`` that it lacks is emptied."""
         self._finish_interrupted_merges()
-        stored = [day for day in dates if self.folder.has(f"{self.by_date}={day}")]
+        stored = [day for day in dates if self.folder.has(self._date_folder(day))]
         if stored:
             rows = materialize(rows)
             filled = {row[0] for row in rows.select(self.by_date).distinct().collect()}
-            self._empty(f"{self.by_date}={day}" for day in stored if day not in filled)
+            self._empty(self._date_folder(day) for day in stored if day not in filled)
         self._write(self._laid_out(rows, len(dates)), self.folder, "dynamic")
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
@@ -94,7 +96,7 @@ class StoredTable:
         # At most one partition per calendar day and bucket.
         partitions = [row[0] for row in self._bucketed(touched).select(self._partition()).distinct().collect()]
         stored = [partition for partition in partitions if self.folder.has(partition)]
-        merged = self._laid_out(combine(self._read_partitions(stored)), len(partitions))
+        merged = self._laid_out(combine(self._scan(self.folder, stored)), len(partitions))
         if not stored and not as_a_whole:
             self._write(merged, self.folder, "dynamic")
             return
@@ -105,7 +107,7 @@ class StoredTable:
         staged.remove()
 
     def _publish(self, staged: Folder, partitions: list[str]) -> None:
-        self._write(self._scan(staged), self.folder, "dynamic")
+        self._write(self._bucketed(self._scan(staged)), self.folder, "dynamic")
         self._empty(partition for partition in partitions if self.folder.has(partition) and not staged.has(partition))
         staged.write_json(_TO_PUBLISH, [])
 
@@ -125,15 +127,12 @@ class StoredTable:
             nothing = self._no_rows().drop(*self._partition_columns)
             nothing.write.mode("overwrite").parquet(f"{self.folder.path}/{partition}")
 
-    def _scan(self, folder: Folder) -> DataFrame:
-        rows = self.spark.read.schema(self.schema).parquet(folder.path) if folder.exists() else self._no_rows()
-        return self._bucketed(rows)
-
-    def _read_partitions(self, partitions: list[str]) -> DataFrame:
-        if not partitions:
+    def _scan(self, folder: Folder, partitions: Iterable[str] = ("",)) -> DataFrame:
+        paths = [f"{folder.path}/{partition}" for partition in partitions]
+        if not paths or not folder.exists():
             return self._no_rows()
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder.path)
-        return reader.parquet(*(f"{self.folder.path}/{name}" for name in partitions)).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", folder.path)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def _write(self, rows: DataFrame, folder: Folder, overwrite_mode: str) -> None:
         if self.by_key:
@@ -148,6 +147,9 @@ class StoredTable:
         rows = self._bucketed(self._conform(rows))
         return rows.hint("rebalance", *self._partition_columns) if self.by_key or date_count > _MANY_DATES else rows
 
+    def _date_folder(self, day: date) -> str:
+        return f"{self.by_date}={day}"
+
     def _partition(self) -> Column:
         """The folder, relative to the table, that a row belongs in."""
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._partition_columns))

@@ -1,6 +1,9 @@
 """What the streams over holdings have stored once all input has arrived, stated in DuckDB SQL."""
 
 from basketwatch.plans.inputs_sql import LOTS
+from basketwatch.plans.ledger_sql import DAILY_TOTALS
+
+LIVE_TOTALS = DAILY_TOTALS
 
 LATEST_TRADES = f"""
 WITH {LOTS},
