@@ -34,6 +34,12 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not taken yet."""
+        source, target = (self._location.suffix(f"/{entry}") for entry in (name, new_name))
+        if self.has(new_name) or not self._files.rename(source, target):
+            raise OSError(f"Cannot rename {name} to {new_name} in {self.path}.")
+
     def write_json(self, name: str, value: object) -> None:
         stream = self._files.create(self._location.suffix(f"/{name}"), True)
         try:
