@@ -50,6 +50,11 @@ def first_record(text: Column, delimiter: Column) -> Column:
     return F.call_function("regexp_extract", text, _pattern(_RECORD, delimiter))
 
 
+def is_sound(record: Column, delimiter: str) -> Column:
+    """Whether a text is one record whose quoting is not broken."""
+    return ~record.contains('"') | record.rlike(rf"^{_SOUND_RECORD.format(d=re.escape(delimiter))}\z")
+
+
 def split_cells(record: Column, delimiter: Column) -> Column:
     """The unquoted cells of one sound record."""
     raw_cells = F.regexp_extract_all(F.concat(record, delimiter), _pattern(f"({_CELL}){{d}}", delimiter), 1)

@@ -1,4 +1,7 @@
-"""Jobs that load folders of CSV files, such as the archives of an earlier system."""
+"""Jobs that load folders of CSV files, such as the archives of an earlier system.
+
+Unreadable files and damaged rows never stop a job. They are stored with the reason and counted in its summary.
+"""
 
 from __future__ import annotations
 
@@ -10,7 +13,7 @@ from basketwatch.functions.numbers import or_zero, positive
 from basketwatch.operators.calendar import with_calendar
 from basketwatch.operators.ledger import LEDGER_KEY
 from basketwatch.operators.skew import top_per_group
-from basketwatch.session import materialize_columnar, run_together
+from basketwatch.session import run_together
 from basketwatch.sources import csv_folders
 from basketwatch.sources.warehouse import Warehouse
 
@@ -20,9 +23,9 @@ def merge_cleaned_files(spark: SparkSession, folder: str, output: str | None = N
     warehouse, found = Warehouse(spark, output), csv_folders.read_cleaned_holdings(spark, folder)
     master = warehouse.table("master_holdings", schemas.MASTER_HOLDINGS)
     _, skipped = run_together(
-        spark, lambda: master.overwrite(found.rows), lambda: _report_unreadable(warehouse, "cleaned", found)
+        spark, lambda: master.overwrite(found.rows), lambda: _set_aside(warehouse, "cleaned", found)
     )
-    warehouse.summarize("merge_cleaned_files", rows=master.read().count(), unreadable_files=skipped)
+    warehouse.summarize("merge_cleaned_files", rows=master.read().count(), **skipped)
     return master.read()
 
 
@@ -32,9 +35,9 @@ def load_snapshot_archive(spark: SparkSession, folder: str, output: str | None =
     named = found.rows.fillna("", ["etf_ticker", "holding_ticker"])
     rows = named.withColumn("reported_value", F.coalesce("reported_value", "market_value"))
     _, skipped = run_together(
-        spark, lambda: warehouse.snapshots.replace_dates(rows), lambda: _report_unreadable(warehouse, "snapshot", found)
+        spark, lambda: warehouse.snapshots.replace_dates(rows), lambda: _set_aside(warehouse, "snapshot", found)
     )
-    warehouse.summarize("load_snapshot_archive", unreadable_files=skipped)
+    warehouse.summarize("load_snapshot_archive", **skipped)
     stored = warehouse.snapshots.read()
     funds = stored.groupBy("run_date", "etf_ticker").agg(
         F.count("*").alias("row_count"), or_zero(F.sum(positive("shares"))).alias("total_shares")
@@ -54,7 +57,7 @@ def load_ledger_files(spark: SparkSession, folder: str, output: str | None = Non
     Rows without a date are set aside. Where files overlap, the greatest path wins.
     """
     warehouse, found = Warehouse(spark, output), csv_folders.read_ledger_files(spark, folder)
-    rows = materialize_columnar(found.rows.fillna("", "holding_ticker"))
+    rows = found.rows.fillna("", "holding_ticker")
     is_dated = F.isnotnull("record_date")
     preference = [F.desc(name) for name in rows.columns if name not in LEDGER_KEY]
     newest = top_per_group(rows.where(is_dated), LEDGER_KEY, preference, 1)
@@ -62,11 +65,16 @@ def load_ledger_files(spark: SparkSession, folder: str, output: str | None = Non
         spark,
         lambda: warehouse.ledger.upsert(newest, LEDGER_KEY, replaced=rows.where(is_dated)),
         lambda: warehouse.save("rejected_ledger_rows", rows.where(~is_dated)).count(),
-        lambda: _report_unreadable(warehouse, "ledger", found),
+        lambda: _set_aside(warehouse, "ledger", found),
     )
-    warehouse.summarize("load_ledger_files", rejected_rows=rejected, unreadable_files=skipped)
+    warehouse.summarize("load_ledger_files", rejected_rows=rejected, **skipped)
     return warehouse.ledger.read()
 
 
-def _report_unreadable(warehouse: Warehouse, kind: str, found: csv_folders.CsvFolder) -> int:
-    return warehouse.save(f"unreadable_{kind}_files", found.unreadable).count()
+def _set_aside(warehouse: Warehouse, kind: str, found: csv_folders.CsvFolder) -> dict[str, int]:
+    files, rows = run_together(
+        warehouse.spark,
+        lambda: warehouse.save(f"unreadable_{kind}_files", found.unreadable).count(),
+        lambda: warehouse.save(f"damaged_{kind}_rows", found.damaged).count(),
+    )
+    return {"unreadable_files": files, "damaged_rows": rows}

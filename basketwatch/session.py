@@ -4,13 +4,18 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from basketwatch.sources.filesystem import Folder, StagingFolder
+
+MAX_CONCURRENT_ACTIONS = 8
+
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -62,25 +67,35 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession) -> Iterator[str]:
+    """A new folder inside the shared folder, which is removed at the end of the block."""
+    folder = StagingFolder(Folder(spark, shared_folder(spark)))
+    try:
+        yield folder.path
+    finally:
+        folder.remove()
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and keep them where the loss of an executor does not matter."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
 
 
-def materialize_columnar(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, as Parquet.
+def materialize_columnar(rows: DataFrame, within: str | None = None) -> DataFrame:
+    """Like :func:`materialize`, as Parquet, if need be ``within`` a :func:`temporary_folder`.
 
     Readers then skip the columns that they do not need, and Spark plans joins by the rows' real size.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+    folder = f"{within or shared_folder(spark)}/rows-{uuid.uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Submit independent Spark actions at once, so that none leaves the cluster idle for the next."""
-    with ThreadPoolExecutor(len(actions)) as pool:
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

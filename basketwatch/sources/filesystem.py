@@ -29,6 +29,15 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._files.exists(self._location.suffix(f"/{name}"))
 
+    def size(self) -> int:
+        """The bytes in all files beneath the folder."""
+        return self._files.getContentSummary(self._location).getLength() if self.exists() else 0
+
+    def qualified(self) -> tuple[str, str]:
+        """The absolute path with its scheme: as it is spelt, and escaped as a URI."""
+        location = self._files.makeQualified(self._location)
+        return location.toString(), location.toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the folder's entries."""
         entries = self._files.listStatus(self._location) if self.exists() else []

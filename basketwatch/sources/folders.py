@@ -1,40 +1,113 @@
-"""Inputs that live as loose files: a folder of downloads and the manifest."""
+"""Inputs that live as loose files: a folder of downloads and the manifest.
+
+Spark's file sources skip empty files and every name that starts with a dot or an underscore, and they keep the
+whole listing in one process. So folders are listed and read by tasks, through Arrow's file systems.
+"""
 
 from __future__ import annotations
 
+import re
+import sys
+from collections.abc import Callable, Iterable, Iterator
 from datetime import date
+from itertools import islice
 
 import pyarrow as pa
+from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwatch.functions.dates import utc_date
 from basketwatch.functions.text import decode_text, split_lines
-from basketwatch.functions.urls import percent_decode
+from basketwatch.session import materialize_columnar
+from basketwatch.sources.filesystem import Folder
+
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# What Hadoop's writers leave beside their data.
+_BOOKKEEPING = re.compile(r"(?:^|/)(?:_SUCCESS|\.[^/]*\.crc)\Z|(?:^|/)_temporary/")
+
+_ENTRY = "name string, is_folder boolean, size bigint, saved_at timestamp"
+_ENTRIES_PER_BATCH = 10_000
+_BATCH_BYTES, _TASK_BYTES = 8 << 20, 128 << 20
+
+
+class FileTree:
+    """A folder as tasks reach it. It may be local or lie in HDFS, S3, Google Cloud Storage or Azure."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.path, uri = Folder(spark, folder).qualified()
+        self._uri = re.sub("^s3[an]:", "s3:", uri)
+
+    def files(self, spark: SparkSession, top_names: str = "") -> DataFrame:
+        """The ``path``, relative ``name``, ``size`` and ``saved_at`` of every file, dealt out to tasks by size.
+
+        Only the folder's entries that match the pattern ``top_names`` are searched, each by a task, to any depth.
+        """
+
+        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield batch
+                yield from self._list(batch["name"].filter(batch["is_folder"]).to_pylist(), batch.schema, True)
+
+        def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                yield from self._list([""], batch.schema, False)
+
+        cores = spark.sparkContext.defaultParallelism
+        root = spark.range(0, 1, 1, 1).select(F.lit(None).cast(f"struct<{_ENTRY}>").alias("entry")).select("entry.*")
+        entries = root.mapInArrow(top, _ENTRY).where(F.col("name").rlike(top_names)).repartition(cores, "name")
+        files = materialize_columnar(entries.mapInArrow(search, _ENTRY).where("NOT is_folder").drop("is_folder"))
+        tasks = max(cores, (files.select(F.sum("size")).first()[0] or 0) // _TASK_BYTES)
+        return files.withColumn("path", F.concat(F.lit(f"{self.path}/"), "name")).repartition(tasks, "name")
+
+    def opener(self) -> Callable[[str], pa.NativeFile]:
+        """A function with which a task opens the files by their names."""
+        system, root = fs.FileSystem.from_uri(self._uri)
+        return lambda name: system.open_input_file(f"{root}/{name}")
+
+    def _list(self, folders: Iterable[str], schema: pa.Schema, recursive: bool) -> Iterator[pa.RecordBatch]:
+        system, root = fs.FileSystem.from_uri(self._uri)
+        entries = (
+            {"name": name, "is_folder": not entry.is_file, "size": entry.size, "saved_at": entry.mtime}
+            for folder in folders
+            for entry in system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
+            if not _BOOKKEEPING.search(name := entry.path.removeprefix(root).lstrip("/"))
+        )
+        while batch := list(islice(entries, _ENTRIES_PER_BATCH)):
+            yield pa.RecordBatch.from_pylist(batch, schema)
 
 
 def read_download_folder(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
-    """Every file beneath ``folder``, at any depth, with the columns of the ``raw_files`` table.
+    """Every file beneath ``folder``, at any depth and under any name, with the columns of the ``raw_files`` table.
 
     Without ``run_date`` a file belongs to the run named by the innermost ``YYYY-MM-DD`` folder above
-    it, or else to the day it was saved. As everywhere in Spark, names that start with a dot or an
-    underscore are hidden.
+    it, or else to the day it was saved.
     """
-    scan = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    # Filters on a path that comes from the metadata are applied to the listing, before any file is opened.
-    path = percent_decode(F.col("_metadata.file_path")).alias("path")
-    filled = scan.select(path, "content", F.col("modificationTime").alias("saved_at"))
-    empty = listed_files(scan).join(scan.select(path), "path", "left_anti").withColumn("content", F.lit(b""))
-    dated_folder = F.regexp_extract("path", r"^.*/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
-    return filled.unionByName(empty, allowMissingColumns=True).select(
-        "path", F.coalesce(F.lit(run_date), dated_folder, utc_date("saved_at")).alias("run_date"), "content", "saved_at"
-    )
+    tree = FileTree(spark, folder)
 
+    @F.arrow_udf("binary")
+    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        open_file = tree.opener()
+        for names in batches:
+            contents, size = [], 0
+            for left, name in zip(range(len(names) - 1, -1, -1), names.to_pylist()):
+                with open_file(name) as file:
+                    contents.append(file.read())
+                size += len(contents[-1])
+                if size >= _BATCH_BYTES or not left:
+                    yield pa.array(contents, pa.binary())
+                    contents, size = [], 0
 
-def listed_files(scan: DataFrame) -> DataFrame:
-    """The ``path`` of every file that Spark listed for a scan, including the empty ones that it skips."""
-    uris = scan.sparkSession.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
-    return uris.select(F.regexp_replace(percent_decode(F.col("uri")), "^([^:/]+):///", "$1:/").alias("path"))
+    # The content is a computed column, so filters on the others apply before any file is opened.
+    dated_folder = F.regexp_extract("path", r"^.*/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
+    return tree.files(spark).select(
+        "path",
+        F.coalesce(F.lit(run_date), dated_folder, utc_date("saved_at")).alias("run_date"),
+        read_files("name").alias("content"),
+        "saved_at",
+    )
 
 
 def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
