@@ -1,34 +1,28 @@
-"""Peer groups of funds: by style, and by the rare securities that they share."""
+"""Peer groups of funds: by style, and by the securities that they share."""
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketwatch.functions.numbers import rounded
+from basketwatch.functions.numbers import or_zero, rounded
 from basketwatch.operators.skew import lookup, rank_within, top_per_group
 from basketwatch.operators.trading import POSITION
-from basketwatch.session import materialize
+from basketwatch.session import materialize, materialize_columnar
 
-_FUNDS_PER_PARTITION = 50_000
 _CONSTANT_BELOW = 1e-12
 
-# A fund joins the circles of this many of its rarest tickers, among those with enough holders to learn from.
-_CIRCLES_PER_FUND = 5
-_MIN_CIRCLE_HOLDERS = 3
+# Weights are whole billionths, so that their sums, and the ties between them, do not depend on the order of rows.
+_UNITS = 10**9
 
-# A circle's shares are damped as if it had this many more members who hold nothing.
-_CIRCLE_PRIOR = 5
 
-# The circle of all funds fills every list, and otherwise only breaks ties.
-_MARKET = "all funds"
-_MARKET_WEIGHT = 0.01
+def style_clusters(positions: DataFrame, clusters: int = 6, partitions: int = 16, seed: int = 7) -> DataFrame:
+    """Group funds with k-means by their standardised breadth, size and concentration.
 
-
-def style_clusters(positions: DataFrame, clusters: int = 6, seed: int = 7) -> DataFrame:
-    """Group funds with k-means by their standardised breadth, size and concentration."""
+    The same funds, ``partitions`` and ``seed`` give the same groups on any cluster.
+    """
     value, total = F.col("value"), F.sum("value")
     styles = materialize(
         positions.groupBy("etf_ticker").agg(
@@ -49,7 +43,7 @@ def style_clusters(positions: DataFrame, clusters: int = 6, seed: int = 7) -> Da
     ]
     # The seed picks starting points by position, so the layout must follow from the funds alone.
     points = materialize(
-        styles.repartition(funds // _FUNDS_PER_PARTITION + 1, "etf_ticker")
+        styles.repartition(partitions, "etf_ticker")
         .sortWithinPartitions("etf_ticker")
         .withColumn("features", array_to_vector(F.array(point)))
     )
@@ -58,42 +52,66 @@ def style_clusters(positions: DataFrame, clusters: int = 6, seed: int = 7) -> Da
     return model.transform(points).drop("features")
 
 
-def suggest_positions(members: DataFrame, count: int = 10) -> DataFrame:
-    """For each fund and ``method``, the ``count`` best tickers that it lacks, ranked.
+def peer_groups(members: DataFrame, passes: int = 2) -> DataFrame:
+    """Put each fund in one ``group`` by label propagation between funds and tickers (Barber and Clark, 2009).
 
-    ``members`` has one row per fund and ticker. Funds that share a rare ticker tend to follow the same
-    theme, so each fund joins a *circle* for a few of its rarest, and the circles vote: that is the method
-    ``peers``. The baseline ``popularity`` asks only the circle of all funds. The work is a small multiple
-    of the holdings, as no pairs of funds or of tickers are formed.
+    ``members`` has one row per fund and ticker. Each votes, the more the rarer the ticker and the smaller the
+    fund. Every ticker starts as a group. Funds and tickers then take turns to join the group that has most of their
+    votes beyond its part of the whole market's, so a ticker that everybody holds brings no funds together.
+    """
+    holders = members.groupBy("holding_ticker").agg(F.count("*").alias("holders"))
+    sized = lookup(lookup(members, holders, ["holding_ticker"]), _sizes(members), ["etf_ticker"])
+    links = materialize_columnar(sized.select(*POSITION, _units(F.sqrt("holders") * F.col("size")).alias("weight")))
+    total = links.select(F.sum("weight")).first()[0]
+
+    def regroup(votes: DataFrame, node: str) -> DataFrame:
+        tally = materialize_columnar(votes.groupBy(node, "group").agg(F.sum("weight").alias("votes")))
+        market = tally.groupBy("group").agg((F.sum("votes") / F.lit(total)).alias("market_part"))
+        strengths = tally.groupBy(node).agg(F.sum("votes").alias("strength"))
+        options = lookup(lookup(tally, market, ["group"]), strengths, [node])
+        gain = F.col("votes") - F.col("strength") * F.col("market_part")
+        return top_per_group(options, [node], [gain.desc(), "group"], 1).select(node, "group")
+
+    funds = regroup(links.withColumn("group", F.col("holding_ticker")), "etf_ticker")
+    for _ in range(passes - 1):
+        tickers = regroup(lookup(links, funds, ["etf_ticker"]), "holding_ticker")
+        funds = regroup(lookup(links, tickers, ["holding_ticker"]), "etf_ticker")
+    return funds
+
+
+def suggest_positions(members: DataFrame, groups: DataFrame, count: int = 10) -> DataFrame:
+    """For each fund and ``method``, the ``count`` best of all tickers that it lacks, ranked.
+
+    The method ``peers`` orders tickers by the votes of the fund's group, in which each fund spreads one vote over
+    its holdings, then by their holders in the whole market, then by name. The baseline ``popularity`` leaves out the
+    votes. All funds of a group share one order, so even if a fund holds all the favourites, its best new ones are
+    among the first ``size + count`` of its group or of the market. Nothing else has to be paired with it.
     """
-    sizes = members.groupBy("etf_ticker").agg(F.count("*").alias("size"))
-    circles = materialize(_circles(members).join(sizes, "etf_ticker"))
-    votes = members.join(circles, "etf_ticker").groupBy("circle", "holding_ticker").agg(F.count("*").alias("votes"))
-    favourites = rank_within(votes, ["circle"], [F.desc("votes"), "holding_ticker"])
-
-    is_market = F.col("circle") == _MARKET
-    methods = F.when(is_market, F.lit(["peers", "popularity"])).otherwise(F.lit(["peers"]))
-    weight = F.when(is_market, _MARKET_WEIGHT).otherwise(1.0) / (F.col("voters") + _CIRCLE_PRIOR)
-    # Even if a fund holds all of a circle's favourites, its best new ones are within its size plus ``count``.
-    scores = (
-        lookup(circles, circles.groupBy("circle").agg(F.count("*").alias("voters")), ["circle"])
-        .withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("size") + count)))
-        .join(favourites, ["circle", "rank"])
-        .withColumn("method", F.explode(methods))
-        .groupBy("method", *POSITION)
-        .agg(rounded(F.sum(F.col("votes") * weight), 12).alias("score"))
+    funds = materialize_columnar(groups.join(_sizes(members), "etf_ticker"))
+    holders = members.groupBy("holding_ticker").agg(F.count("*").alias("holders"))
+    votes = lookup(members, funds, ["etf_ticker"]).groupBy("group", "holding_ticker")
+    votes = lookup(votes.agg(F.sum(_units(F.col("size"))).alias("votes")), holders, ["holding_ticker"])
+    order = [or_zero("votes").desc(), F.desc("holders"), "holding_ticker"]
+    places = funds.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("size") + count)))
+    from_peers = lookup(places, rank_within(votes, ["group"], order), ["group", "rank"])
+    from_market = lookup(places, rank_within(holders.withColumn("market", F.lit(0)), ["market"], order[1:]), ["rank"])
+    candidates = (
+        from_market.withColumn("method", F.explode(F.lit(["peers", "popularity"])))
+        .unionByName(from_peers.withColumn("method", F.lit("peers")), allowMissingColumns=True)
+        .groupBy("method", *POSITION, "holders")
+        .agg(F.max("votes").alias("votes"))
         .join(members, POSITION, "left_anti")
     )
-    best = top_per_group(scores, ["method", "etf_ticker"], [F.desc("score"), "holding_ticker"], count)
+    best = top_per_group(candidates, ["method", "etf_ticker"], order, count)
     return best.select("method", "etf_ticker", "rank", "holding_ticker")
 
 
-def _circles(members: DataFrame) -> DataFrame:
-    holders = members.groupBy("holding_ticker").agg(F.count("*").alias("holders"))
-    shared = lookup(members, holders.where(F.col("holders") >= _MIN_CIRCLE_HOLDERS), ["holding_ticker"])
-    rarest = top_per_group(shared, ["etf_ticker"], ["holders", "holding_ticker"], _CIRCLES_PER_FUND)
-    by_ticker = rarest.select("etf_ticker", F.concat(F.lit("holders of "), "holding_ticker").alias("circle"))
-    return by_ticker.unionByName(members.select("etf_ticker").distinct().withColumn("circle", F.lit(_MARKET)))
+def _sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("etf_ticker").agg(F.count("*").alias("size"))
+
+
+def _units(divisor: Column) -> Column:
+    return F.ceil(_UNITS / divisor)
 
 
 def mark_bought(suggestions: DataFrame, later_lots: DataFrame) -> DataFrame:

@@ -58,9 +58,9 @@ def link_success_model(
     return result.predictions.withColumnsRenamed({"outcome": "got_file", "probability": "file_probability"})
 
 
-def fund_style_clusters(spark: SparkSession, tables: Folders, clusters: int = 6) -> DataFrame:
+def fund_style_clusters(spark: SparkSession, tables: Folders, clusters: int = 6, partitions: int = 16) -> DataFrame:
     """Group the funds of the latest run into peer groups by breadth, size and concentration."""
-    return peers.style_clusters(valued_positions(LatestRun(spark, tables).lots), clusters)
+    return peers.style_clusters(valued_positions(LatestRun(spark, tables).lots), clusters, partitions)
 
 
 def new_position_suggestions(
@@ -74,7 +74,8 @@ def new_position_suggestions(
     first, last = holdings.select(F.min("run_date"), F.max("run_date")).first()
     members = materialize(to_lots(holdings.where(F.col("run_date") == first)).select(*POSITION).distinct())
     later_lots = to_lots(holdings.where(F.col("run_date") == last))
-    judged = materialize(peers.mark_bought(peers.suggest_positions(members, count), later_lots))
+    suggestions = peers.suggest_positions(members, peers.peer_groups(members), count)
+    judged = materialize(peers.mark_bought(suggestions, later_lots))
     by_peers = F.col("method") == "peers"
     model_hits, baseline_hits = judged.where("was_bought").select(F.count_if(by_peers), F.count_if(~by_peers)).first()
     Warehouse(spark, output).summarize("new_position_suggestions", model_hits=model_hits, baseline_hits=baseline_hits)
