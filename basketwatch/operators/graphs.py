@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwatch.operators.skew import lookup
+from basketwatch.operators.skew import join_many_to_many, lookup
 from basketwatch.session import materialize
 
 
@@ -61,11 +61,9 @@ def shortest_paths(edges: DataFrame) -> DataFrame:
     paths = materialize(edges.toDF("source", "target").distinct().withColumn("depth", F.lit(1)))
     known = 1
     while not (longest := paths.where(F.col("depth") == known)).isEmpty():
-        extended = (
-            longest.select("source", F.col("target").alias("via"))
-            .join(paths.withColumnRenamed("source", "via"), "via")
-            .select("source", "target", (F.col("depth") + known).alias("depth"))
-        )
+        first_legs = longest.select("source", F.col("target").alias("via"))
+        joined = join_many_to_many(first_legs, paths.withColumnRenamed("source", "via"), ["via"], "source")
+        extended = joined.select("source", "target", (F.col("depth") + known).alias("depth"))
         paths = materialize(paths.unionByName(extended).groupBy("source", "target").agg(F.min("depth").alias("depth")))
         known *= 2
     return paths

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.operators.graphs import shortest_paths
-from basketwatch.operators.skew import lookup
+from basketwatch.operators.skew import join_many_to_many, lookup
 from basketwatch.session import materialize
 
 # Passes between checkpoints. Those in one plan share a single shuffle of the links, and a lost
@@ -62,18 +62,19 @@ def look_through(positions: DataFrame, levels: int = 10) -> DataFrame:
         weight.alias("reached"),
         weight.alias("longest"),
     )
-    for level in range(1, levels):
-        chains = (
-            chains.unionByName(starts, allowMissingColumns=True)
-            .join(nested, "fund")
+
+    def followed(reaching: DataFrame, holdings: DataFrame) -> DataFrame:
+        holders = reaching.unionByName(starts, allowMissingColumns=True)
+        return join_many_to_many(holders, holdings, ["fund"], "etf_ticker")
+
+    for _ in range(1, levels):
+        chains = materialize(
+            followed(chains, nested)
             .groupBy("etf_ticker", F.col("holding_ticker").alias("fund"))
             .agg(*(F.sum(F.col(name) * weight).alias(name) for name in ("reached", "longest")))
         )
-        if level % _PASSES_PER_CHECKPOINT == 0:
-            chains = materialize(chains)
     return (
-        chains.unionByName(starts, allowMissingColumns=True)
-        .join(weights, "fund")
+        followed(chains, weights)
         .groupBy("etf_ticker", "holding_ticker", is_fund)
         .agg(F.sum(F.when(is_fund, F.col("longest")).otherwise(F.col("reached")) * weight).alias("weight"))
         .where(weight.isNotNull())

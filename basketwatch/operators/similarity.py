@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.functions.numbers import or_zero
 from basketwatch.operators.graphs import connected_components
-from basketwatch.operators.skew import every_block, lookup, own_block, rank_within
+from basketwatch.operators.skew import every_block, join_many_to_many, lookup, own_block, rank_within
 from basketwatch.session import materialize
 
 
@@ -138,8 +138,9 @@ def _candidates(ordered: DataFrame, threshold: Fraction) -> DataFrame:
 
 def _count_shared(candidates: DataFrame, members: DataFrame) -> DataFrame:
     """Look up each ticker of the smaller set in the larger, row by row, so no set has to fit in one value."""
+    smaller_sets = members.withColumnRenamed("etf_ticker", "model_a")
     return (
-        candidates.join(members.withColumnRenamed("etf_ticker", "model_a"), "model_a")
+        join_many_to_many(materialize(candidates), smaller_sets, ["model_a"], "model_b")
         .join(members.withColumnRenamed("etf_ticker", "model_b"), ["model_b", "holding_ticker"], "left_semi")
         .groupBy(*candidates.columns)
         .agg(F.count("*").alias("shared_count"))
