@@ -65,10 +65,14 @@ def percent_text(fraction: Column | str, decimals: int) -> Column:
 
 
 def plain_text(value: Column | str) -> Column:
-    """A double as text in all its digits, where a cast would write ten million as ``1.0E7``."""
+    """A double as text in plain digits, where a cast would write ``1.0E7`` or ``2.5E-4``.
+
+    Only numbers beyond 1e27 or below 1e-20 keep an exponent.
+    """
     value = column(value)
-    digits = F.regexp_replace(value.cast("decimal(38, 10)").cast("string"), r"(?<!\.)0+$", "")
-    return F.when(F.abs(value).between(1e7, 1e27), digits).otherwise(value.cast("string"))
+    digits = F.regexp_replace(F.format_string("%.40f", value), r"(?<!\.)0+$", "")
+    has_exponent = F.abs(value).between(1e7, 1e27) | F.abs(value).between(1e-20, 1e-3)
+    return F.when(has_exponent, digits).otherwise(value.cast("string"))
 
 
 def parse_numbers(cells: Column) -> Column:

@@ -61,8 +61,9 @@ def test_rounding_equals_numpy_and_survives_huge_values(check):
     check(lambda value: numbers.rounded(value, 4).cast("string"), {-0.00001: "0.0"}, "double")
 
 
-def test_large_numbers_are_written_in_plain_digits(check):
+def test_large_and_small_numbers_are_written_in_plain_digits(check):
     cases = {12.5: "12.5", 1e7: "10000000.0", -58425221.1134: "-58425221.1134", 1e300: "1.0E300", None: None}
+    cases |= {0.0: "0.0", 2.5e-4: "0.00025", -1e-9: "-0.000000001", 1e-300: "1.0E-300"}
     check(numbers.plain_text, cases, "double")
 
 
