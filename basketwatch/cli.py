@@ -8,6 +8,7 @@ import logging
 import typing
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 
@@ -25,26 +26,30 @@ from basketwatch.plans import (
     snapshots,
     trading,
     trends,
+    valuation,
 )
 from basketwatch.session import build_session
 from basketwatch.streaming import feeds, holdings
 
 JOB_MODULES = (
     daily, downloads, links, ingest, archives, snapshots, exposure, trading,
-    ledger, trends, quality, networks, estimates, holdings, feeds,
+    ledger, trends, valuation, quality, networks, estimates, holdings, feeds,
 )
 
 # The exit status of a download run in which at least one job got no file.
 SOME_DOWNLOADS_FAILED = 2
 
+# Days that a job must be told, as it never reads the clock.
+REQUIRED_OPTIONS = ("run_date", "held_on")
+
 _PARSERS = {date: date.fromisoformat, datetime: datetime.fromisoformat}
 
 
-def jobs() -> dict[str, Callable[..., DataFrame]]:
+def jobs(modules: Sequence[ModuleType] = JOB_MODULES) -> dict[str, Callable[..., DataFrame]]:
     """The jobs by name: the public functions of the job modules whose first parameter is the session."""
     return {
         name: function
-        for module in JOB_MODULES
+        for module in modules
         for name, function in vars(module).items()
         if inspect.isfunction(function)
         and function.__module__ == module.__name__
@@ -53,10 +58,10 @@ def jobs() -> dict[str, Callable[..., DataFrame]]:
     }
 
 
-def build_parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="basketwatch", description="Fund-holdings analytics on Apache Spark.")
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="basketwatch", description="Run one job on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
-    for name, job in jobs().items():
+    for name, job in jobs(modules).items():
         description = inspect.getdoc(job)
         command = commands.add_parser(name, help=description.splitlines()[0], description=description)
         command.add_argument("--result", help="write the result as Parquet to this new folder instead of showing it")
@@ -67,9 +72,9 @@ def build_parser() -> argparse.ArgumentParser:
         )
         for parameter in list(inspect.signature(job).parameters.values())[2:]:
             flag = "--" + parameter.name.replace("_", "-")
-            command.add_argument(
-                flag, default=parameter.default, help="default: %(default)s", **_parsing(hints[parameter.name])
-            )
+            optional = {"default": parameter.default, "help": "default: %(default)s"}
+            need = {"required": True} if parameter.name in REQUIRED_OPTIONS else optional
+            command.add_argument(flag, **need, **_parsing(hints[parameter.name]))
     return parser
 
 
@@ -81,10 +86,10 @@ def _parsing(hint: object) -> dict[str, object]:
     return {"type": _PARSERS.get(kind, kind), "nargs": "+" if typing.get_origin(hint) is Sequence else None}
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
-    """Run one job and return the process's exit status."""
-    options = vars(build_parser().parse_args(arguments))
-    job, source, destination = jobs()[options.pop("job")], options.pop("input"), options.pop("result")
+def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
+    """Run one job of the ``modules`` and return the process's exit status."""
+    options = vars(build_parser(modules).parse_args(arguments))
+    job, source, destination = jobs(modules)[options.pop("job")], options.pop("input"), options.pop("result")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("basketwatch").setLevel(logging.INFO)
     result = job(build_session(), source, **options)

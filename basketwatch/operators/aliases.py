@@ -8,9 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketwatch.functions.numbers import or_zero, rounded
-from basketwatch.functions.text import constant, look_up, strip
-from basketwatch.operators.layouts import header_texts
-from basketwatch.operators.skew import lookup, top_per_group
+from basketwatch.functions.text import constant, strip
+from basketwatch.operators.layouts import Aliases, header_texts, with_fields
+from basketwatch.operators.skew import join_many_to_many, lookup, top_per_group
 from basketwatch.schemas import HOLDING_COLUMNS
 from basketwatch.session import materialize
 
@@ -18,7 +18,7 @@ from basketwatch.session import materialize
 _SHAPE_RULES = ((r"\p{Lu}?\p{Ll}+", "a"), (r"[\p{L}&&[^a]]+", "A"), (r"\d+", "9"))
 
 
-def suggest_aliases(parsed: DataFrame, aliases: Mapping[str, str], min_confidence: float = 0.4) -> DataFrame:
+def suggest_aliases(parsed: DataFrame, aliases: Aliases, min_confidence: float = 0.4) -> DataFrame:
     """One row per unknown header that has cells, with the field that fits it best.
 
     Three signs, each between 0 and 1, are weighed:
@@ -43,14 +43,15 @@ def suggest_aliases(parsed: DataFrame, aliases: Mapping[str, str], min_confidenc
     )
     signs = {
         "content_score": or_zero("content_score"),
-        "text_score": or_zero(_spelling_likeness(aliases)),
+        "text_score": or_zero("text_score"),
         "lacking_rate": or_zero(F.try_element_at("lacking_rates", F.col("field"))),
     }
     confidence = signs["content_score"] * (signs["text_score"] + signs["lacking_rate"]) / 2
+    likenesses = materialize(_content_likeness(columns, headers))
     scored = (
         headers.where(F.col("field").isNull())
         .drop("field")
-        .join(_content_likeness(columns, headers), "header", "left")
+        .join(likenesses.join(_spelling_likeness(likenesses, aliases), ["header", "field"]), "header", "left")
         .withColumns({name: rounded(value, 4) for name, value in {**signs, "confidence": confidence}.items()})
     )
     return top_per_group(scored, ["header"], [F.desc("confidence"), "known_header"], 1).select(
@@ -63,7 +64,7 @@ def suggest_aliases(parsed: DataFrame, aliases: Mapping[str, str], min_confidenc
     )
 
 
-def _profile_columns(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame:
+def _profile_columns(parsed: DataFrame, aliases: Aliases) -> DataFrame:
     """One row per filled column of a file: how varied its cells are and how many have each shape."""
 
     def shape(cell: Column) -> Column:
@@ -77,17 +78,19 @@ def _profile_columns(parsed: DataFrame, aliases: Mapping[str, str]) -> DataFrame
 
     def filled_cells(header: Column, index: Column) -> Column:
         cells = F.transform(F.slice("table", 2, F.size("table")), lambda record: strip(F.get(record, index)))
-        return F.struct(header.alias("header"), F.filter(cells, lambda cell: cell != "").alias("values"))
+        values = F.filter(cells, lambda cell: cell != "")
+        return F.struct(header.alias("header"), F.get("fields", index).alias("field"), values.alias("values"))
 
     columns = F.transform("headers", filled_cells)
     return (
-        parsed.withColumn("headers", header_texts())
-        .select(F.transform("headers", lambda header: look_up(header, aliases)).alias("fields"), F.inline(columns))
+        with_fields(parsed, aliases)
+        .withColumn("headers", header_texts())
+        .select("fields", F.inline(columns))
         .where(F.size("values") > 0)
         .withColumn("all_shapes", F.transform("values", shape))
         .select(
             "header",
-            look_up(F.col("header"), aliases).alias("field"),
+            "field",
             "fields",
             F.size("values").alias("cell_count"),
             (F.size(F.array_distinct("values")) / F.size("values")).alias("variety"),
@@ -115,12 +118,12 @@ def _content_likeness(columns: DataFrame, headers: DataFrame) -> DataFrame:
     )
 
 
-def _spelling_likeness(aliases: Mapping[str, str]) -> Column:
-    """One minus the relative edit distance from ``header`` to the nearest alias of ``field``, case aside."""
-
-    def likeness(alias: Column) -> Column:
-        longer = F.greatest(F.length("header"), F.length(alias), F.lit(1))
-        return 1 - F.levenshtein(F.lower("header"), F.lower(alias)) / longer
-
-    of_field = F.map_filter(constant(dict(aliases), "map<string, string>"), lambda _, field: field == F.col("field"))
-    return F.array_max(F.transform(F.map_keys(of_field), likeness))
+def _spelling_likeness(pairs: DataFrame, aliases: Aliases) -> DataFrame:
+    """One minus the relative edit distance from each ``header`` to the nearest alias of its ``field``, case aside."""
+    if isinstance(aliases, Mapping):
+        aliases = pairs.sparkSession.tvf.explode(constant(dict(aliases), "map<string, string>"))
+    longer = F.greatest(F.length("header"), F.length("alias"), F.lit(1))
+    likeness = 1 - F.levenshtein(F.lower("header"), F.lower("alias")) / longer
+    wanted = pairs.select("header", "field").distinct()
+    compared = join_many_to_many(wanted, aliases.toDF("alias", "field"), ["field"], "header")
+    return compared.groupBy("header", "field").agg(F.max(likeness).alias("text_score"))

@@ -32,6 +32,11 @@ class DatePair(NamedTuple):
             return cls(None, None)
         return cls(*newest)
 
+    @property
+    def dates(self) -> list[date]:
+        """Both dates, or none."""
+        return list(self) if self else []
+
     def __bool__(self) -> bool:
         return self.older is not None
 
@@ -46,11 +51,6 @@ def latest_date(rows: DataFrame, column: str = "run_date") -> date | None:
     return rows.select(F.max(column)).first()[0]
 
 
-def on_latest_date(rows: DataFrame, column: str = "run_date") -> DataFrame:
-    """The rows of the newest date. The date becomes a literal, so the scan skips all others."""
-    return rows.where(F.col(column) == latest_date(rows, column))
-
-
 def latest_two_dates(rows: DataFrame, column: str = "run_date") -> DatePair:
     """The two newest dates of a column, which need not be adjacent."""
     return DatePair.of(all_dates(rows, column))

@@ -1,10 +1,14 @@
-"""Fund positions as dated versions, so that past holdings can be looked up."""
+"""Fund positions as dated versions, so that past holdings can be looked up.
+
+Each date on which a fund had lots is also a version of its own, without a ticker. So the history knows the
+dates on which nothing changed, and a date that comes late can be put in its place.
+"""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketwatch import rules
@@ -13,38 +17,41 @@ from basketwatch.operators.skew import lookup
 from basketwatch.operators.snapshots import FUND_DAY, to_positions
 from basketwatch.operators.trading import POSITION, with_fund_calendar
 
-# The stored end of a version that still holds. Versions are stored by their end, so a merge reads
-# and rewrites the open ones and never the closed past.
+# The stored end of a version that still holds. Versions are stored by their end, so merging a date reads
+# and rewrites those that end on or after it, and never the earlier past.
 STILL_OPEN = date(9999, 12, 31)
 
 
+def is_fund_day() -> Column:
+    """Whether a version stands for one of a fund's dates and not for a position."""
+    return F.isnull("holding_ticker")
+
+
 def merge_versions(versions: DataFrame, lots: DataFrame) -> DataFrame:
-    """Extend ``versions`` by the run dates of ``lots``, closing changed and sold positions.
+    """Merge the run dates of ``lots`` into the ``versions`` that end on or after the first of them.
 
-    A fund that skips a run keeps its versions. Dates up to the one on which a fund was last seen
-    count as merged, so merging a date twice changes nothing.
+    A fund that skips a run keeps its versions. A date may precede merged ones, or replace one, so dates can be
+    merged in any order and merging one twice changes nothing.
     """
-    is_open = F.col("valid_to") == STILL_OPEN
-    open_versions = versions.where(is_open)
-    seen = open_versions.groupBy("etf_ticker").agg(F.max("last_seen").alias("last_seen"))
-    new_days = with_fund_calendar(
-        lots.select(*FUND_DAY)
-        .distinct()
-        .join(seen, "etf_ticker", "left")
-        .where(F.col("last_seen").isNull() | (F.col("run_date") > F.col("last_seen")))
+    merged_days = versions.select(F.col("last_seen").alias("run_date"), "etf_ticker", F.lit(False).alias("is_new"))
+    days = merged_days.union(lots.select(*FUND_DAY, F.lit(True))).groupBy(*FUND_DAY)
+    days = with_fund_calendar(days.agg(F.max("is_new").alias("is_new"))).withColumns(
+        {"valid_to": F.coalesce("next_date", F.lit(STILL_OPEN)), "last_seen": F.col("run_date")}
+    )
+
+    # A version is an observation on each merged date that it covers. On the first, it stands for its past too.
+    old_days = days.where(~F.col("is_new")).groupBy("etf_ticker")
+    calendars = old_days.agg(F.collect_list(F.struct("run_date", "day_no", "valid_to")).alias("days"))
+    covered = F.filter("days", lambda day: day.run_date.between(F.col("valid_from"), F.col("last_seen")))
+    carried = (
+        lookup(versions.where(~is_fund_day()), calendars, ["etf_ticker"])
+        .select(*POSITION, "shares", "valid_from", F.inline(covered))
+        .withColumn("valid_from", F.when(F.col("day_no") == 1, F.col("valid_from")).otherwise(F.col("run_date")))
     )
-    first_new_days = new_days.where(F.col("day_no") == 1).select("etf_ticker", F.col("run_date").alias("next_date"))
-
-    # An open version is an observation on day 0, just before the fund's first new date.
-    carried = lookup(open_versions, first_new_days, ["etf_ticker"], "left").withColumn("day_no", F.lit(0))
-    observed = lookup(to_positions(lots), new_days, FUND_DAY).withColumns(
-        {
-            "shares": rounded("shares", rules.SHARE_DECIMALS),
-            "valid_from": F.col("run_date"),
-            "last_seen": F.col("run_date"),
-        }
+    observed = lookup(to_positions(lots), days, FUND_DAY).withColumns(
+        {"shares": rounded("shares", rules.SHARE_DECIMALS), "valid_from": F.col("run_date")}
     )
-    columns = [*POSITION, "shares", "valid_from", "last_seen", "next_date", "day_no"]
+    columns = [*POSITION, "shares", "valid_from", "run_date", "valid_to", "day_no"]
     same_size = Window.partitionBy(*POSITION, "shares").orderBy("day_no")
     stretches = (
         carried.select(*columns)
@@ -53,17 +60,18 @@ def merge_versions(versions: DataFrame, lots: DataFrame) -> DataFrame:
         .groupBy(*POSITION, "shares", "stretch")
         .agg(
             F.min("valid_from").alias("valid_from"),
-            F.max(F.coalesce("next_date", F.lit(STILL_OPEN))).alias("valid_to"),
-            F.max("last_seen").alias("last_seen"),
+            F.max("valid_to").alias("valid_to"),
+            F.max("run_date").alias("last_seen"),
         )
     )
-    return versions.where(~is_open).unionByName(stretches.drop("stretch"))
+    fund_days = days.select("etf_ticker", F.col("run_date").alias("valid_from"), "valid_to", "last_seen")
+    return stretches.drop("stretch").unionByName(fund_days, allowMissingColumns=True)
 
 
 def present_versions(versions: DataFrame) -> DataFrame:
-    """Stored versions for readers: an open one has a null ``valid_to`` and ``is_current``."""
+    """The positions' versions for readers: an open one has a null ``valid_to`` and ``is_current``."""
     is_open = F.col("valid_to") == STILL_OPEN
-    return versions.select(
+    return versions.where(~is_fund_day()).select(
         *POSITION,
         "valid_from",
         F.when(~is_open, F.col("valid_to")).alias("valid_to"),
@@ -74,4 +82,19 @@ def present_versions(versions: DataFrame) -> DataFrame:
 
 def valid_on(versions: DataFrame, day: date) -> DataFrame:
     """The stored versions that say what each fund held on a calendar day. Earlier closings are not read."""
+    return _covering(versions, day).where(~is_fund_day())
+
+
+def positions_on(versions: DataFrame, day: date) -> DataFrame:
+    """What each fund held on a calendar day, with the ``snapshot_date`` of its last run until then."""
+    snapshots = _covering(versions, day).where(is_fund_day()).select("etf_ticker", "last_seen")
+    return lookup(present_versions(valid_on(versions, day)), snapshots, ["etf_ticker"]).select(
+        *POSITION,
+        F.lit(day).alias("held_on"),
+        F.col("last_seen").alias("snapshot_date"),
+        *("shares", "valid_from", "valid_to"),
+    )
+
+
+def _covering(versions: DataFrame, day: date) -> DataFrame:
     return versions.where((F.col("valid_from") <= day) & (F.col("valid_to") > day))

@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketwatch import rules
+from basketwatch.functions.dates import previous_weekday
 from basketwatch.functions.numbers import finite, or_zero, percent_text, relative_change, rounded, stable_sum
 from basketwatch.functions.text import normal_ticker
 from basketwatch.operators.calendar import DatePair, in_both_comparisons, with_calendar
+from basketwatch.operators.freshness import last_file_per_fund
 from basketwatch.operators.pricing import attach_quotes
-from basketwatch.operators.skew import top_rows
-from basketwatch.operators.snapshots import SECURITY_DAY
+from basketwatch.operators.skew import lookup, top_rows
+from basketwatch.operators.snapshots import FUND_DAY, SECURITY_DAY, to_positions
 from basketwatch.schemas import QUOTE_COLUMNS
 
 LEDGER_KEY = ["record_date", "holding_ticker"]
@@ -42,6 +48,35 @@ def roll_up_priced(snapshots: DataFrame) -> DataFrame:
     )
 
 
+def restated_totals(lots: DataFrame, file_log: DataFrame, days: Sequence[date]) -> DataFrame:
+    """Each security's total on each of ``days``, from the delivery of each fund that describes that day best.
+
+    A delivery describes its file's date, or the weekday before its run if that date is unknown or in the future. The
+    best describes the latest date up to the day, and on ties comes from the latest run, which may be after the day.
+    """
+    file_date, described = F.col("file_date"), F.col("described")
+    deliveries = lots.select(*FUND_DAY).distinct().join(last_file_per_fund(file_log), FUND_DAY, "left")
+    deliveries = deliveries.withColumn(
+        "described", F.when(file_date <= F.col("run_date"), file_date).otherwise(previous_weekday("run_date"))
+    )
+    superseded = F.lead(described).over(Window.partitionBy("etf_ticker").orderBy(described, "run_date"))
+    served = F.filter(
+        F.lit(list(days)).cast("array<date>"),
+        lambda day: (day >= described) & (F.isnull("superseded") | (day < F.col("superseded"))),
+    )
+    in_force = deliveries.withColumn("superseded", superseded).select(*FUND_DAY, described, served.alias("days"))
+    return (
+        lookup(to_positions(lots), in_force, FUND_DAY)
+        .withColumn("holdings_date", F.explode("days"))
+        .groupBy("holdings_date", "holding_ticker")
+        .agg(
+            F.sum("shares").alias("total_market_shares"),
+            F.count("*").alias("fund_count"),
+            or_zero(F.sum(F.when(described < F.col("holdings_date"), F.col("shares")))).alias("carried_shares"),
+        )
+    )
+
+
 def market_changes(ledger: DataFrame, dates: DatePair, currencies: DataFrame) -> DataFrame:
     """The securities whose total differs between two ledger dates; ``t0`` is the newer.
 
@@ -61,6 +96,25 @@ def market_change_history(ledger: DataFrame, currencies: DataFrame) -> DataFrame
     )
 
 
+def split_adjusted_changes(ledger: DataFrame, splits: DataFrame, currencies: DataFrame) -> DataFrame:
+    """:func:`market_change_history` with the older figures of the ``splits`` in new shares, by their ``split_factor``.
+
+    Adjusted changes are rounded, so a split without any trading leaves no row.
+    """
+    sides = in_both_comparisons(with_calendar(ledger, ledger, "record_date"), "record_date")
+    scale = F.when(F.col("is_newer"), 1.0).otherwise(F.col("split_factor"))
+    adjusted = {name: F.col(name) * scale for name in ("total_market_shares", "volume")}
+    sides = sides.join(splits, LEDGER_KEY, "left").fillna({"split_factor": 1.0})
+    periods = ["record_date", "previous_date", "split_factor"]
+    changes = _changes(sides.withColumns({**adjusted, "price": F.col("price") / scale}), periods, currencies)
+    decimals = {"shares_change": rules.SHARE_DECIMALS, "change_pct": 9, "price_change_pct": 9, "volume_change_pct": 9}
+    figures = [
+        F.when(F.col("split_factor") == 1, F.col(name)).otherwise(rounded(name, places)).alias(name)
+        for name, places in decimals.items()
+    ]
+    return changes.select(*LEDGER_KEY, *periods[1:], *figures).where(F.col("shares_change") != 0)
+
+
 def _changes(sides: DataFrame, periods: list[str], currencies: DataFrame) -> DataFrame:
     """Compare the two sides of each ticker. An absent figure is 0, so entries and exits show."""
 

@@ -7,31 +7,34 @@ from pyspark.sql import functions as F
 
 from basketwatch import rules
 from basketwatch.functions.numbers import finite, is_positive, or_zero, positive, rounded
-from basketwatch.functions.text import strip, unless_empty
+from basketwatch.functions.text import normal_ticker, or_empty, strip, unless_empty
 from basketwatch.operators.calendar import in_both_comparisons, with_calendar
 from basketwatch.operators.pricing import attach_quotes
 from basketwatch.operators.skew import lookup, medians
-from basketwatch.operators.snapshots import (
-    FUND_DAY,
-    SECURITY_DAY,
-    check_totals,
-    score_snapshot,
-    security_checks,
-    to_lots,
-)
+from basketwatch.operators.snapshots import FUND_DAY, SECURITY_DAY, check_totals, score_snapshot, security_checks
 from basketwatch.operators.trading import POSITION, compare_sides
+from basketwatch.session import materialize_columnar
 
 
 def run_summary(holdings: DataFrame, file_log: DataFrame) -> DataFrame:
-    """Each run date's counts and self-checks as ``metric`` and ``value`` rows, zeros included."""
-    lots, is_lot = to_lots(holdings), is_positive("shares")
-    inputs = holdings.groupBy("run_date").agg(
-        F.count("*").alias("input_rows"),
-        (F.count("*") - F.count_if(is_lot)).alias("dropped_rows"),
+    """Each run date's counts and self-checks as ``metric`` and ``value`` rows, zeros included.
+
+    The holdings are read once, into the number of ``lines`` that each position has of each size.
+    """
+    shares, lines = F.col("shares"), F.col("lines")
+    ticker = F.when(is_positive(shares), or_empty(normal_ticker("holding_ticker"))).alias("holding_ticker")
+    sizes = holdings.groupBy(*FUND_DAY, ticker, positive(shares).alias("shares")).agg(F.count("*").alias("lines"))
+    sizes = materialize_columnar(sizes)
+    lots, is_lot = sizes.dropna(subset="shares"), shares.isNotNull()
+    inputs = sizes.groupBy("run_date").agg(
+        F.sum(lines).alias("input_rows"),
+        F.sum(F.when(~is_lot, lines)).alias("dropped_rows"),
+        F.sum(F.when(is_lot, lines)).alias("snapshot_rows"),
         F.count_distinct(F.when(is_lot, F.col("etf_ticker"))).alias("funds"),
     )
-    checks = security_checks(score_snapshot(lots, file_log)).groupBy("run_date").agg(*check_totals())
-    sides = in_both_comparisons(with_calendar(lots, holdings, "run_date"), "run_date")
+    checks = security_checks(score_snapshot(lots, file_log, lines=lines), lines=lines)
+    checks = checks.groupBy("run_date").agg(*check_totals()).drop("snapshot_rows")
+    sides = in_both_comparisons(with_calendar(lots.withColumn("shares", shares * lines), sizes, "run_date"), "run_date")
     changes = (
         compare_sides(sides, ["run_date", *POSITION])
         .groupBy("run_date")

@@ -19,6 +19,9 @@ from basketwatch.operators.skew import top_per_group
 
 REQUEST_KEY = ["job_id", "attempt", "seq"]
 
+# What the log tells of a job's file.
+OUTCOME = ("path", "attempt", "file_name", "file_url", "kind")
+
 _MAX_BYTES_PER_CHARACTER = 4
 _MIN_HEADER_COMMAS = 5
 
@@ -101,15 +104,22 @@ def first_valid_downloads(classified: DataFrame, attempts: int = rules.DOWNLOAD_
     return top_per_group(valid, ["job_id"], ["attempt", "seq"], 1)
 
 
-def files_to_keep(winners: DataFrame, jobs: DataFrame, run_date: date) -> DataFrame:
-    """The winning bodies as raw files, each in a folder of its job because jobs may share a name."""
+def files_to_keep(
+    responses: DataFrame, jobs: DataFrame, run_date: date, portal_host: str = rules.PORTAL_HOST
+) -> DataFrame:
+    """The winning bodies of ``jobs`` as raw files. Responses of other jobs are not looked at.
+
+    Each file lies in a folder named by its ``job_key``, because jobs may share a name.
+    """
+    wanted = responses.join(jobs.select("job_id", "job_key", "name"), "job_id")
     file_name = F.concat("name", "extension")
-    return winners.join(jobs.select("job_id", "name"), "job_id").select(
-        F.concat_ws("/", F.lit(f"downloads/{run_date}"), "job_id", file_name).alias("path"),
+    return first_valid_downloads(classify(wanted, portal_host)).select(
+        F.concat_ws("/", F.lit(f"downloads/{run_date}"), "job_key", file_name).alias("path"),
         F.lit(run_date).alias("run_date"),
         F.col("body").alias("content"),
         F.col("fetched_at").alias("saved_at"),
         "job_id",
+        "job_key",
         "name",
         "attempt",
         file_name.alias("file_name"),
@@ -118,15 +128,20 @@ def files_to_keep(winners: DataFrame, jobs: DataFrame, run_date: date) -> DataFr
     )
 
 
+def with_job_key(kept_files: DataFrame) -> DataFrame:
+    """Add the ``job_key`` that the path of each of the :func:`files_to_keep` holds."""
+    return kept_files.withColumn("job_key", F.split_part("path", F.lit("/"), F.lit(3)))
+
+
 def download_log(
-    jobs: DataFrame, kept_files: DataFrame, run_date: date, attempts: int = rules.DOWNLOAD_ATTEMPTS
+    outcomes: DataFrame, run_date: date, attempts: int = rules.DOWNLOAD_ATTEMPTS, cached_via: str = "cached"
 ) -> DataFrame:
-    """How each job ended. ``jobs`` say in ``is_cached`` whether their file was there before this run."""
+    """How each job ended, from the ``OUTCOME`` of its file and whether that ``is_cached`` from before this run."""
     attempt, is_cached = F.col("attempt"), F.col("is_cached")
-    failed, fell_back = attempt.isNull(), (attempt > 0) & is_dated()
+    failed, fell_back = F.isnull("file_name"), (attempt > 0) & is_dated()
     via = (
         F.when(failed, "none")
-        .when(is_cached, "cached")
+        .when(is_cached, cached_via)
         .when(fell_back, F.format_string("%s (Fallback T-%d)", "kind", attempt))
         .otherwise(F.col("kind"))
     )
@@ -137,14 +152,15 @@ def download_log(
         .when(attempt > 0, "succeeded on a retry")
         .otherwise("succeeded at once")
     )
-    outcomes = jobs.join(kept_files, ["job_id", "name"], "left")
-    return with_attempt_url(outcomes, F.coalesce(attempt, F.lit(attempts - 1)), run_date, attempts).select(
+    last_attempt = F.when(failed, attempts - 1).otherwise(or_zero(attempt))
+    return with_attempt_url(outcomes, last_attempt, run_date, attempts).select(
         "job_id",
         F.col("name").alias("page_name"),
         F.col("url").alias("page_url"),
         F.when(failed, "N").otherwise("Y").alias("ok"),
         attempt,
         "file_name",
+        F.col("path").alias("saved_path"),
         "file_url",
         via.alias("via"),
         note.alias("note"),

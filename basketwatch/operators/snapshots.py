@@ -18,7 +18,6 @@ from basketwatch.functions.numbers import finite, is_positive, positive
 from basketwatch.functions.text import normal_ticker, or_empty
 from basketwatch.operators.freshness import last_file_per_fund
 from basketwatch.operators.skew import lookup
-from basketwatch.session import materialize_columnar
 
 FUND_DAY = ["run_date", "etf_ticker"]
 SECURITY_DAY = ["run_date", "holding_ticker"]
@@ -57,16 +56,21 @@ def punctual(holdings: DataFrame) -> DataFrame:
 
 
 def score_snapshot(
-    lots: DataFrame, file_log: DataFrame, min_ratio: float = rules.RISKY_CONTRIBUTION, min_lag: int = rules.STALE_LAG
+    lots: DataFrame,
+    file_log: DataFrame,
+    min_ratio: float = rules.RISKY_CONTRIBUTION,
+    min_lag: int = rules.STALE_LAG,
+    lines: Column | int = 1,
 ) -> DataFrame:
     """Add each lot's file date and lag, and its part of all funds' shares of the security.
 
     ``data_risk`` marks lots that are both a large part and old: the security's total rests on them.
+    A row may stand for several equal ``lines``.
     """
     file_dates = last_file_per_fund(file_log).select(
         *FUND_DAY, F.col("file_date").alias("as_of_date"), weekday_lag("file_date", "run_date").alias("days_lag")
     )
-    totals = lots.groupBy(*SECURITY_DAY).agg(F.sum("shares").alias("total_market_shares"))
+    totals = lots.groupBy(*SECURITY_DAY).agg(F.sum(F.col("shares") * lines).alias("total_market_shares"))
     dated = lookup(lots, file_dates, FUND_DAY, "left").fillna({"days_lag": rules.UNKNOWN_LAG})
     ratio = F.col("shares") / F.col("total_market_shares")
     return lookup(dated, totals, SECURITY_DAY).withColumns(
@@ -77,12 +81,14 @@ def score_snapshot(
     )
 
 
-def security_checks(snapshot: DataFrame, tolerance: float = rules.RATIO_TOLERANCE) -> DataFrame:
+def security_checks(
+    snapshot: DataFrame, tolerance: float = rules.RATIO_TOLERANCE, lines: Column | int = 1
+) -> DataFrame:
     """Per run date and ticker: its lots, its risky lots, and whether their ratios add up to 1."""
-    ratio_sum = F.sum("contribution_ratio")
+    ratio_sum = F.sum(F.col("contribution_ratio") * lines)
     return snapshot.groupBy(*SECURITY_DAY).agg(
-        F.count("*").alias("lot_count"),
-        F.count_if("data_risk").alias("risky_lots"),
+        F.sum(F.lit(lines)).alias("lot_count"),
+        F.sum(F.when(F.col("data_risk"), lines).otherwise(0)).alias("risky_lots"),
         ratio_sum.alias("ratio_sum"),
         (F.abs(ratio_sum - 1) <= tolerance).alias("adds_up"),
     )
@@ -98,22 +104,10 @@ def check_totals() -> list[Column]:
     ]
 
 
-def replace_with_newer(stored: DataFrame, arrived: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """``stored`` with each fund's rows replaced by those of its delivery, unless they are newer than it.
-
-    ``deliveries`` has one row per fund: ``etf_ticker``, followed by the columns that say how new rows are.
-    """
-    version = F.struct(*deliveries.columns[1:])
-    stored_versions = stored.select(*deliveries.columns).distinct().select(
-        "etf_ticker", version.alias("stored_version")
-    )
-    accepted = materialize_columnar(
-        deliveries.join(stored_versions, "etf_ticker", "left")
-        .where(F.col("stored_version").isNull() | (version >= F.col("stored_version")))
-        .drop("stored_version")
-    )
-    kept = lookup(stored, accepted.select("etf_ticker"), ["etf_ticker"], "left_anti")
-    return kept.unionByName(lookup(arrived, accepted, deliveries.columns, "left_semi").select(*stored.columns))
+def latest_deliveries(holdings: DataFrame) -> DataFrame:
+    """The rows of each fund's own latest run date."""
+    latest = holdings.groupBy("etf_ticker").agg(F.max("run_date").alias("run_date"))
+    return lookup(holdings, latest, FUND_DAY, "left_semi")
 
 
 def carry_forward(holdings: DataFrame, deliveries: DataFrame, run_dates: Sequence[date]) -> DataFrame:

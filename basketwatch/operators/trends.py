@@ -93,20 +93,31 @@ def signal_forward_returns(ledger: DataFrame) -> DataFrame:
 
 def split_candidates(ledger: DataFrame) -> DataFrame:
     """Jumps in held shares that the price offsets, as a stock split's does and real trading's does not."""
+    kind = F.when(F.col("share_ratio") > 1, "split").otherwise("reverse_split")
+    splits = _priced_steps(ledger).where("is_split")
+    return splits.select(*LEDGER_KEY, "previous_date", kind.alias("kind"), "share_ratio", "price_ratio", "value_ratio")
+
+
+def split_factors(ledger: DataFrame) -> DataFrame:
+    """The new shares per old one in each of the :func:`split_candidates`: a multiple of 0.5, or 1 / n."""
+    forward = F.floor(2 * F.col("share_ratio") + 0.5) / 2
+    reverse = 1 / F.floor(F.col("old_shares") / F.col("shares") + 0.5)
+    factor = F.when(F.col("share_ratio") > 1, forward).otherwise(reverse)
+    return _priced_steps(ledger).where("is_split").select(*LEDGER_KEY, factor.alias("split_factor"))
+
+
+def price_moves(ledger: DataFrame) -> DataFrame:
+    """The ``price_return`` of every step that has both prices and is not one of the :func:`split_candidates`."""
+    moves = _priced_steps(ledger).where(~F.col("is_split"))
+    return moves.select(*LEDGER_KEY, (F.col("price_ratio") - 1).alias("price_return"))
+
+
+def _priced_steps(ledger: DataFrame) -> DataFrame:
     share_ratio, price_ratio = F.col("shares") / F.col("old_shares"), F.col("price") / F.col("old_price")
     value_ratio = share_ratio * price_ratio
-    return (
-        steps(ledger)
-        .where(((share_ratio >= 1.5) | (share_ratio <= 0.6)) & value_ratio.between(0.85, 1.15))
-        .select(
-            *LEDGER_KEY,
-            "previous_date",
-            F.when(share_ratio > 1, "split").otherwise("reverse_split").alias("kind"),
-            share_ratio.alias("share_ratio"),
-            price_ratio.alias("price_ratio"),
-            value_ratio.alias("value_ratio"),
-        )
-    )
+    is_split = ((share_ratio >= 1.5) | (share_ratio <= 0.6)) & value_ratio.between(0.85, 1.15)
+    ratios = {"share_ratio": share_ratio, "price_ratio": price_ratio, "value_ratio": value_ratio, "is_split": is_split}
+    return steps(ledger).where(price_ratio.isNotNull()).withColumns(ratios)
 
 
 def unusual_flows(

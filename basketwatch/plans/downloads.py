@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwatch import rules
+from basketwatch.functions.text import base_name
 from basketwatch.operators import manifest as manifests
 from basketwatch.operators import responses
-from basketwatch.operators.calendar import on_latest_date
 from basketwatch.operators.files import validate_files
+from basketwatch.operators.skew import lookup, top_per_group
 from basketwatch.plans import inputs
-from basketwatch.session import materialize
-from basketwatch.sources.tables import Folders, read_table
-from basketwatch.sources.warehouse import Warehouse
+from basketwatch.session import materialize, materialize_columnar, temporary_folder
+from basketwatch.sources.tables import Folders, has_table, read_table
+from basketwatch.sources.warehouse import Warehouse, dated
 
 log = logging.getLogger(__name__)
 
@@ -46,18 +47,22 @@ def malformed_manifest_lines(spark: SparkSession, tables: Folders, manifest: str
 def url_routes(
     spark: SparkSession,
     tables: Folders,
+    run_date: date = rules.DOWNLOAD_RUN_DATE,
+    manifest: str | None = None,
     portal_host: str = rules.PORTAL_HOST,
     browser_host: str = rules.BROWSER_HOST,
     browser: bool = True,
 ) -> DataFrame:
     """Classify each job's URL and list the ways to try to fetch it, in order."""
-    routed = manifests.with_routes(_jobs(spark, tables), portal_host, browser_host, browser)
+    routed = manifests.with_routes(_jobs(spark, tables, run_date, manifest), portal_host, browser_host, browser)
     return routed.drop("original_url", "url", "name")
 
 
-def attempt_plan(spark: SparkSession, tables: Folders, run_date: date = rules.DOWNLOAD_RUN_DATE) -> DataFrame:
+def attempt_plan(
+    spark: SparkSession, tables: Folders, run_date: date = rules.DOWNLOAD_RUN_DATE, manifest: str | None = None
+) -> DataFrame:
     """Plan four attempts per job, each asking a dated URL for one weekday earlier."""
-    return manifests.plan_attempts(_jobs(spark, tables, run_date), run_date)
+    return manifests.plan_attempts(_jobs(spark, tables, run_date, manifest), run_date)
 
 
 def pending_jobs(
@@ -66,12 +71,13 @@ def pending_jobs(
     output: str | None = None,
     run_date: date = rules.DOWNLOAD_RUN_DATE,
     overwrite: bool = False,
+    manifest: str | None = None,
     portal_host: str = rules.PORTAL_HOST,
     browser_host: str = rules.BROWSER_HOST,
 ) -> DataFrame:
     """Store the fetch queue: the jobs that have no valid file among the latest downloads."""
-    jobs = manifests.with_routes(_jobs(spark, tables, run_date), portal_host, browser_host)
-    cache = validate_files(on_latest_date(read_table(spark, tables, "raw_files")))
+    jobs = manifests.with_routes(_jobs(spark, tables, run_date, manifest), portal_host, browser_host)
+    cache = validate_files(inputs.latest_raw_files(spark, tables))
     queue = manifests.fetch_queue(jobs.select("job_id", "name", "url", "routes"), cache, overwrite)
     return Warehouse(spark, output).save("fetch_queue", queue)
 
@@ -93,11 +99,15 @@ def payload_validity(
 
 
 def payload_file_names(
-    spark: SparkSession, tables: Folders, run_date: date = rules.DOWNLOAD_RUN_DATE, portal_host: str = rules.PORTAL_HOST
+    spark: SparkSession,
+    tables: Folders,
+    run_date: date = rules.DOWNLOAD_RUN_DATE,
+    manifest: str | None = None,
+    portal_host: str = rules.PORTAL_HOST,
 ) -> DataFrame:
     """Name the file for each response, inferring its extension from headers, URL and content."""
     classified = responses.classify(read_table(spark, tables, "fetch_responses"), portal_host)
-    return responses.file_names(classified, _jobs(spark, tables, run_date))
+    return responses.file_names(classified, _jobs(spark, tables, run_date, manifest))
 
 
 def resolve_downloads(
@@ -112,36 +122,117 @@ def resolve_downloads(
 ) -> DataFrame:
     """Keep each job's first valid file and write the download log.
 
-    A job whose file an earlier start of this run stored is skipped and logged as cached, unless
-    ``overwrite`` is set. The summary says how many jobs failed.
+    A job whose file an earlier start of this run stored is skipped and logged as cached, wherever its line has moved
+    in the manifest. With ``overwrite`` it is tried again, but loses its file only to a new one. The summary says how
+    many jobs failed.
     """
-    warehouse, job_key = Warehouse(spark, output), ["job_id", "name"]
+    warehouse = Warehouse(spark, output)
     store = warehouse.downloads
     listed = _checked_jobs(warehouse, inputs.manifest_lines(spark, tables, manifest), run_date, strict)
-    cache = store.read([] if overwrite else [run_date]).select(*job_key, F.lit(True).alias("is_cached"))
-    jobs = materialize(listed.join(cache, job_key, "left").fillna({"is_cached": False}))
+    cache = responses.with_job_key(store.read([] if overwrite else [run_date]))
+    jobs = manifests.with_job_keys(listed).join(cache.select("job_key", *responses.OUTCOME), "job_key", "left")
+    jobs = materialize_columnar(jobs.withColumn("is_cached", F.isnotnull("attempt")))
+    pending = jobs.where(~F.col("is_cached")).drop(*responses.OUTCOME)
 
-    pending = jobs.where(~F.col("is_cached")).withColumn("run_date", F.lit(run_date))
-    classified = responses.classify(read_table(spark, tables, "fetch_responses"), portal_host)
-    new_files = responses.files_to_keep(responses.first_valid_downloads(classified), pending, run_date)
-    store.upsert(new_files, ["run_date", *job_key], replaced=pending)
+    with temporary_folder(spark) as scratch:
+        requests = read_table(spark, tables, "fetch_responses")
+        new_files = materialize_columnar(responses.files_to_keep(requests, pending, run_date, portal_host), scratch)
+
+        def replace_files(stored: DataFrame) -> DataFrame:
+            others = responses.with_job_key(stored).join(new_files, "job_key", "left_anti")
+            return others.unionByName(new_files)
 
-    outcomes = responses.download_log(jobs, store.read([run_date]), run_date)
-    outcomes = warehouse.report("download_log", outcomes, ["job_id"])
-    total, succeeded = outcomes.select(F.count("*"), F.count_if(F.col("ok") == "Y")).first()
-    warehouse.summarize("resolve_downloads", jobs=total, succeeded=succeeded, failed=total - succeeded)
-    return outcomes
+        store.merge(new_files, replace_files)
+        tried = pending.join(new_files.select("job_key", *responses.OUTCOME), "job_key", "left")
+        return _write_log(warehouse, "resolve_downloads", tried.unionByName(jobs.where("is_cached")), run_date)
 
 
-def host_reliability(spark: SparkSession, tables: Folders, portal_host: str = rules.PORTAL_HOST) -> DataFrame:
+def refresh_download_cache(
+    spark: SparkSession,
+    tables: Folders,
+    output: str | None = None,
+    run_date: date = rules.DOWNLOAD_RUN_DATE,
+    overwrite: bool = False,
+    manifest: str | None = None,
+) -> DataFrame:
+    """Keep one saved file per name across run dates, adding only what is missing or invalid.
+
+    Files are known by their names alone, so editing the manifest loses none. Returns how each name fared.
+    """
+    lines, requests = inputs.manifest_lines(spark, tables, manifest), read_table(spark, tables, "fetch_responses")
+    return refresh_saved_files(Warehouse(spark, output), tables, lines, requests, run_date, overwrite)
+
+
+def host_reliability(
+    spark: SparkSession,
+    tables: Folders,
+    run_date: date = rules.DOWNLOAD_RUN_DATE,
+    manifest: str | None = None,
+    portal_host: str = rules.PORTAL_HOST,
+) -> DataFrame:
     """Show which issuers' sites deliver at once, need retries or fail."""
     requests = read_table(spark, tables, "fetch_responses")
     winners = responses.first_valid_downloads(responses.classify(requests, portal_host))
-    return responses.host_reliability(_jobs(spark, tables), requests, winners)
+    return responses.host_reliability(_jobs(spark, tables, run_date, manifest), requests, winners)
+
 
+def refresh_saved_files(
+    warehouse: Warehouse,
+    tables: Folders,
+    lines: DataFrame,
+    requests: DataFrame,
+    run_date: date,
+    overwrite: bool = False,
+) -> DataFrame:
+    """Save a file for each name of the manifest ``lines`` that has no valid one: that of its first job to get any.
 
-def _jobs(spark: SparkSession, tables: Folders, run_date: date = rules.DOWNLOAD_RUN_DATE) -> DataFrame:
-    return manifests.parse_jobs(inputs.manifest_lines(spark, tables), run_date)
+    A new cache starts with the latest ``raw_files`` of ``tables``. With ``overwrite`` every name is tried, and keeps
+    its file if that fails. Returns each ``name`` with its ``job_count``, its ``outcome``, and the ``file_name`` and
+    ``size_bytes`` of its valid file.
+    """
+    store = warehouse.saved_files
+    _start_cache(warehouse, tables)
+    valid_files = store.read().where("is_valid").withColumn("name", F.explode(manifests.owner_names("file_name")))
+    cache = valid_files.groupBy("name").agg(F.min(F.struct("file_name", "size_bytes")).alias("cached"))
+    jobs = materialize_columnar(lookup(_checked_jobs(warehouse, lines, run_date, False), cache, ["name"], "left"))
+    pending = jobs.where(F.isnull("cached") | F.lit(overwrite)).withColumn("job_key", F.col("name"))
+
+    with temporary_folder(warehouse.spark) as scratch:
+        winners = top_per_group(responses.files_to_keep(requests, pending, run_date), ["name"], ["job_id"], 1)
+        winners = materialize_columnar(validate_files(winners), scratch)
+        if not winners.isEmpty():
+            store.put(winners)
+        is_new = F.isnotnull("attempt")
+        files = {name: F.coalesce(name, f"cached.{name}") for name in ("file_name", "size_bytes")}
+        outcomes = jobs.join(winners.select("name", "size_bytes", *responses.OUTCOME), "name", "left").withColumns(
+            {**files, "path": files["file_name"], "is_cached": ~is_new & F.isnotnull("cached")}
+        )
+        _write_log(warehouse, "refresh_download_cache", outcomes, run_date, cached_via="pre-cache")
+        outcome = F.when(is_new, "downloaded").when(F.col("is_cached"), "cached").otherwise("failed")
+        names = outcomes.groupBy("name", outcome.alias("outcome"), *files).agg(F.count("*").alias("job_count"))
+        return materialize_columnar(names.select("name", "job_count", "outcome", *files))
+
+
+def _start_cache(warehouse: Warehouse, tables: Folders) -> None:
+    """Once, save the latest downloads under their base names. Of equal names the greatest path stays."""
+    if warehouse.summary("cache_started") or not has_table(warehouse.spark, tables, "raw_files"):
+        return
+    files = inputs.latest_raw_files(warehouse.spark, tables).withColumn("file_name", base_name("path"))
+    warehouse.saved_files.put(validate_files(top_per_group(files, ["file_name"], [F.desc("path")], 1)))
+    warehouse.summarize("cache_started", source=tables)
+
+
+def _write_log(warehouse: Warehouse, job: str, outcomes: DataFrame, run_date: date, **wording: str) -> DataFrame:
+    """Write a run's log in manifest order, and record its counts. Only the file tells the ``saved_path``."""
+    rows = responses.download_log(outcomes, run_date, **wording)
+    written = warehouse.report(dated("download_log", run_date), rows, ["job_id"])
+    total, succeeded = written.select(F.count("*"), F.count_if(F.col("ok") == "Y")).first()
+    warehouse.summarize(job, jobs=total, succeeded=succeeded, failed=total - succeeded)
+    return written.drop("saved_path")
+
+
+def _jobs(spark: SparkSession, tables: Folders, run_date: date, manifest: str | None) -> DataFrame:
+    return manifests.parse_jobs(inputs.manifest_lines(spark, tables, manifest), run_date)
 
 
 def _checked_jobs(warehouse: Warehouse, lines: DataFrame, run_date: date, strict: bool) -> DataFrame:

@@ -76,3 +76,11 @@ SELECT run_date, etf_ticker, theme, count(DISTINCT holding_ticker) AS security_c
 FROM lots JOIN funds USING (run_date, etf_ticker) JOIN themes ON contains(lower(holding_name), theme)
 GROUP BY run_date, etf_ticker, theme
 """
+
+THEME_HOLDERS = f"""
+WITH {LOTS}, {RUN_QUOTES}
+SELECT holding_ticker, holding_name, etf_ticker, sum(shares) AS shares, coalesce(sum(value), 0) AS fund_value
+FROM priced_lots
+WHERE run_date = {LATEST_RUN} AND regexp_matches(lower(holding_name), 'nuclear|uranium|quantum|solid state')
+GROUP BY ALL
+"""

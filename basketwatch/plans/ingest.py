@@ -2,44 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from basketwatch import rules
 from basketwatch.operators import cleaning, files, freshness, layouts, parsing
 from basketwatch.operators.aliases import suggest_aliases
 from basketwatch.operators.calendar import all_dates
 from basketwatch.operators.identity import resolve_identities
 from basketwatch.plans import inputs
-from basketwatch.session import materialize, materialize_columnar, run_together
+from basketwatch.session import materialize, materialize_columnar, run_together, temporary_folder
 from basketwatch.sources.folders import read_download_folder
 from basketwatch.sources.tables import Folders, read_header_aliases, read_table
 from basketwatch.sources.warehouse import Warehouse
 
 
 def clean_holdings_files(
-    spark: SparkSession, tables: Folders, output: str | None = None, downloads: str | None = None
+    spark: SparkSession,
+    tables: Folders,
+    output: str | None = None,
+    downloads: str | None = None,
+    junk: Sequence[str] = rules.JUNK_TICKER_FRAGMENTS,
 ) -> DataFrame:
     """Turn issuers' text files and workbooks into one typed holdings table, stored by run date and fund.
 
     A rerun replaces the funds that it delivers. Unusable files are set aside and never stop the run.
     """
     warehouse = Warehouse(spark, output)
-    store_cleaned(warehouse, materialize_columnar(_records(spark, tables, downloads)))
+    with temporary_folder(spark) as scratch:
+        store_cleaned(warehouse, materialize_columnar(_records(spark, tables, downloads, junk), scratch))
     return warehouse.cleaned.read()
 
 
 def freshness_report(
-    spark: SparkSession, tables: Folders, output: str | None = None, downloads: str | None = None
+    spark: SparkSession,
+    tables: Folders,
+    output: str | None = None,
+    downloads: str | None = None,
+    junk: Sequence[str] = rules.JUNK_TICKER_FRAGMENTS,
 ) -> DataFrame:
     """Report for every file its date, whether it is fresh and readable, and how many rows it gave."""
-    return write_freshness_report(Warehouse(spark, output), _records(spark, tables, downloads))
+    return write_freshness_report(Warehouse(spark, output), _records(spark, tables, downloads, junk))
 
 
 def rejected_rows_audit(
-    spark: SparkSession, tables: Folders, output: str | None = None, downloads: str | None = None
+    spark: SparkSession,
+    tables: Folders,
+    output: str | None = None,
+    downloads: str | None = None,
+    junk: Sequence[str] = rules.JUNK_TICKER_FRAGMENTS,
 ) -> DataFrame:
     """Quarantine every record that cleaning drops, with the reason, so that wrongly dropped holdings can be found."""
-    rejected = cleaning.rejected_records(_records(spark, tables, downloads))
+    rejected = cleaning.rejected_records(_records(spark, tables, downloads, junk))
     quarantine = Warehouse(spark, output).table("rejected_records", rejected.schema, by_date="run_date")
     dates = all_dates(inputs.raw_files(spark, tables, downloads))
     quarantine.replace_dates(rejected, dates)
@@ -113,11 +129,12 @@ def security_identity_resolution(spark: SparkSession, tables: Folders, downloads
 def store_cleaned(warehouse: Warehouse, records: DataFrame) -> None:
     """Store what classified, materialized ``records`` hold: cleaned rows, their files and the unusable files."""
     delivered, fund_day = materialize_columnar(cleaning.deliveries(records)), ["run_date", "etf_ticker"]
+    seen = records.where(F.col("row_no") == 0)
     run_together(
         warehouse.spark,
         lambda: warehouse.cleaned.upsert(cleaning.cleaned_holdings(records, delivered), fund_day, replaced=delivered),
         lambda: warehouse.deliveries.upsert(delivered, fund_day, replaced=delivered),
-        lambda: warehouse.unusable_files.replace_dates(cleaning.unusable_files(records), all_dates(records)),
+        lambda: warehouse.unusable_files.upsert(cleaning.unusable_files(records), ["run_date", "path"], replaced=seen),
     )
 
 
@@ -137,5 +154,7 @@ def _layouts(spark: SparkSession, tables: Folders, downloads: str | None) -> Dat
     )
 
 
-def _records(spark: SparkSession, tables: Folders, downloads: str | None) -> DataFrame:
-    return cleaning.read_records(inputs.raw_files(spark, tables, downloads), read_header_aliases(spark, tables))
+def _records(
+    spark: SparkSession, tables: Folders, downloads: str | None, junk: Sequence[str] = rules.JUNK_TICKER_FRAGMENTS
+) -> DataFrame:
+    return cleaning.read_records(inputs.raw_files(spark, tables, downloads), read_header_aliases(spark, tables), junk)

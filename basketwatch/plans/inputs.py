@@ -8,12 +8,11 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwatch.operators.calendar import latest_date
 from basketwatch.operators.costly_rows import use_all_cores
 from basketwatch.operators.pricing import within_reach
 from basketwatch.operators.snapshots import to_lots
 from basketwatch.sources.folders import read_download_folder, read_manifest_file
-from basketwatch.sources.tables import Folders, read_table
+from basketwatch.sources.tables import Folders, newest_dates, read_table
 
 
 def all_lots(spark: SparkSession, tables: Folders) -> DataFrame:
@@ -28,6 +27,12 @@ def raw_files(spark: SparkSession, tables: Folders, downloads: str | None = None
     return use_all_cores(read_table(spark, tables, "raw_files"), "path")
 
 
+def latest_raw_files(spark: SparkSession, tables: Folders) -> DataFrame:
+    """The files of the newest run date in the table."""
+    newest = newest_dates(spark, tables, "raw_files", "run_date", 1)
+    return read_table(spark, tables, "raw_files").where(F.col("run_date").isin(newest))
+
+
 def manifest_lines(spark: SparkSession, tables: Folders, manifest: str | None = None) -> DataFrame:
     """The download list: the text file ``manifest`` if it is given, else the table."""
     return read_manifest_file(spark, manifest) if manifest else read_table(spark, tables, "manifest_lines")
@@ -38,14 +43,10 @@ class LatestRun:
 
     def __init__(self, spark: SparkSession, tables: Folders):
         self._spark, self._tables = spark, tables
-        holdings = self._read("fund_holdings")
-        self.date: date | None = latest_date(holdings)
-        self.holdings = holdings.where(F.col("run_date") == self.date)
-
-    @property
-    def dates(self) -> list[date]:
-        """The date as a list, which is empty if there are no holdings."""
-        return [self.date] if self.date else []
+        # The date as a list, which is empty if there are no holdings.
+        self.dates = newest_dates(spark, tables, "fund_holdings", "run_date", 1)
+        self.date: date | None = max(self.dates, default=None)
+        self.holdings = self._read("fund_holdings").where(F.col("run_date") == self.date)
 
     @cached_property
     def lots(self) -> DataFrame:
@@ -59,9 +60,5 @@ class LatestRun:
     def quotes(self) -> DataFrame:
         return within_reach(self._read("daily_quotes"), self.date, self.date)
 
-    @cached_property
-    def quote_payloads(self) -> DataFrame:
-        return within_reach(self._read("quote_payloads"), self.date, self.date)
-
     def _read(self, name: str) -> DataFrame:
         return read_table(self._spark, self._tables, name)

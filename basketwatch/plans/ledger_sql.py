@@ -1,6 +1,16 @@
 """The results of the ledger jobs, stated in DuckDB SQL."""
 
-from basketwatch.plans.inputs_sql import LATEST_RUN, LEDGER_DAYS, LOTS, QUOTE, RUN_QUOTES, finite_columns, stripped
+from basketwatch.plans.inputs_sql import (
+    LAST_FILES,
+    LATEST_RUN,
+    LEDGER_DAYS,
+    LOTS,
+    QUOTE,
+    RUN_QUOTES,
+    finite_columns,
+    stripped,
+)
+from basketwatch.plans.trends_sql import SPLIT_CANDIDATES
 
 DAILY_TOTALS = f"""
 WITH {LOTS}, {RUN_QUOTES}
@@ -82,3 +92,44 @@ WITH {_CHANGES}
 SELECT record_date, holding_ticker, previous_date, shares_change, change_pct, price_change_pct, volume_change_pct
 FROM changes
 """
+
+SPLIT_ADJUSTED_CHANGES = f"""
+WITH {_CHANGES},
+splits AS ({SPLIT_CANDIDATES}),
+adjusted AS (
+    SELECT changes.*,
+           CASE kind WHEN 'split' THEN floor(2 * share_ratio + 0.5) / 2 ELSE 1 / floor(shares_t1 / shares_t0 + 0.5) END
+               AS factor,
+           shares_t1 * factor AS old_shares, price_t1 / factor AS old_price, volume_t1 * factor AS old_volume
+    FROM changes JOIN splits USING (record_date, holding_ticker)
+)
+SELECT record_date, holding_ticker, previous_date, 1::DOUBLE AS split_factor,
+       shares_change, change_pct, price_change_pct, volume_change_pct
+FROM changes ANTI JOIN splits USING (record_date, holding_ticker)
+UNION ALL
+SELECT record_date, holding_ticker, previous_date, factor, round(shares_t0 - old_shares, 4),
+       round((shares_t0 - old_shares) / old_shares, 9), round((price - old_price) / old_price, 9),
+       CASE WHEN old_volume > 0 THEN round((volume - old_volume) / old_volume, 9) ELSE 0 END
+FROM adjusted
+WHERE round(shares_t0 - old_shares, 4) <> 0
+"""
+
+RESTATED_TOTALS = f"""
+WITH {LOTS}, {LAST_FILES},
+runs AS (
+    SELECT DISTINCT run_date, run_date - CASE isodow(run_date) WHEN 1 THEN 3 WHEN 7 THEN 2 ELSE 1 END AS due
+    FROM fund_holdings
+),
+deliveries AS (
+    SELECT DISTINCT etf_ticker, run_date, CASE WHEN file_date <= run_date THEN file_date ELSE due END AS described
+    FROM lots JOIN runs USING (run_date) LEFT JOIN last_files USING (run_date, etf_ticker)
+),
+counted AS (
+    FROM deliveries JOIN (SELECT DISTINCT due AS holdings_date FROM runs) ON described <= holdings_date
+    QUALIFY row_number() OVER (PARTITION BY etf_ticker, holdings_date ORDER BY described DESC, run_date DESC) = 1
+)
+SELECT holdings_date, holding_ticker, sum(shares) AS total_market_shares, count(DISTINCT etf_ticker) AS fund_count,
+       coalesce(sum(shares) FILTER (described < holdings_date), 0) AS carried_shares
+FROM lots JOIN counted USING (etf_ticker, run_date)
+GROUP BY ALL
+"""

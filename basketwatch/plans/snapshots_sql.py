@@ -1,6 +1,7 @@
 """The results of the snapshot jobs, stated in DuckDB SQL."""
 
 from basketwatch.plans.inputs_sql import BARS, LATEST_RUN, LOTS, QUOTE, RUN_QUOTES, SNAPSHOTS, finite_columns
+from basketwatch.rules import EXAMPLE_HOLDING_DAY
 
 SCORED_SNAPSHOTS = f"""
 WITH {LOTS}, {SNAPSHOTS}
@@ -57,6 +58,19 @@ FROM changes
 QUALIFY shares IS NOT NULL
 """
 
+POSITIONS_ON_DAY = f"""
+WITH {LOTS},
+last_runs AS (
+    SELECT etf_ticker, DATE '{EXAMPLE_HOLDING_DAY}' AS held_on, max(run_date) AS snapshot_date
+    FROM lots
+    WHERE run_date <= held_on
+    GROUP BY ALL
+)
+SELECT etf_ticker, holding_ticker, held_on, snapshot_date, shares, valid_from, valid_to
+FROM ({POSITION_VERSIONS}) JOIN last_runs USING (etf_ticker)
+WHERE valid_from <= held_on AND (is_current OR valid_to > held_on)
+"""
+
 POSITIONS = f"WITH {LOTS} SELECT * RENAME (value AS reported_value) FROM positions"
 
 QUOTE_DAYS = f"WITH {LOTS}, {RUN_QUOTES} SELECT *, (run_date - quote_date)::INT AS days_back FROM quote_days"

@@ -2,7 +2,7 @@
 
 from basketwatch.plans.inputs_sql import LEDGER_DAYS, finite_columns, flow_signal
 
-_STEPS = f"""{LEDGER_DAYS},
+STEPS = f"""{LEDGER_DAYS},
 held AS (
     SELECT record_date, previous_date, day_no, holding_ticker, total_market_shares AS shares,
            CASE WHEN isfinite(price) AND price > 0 THEN price END AS price
@@ -37,7 +37,7 @@ GROUP BY ALL
 """
 
 ACCUMULATION_STREAKS = f"""
-WITH {_STEPS},
+WITH {STEPS},
 moves AS (
     SELECT *, CASE WHEN shares > old_shares THEN 'buy' ELSE 'sell' END AS direction,
            day_no - row_number() OVER (PARTITION BY holding_ticker, direction ORDER BY day_no) AS streak
@@ -53,7 +53,7 @@ HAVING count(*) >= 3
 """
 
 FORWARD_RETURNS = f"""
-WITH {_STEPS}
+WITH {STEPS}
 SELECT step.record_date,
        {flow_signal("step.shares - step.old_shares", "step.price - step.old_price")} AS flow_signal,
        count(*) AS cases, round(avg(next.price / step.price - 1), 9) AS avg_forward_return,
@@ -64,7 +64,7 @@ GROUP BY 1, 2
 """
 
 SPLIT_CANDIDATES = f"""
-WITH {_STEPS}
+WITH {STEPS}
 SELECT record_date, holding_ticker, previous_date,
        CASE WHEN shares > old_shares THEN 'split' ELSE 'reverse_split' END AS kind,
        shares / old_shares AS share_ratio, price / old_price AS price_ratio, share_ratio * price_ratio AS value_ratio
@@ -73,7 +73,7 @@ WHERE (share_ratio >= 1.5 OR share_ratio <= 0.6) AND value_ratio BETWEEN 0.85 AN
 """
 
 UNUSUAL_FLOWS = f"""
-WITH {_STEPS},
+WITH {STEPS},
 centred AS (
     SELECT record_date, holding_ticker, ln(shares / old_shares) AS log_change,
            log_change - median(log_change) OVER (PARTITION BY holding_ticker) AS deviation

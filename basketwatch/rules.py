@@ -68,9 +68,12 @@ TOP_HOLDINGS = 50
 WATCH_LIST = ("VZ", "PFE", "BBAI", "ONDS")
 THEMES = ("nuclear", "uranium", "quantum", "solid state")
 
+# The day that a call from Python looks up if it names none. The command line requires one.
+EXAMPLE_HOLDING_DAY = date(2026, 3, 29)
+
 # Downloads
 
-# The run that download jobs plan for unless they are given another date.
+# The run that a call from Python plans for if it names none. The command line requires one.
 DOWNLOAD_RUN_DATE = date(2026, 4, 9)
 DOWNLOAD_ATTEMPTS = 4
 

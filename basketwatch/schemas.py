@@ -42,6 +42,8 @@ SNAPSHOTS = (
 POSITION_VERSIONS = (
     "etf_ticker string, holding_ticker string, valid_from date, valid_to date, shares double, last_seen date"
 )
+SAVED_FILES = "file_name string, content binary, size_bytes bigint, is_valid boolean"
+FILE_GRADES = f"{DELIVERIES}, expected_date date, status string, row_count bigint"
 UNUSABLE_FILES = "path string, run_date date, etf_ticker string, problem string, detail string"
 REJECTED_PAYLOADS = "payload_id bigint, quote_date date, fetched_at timestamp, status int, problem string, body string"
 

@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 from basketwatch import rules
 from basketwatch.schemas import INPUT_TABLES
 from basketwatch.sources.filesystem import Folder
+from basketwatch.sources.store import StoredTable
 
 # Where input tables lie: one folder, or several of which the first that has a table supplies it. A
 # warehouse is such a folder, so one job's output can be the next one's input.
 Folders = str | Sequence[str]
 
-# The alias table is a hand-kept vocabulary that becomes part of the cleaning plan.
-MAX_HEADER_ALIASES = 10_000
+# An alias table of up to this many rows becomes a constant of the cleaning plan, which then needs no shuffle.
+MAX_INLINED_ALIASES = 1000
 
 
 def has_table(spark: SparkSession, tables: Folders, name: str) -> bool:
@@ -41,14 +42,25 @@ def stream_table(spark: SparkSession, tables: Folders, name: str, files_per_batc
     return reader.parquet(path)
 
 
-def read_header_aliases(spark: SparkSession, tables: Folders) -> dict[str, str]:
-    """The standard field that each known column header stands for; the built-in list if there is no table."""
+def newest_dates(spark: SparkSession, tables: Folders, name: str, column: str, count: int) -> list[date]:
+    """An input table's ``count`` newest dates, newest first. If it has a folder per date, no others are read."""
+    folder = Folder(spark, _locate(spark, tables, name))
+    if any(entry.startswith(f"{column}=") for entry in folder.names()):
+        return StoredTable(folder, INPUT_TABLES[name], by_date=column).newest_dates(count)
+    newest_first = F.sort_array(F.collect_set(column), asc=False)
+    return read_table(spark, tables, name).select(newest_first).first()[0][:count]
+
+
+def read_header_aliases(spark: SparkSession, tables: Folders) -> dict[str, str] | DataFrame:
+    """The standard field that each known column header stands for; the built-in list if there is no table.
+
+    A table that is too large to be a constant is returned as it is, to be joined.
+    """
     if not has_table(spark, tables, "header_aliases"):
         return {header: field for field, headers in rules.HEADER_ALIASES.items() for header in headers}
-    aliases = read_table(spark, tables, "header_aliases").limit(MAX_HEADER_ALIASES + 1).collect()
-    if len(aliases) > MAX_HEADER_ALIASES:
-        raise ValueError(f"header_aliases has more than {MAX_HEADER_ALIASES} rows; is it the right table?")
-    return {alias.header: alias.field for alias in aliases}
+    table = read_table(spark, tables, "header_aliases")
+    aliases = table.take(MAX_INLINED_ALIASES + 1)
+    return dict(aliases) if len(aliases) <= MAX_INLINED_ALIASES else table
 
 
 def read_currency_codes(spark: SparkSession, tables: Folders) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +14,7 @@ from basketwatch.functions.numbers import plain_text
 from basketwatch.functions.text import BYTE_ORDER_MARK
 from basketwatch.session import materialize, scratch_folder
 from basketwatch.sources.filesystem import Folder
+from basketwatch.sources.keyed import KeyedTable
 from basketwatch.sources.store import StoredTable
 
 log = logging.getLogger(__name__)
@@ -22,6 +24,11 @@ log = logging.getLogger(__name__)
 BYTE_ORDER_MARK_SETTING = "spark.basketwatch.reports.byteOrderMark"
 
 
+def dated(name: str, day: date | None) -> str:
+    """The name of a report or summary of one run date, if there is one."""
+    return f"{name}_{day:%Y%m%d}" if day else name
+
+
 class Warehouse:
     """Names everything that jobs store beneath one root, by default a new shared scratch folder.
 
@@ -37,6 +44,14 @@ class Warehouse:
     ) -> StoredTable:
         return StoredTable(self.root.child(name), schema, by_date, by_key)
 
+    def keyed_table(self, name: str, schema: str, key: str, version: Sequence[str] = ()) -> KeyedTable:
+        return KeyedTable(self.root.child(name), schema, key, version)
+
+    @property
+    def saved_files(self) -> KeyedTable:
+        """The download cache, which lasts across run dates: the newest file of each name."""
+        return self.keyed_table("saved_files", schemas.SAVED_FILES, "file_name")
+
     @property
     def downloads(self) -> StoredTable:
         """The file kept for each download job."""
@@ -52,6 +67,11 @@ class Warehouse:
         """The file that each fund's cleaned rows came from on each run, even if it gave none."""
         return self.table("file_log.parquet", schemas.DELIVERIES, by_date="run_date")
 
+    @property
+    def file_grades(self) -> StoredTable:
+        """The rows of the daily run's freshness reports."""
+        return self.table("file_grades", schemas.FILE_GRADES, by_date="run_date")
+
     @property
     def unusable_files(self) -> StoredTable:
         """The files that the cleaner set aside, with the reason."""
@@ -63,9 +83,9 @@ class Warehouse:
         return self.table("fund_holdings.parquet", schemas.CLEANED_HOLDINGS, by_date="run_date")
 
     @property
-    def current_holdings(self) -> StoredTable:
+    def current_holdings(self) -> KeyedTable:
         """Each fund's rows from its own latest delivery."""
-        return self.table("current_holdings", schemas.CLEANED_HOLDINGS, by_key="etf_ticker")
+        return self.keyed_table("current_holdings", schemas.CLEANED_HOLDINGS, "etf_ticker", ["run_date"])
 
     @property
     def snapshots(self) -> StoredTable:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketwatch import schemas
 from basketwatch.functions.dates import utc_date
 from basketwatch.operators import quotes, responses
-from basketwatch.session import materialize, run_together
+from basketwatch.session import materialize_columnar, run_together, temporary_folder
 from basketwatch.sources.tables import Folders, stream_table
 from basketwatch.sources.warehouse import Warehouse
 from basketwatch.streaming.runner import catch_up
@@ -22,17 +22,16 @@ def stream_latest_quotes(
     late correction of an older day never replaces a newer day.
     """
     warehouse = Warehouse(spark, output)
-    latest = warehouse.table("live/quotes", schemas.LIVE_QUOTES, by_key="ticker")
+    latest = warehouse.keyed_table("live/quotes", schemas.LIVE_QUOTES, "ticker", quotes.RECENCY)
     set_aside = warehouse.table("live/rejected_payloads", schemas.REJECTED_PAYLOADS, by_date="quote_date")
 
     def store_batch(parsed: DataFrame, _: int) -> None:
-        parsed = materialize(parsed)
-        bars = quotes.bars(parsed)
-        run_together(
-            spark,
-            lambda: latest.merge(bars, lambda stored: quotes.newest_bars(stored.unionByName(bars), ["ticker"])),
-            lambda: set_aside.upsert(quotes.rejected_payloads(parsed), ["payload_id"]),
-        )
+        with temporary_folder(spark) as scratch:
+            parsed = materialize_columnar(parsed, scratch)
+            newest, rejected = quotes.newest_bars(quotes.bars(parsed), ["ticker"]), quotes.rejected_payloads(parsed)
+            run_together(
+                spark, lambda: latest.put(newest), lambda: set_aside.upsert(rejected, ["payload_id"], rejected)
+            )
 
     payloads = stream_table(spark, tables, "quote_payloads", files_per_batch)
     catch_up(quotes.parse_payloads(payloads), warehouse, "latest_quotes", store_batch)
@@ -50,7 +49,9 @@ def stream_fetch_health(
     health = warehouse.table("live/fetch_health", schemas.FETCH_HEALTH, by_date="period_date")
 
     def store_batch(changed: DataFrame, _: int) -> None:
-        health.upsert(changed.withColumn("period_date", utc_date("period_start")), ["host", "period_start"])
+        with temporary_folder(spark) as scratch:
+            changed = materialize_columnar(changed.withColumn("period_date", utc_date("period_start")), scratch)
+            health.upsert(changed, ["host", "period_start"], changed)
 
     requests = stream_table(spark, tables, "fetch_responses", files_per_batch)
     catch_up(responses.fetch_health(requests), warehouse, "fetch_health", store_batch)

@@ -12,7 +12,7 @@ from basketwatch.operators.calendar import all_dates
 from basketwatch.operators.costly_rows import use_all_cores
 from basketwatch.operators.pricing import within_reach
 from basketwatch.operators.skew import lookup
-from basketwatch.session import materialize, materialize_columnar, run_together
+from basketwatch.session import materialize_columnar, run_together, temporary_folder
 from basketwatch.sources.tables import Folders, read_header_aliases, read_table, stream_table
 from basketwatch.sources.warehouse import Warehouse
 from basketwatch.streaming.runner import catch_up
@@ -27,18 +27,15 @@ def stream_file_cleaning(
     is not filled again by an older file that comes late.
     """
     warehouse, aliases = Warehouse(spark, output), read_header_aliases(spark, tables)
-    current = warehouse.table("live/holdings", schemas.CLEANED_HOLDINGS, by_key="etf_ticker")
+    current = warehouse.keyed_table("live/holdings", schemas.CLEANED_HOLDINGS, "etf_ticker", ["run_date", "path"])
     set_aside = warehouse.table("live/unusable_files", schemas.UNUSABLE_FILES, by_date="run_date")
 
     def store_batch(files: DataFrame, _: int) -> None:
-        records = materialize_columnar(cleaning.read_records(use_all_cores(files, "path"), aliases))
-        usable = records.where(F.col("problem").isNull() & F.col("reason").isNull())
-
-        def replace_funds() -> None:
-            delivered = materialize(cleaning.newest_files(records))
-            current.merge(delivered, lambda stored: snapshots.replace_with_newer(stored, usable, delivered))
-
-        run_together(spark, replace_funds, lambda: set_aside.upsert(cleaning.unusable_files(records), ["path"]))
+        with temporary_folder(spark) as scratch:
+            records = materialize_columnar(cleaning.read_records(use_all_cores(files, "path"), aliases), scratch)
+            usable, unusable = records.where(F.isnull("problem") & F.isnull("reason")), cleaning.unusable_files(records)
+            newest = lookup(usable, cleaning.newest_files(records).select("path"), ["path"], "left_semi")
+            run_together(spark, lambda: current.put(newest), lambda: set_aside.upsert(unusable, ["path"], unusable))
 
     catch_up(stream_table(spark, tables, "raw_files", files_per_batch), warehouse, "file_cleaning", store_batch)
     holdings = current.read().where(F.col("row_no") > 0)
@@ -56,11 +53,12 @@ def stream_ledger_rollup(
     totals = warehouse.table("live/ledger", schemas.LIVE_LEDGER, by_date="record_date")
 
     def store_batch(changed: DataFrame, _: int) -> None:
-        changed = materialize(changed)
-        if dates := all_dates(changed):
-            quotes = within_reach(read_table(spark, tables, "daily_quotes"), dates[0], dates[-1])
-            keys = changed.withColumnRenamed("run_date", "record_date")
-            totals.upsert(ledger.ledger_rows(changed, quotes), ledger.LEDGER_KEY, replaced=keys)
+        with temporary_folder(spark) as scratch:
+            changed = materialize_columnar(changed, scratch)
+            if dates := all_dates(changed):
+                quotes = within_reach(read_table(spark, tables, "daily_quotes"), dates[0], dates[-1])
+                keys = changed.withColumnRenamed("run_date", "record_date")
+                totals.upsert(ledger.ledger_rows(changed, quotes), ledger.LEDGER_KEY, replaced=keys)
 
     lots = snapshots.to_lots(stream_table(spark, tables, "fund_holdings", files_per_batch))
     catch_up(ledger.security_totals(lots), warehouse, "ledger_rollup", store_batch)
@@ -77,20 +75,17 @@ def stream_position_changes(
     does not grow with time.
     """
     warehouse = Warehouse(spark, output)
-    recent = warehouse.table("live/recent_positions", schemas.RECENT_POSITIONS, by_key="etf_ticker")
-    trades = warehouse.table("live/trades", schemas.TRADES, by_key="etf_ticker")
+    recent = warehouse.keyed_table("live/recent_positions", schemas.RECENT_POSITIONS, "etf_ticker")
+    trades = warehouse.keyed_table("live/trades", schemas.TRADES, "etf_ticker")
 
     def store_batch(lots: DataFrame, batch_id: int) -> None:
         sums = lots.groupBy("run_date", *trading.POSITION).agg(stable_sum("shares").alias("shares"))
-        arrived = materialize(sums.withColumn("batch_id", F.lit(batch_id).cast("bigint")))
-        funds = materialize(arrived.select("etf_ticker").distinct())
-
-        def with_arrived(stored: DataFrame) -> DataFrame:
-            return trading.own_latest_two_dates(stored.where(F.col("batch_id") != batch_id).unionByName(arrived))
-
-        recent.merge(funds, with_arrived)
-        affected = lookup(recent.read(), funds, ["etf_ticker"], "left_semi")
-        trades.upsert(trading.latest_trades(affected), ["etf_ticker"], replaced=funds)
+        with temporary_folder(spark) as scratch:
+            arrived = materialize_columnar(sums.withColumn("batch_id", F.lit(batch_id).cast("bigint")), scratch)
+            funds = materialize_columnar(arrived.select("etf_ticker").distinct(), scratch)
+            known = recent.read(funds).where(F.col("batch_id") != batch_id).unionByName(arrived)
+            latest = materialize_columnar(trading.own_latest_two_dates(known).select(*arrived.columns), scratch)
+            run_together(spark, lambda: recent.put(latest), lambda: trades.put(trading.latest_trades(latest), funds))
 
     lots = snapshots.to_lots(stream_table(spark, tables, "fund_holdings", files_per_batch))
     catch_up(lots.select("run_date", *trading.POSITION, "shares"), warehouse, "position_changes", store_batch)

@@ -26,9 +26,13 @@ def assert_matches_sql(frame, statement, tables):
 
 
 def assert_rows(frame, expected):
-    """Assert that ``frame`` holds exactly the ``expected`` tuples, floats being equal to nine digits."""
+    """Assert that ``frame`` holds exactly the ``expected`` tuples, floats being equal to nine digits.
+
+    There must be some, as two empty results agree whatever is wrong with either.
+    """
     actual = sorted((tuple(row.values()) for row in frame.toArrow().to_pylist()), key=_order)
     expected = sorted(map(tuple, expected), key=_order)
+    assert expected
     differing = [(got, wanted) for got, wanted in zip(actual, expected) if not _same_row(got, wanted)]
     assert not differing[:3]
     assert len(actual) == len(expected)

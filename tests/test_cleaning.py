@@ -88,12 +88,13 @@ def test_a_rerun_replaces_only_the_funds_it_delivers(spark, tables, tmp_path, ou
     assert Warehouse(spark, output).deliveries.read().count() == 3
 
 
-def test_a_folder_is_searched_to_any_depth(spark, tmp_path):
+def test_a_folder_is_searched_to_any_depth_and_under_any_name(spark, tmp_path):
     files = {
         "2026-05-07/a/b/AAA 100%+主题.CSV": "abc",
         "2026-05-08/BBB empty.bin": "",
         "2026-05-08/_DDD_ [x].csv": "abcd",
         "2026-05-08/_staging/EEE.csv": "a",
+        "2026-05-08/.old/.FFF.csv": "abcde",
         "loose.xls": "ab",
         "2026-05-08/CCC.pdf": "a",
     }
@@ -105,6 +106,9 @@ def test_a_folder_is_searched_to_any_depth(spark, tmp_path):
     assert tuples(ingest.raw_file_inventory(spark, "", downloads=str(tmp_path)).drop("path")) == [
         (may(7), "csv", 3, "AAA"),
         (may(8), "bin", 0, "BBB"),
+        (may(8), "csv", 1, "EEE"),
+        (may(8), "csv", 4, "DDD"),
+        (may(8), "csv", 5, "FFF"),
         (may(9), "xls", 2, "loose"),
     ]
 
@@ -211,3 +215,11 @@ def test_identities_agree_with_files_that_list_two_identifiers(spark, data_root)
     assert len(pairs) > 100
     assert sum(securities[first] == securities[second] for first, second in pairs) >= 0.99 * len(pairs)
     assert len({securities[first] for first, _ in pairs}) >= 0.99 * len(pairs)
+
+
+def test_an_alias_table_of_any_size_gives_the_same_results(spark, tables):
+    path = with_files(tables, may(7), {**FILES, "GGG.csv": "Ticker,Share Count,Shares\nALFA,1,2\n"})
+    jobs = (ingest.clean_holdings_files, ingest.header_column_mapping, ingest.header_alias_suggestions)
+    with_few = [tuples(job(spark, path)) for job in jobs]
+    tables.add("header_aliases", [(f"{number:030}", "shares") for number in range(12_000)])
+    assert all(with_few) and [tuples(job(spark, path)) for job in jobs] == with_few

@@ -19,12 +19,12 @@ def test_a_restart_keeps_stored_files_unless_told_to_overwrite(spark, tables, ou
     def run(**options):
         downloads.resolve_downloads(spark, tables.path, output, run_date=may(5), **options)
         stored = tuples(Warehouse(spark, output).downloads.read(), "file_name", "content")
-        return [row["via"] for row in report_rows(output, "download_log")], stored
+        return [row["via"] for row in report_rows(output, "download_log_20260505")], stored
 
     tables.add("manifest_lines", MANIFEST)
     tables.add("fetch_responses", [response(1, 2, TABLE), response(1, 1, b"short"), response(3, 0, b"short")])
     assert run() == (["direct-link (Fallback T-2)", "none"], [("AAA.csv", TABLE)])
-    assert report_rows(output, "download_log")[0]["page_url"] == "https://a.example/h_20260430.csv"
+    assert report_rows(output, "download_log_20260505")[0]["page_url"] == "https://a.example/h_20260430.csv"
     assert Warehouse(spark, output).summary("resolve_downloads") == {"jobs": 2, "succeeded": 1, "failed": 1}
 
     tables.add("fetch_responses", [response(1, 0, TABLE * 2), response(3, 1, TABLE)])
@@ -38,7 +38,10 @@ def test_a_restart_keeps_stored_files_unless_told_to_overwrite(spark, tables, ou
 def test_the_exit_status_tells_whether_a_job_failed(spark, tables, tmp_path, output):
     tables.add("manifest_lines", MANIFEST)
     command = ["resolve_downloads", "-i", tables.add("fetch_responses", [response(1, 0, TABLE)]), "--output", output]
-    assert cli.main([*command, "--run-date", "2026-05-05"]) == cli.SOME_DOWNLOADS_FAILED
+    with pytest.raises(SystemExit):
+        cli.main(command)
+    command += ["--run-date", "2026-05-05"]
+    assert cli.main(command) == cli.SOME_DOWNLOADS_FAILED
     tables.add("fetch_responses", [response(3, 0, TABLE)])
     assert cli.main([*command, "--overwrite", "--result", str(tmp_path / "log")]) == 0
     assert tuples(spark.read.parquet(str(tmp_path / "log")), "ok") == [("Y",), ("Y",)]
@@ -47,7 +50,7 @@ def test_the_exit_status_tells_whether_a_job_failed(spark, tables, tmp_path, out
 def test_job_parameters_become_typed_options():
     parse = cli.build_parser().parse_args
     assert parse(["daily_run", "-i", "in", "--run-dates", "2026-05-07", "2026-05-08"]).run_dates == [may(7), may(8)]
-    assert parse(["url_routes", "-i", "in", "--no-browser"]).browser is False
+    assert parse(["url_routes", "-i", "in", "--run-date", "2026-05-07", "--no-browser"]).browser is False
     assert parse(["fund_families", "-i", "in", "--min-jaccard", "0.9"]).min_jaccard == 0.9
     assert parse(["ledger_backfill", "-i", "in", "--start", "2026-05-07"]).end is None
 

@@ -1,5 +1,6 @@
 """The properties that let the jobs grow: hot keys are split, and scans read only what is needed."""
 
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -7,7 +8,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from basketwatch.operators import cleaning, skew
-from basketwatch.plans import exposure, ingest, links, trading
+from basketwatch.plans import exposure, ingest, links, networks, trading
 from basketwatch.plans.inputs import LatestRun
 from basketwatch.session import scratch_folder, shared_folder
 from basketwatch.sources.tables import read_table
@@ -112,3 +113,23 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None), conf={})
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_a_widely_held_fund_is_salted_and_resolved_whole(spark, tables, monkeypatch):
+    salted = []
+    monkeypatch.setattr(skew, "every_block", lambda size, salt=skew.every_block: salted.append(size) or salt(size))
+    holders = [(may(4), f"F{number}", "HUB", 1, 1) for number in range(3 * skew.BLOCK_ROWS)]
+    hub = [(may(4), "HUB", "INNER", 1, 1), (may(4), "HUB", "A", 1, 3), (may(4), "INNER", "B", 1, 1)]
+    path = tables.add_holdings(holders + hub)
+    weights = networks.fund_look_through(spark, path).where("etf_ticker LIKE 'F%'").groupBy("holding_ticker", "weight")
+    assert tuples(weights.count()) == [("A", 0.75, len(holders)), ("B", 0.25, len(holders))] and salted
+    salted.clear()
+    assert networks.fund_nesting(spark, path).where("depth = 2").count() == len(holders) and salted
+
+
+def test_the_newest_date_of_a_table_by_date_is_found_without_opening_older_files(spark, tables, output):
+    holdings = read_table(spark, tables.add_holdings([(may(day), "F", "A", 1) for day in (4, 5)]), "fund_holdings")
+    holdings.write.partitionBy("run_date").parquet(f"{output}/fund_holdings.parquet")
+    # Damaged on purpose: reading this file would fail the test.
+    Path(output, "fund_holdings.parquet/run_date=2026-05-04/part-x.parquet").write_text("not Parquet")
+    assert LatestRun(spark, output).date == may(5)

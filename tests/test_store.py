@@ -5,11 +5,12 @@ from pathlib import Path
 import pytest
 
 from basketwatch.operators import history
-from basketwatch.plans import ledger, ledger_sql, snapshots, snapshots_sql
+from basketwatch.plans import ingest, ledger, ledger_sql, snapshots, snapshots_sql
 from basketwatch.plans.inputs import all_lots
 from basketwatch.schemas import POSITION_VERSIONS
 from basketwatch.sources.store import BUCKETS_SETTING, StoredTable
 from basketwatch.sources.warehouse import Warehouse
+from basketwatch.streaming.feeds import stream_latest_quotes
 from tests.comparing import assert_matches_sql
 from tests.support import Stop, Tables, at, may, payload, settings, tuples
 
@@ -151,3 +152,40 @@ def test_position_history_merges_dates_once(spark, tables, output):
         ("BETA", may(7), None),
     ]
     assert tuples(history.valid_on(store.read(), may(6)), "holding_ticker") == [("ALFA",)]
+
+
+@pytest.mark.parametrize("batches", [[[4, 6, 8], [5]], [[8], [6], [5], [4]], [[5, 8], [4, 6], [6]]])
+def test_position_history_does_not_depend_on_the_order_of_dates(spark, tables, output, batches):
+    shares = {"BACK": [1, 2, 1, 1], "SAME": [3, 3, 3, 3], "GAP": [1, 0, 1, 0], "LATE": [0, 5, 5, 5]}
+    rows = [(may(day), "AAA", ticker, held) for ticker, each in shares.items() for day, held in zip((4, 5, 6, 8), each)]
+    path = tables.add_holdings([*rows, (may(4), "BBB", "SAME", 1), (may(8), "BBB", "SAME", 1), (may(5), "CCC", "X", 1)])
+    store = Warehouse(spark, output).table("history", POSITION_VERSIONS, by_date="valid_to")
+    for days in batches:
+        snapshots.merge_position_dates(store, all_lots(spark, path), [may(day) for day in days])
+    assert_matches_sql(history.present_versions(store.read()), snapshots_sql.POSITION_VERSIONS, path)
+
+
+def test_a_partial_rerun_keeps_the_other_audit_rows(spark, tables, tmp_path, output):
+    warehouse = Warehouse(spark, output)
+    ingest.clean_holdings_files(spark, tables.add_files(may(7), {"AAA.csv": "broken", "BBB.csv": "broken"}), output)
+    mended = Tables(tmp_path / "mended").add_files(may(7), {"BBB.csv": "Ticker,Shares\nALFA,1\n"})
+    ingest.clean_holdings_files(spark, mended, output)
+    assert tuples(warehouse.unusable_files.read(), "etf_ticker") == [("AAA",)]
+
+    def store(*ratios):
+        rows = spark.createDataFrame(ratios, "run_date date, holding_ticker string, contribution_ratio double")
+        snapshots.store_snapshots(warehouse, rows, [row[0] for row in ratios])
+
+    store((may(6), "A", 0.5), (may(7), "A", 0.5))
+    store((may(7), "A", 1.0))
+    assert tuples(spark.read.parquet(f"{output}/ratio_failures"), "run_date") == [(may(6),)]
+
+
+@pytest.mark.parametrize("job", [snapshots.quote_payload_load, snapshots.enrich_snapshot_prices, stream_latest_quotes])
+def test_an_odd_element_costs_a_quote_page_no_other_bar(spark, tables, job):
+    odd = ["7", '"{\\"T\\":\\"X\\"}"', '[{"T":"X"}]', "null", '{"t":"X"}']
+    page = '{"results":[{"T":"A%d","c":1,"o":{}},%s,{"T":"B%d","c":1}]}'
+    bodies = [page % (no, element, no) for no, element in enumerate(odd)]
+    tables.add("quote_payloads", [(no, may(7), 200, body, at(7)) for no, body in enumerate(bodies)])
+    path = tables.add_holdings([(may(7), "F", f"{letter}{no}", 1) for letter in "AB" for no in range(len(odd))])
+    assert tuples(job(spark, path), "price", "open_price") == [(1, None)] * 2 * len(odd)

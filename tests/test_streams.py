@@ -1,10 +1,13 @@
 """Streams reach the same table whatever the order, the batches and the stops."""
 
+import os
 import random
+from urllib.parse import urlsplit
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from basketwatch.session import shared_folder
 from basketwatch.streaming import feeds, holdings, runner
 from tests.comparing import assert_rows
 from tests.support import ALIASES, Stop, may, table_rows, tuples
@@ -61,3 +64,10 @@ def test_a_late_file_withdraws_the_trade_that_it_supersedes(spark, tables, outpu
     assert tuples(holdings.stream_position_changes(spark, path, output), "delta_shares") == [(4,)]
     tables.add_holdings([(may(5), "AAA", "ALFA", 5)])
     assert holdings.stream_position_changes(spark, path, output).isEmpty()
+
+
+@pytest.mark.parametrize("job", STREAMS, ids=lambda job: job.__name__)
+def test_a_batch_leaves_no_scratch_data(spark, awkward, output, job):
+    before = set(os.listdir(urlsplit(shared_folder(spark)).path))
+    job(spark, awkward, output)
+    assert set(os.listdir(urlsplit(shared_folder(spark)).path)) <= before
