@@ -16,6 +16,8 @@ computed only for blocks whose prefixes meet. A tile returns link counts and a s
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 import xxhash
@@ -25,12 +27,10 @@ from pyspark.sql import functions as F
 from basketwatch.llm.batches import unused_name, utf8, with_computed
 from basketwatch.llm.ragged import as_lists, bounds_of
 from basketwatch.llm.scratch import Store, stored, temporary_tables
-from basketwatch.llm.shingles import overlaps, shingle_sets
+from basketwatch.llm.shingles import shingle_sets
+from basketwatch.llm.tiles import BLOCK_ROWS, all_links, spanning_links
 from basketwatch.operators.graphs import connected_components
-from basketwatch.operators.skew import join_many_to_many, lookup
-
-# A block holds about this many rows, or fewer if they have more than ROW_ENTRIES shingles each.
-BLOCK_ROWS, ROW_ENTRIES = 1000, 500
+from basketwatch.operators.skew import lookup
 
 
 def near_duplicate_groups(
@@ -46,7 +46,7 @@ def near_duplicate_groups(
     A null text or one without words has an empty set and no links. Rows are told apart by themselves and not by
     their ids, so repeated rows are copies, and a null id names no component. Other columns are ignored.
     """
-    groups = _groups(documents, shingle_words, min_percent, block_rows)
+    groups = _groups(documents, shingle_words, min_percent, block_rows, all_links)
     return groups.select("doc_id", "n_shingles", "component_id", "n_links")
 
 
@@ -56,9 +56,9 @@ def drop_near_duplicates(
     """Keep one row, with all its columns, of each of the :func:`near_duplicate_groups`: that with the least id.
 
     Of several rows with that id, or in a group that has only null ids, exactly one stays. Rows without links all
-    stay, so those without words do.
+    stay, so those without words do. Links are not counted, so a huge group of near copies takes linear time.
     """
-    linked = _groups(documents, shingle_words, min_percent, block_rows).where(F.col("n_links") > 0)
+    linked = _groups(documents, shingle_words, min_percent, block_rows, spanning_links).where("n_links > 0")
     source = unused_name(documents, "source")
     fates = linked.groupBy(F.col("source").alias(source)).agg(F.count_if("is_keeper").alias("kept"))
     fates = stored(fates.where(F.col("kept") != 1))
@@ -74,7 +74,7 @@ def _source() -> Column:
     return F.struct(F.xxhash64("doc_id").alias("id"), F.xxhash64("text").alias("text"))
 
 
-def _groups(documents: DataFrame, words: int, percent: int, block_rows: int) -> DataFrame:
+def _groups(documents: DataFrame, words: int, percent: int, block_rows: int, find_links: Callable) -> DataFrame:
     if not 0 < percent <= 100 or words < 1:
         raise ValueError("min_percent must be from 1 to 100, and a shingle needs a word.")
     texts = documents.select("doc_id", "text", _source().alias("source"))
@@ -83,9 +83,8 @@ def _groups(documents: DataFrame, words: int, percent: int, block_rows: int) ->
         first_block = _with_shingles(texts, words, share=(110 - percent) / 100).drop("text")
         profiles = store(first_block.withColumn("row", F.monotonically_increasing_id()))
         sets = store(_distinct_sets(profiles, percent))
-        matrix = _blocked_matrix(_whole_sets(texts, sets, words, store), percent, block_rows, store)
-        tiles = _tiles(matrix, percent, store).groupBy("block_a", "block_b")
-        forest = store(tiles.applyInArrow(lambda tile: _multiply(tile, percent), "row long, root long, links long"))
+        candidates = _reduced_rows(_whole_sets(texts, sets, words, store), percent, store)
+        forest = find_links(candidates, percent, block_rows, store)
         rows = profiles.join(_label_sets(sets, forest, store), "digest", "left")
         return stored(
             rows.select(
@@ -133,11 +132,10 @@ def _whole_sets(texts: DataFrame, sets: DataFrame, words: int, store: Store) ->
     return store(whole.select("row", "size", "copies", "shingles"))
 
 
-def _blocked_matrix(sets: DataFrame, percent: int, block_rows: int, store: Store) -> DataFrame:
-    """The rows that share enough ``shingles`` with others, reduced to those, with their ``prefix`` and ``block``.
+def _reduced_rows(sets: DataFrame, percent: int, store: Store) -> DataFrame:
+    """The rows that share enough ``shingles`` with others, reduced to those, with their ``prefix``.
 
-    A row's home is the first row that has one of its prefix columns. Near copies mostly agree on it, so blocks
-    that are cut from homes leave little outside the diagonal tiles.
+    A row's ``home`` is the first row that has one of its prefix columns.
     """
     entries = sets.select("row", F.explode("shingles").alias("shingle"))
     columns = entries.groupBy("shingle").agg(F.count("*").alias("holders"), F.min("row").alias("first_row"))
@@ -147,76 +145,8 @@ def _blocked_matrix(sets: DataFrame, percent: int, block_rows: int, store: Store
     spare = F.size("shared") - F.ceil(percent * F.col("size") / 100)
     prefix = F.slice("shared", 1, (spare + 1).cast("int"))
     rows = shared.join(sets.select("row", "size", "copies"), "row").where(spare >= 0)
-    rows = store(
-        rows.select(
-            "row",
-            "size",
-            "copies",
-            F.col("shared.shingle").alias("shingles"),
-            prefix.shingle.alias("prefix"),
-            F.array_min(prefix.first_row).alias("home"),
-            F.greatest(F.size("shared"), F.lit(ROW_ENTRIES)).alias("weight"),
-        )
-    )
-    homes = rows.groupBy("home").agg(F.ceil(F.sum("weight") / (block_rows * ROW_ENTRIES)).alias("blocks"))
-    block = F.xxhash64("home", F.pmod(F.xxhash64("row"), F.coalesce("blocks", F.lit(1))))
-    blocked = rows.join(store(homes.where("blocks > 1")), "home", "left").withColumn("block", block)
-    return blocked.drop("home", "weight", "blocks")
-
-
-def _tiles(matrix: DataFrame, percent: int, store: Store) -> DataFrame:
-    """Each row once for its block's diagonal tile, and once for every other block in which it may have a link."""
-    columns = store(
-        matrix.select("block", "size", F.explode("prefix").alias("shingle"))
-        .groupBy("shingle", "block")
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    )
-    others = columns.withColumnRenamed("block", "other")
-    meetings = (
-        join_many_to_many(columns.select("shingle", "block"), others, ["shingle"], "block")
-        .where("block != other")
-        .groupBy("block", "other")
-        .agg(
-            F.collect_list("shingle").alias("common"),
-            F.min("smallest").alias("smallest"),
-            F.max("largest").alias("largest"),
-        )
-    )
-    size = F.col("size")
-    may_fit = (100 * F.col("largest") >= percent * size) & (100 * size >= percent * F.col("smallest"))
-    abroad = matrix.join(meetings, "block").where(may_fit & F.arrays_overlap("prefix", "common"))
-    at_home = matrix.withColumn("other", F.col("block"))
-    return at_home.unionByName(abroad.select(*at_home.columns)).select(
-        F.least("block", "other").alias("block_a"),
-        F.greatest("block", "other").alias("block_b"),
-        *matrix.drop("prefix").columns,
-    )
-
-
-def _multiply(tile: pa.Table, percent: int) -> pa.Table:
-    """For each row with links in the tile: the documents that it links with, and the least row that it reaches."""
-    block, block_a, block_b, rows, sizes, copies = (
-        tile[name].to_numpy() for name in ("block", "block_a", "block_b", "row", "size", "copies")
-    )
-    left, right, sets = np.flatnonzero(block == block_a), np.flatnonzero(block == block_b), tile["shingles"]
-    shared = overlaps(sets.take(left).combine_chunks(), sets.take(right).combine_chunks())
-    is_link = (100 + percent) * shared >= percent * (sizes[left, None] + sizes[right])
-    roots, links = rows.copy(), np.zeros_like(rows)
-    roots[left], roots[right] = _least_reachable(is_link, rows[left], rows[right])
-    is_link &= left[:, None] != right
-    links[left], links[right] = is_link @ copies[right], copies[left] @ is_link
-    return pa.table({"row": rows[links > 0], "root": roots[links > 0], "links": links[links > 0]})
-
-
-def _least_reachable(is_link: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pass the least label along the links between two sides until nothing changes."""
-    none = np.iinfo(np.int64).max
-    while True:
-        right = np.minimum(right, np.where(is_link, left[:, None], none).min(axis=0, initial=none))
-        lowered = np.minimum(left, np.where(is_link, right, none).min(axis=1, initial=none))
-        if np.array_equal(lowered, left):
-            return left, right
-        left = lowered
+    parts = {"shingles": F.col("shared.shingle"), "prefix": prefix.shingle, "home": F.array_min(prefix.first_row)}
+    return store(rows.withColumns(parts).drop("shared"))
 
 
 def _label_sets(sets: DataFrame, forest: DataFrame, store: Store) -> DataFrame:
