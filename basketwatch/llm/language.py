@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass, replace
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -163,18 +164,25 @@ def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     is_kept[1:] = (data[1:] != _SPACE) | (data[:-1] != _SPACE)
     is_kept[bounds[:-1]] = True
     sizes = np.diff(bounds - np.searchsorted(np.flatnonzero(~is_kept), bounds))
-    bounds = bounds_of(sizes)
     # The four bytes from each position on, as one number.
-    ahead = np.ndarray(bounds[-1], "<u4", data[is_kept].tobytes() + bytes(3), strides=1).copy()
-    cells = len(texts) * FEATURES
-    row_starts = np.repeat(np.arange(0, cells, FEATURES, dtype=np.uint32), sizes)
+    ahead = np.ndarray(sizes.sum(), "<u4", data[is_kept].tobytes() + bytes(3), strides=1)
+    # A text that is longer than a slice is counted in parts, as each position takes some forty bytes meanwhile.
+    starts, bounds = range(0, len(ahead), 2 * SLICE_BYTES), bounds_of(sizes)
+    parts = (_count_features(ahead[start : start + 2 * SLICE_BYTES].copy(), bounds - start) for start in starts)
+    return reduce(np.add, parts), sizes
+
+
+def _count_features(ahead: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Count the n-grams that start at some successive positions. The texts' ``bounds`` may lie outside these."""
+    cells = (len(bounds) - 1) * FEATURES
+    row_starts = np.repeat(np.arange(0, cells, FEATURES, dtype=np.uint32), np.diff(bounds.clip(0, len(ahead))))
     features = np.empty((len(NGRAM_BYTES), len(ahead)), np.int64)
     for found, size in zip(features, NGRAM_BYTES):
         ngrams = ahead & np.uint32((1 << 8 * size) - 1)
         found[:] = (ngrams * np.uint32(0x9E3779B1) >> np.uint32(32 - FEATURE_BITS)) + row_starts
-        for overhang in range(1, size):
-            found[np.maximum(bounds[1:] - overhang, 0)] = cells
-    return np.bincount(features.ravel(), minlength=cells + 1)[:-1].reshape(-1, FEATURES), sizes
+        overhanging = (bounds[1:, None] - np.arange(1, size)).ravel()
+        found[overhanging[(overhanging >= 0) & (overhanging < len(ahead))]] = cells
+    return np.bincount(features.ravel(), minlength=cells + 1)[:-1].reshape(-1, FEATURES)
 
 
 def _tf_idf(texts: pa.Array, idf: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
