@@ -6,19 +6,24 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwatch.operators.costly_rows import use_all_cores
+from basketwatch.sources.filesystem import Folder
 
 WORD_TOKENIZER, BYTE_RANKS = "word_bpe_49k.json", "byte_bpe_50k.tiktoken"
 
+# Spark makes no split of a file smaller than this, so a table with less for each core leaves some idle.
+_LEAST_SPLIT_BYTES = 4 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` in ``folder``, with all its columns."""
-    return spark.read.parquet(f"{str(folder).rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(Folder(spark, folder).child(f"{name}.parquet").path)
 
 
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``documents`` table, in at least as many parts as there are cores."""
-    return use_all_cores(read_table(spark, folder, "documents"), "doc_id")
+    """The ``documents`` table, dealt out to all cores if it is too small to be split among them."""
+    documents, cores = read_table(spark, folder, "documents"), spark.sparkContext.defaultParallelism
+    is_small = Folder(spark, folder).child("documents.parquet").size() < cores * _LEAST_SPLIT_BYTES
+    return documents.repartition(cores, "doc_id") if is_small else documents
 
 
 def vocabulary_path(name: str) -> str:

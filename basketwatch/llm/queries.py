@@ -106,7 +106,6 @@ def benchmark_contamination(spark: SparkSession, folder: str, window: int = 10)
         F.size("item_ids").cast("long").alias("n_items"),
         F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
-        "longest_match",
     )
 
 

@@ -4,40 +4,33 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwatch.session import scratch_folder, shared_folder
-from basketwatch.sources.filesystem import Folder, StagingFolder
+from basketwatch.session import materialize_columnar, temporary_folder
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Store = Callable[[DataFrame], DataFrame]
 
 
-def stored(rows: DataFrame, folder: str | None = None) -> DataFrame:
+def stored(rows: DataFrame, within: str | None = None) -> DataFrame:
     """Write ``rows`` as Parquet and read them back.
 
     The table survives lost executors, so the shuffle files behind it are freed at once and not at some
     later garbage collection. An operator then needs the disk of its largest pass, not of all passes.
     """
-    spark = rows.sparkSession
-    folder = folder or scratch_folder(spark, "rows")
-    before = spark.conf.get(FREE_SHUFFLES)
-    spark.conf.set(FREE_SHUFFLES, "true")
+    settings = rows.sparkSession.conf
+    before = settings.get(FREE_SHUFFLES)
+    settings.set(FREE_SHUFFLES, "true")
     try:
-        rows.write.parquet(folder)
+        return materialize_columnar(rows, within)
     finally:
-        spark.conf.set(FREE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        settings.set(FREE_SHUFFLES, before)
 
 
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`stored` whose tables are removed at the end of the block."""
-    folder, numbers = StagingFolder(Folder(spark, shared_folder(spark))), count()
-    try:
-        yield lambda rows: stored(rows, f"{folder.path}/{next(numbers)}")
-    finally:
-        folder.remove()
+    with temporary_folder(spark) as folder:
+        yield lambda rows: stored(rows, folder)
