@@ -41,6 +41,9 @@ CLUSTERING_PASSES = 8
 LENGTH_BANDS = 33
 MIN_CLOSENESS = 0.5
 
+# How far chance can lower the cosine of a text in each band. It shrinks with the root of the text's length.
+CHANCE_BY_BAND = 0.5 / np.sqrt(2.0 ** (np.arange(LENGTH_BANDS) - 1))
+
 # The vectors of a slice are one dense matrix, which should fit in a processor's cache.
 SLICE_BYTES, SLICE_ROWS = 128 << 10, 32
 
@@ -85,13 +88,14 @@ def fit(examples: DataFrame, centroids_per_language: int = 4, sample_per_languag
 def with_languages(documents: DataFrame, model: LanguageModel, min_closeness: float = MIN_CLOSENESS) -> DataFrame:
     """Add or replace ``lang_pred``, its cosine as the ``score`` from 0 to 1, and whether the text is ``rejected``.
 
-    Only ``text`` is looked at, all of it. A text is rejected if its cosine is less than ``min_closeness`` times
-    the usual one; it still gets its nearest language, on ties the first by name. A null text or one without a
-    letter is ``und``, scores 0 and is rejected. A model that knows no language calls all other texts ``und`` too,
-    but has no ground to reject them. Every row stays, repeated or not, and nothing is shuffled.
+    Only ``text`` is looked at, all of it. A text is rejected if its cosine falls short of ``min_closeness`` times
+    the usual one by more than chance explains, so a word or two never are. It still gets its nearest language, on
+    ties the first by name. A null text or one without a letter is ``und``, scores 0 and is rejected. A model that
+    knows no language calls all other texts ``und`` too, but has no ground to reject them. Every row stays, repeated
+    or not, and nothing is shuffled.
     """
     names = np.array([*model.languages, UNDETERMINED], object)
-    floors = np.vstack([min_closeness * model.usual_cosines, np.zeros(LENGTH_BANDS)])
+    floors = np.vstack([min_closeness * model.usual_cosines - CHANCE_BY_BAND, np.zeros(LENGTH_BANDS)])
 
     def identify(texts: pa.Array) -> tuple[np.ndarray, ...]:
         nearest, cosines, bands = _nearest(texts, model)

@@ -46,6 +46,11 @@ def test_texts_far_from_every_language_are_rejected(spark, model):
     assert all(lang in corpora.SYLLABLES and rejected for lang, rejected in strange)
 
 
+def test_no_short_text_of_a_known_language_is_rejected(spark, model):
+    texts = [prose(-at, 1 + at % 5, lang) for at, lang in enumerate(["aa", "bb", "cc"] * 300)]
+    assert not any(rejected for _, rejected in verdicts(spark, model, texts))
+
+
 def test_the_whole_text_counts(spark, model):
     assert verdicts(spark, model, [f"{prose(1, 2000)} {prose(2, 40_000, 'bb')}"]) == [("bb", False)]
 
