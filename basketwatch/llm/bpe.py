@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import base64
 import struct
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
 from itertools import chain
@@ -33,6 +33,8 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 
 TOKEN_ID = np.dtype("<u4")
 
+_ENCODED, _DECODED = "token_ids binary, n_tokens long", "decoded binary"
+
 
 def with_token_ids(documents: DataFrame, ranks_file: str) -> DataFrame:
     """Add or replace ``token_ids`` and ``n_tokens``: ``text`` encoded by a rank file. Executors need no copy.
@@ -40,14 +42,7 @@ def with_token_ids(documents: DataFrame, ranks_file: str) -> DataFrame:
     There are no special tokens. A null or empty text has no ids. Every row stays, repeated or not, and nothing is
     shuffled.
     """
-    ids_of = Memo(_encoder(ranks_file).encode_chunks)
-
-    def encode(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-        chunks = split_chunks(texts)
-        ids = _join_groups(pa.array(ids_of(chunks.distinct), pa.large_binary()), chunks.indices, chunks.bounds)
-        return ids, np.diff(byte_view(ids)[1]) // TOKEN_ID.itemsize
-
-    return with_computed(documents, utf8("text"), encode, "token_ids binary, n_tokens long", 2 * BATCH_BYTES)
+    return with_computed(documents, utf8("text"), _encoding(ranks_file), _ENCODED, 2 * BATCH_BYTES)
 
 
 def with_decoded(encoded: DataFrame, ranks_file: str) -> DataFrame:
@@ -55,16 +50,42 @@ def with_decoded(encoded: DataFrame, ranks_file: str) -> DataFrame:
 
     Null ids give no bytes. An id outside the vocabulary, or a cut one, fails the job.
     """
+    return with_computed(encoded, F.coalesce("token_ids", F.lit(b"")), _decoding(ranks_file), _DECODED)
+
+
+def with_round_trip(documents: DataFrame, ranks_file: str) -> DataFrame:
+    """:func:`with_token_ids` and then :func:`with_decoded`, in one Python worker per task instead of two."""
+    encode, decode = _encoding(ranks_file), _decoding(ranks_file)
+
+    def both_ways(texts: pa.Array) -> list:
+        ids, counts = encode(texts)
+        return [ids, counts, *decode(ids)]
+
+    return with_computed(documents, utf8("text"), both_ways, f"{_ENCODED}, {_DECODED}", 2 * BATCH_BYTES)
+
+
+def _encoding(ranks_file: str) -> Callable[[pa.Array], list]:
+    ids_of = Memo(_encoder(ranks_file).encode_chunks)
+
+    def encode(texts: pa.Array) -> list:
+        chunks = split_chunks(texts)
+        ids = _join_groups(pa.array(ids_of(chunks.distinct), pa.large_binary()), chunks.indices, chunks.bounds)
+        return [ids, np.diff(byte_view(ids)[1]) // TOKEN_ID.itemsize]
+
+    return encode
+
+
+def _decoding(ranks_file: str) -> Callable[[pa.Array], list]:
     tokens = {rank: token for token, rank in read_ranks(ranks_file).items()}
     by_id = pa.array([tokens.get(rank) for rank in range(max(tokens) + 1)], pa.large_binary())
 
-    def decode(packed: pa.Array) -> list[pa.Array]:
+    def decode(packed: pa.Array) -> list:
         data, bounds = byte_view(packed)
         if (bounds % TOKEN_ID.itemsize).any():
             raise ValueError("Token ids take four bytes each.")
         return [_join_groups(by_id, data.view(TOKEN_ID), bounds // TOKEN_ID.itemsize)]
 
-    return with_computed(encoded, F.coalesce("token_ids", F.lit(b"")), decode, "decoded binary")
+    return decode
 
 
 def _join_groups(values: pa.Array, indices: np.ndarray, bounds: np.ndarray) -> pa.Array:
