@@ -49,14 +49,14 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "one two three four",
-    "a\x00b \x1c\x1d c\x85d\xa0   e　　 f \n\n  g ",
-    "﻿ÄÖ İstanbul ΟΔΟΣ ẞ é ́ ﬁ 😀😀 👩‍👩‍👧 漢字かな ไทย 𝒳 ٣٤ ²",
+    "a\x00b \x1c\x1d c\x85d\xa0 \u2003 e\u3000\u3000 f\u2028\n\n  g ",
+    "\ufeffÄÖ İstanbul ΟΔΟΣ ẞ e\u0301 \u0301 ﬁ 😀😀 👩\u200d👩\u200d👧 漢字かな ไทย 𝒳 ٣٤ ²",
     "It's  they'RE we've I'm you'll he'd don't 's ''s   \n\n\t x  ",
     "<|endoftext|> a<|startoftext|>b <|ENDOFTEXT|> <|endoftext|><|endoftext|>",
     "a" * 5000,
     "ab " * 700,
     " " * 300,
-    "😀 ann.lee@mail.example.org, 10.0.0.1 and +1 (305) 555-0100; 4111 1111 1111 1111. ﻿é",
+    "😀 ann.lee@mail.example.org, 10.0.0.1 and +1 (305) 555-0100; 4111 1111 1111 1111. \ufeffé",
     prose(1, 200),
     prose(1, 200),
     prose(1, 200).upper(),

@@ -41,8 +41,9 @@ def chosen_tuples(text, size=5, slots=64):
 
 def test_signatures_match_a_pass_for_every_permutation(spark):
     texts = [None, "", "one", "a b c d e f", "la " * 90, prose(1, 20) + " " + prose(1, 20), prose(2, 700, "cc")]
-    rows = spark.createDataFrame([(text, list(chosen_tuples(text))) for text in texts], "text string, t array<array<long>>")
-    compared = with_fingerprints(rows).select("fingerprint", F.transform("t", lambda kmers: F.hash(kmers)))
+    cases = [(text, list(chosen_tuples(text))) for text in texts]
+    rows = spark.createDataFrame(cases, "text string, chosen array<array<long>>")
+    compared = with_fingerprints(rows).select("fingerprint", F.transform("chosen", lambda kmers: F.hash(kmers)))
     assert all(signature == expected for signature, expected in compared.collect())
 
 

@@ -24,7 +24,7 @@ def frames_of(path):
         frame = zstandard.ZstdDecompressor(dictionary).decompressobj()
         if record := frame.decompress(rest):
             header = zstandard.get_frame_parameters(rest)
-            assert (header.dict_id, header.content_size, header.has_checksum) == (dictionary.dict_id(), len(record), True)
+            assert header.has_checksum and (header.dict_id, header.content_size) == (dictionary.dict_id(), len(record))
             records.append(record)
         rest = frame.unused_data
     return records
