@@ -41,10 +41,9 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give each document's ``token_ids`` and ``n_tokens``, and whether the ids decode to its text: ``round_trip``."""
-    ranks = vocabulary_path(BYTE_RANKS)
-    encoded = bpe.with_token_ids(use_all_cores(docs.select("doc_id", "text"), "doc_id"), ranks)
-    round_trip = F.col("decoded") == utf8("text")
-    return bpe.with_decoded(encoded, ranks).select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
+    texts, round_trip = use_all_cores(docs.select("doc_id", "text"), "doc_id"), F.col("decoded") == utf8("text")
+    encoded = bpe.with_round_trip(texts, vocabulary_path(BYTE_RANKS))
+    return encoded.select("doc_id", "n_tokens", "token_ids", round_trip.alias("round_trip"))
 
 
 STAGES = [
