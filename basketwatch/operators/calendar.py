@@ -51,11 +51,6 @@ def latest_date(rows: DataFrame, column: str = "run_date") -> date | None:
     return rows.select(F.max(column)).first()[0]
 
 
-def latest_two_dates(rows: DataFrame, column: str = "run_date") -> DatePair:
-    """The two newest dates of a column, which need not be adjacent."""
-    return DatePair.of(all_dates(rows, column))
-
-
 def with_calendar(rows: DataFrame, table: DataFrame, column: str) -> DataFrame:
     """Place each row's date among the dates of ``table``.
 
