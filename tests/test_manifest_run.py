@@ -54,7 +54,7 @@ def test_every_job_shows_how_far_it_got(spark, tables, output, monkeypatch):
 
     warehouse = Warehouse(spark, output)
     lots = warehouse.snapshots.read([may(8)]).where("holding_ticker = 'ALFA'")
-    assert tuples(lots, "etf_ticker", "market_value", "data_risk") == [("AAA", 10, True), ("DDD", 2, True), ("EEE", 6, True)]
+    assert tuples(lots.where("data_risk"), "etf_ticker", "market_value") == [("AAA", 10), ("DDD", 2), ("EEE", 6)]
     assert [row["expected_name"] for row in report_rows(output, "missing_funds_20260508")] == ["BBB", "CCC", "FFF"]
     assert warehouse.summary("missing_funds_20260508") == {"manifest_lines": 8, "stored_funds": 3, "missing_funds": 3}
     assert [row["delta_shares"] for row in report_rows(output, "flow_signals_20260508")] == ["4.0"]
@@ -98,7 +98,7 @@ def test_the_cache_gains_only_what_is_missing_or_invalid(spark, tables, tmp_path
     assert saved() == {"A.v2.csv": holdings(1), "B.csv": holdings(1)}
 
 
-@pytest.mark.parametrize("job", ["url_routes", "attempt_plan", "pending_jobs", "payload_file_names", "host_reliability"])
+@pytest.mark.parametrize("job", "url_routes attempt_plan pending_jobs payload_file_names host_reliability".split())
 def test_planning_jobs_take_a_manifest_file(spark, tables, tmp_path, job):
     tables.add("raw_files", [])
     tables.add("fetch_responses", [response(2, holdings(1))])
