@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketwatch.llm.arrays import cut_out, merge_spans, total_length
 from basketwatch.llm.batches import BATCH_BYTES, unused_name, utf8, with_computed
 from basketwatch.llm.ragged import Words, byte_view, runs_of, split_words
-from basketwatch.llm.scratch import stored
+from basketwatch.llm.scratch import successive_tables
 from basketwatch.llm.suffix_automaton import SuffixAutomaton
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -92,10 +92,10 @@ def _search(documents: DataFrame, parts: Iterator[pa.Table], window: int, name:
         return with_computed(rows, utf8("text"), _Matcher(items, window), f"{column} {_FINDINGS}", BATCH_BYTES)
 
     searched = search(documents, next(parts), name)
-    more = unused_name(searched, name)
+    more, store = unused_name(searched, name), successive_tables(documents.sparkSession)
     for items in parts:
         # Storing each pass means that no task and no plan holds more than one automaton.
-        searched = search(stored(searched), items, more)
+        searched = search(store(searched), items, more)
         searched = searched.withColumn(name, _combined(F.col(name), F.col(more))).drop(more)
     return searched
 

@@ -7,7 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from basketwatch.session import materialize_columnar, temporary_folder
+from basketwatch.session import materialize_columnar, shared_folder, temporary_folder
+from basketwatch.sources.filesystem import Folder, StagingFolder
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -34,3 +35,17 @@ def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`stored` whose tables are removed at the end of the block."""
     with temporary_folder(spark) as folder:
         yield lambda rows: stored(rows, folder)
+
+
+def successive_tables(spark: SparkSession) -> Store:
+    """A function like :func:`stored` that removes each table once it has written the next."""
+    folders: list[StagingFolder] = []
+
+    def store(rows: DataFrame) -> DataFrame:
+        folders.append(StagingFolder(Folder(spark, shared_folder(spark))))
+        table = stored(rows, folders[-1].path)
+        if len(folders) > 1:
+            folders.pop(0).remove()
+        return table
+
+    return store
