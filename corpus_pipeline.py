@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from basketwatch.llm import bpe, decontamination, jaccard, language, pii
 from basketwatch.llm.batches import utf8
 from basketwatch.llm.inputs import BYTE_RANKS, read_table, vocabulary_path
-from basketwatch.llm.scratch import stored, temporary_tables
+from basketwatch.llm.scratch import successive_tables
 from basketwatch.operators.costly_rows import use_all_cores
 
 
@@ -57,12 +57,10 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each reads what the one before it wrote to the shared folder."""
-    *earlier, before_last, last = (stage for _, stage in STAGES)
-    docs = read_table(spark, sf_dir, "documents")
-    with temporary_tables(spark) as store:
-        for stage in earlier:
-            docs = store(stage(spark, docs, sf_dir))
-        docs = stored(before_last(spark, docs, sf_dir))
+    *earlier, last = (stage for _, stage in STAGES)
+    docs, store = read_table(spark, sf_dir, "documents"), successive_tables(spark)
+    for stage in earlier:
+        docs = store(stage(spark, docs, sf_dir))
     return last(spark, docs, sf_dir)
 
 
