@@ -109,8 +109,8 @@ def with_languages(documents: DataFrame, model: LanguageModel, min_closeness: fl
 
 def drop_rejected(documents: DataFrame, model: LanguageModel, min_closeness: float = MIN_CLOSENESS) -> DataFrame:
     """The rows that :func:`with_languages` does not reject, with their own columns unchanged."""
-    judged = with_languages(documents.select("text", F.struct("*").alias("row")), model, min_closeness)
-    return judged.where(~F.col("rejected")).select("row.*")
+    identified = with_languages(documents.select("text", F.struct("*").alias("row")), model, min_closeness)
+    return identified.where(~F.col("rejected")).select("row.*")
 
 
 def _sample(examples: DataFrame, size: int) -> DataFrame:

@@ -63,13 +63,13 @@ def without_repeats(documents: DataFrame, length: int = 100, bucket_bytes: int =
     stretch_windows = bucket_bytes // (4 * length)
     pieces = documents.select(_identity().alias("document"), F.lit(0).alias("start"), utf8("text").alias("content"))
     pieces = pieces.select("document.*", "start", "content")
-    anchor_bytes, verdicts = math.ceil(ANCHOR_SHARE * length), []
+    anchor_bytes, findings = math.ceil(ANCHOR_SHARE * length), []
     with temporary_tables(documents.sparkSession) as store:
-        while not verdicts or not pieces.isEmpty():
+        while not findings or not pieces.isEmpty():
             stretches = _stretches(pieces, length, stretch_windows)
-            verdicts.append(_judge(stretches, length, anchor_bytes, bucket_bytes, store))
-            pieces, anchor_bytes = verdicts[-1].where(F.col("content").isNotNull()), length
-        repeats = reduce(lambda one, other: one.union(other), verdicts).where(F.col("content").isNull())
+            findings.append(_search(stretches, length, anchor_bytes, bucket_bytes, store))
+            pieces, anchor_bytes = findings[-1].where(F.col("content").isNotNull()), length
+        repeats = reduce(lambda one, other: one.union(other), findings).where(F.col("content").isNull())
         runs = merge_spans(F.collect_list(F.struct("start", "end")))
         removals = stored(repeats.groupBy("doc_id", "version").agg(runs.alias("removed")))
 
@@ -100,7 +100,7 @@ def _stretches(pieces: DataFrame, length: int, windows: int) -> DataFrame:
     return stretches.withColumn("stretch", F.xxhash64(*_PLACE))
 
 
-def _judge(stretches: DataFrame, length: int, anchor_bytes: int, bucket_bytes: int, keep: Store) -> DataFrame:
+def _search(stretches: DataFrame, length: int, anchor_bytes: int, bucket_bytes: int, keep: Store) -> DataFrame:
     """One pass: the pieces that are repeats, without ``content``, and those that split owners hand on, with it."""
     spark = stretches.sparkSession
     with temporary_tables(spark) as store:
@@ -120,7 +120,7 @@ def _judge(stretches: DataFrame, length: int, anchor_bytes: int, bucket_bytes: i
         # A bucket is far more work than its size tells Spark, so the number of tasks is not left to it.
         tasks = max(total // TASK_BYTES, 3 * spark.sparkContext.defaultParallelism)
         buckets = dealt.repartition(tasks, "is_split", "bucket").groupBy("is_split", "bucket")
-        return keep(buckets.applyInArrow(lambda bucket: _judge_bucket(bucket, length), f"{_PIECE}, end int"))
+        return keep(buckets.applyInArrow(lambda bucket: _search_bucket(bucket, length), f"{_PIECE}, end int"))
 
 
 def _segments(stretches: DataFrame, length: int, anchor_bytes: int, store: Store) -> DataFrame:
@@ -165,7 +165,7 @@ def _cut_by_owner(stretches: pa.RecordBatch, length: int, anchor_bytes: int) ->
     return pa.record_batch(columns | {"size": (ends - starts).astype(np.int32), "owner": owners[~continues[:-1]]})
 
 
-def _judge_bucket(bucket: pa.Table, length: int) -> pa.Table:
+def _search_bucket(bucket: pa.Table, length: int) -> pa.Table:
     segments = bucket.sort_by([(name, "ascending") for name in _PLACE]).combine_chunks().to_batches()[0]
     data, bounds = byte_view(segments["content"])
     is_window = _windows(bounds, length)
