@@ -33,7 +33,7 @@ class KeyedTable:
     batch is written without reading anything, and putting it again changes nothing.
 
     A batch counts once its number is written, after its rows. Folded batches lose their numbers oldest first, and
-    their folders are emptied for reuse. A stop at any point leaves the table as it was before or after the write.
+    later batches take their folders. A stop at any point leaves the table as it was before or after the write.
     """
 
     def __init__(self, folder: Folder, schema: str, key: str, version: Sequence[str] = ()):
@@ -92,11 +92,8 @@ class KeyedTable:
         free.write_json(_NUMBER_FILE, number)
 
     def _retire(self, batches: dict[int, Folder]) -> None:
-        no_rows = self.folder.spark.createDataFrame([], self._batch_schema).limit(0)
-        nothing = no_rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         for batch in batches.values():
             batch.write_json(_NUMBER_FILE, None)
-            nothing.partitionBy(self.key).parquet(batch.path)
 
     def _scan(self, batches: dict[int, Folder]) -> DataFrame:
         return self.folder.spark.read.schema(self._batch_schema).parquet(*(batch.path for batch in batches.values()))
