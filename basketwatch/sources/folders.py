@@ -11,6 +11,7 @@ import sys
 from collections.abc import Callable, Iterable, Iterator
 from datetime import date
 from itertools import islice
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyarrow import fs
@@ -33,59 +34,65 @@ _ENTRIES_PER_BATCH = 10_000
 _BATCH_BYTES, _TASK_BYTES = 8 << 20, 128 << 20
 
 
-class FileTree:
-    """A folder as tasks reach it. It may be local or lie in HDFS, S3, Google Cloud Storage or Azure."""
+class FileTree(NamedTuple):
+    """A folder as tasks reach it. It may be local or lie in HDFS, S3, Google Cloud Storage or Azure.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.path, uri = Folder(spark, folder).qualified()
-        self._uri = re.sub("^s3[an]:", "s3:", uri)
-
-    def files(self, spark: SparkSession, top_names: str = "") -> DataFrame:
-        """The ``path``, relative ``name``, ``size`` and ``saved_at`` of every file, dealt out to tasks by size.
-
-        Only the folder's entries that match the pattern ``top_names`` are searched, each by a task, to any depth.
-        """
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield batch
-                yield from self._list(batch["name"].filter(batch["is_folder"]).to_pylist(), batch.schema, True)
-
-        def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from self._list([""], batch.schema, False)
+    It travels to the tasks, so it uses nothing else from this package.
+    """
 
-        cores = spark.sparkContext.defaultParallelism
-        root = spark.range(0, 1, 1, 1).select(F.lit(None).cast(f"struct<{_ENTRY}>").alias("entry")).select("entry.*")
-        entries = root.mapInArrow(top, _ENTRY).where(F.col("name").rlike(top_names)).repartition(cores, "name")
-        files = materialize_columnar(entries.mapInArrow(search, _ENTRY).where("NOT is_folder").drop("is_folder"))
-        tasks = max(cores, (files.select(F.sum("size")).first()[0] or 0) // _TASK_BYTES)
-        return files.withColumn("path", F.concat(F.lit(f"{self.path}/"), "name")).repartition(tasks, "name")
+    path: str
+    uri: str
 
     def opener(self) -> Callable[[str], pa.NativeFile]:
-        """A function with which a task opens the files by their names."""
-        system, root = fs.FileSystem.from_uri(self._uri)
+        """A function that opens the files by their names."""
+        system, root = fs.FileSystem.from_uri(self.uri)
         return lambda name: system.open_input_file(f"{root}/{name}")
 
-    def _list(self, folders: Iterable[str], schema: pa.Schema, recursive: bool) -> Iterator[pa.RecordBatch]:
-        system, root = fs.FileSystem.from_uri(self._uri)
-        entries = (
+    def entries(self, folders: Iterable[str], schema: pa.Schema, recursive: bool) -> Iterator[pa.RecordBatch]:
+        """What lies in some of the tree's folders."""
+        system, root = fs.FileSystem.from_uri(self.uri)
+        found = (
             {"name": name, "is_folder": not entry.is_file, "size": entry.size, "saved_at": entry.mtime}
             for folder in folders
             for entry in system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
             if not _BOOKKEEPING.search(name := entry.path.removeprefix(root).lstrip("/"))
         )
-        while batch := list(islice(entries, _ENTRIES_PER_BATCH)):
+        while batch := list(islice(found, _ENTRIES_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(batch, schema)
 
 
+def list_files(spark: SparkSession, folder: str, top_names: str = "") -> tuple[FileTree, DataFrame]:
+    """A folder, and the ``path``, relative ``name``, ``size`` and ``saved_at`` of its files, dealt out to tasks.
+
+    Only the folder's entries that match the pattern ``top_names`` are searched, each by a task, to any depth.
+    """
+    path, uri = Folder(spark, folder).qualified()
+    tree = FileTree(path, re.sub("^s3[an]:", "s3:", uri))
+
+    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from tree.entries([""], batch.schema, False)
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch
+            yield from tree.entries(batch["name"].filter(batch["is_folder"]).to_pylist(), batch.schema, True)
+
+    cores = spark.sparkContext.defaultParallelism
+    root = spark.range(0, 1, 1, 1).select(F.lit(None).cast(f"struct<{_ENTRY}>").alias("entry")).select("entry.*")
+    entries = root.mapInArrow(top, _ENTRY).where(F.col("name").rlike(top_names)).repartition(cores, "name")
+    files = materialize_columnar(entries.mapInArrow(search, _ENTRY).where("NOT is_folder").drop("is_folder"))
+    tasks = max(cores, (files.select(F.sum("size")).first()[0] or 0) // _TASK_BYTES)
+    return tree, files.withColumn("path", F.concat(F.lit(f"{path}/"), "name")).repartition(tasks, "name")
+
+
 def read_download_folder(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
     """Every file beneath ``folder``, at any depth and under any name, with the columns of the ``raw_files`` table.
 
     Without ``run_date`` a file belongs to the run named by the innermost ``YYYY-MM-DD`` folder above
     it, or else to the day it was saved.
     """
-    tree = FileTree(spark, folder)
+    tree, files = list_files(spark, folder)
 
     @F.arrow_udf("binary")
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -102,7 +109,7 @@ def read_download_folder(spark: SparkSession, folder: str, run_date: date | None
 
     # The content is a computed column, so filters on the others apply before any file is opened.
     dated_folder = F.regexp_extract("path", r"^.*/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
-    return tree.files(spark).select(
+    return files.select(
         "path",
         F.coalesce(F.lit(run_date), dated_folder, utc_date("saved_at")).alias("run_date"),
         read_files("name").alias("content"),
