@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.llm.batches import unused_name, utf8, with_computed
 from basketwatch.llm.ragged import as_lists, bounds_of
-from basketwatch.llm.scratch import Store, stored, temporary_tables
+from basketwatch.llm.scratch import Store, broadcast_if_small, stored, temporary_tables
 from basketwatch.llm.shingles import shingle_sets
 from basketwatch.llm.tiles import BLOCK_ROWS, all_links, spanning_links
 from basketwatch.operators.graphs import connected_components
@@ -63,7 +63,7 @@ def drop_near_duplicates(
     fates = linked.groupBy(F.col("source").alias(source)).agg(F.count_if("is_keeper").alias("kept"))
     fates = stored(fates.where(F.col("kept") != 1))
     keyed = documents.withColumn(source, _source())
-    kept, repeated = keyed.join(fates, source, "anti"), fates.where(F.col("kept") > 1)
+    kept, repeated = keyed.join(broadcast_if_small(fates), source, "anti"), fates.where(F.col("kept") > 1)
     if not repeated.isEmpty():
         kept = kept.union(keyed.join(repeated, source, "semi").dropDuplicates([source]))
     return kept.drop(source)

@@ -5,13 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketwatch.session import materialize_columnar, shared_folder, temporary_folder
 from basketwatch.sources.filesystem import Folder, StagingFolder
 
 FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# The most that is broadcast to spare the corpus a shuffle, and what a row with a few fixed fields takes of that.
+BROADCAST_BYTES, ROW_BYTES = 64 << 20, 128
+
 Store = Callable[[DataFrame], DataFrame]
 
 
@@ -30,6 +34,16 @@ def stored(rows: DataFrame, within: str | None = None) -> DataFrame:
         settings.set(FREE_SHUFFLES, before)
 
 
+def broadcast_if_small(table: DataFrame, more_bytes: Column | int = 0) -> DataFrame:
+    """Mark a stored ``table`` for broadcast if it is measured to be small, counting ``more_bytes`` for each row.
+
+    Spark's own threshold does not weigh what the other side of a join costs to shuffle, which here is every text.
+    A larger table is left to an ordinary join.
+    """
+    size = table.select(F.sum(F.lit(ROW_BYTES).cast("long") + more_bytes)).first()[0] or 0
+    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+
+
 @contextmanager
 def temporary_tables(spark: SparkSession) -> Iterator[Store]:
     """A function like :func:`stored` whose tables are removed at the end of the block."""

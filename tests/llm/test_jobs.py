@@ -15,6 +15,7 @@ from basketwatch.llm import (
     queries,
     queries_sql,
     repeats,
+    scratch,
     sharding,
     token_counts,
     warc,
@@ -22,6 +23,7 @@ from basketwatch.llm import (
 from basketwatch.llm.inputs import BYTE_RANKS, WORD_TOKENIZER, read_table, vocabulary_path
 from tests.comparing import assert_rows
 from tests.llm import corpora
+from tests.support import settings
 
 JOBS = cli.jobs([queries])
 
@@ -118,6 +120,13 @@ def test_job_matches_its_statement(spark, data_root, job, statement):
         assert_rows(result, expected.fetchall())
 
 
+def test_only_a_table_that_is_measured_small_is_broadcast(spark, capsys):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for row_bytes, is_broadcast in ((0, True), (scratch.BROADCAST_BYTES // 10, False)):
+            joined = spark.range(100).join(scratch.broadcast_if_small(spark.range(10), row_bytes), "id")
+            assert ("Broadcast" in plan_of(joined, capsys), joined.count()) == (is_broadcast, 10)
+
+
 def test_jobs_run_from_the_command_line(spark, odd_corpus, output):
     assert cli.main(["token_counts", "-i", odd_corpus, "--limit", "0", "--result", output], [queries]) == 0
     counts = spark.read.parquet(output)
