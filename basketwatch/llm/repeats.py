@@ -30,7 +30,7 @@ from basketwatch.llm.anchors import MAX_BYTES, anchor_runs
 from basketwatch.llm.arrays import cut_out, let, merge_spans
 from basketwatch.llm.batches import unused_name, utf8, with_computed
 from basketwatch.llm.ragged import as_lists, bounds_of, byte_view, from_byte_view, ranges, runs_of, slices
-from basketwatch.llm.scratch import Store, stored, temporary_tables
+from basketwatch.llm.scratch import Store, broadcast_if_small, stored, temporary_tables
 from basketwatch.llm.suffix_array import repeated_windows
 
 # The text in one suffix array, whose building takes about a hundred times as much memory, and in one task.
@@ -75,6 +75,7 @@ def without_repeats(documents: DataFrame, length: int = 100, bucket_bytes: int =
 
     key = unused_name(documents, "document")
     removals = removals.select(F.struct("doc_id", "version").alias(key), "removed")
+    removals = broadcast_if_small(removals, 32 * F.size("removed"))
     rows = documents.drop("removed").withColumn(key, _identity()).join(removals, key, "left").drop(key)
     rows = rows.withColumn("removed", F.coalesce("removed", F.array()))
     return rows.withColumn("kept", cut_out(utf8("text"), F.col("removed")))
