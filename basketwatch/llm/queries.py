@@ -87,8 +87,7 @@ def near_duplicates(spark: SparkSession, folder: str, shingle_words: int = 5, mi
 
 def token_round_trips(spark: SparkSession, folder: str, ranks: str = BYTE_RANKS) -> DataFrame:
     """Encode each document with byte-level BPE, decode the ids again, and give the digests of both."""
-    ranks = vocabulary_path(ranks)
-    return bpe.with_decoded(bpe.with_token_ids(read_documents(spark, folder), ranks), ranks).select(
+    return bpe.with_round_trip(read_documents(spark, folder), vocabulary_path(ranks)).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
