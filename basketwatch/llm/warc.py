@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketwatch.functions.text import first_match
 from basketwatch.llm.arrays import let
 from basketwatch.llm.batches import BATCH_BYTES, limit_batches, utf8
-from basketwatch.llm.scratch import Store, temporary_tables
+from basketwatch.llm.scratch import Store, broadcast_if_small, temporary_tables
 from basketwatch.sources.filesystem import Folder
 
 EXTENSION = ".warc.zst"
@@ -126,7 +126,8 @@ def _with_originals(captures: DataFrame, min_bytes: int, store: Store) -> DataFr
         .groupBy("sha1", "second_hash")
         .agg(F.max("page").alias("original"), F.count("*").alias("copies"))
     )
-    paired = captures.join(store(groups.where(F.col("copies") > 1)), ["sha1", "second_hash"], "left")
+    originals = broadcast_if_small(store(groups.where(F.col("copies") > 1)), 128 + F.octet_length("original.url"))
+    paired = captures.join(originals, ["sha1", "second_hash"], "left")
     return paired.withColumn("original", F.when(~F.col("original.id").eqNullSafe(F.col("page.id")), F.col("original")))
 
 
