@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from basketwatch.llm.arrays import cut_out, merge_spans, total_length
 from basketwatch.llm.batches import BATCH_BYTES, unused_name, utf8, with_computed
 from basketwatch.llm.ragged import Words, byte_view, runs_of, split_words
-from basketwatch.llm.scratch import successive_tables
+from basketwatch.llm.scratch import stored, successive_tables
 from basketwatch.llm.suffix_automaton import SuffixAutomaton
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
@@ -66,14 +66,22 @@ def decontaminate(
 ) -> DataFrame:
     """Cut the matches out of ``text``, and drop the documents of whose words they cover more than ``max_coverage``.
 
-    Clean, empty and null texts and all other columns stay as they are.
+    A cut brings the words on its two sides together. The cut texts are therefore searched again, and one that has a
+    new match is dropped too, so that no text in the result has any. Clean, empty and null texts and all other
+    columns stay as they are, and repeated rows share one fate. Only the cut texts are stored, at the price of a
+    second pass over the documents.
     """
     name = unused_name(documents, "found")
-    found, text = F.col(name), F.col("text")
-    searched = _search(documents, _parts(benchmark, automaton_bytes), window, name)
-    cleaned = F.when(F.size(found.bytes) > 0, cut_out(utf8(text), found.bytes).cast("string")).otherwise(text)
-    kept = searched.where(total_length(found.words) <= max_coverage * found.n_words)
-    return kept.withColumn("text", cleaned).drop(name)
+    found = F.col(name)
+    is_clean = F.size(found.words) == 0
+
+    def search(rows: DataFrame) -> DataFrame:
+        return _search(rows, _parts(benchmark, automaton_bytes), window, name)
+
+    searched = search(documents)
+    to_cut = searched.where(~is_clean & (total_length(found.words) <= max_coverage * found.n_words))
+    cut = stored(to_cut.withColumn("text", cut_out(utf8("text"), found.bytes).cast("string")).drop(name))
+    return searched.union(search(cut)).where(is_clean).drop(name)
 
 
 def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:

@@ -37,6 +37,24 @@ def test_spans_are_cut_and_mostly_leaked_documents_go(spark):
     assert_rows(found.select("doc_id", "longest_match", "item_ids"), [(0, 14, []), (1, 14, [])])
 
 
+def test_a_passage_that_a_cut_would_put_together_does_not_stay(spark):
+    inner, outer, rest = prose("inner", 12), prose("outer", 10).split(), prose(3, 40, "bb")
+    texts = [" ".join([*outer[:5], inner, *outer[5:], rest]), f"{rest} {inner}"]
+    benchmark = corpora.from_rows(spark, [(1, inner), (2, " ".join(outer))], "benchmark")
+    assert_rows(decontamination.decontaminate(corpora.frame(spark, texts), benchmark), [(1, f"{rest} ")])
+
+
+def test_no_match_is_left_whether_by_one_automaton_or_several(spark):
+    chance = random.Random(0)
+    items = [(at, " ".join(chance.choices("abcd", k=chance.randint(3, 8)))) for at in range(8)]
+    texts = [" ".join(chance.choices("abcd", k=30)) for _ in range(300)]
+    documents, benchmark = corpora.frame(spark, texts), corpora.from_rows(spark, items, "benchmark")
+    kept = [tuple(row) for row in decontamination.decontaminate(documents, benchmark, 4).collect()]
+    assert any(text != texts[at] for at, text in kept)
+    assert not any(n_hit for _, _, n_hit, _ in brute_force.contamination(kept, items, 4))
+    assert_rows(decontamination.decontaminate(documents, benchmark, 4, automaton_bytes=50), kept)
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     kept = decontamination.decontaminate(corpora.frame(spark, ["a b"]), corpora.from_rows(spark, [], "benchmark"))
     assert_rows(kept, [(0, "a b")])
