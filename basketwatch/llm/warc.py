@@ -10,6 +10,7 @@ from __future__ import annotations
 import struct
 from collections.abc import Iterator
 from datetime import UTC, datetime
+from functools import partial
 
 import pyarrow as pa
 import zstandard
@@ -20,6 +21,7 @@ from basketwatch.functions.text import first_match
 from basketwatch.llm.arrays import let
 from basketwatch.llm.batches import BATCH_BYTES, limit_batches, utf8
 from basketwatch.llm.scratch import Store, broadcast_if_small, temporary_tables
+from basketwatch.session import MAX_CONCURRENT_ACTIONS, run_together
 from basketwatch.sources.filesystem import Folder
 
 EXTENSION = ".warc.zst"
@@ -31,6 +33,9 @@ _READ_BYTES = 4 << 10
 # Spark's text writer ends each row with a separator. This one is an empty skippable frame, which readers ignore.
 _EMPTY_FRAME = struct.pack(_FRAME_HEADER, 0x184D2A50, 0).decode("ascii")
 
+# An archive reaches that writer as this many rows, so that a task never holds much of it.
+_PIECES_PER_ARCHIVE = 32
+
 IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 NO_URL = "about:invalid"
 NO_DATE = datetime(1970, 1, 1, tzinfo=UTC)
@@ -47,8 +52,9 @@ def write_archives(
     dictionary_bytes: int = 110 << 10,
     sample_records: int = 1000,
     level: int = 3,
+    archive_bytes: int = 32 << 20,
 ) -> None:
-    """Archive each row of ``pages`` (``page_id``, ``url``, ``html``) in a new ``folder``, one file per task.
+    """Archive each row of ``pages`` (``page_id``, ``url``, ``html``) in a new ``folder``.
 
     Of pages with equal payloads of at least ``min_revisit_bytes``, the one with the greatest id is a response
     record, and the others are revisit records that refer to it. Rows that tie for that id are all responses, and
@@ -56,7 +62,8 @@ def write_archives(
     columns are ignored, and no pages give no records.
 
     The dictionary is trained on at most ``sample_records`` records. Spark's own writer commits the files, so they
-    may lie on any of its file systems, and a task that runs twice leaves one copy.
+    may lie on any of its file systems, and a task that runs twice leaves one copy. A task begins a new file after
+    about ``archive_bytes``, which bounds what a reader holds however the pages are partitioned.
     """
     spark = pages.sparkSession
     limit_batches(spark)
@@ -64,25 +71,24 @@ def write_archives(
     dictionary = _train_dictionary(captures, dictionary_bytes, sample_records)
     with temporary_tables(spark) as store:
         records = _with_originals(captures, min_revisit_bytes, store).select(_record(F.col("original")))
-        frames = records.mapInArrow(lambda batches: _compress(batches, dictionary, level), "frames binary")
-        writer = frames.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", 0)
+        pieces = records.mapInArrow(lambda rows: _compress(rows, dictionary, level, archive_bytes), "frames binary")
+        writer = pieces.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", _PIECES_PER_ARCHIVE)
         writer.text(folder, compression="none", lineSep=_EMPTY_FRAME)
-    written = Folder(spark, folder)
-    for name in written.names():
-        if name.endswith(".txt"):
-            written.rename(name, name.removesuffix(".txt") + EXTENSION)
+    _name_as_archives(Folder(spark, folder))
 
 
 def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     """One row per record of the archives in ``folder``. A damaged file fails the job.
 
     The columns are ``page_id``, ``url``, ``record_type``, ``refers_to`` (the page that a revisit repeats),
-    ``payload`` (null for a revisit), ``payload_bytes``, ``payload_digest`` (base32 SHA-1) and ``archive``. A
-    response's size and digest are computed from what was read; a revisit's are those that it declares.
+    ``payload`` (null for a revisit), ``payload_bytes`` and ``payload_digest`` (base32 SHA-1). A response's size and
+    digest are computed from what was read; a revisit's are those that it declares. ``archive``, ``offset`` and
+    ``frame_bytes`` are an index: that range of that file, with the file's dictionary, gives the record.
     """
     limit_batches(spark)
     files = spark.read.format("binaryFile").option("pathGlobFilter", f"*{EXTENSION}").load(folder)
-    records = files.select("path", "content").mapInArrow(_decompress, "archive string, head string, payload binary")
+    columns = "archive string, offset long, frame_bytes long, head string, payload binary"
+    records = files.select("path", "content").mapInArrow(_decompress, columns)
 
     def field(name: str) -> Column:
         return first_match("head", rf"\r\n{name}: ([^\r]*)")
@@ -99,9 +105,22 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
         F.when(is_revisit, declared_bytes).otherwise(F.length("payload")).alias("payload_bytes"),
         F.when(is_revisit, declared_digest).otherwise(_base32(F.sha1("payload"))).alias("payload_digest"),
         "archive",
+        "offset",
+        "frame_bytes",
     )
 
 
+def _name_as_archives(folder: Folder) -> None:
+    """Replace the extension that Spark's text writer gave its files."""
+
+    def rename(names: list[str]) -> None:
+        for name in names:
+            folder.rename(name, name.removesuffix(".txt") + EXTENSION)
+
+    written, step = [name for name in folder.names() if name.endswith(".txt")], MAX_CONCURRENT_ACTIONS
+    run_together(folder.spark, *(partial(rename, written[first::step]) for first in range(step)))
+
+
 def _captures(pages: DataFrame, date: str) -> DataFrame:
     # A line break in a URL would end its header field.
     url = F.coalesce("url", F.lit(NO_URL))
@@ -189,14 +208,27 @@ def _train_dictionary(captures: DataFrame, size: int, sample_records: int) -> by
     return zstandard.train_dictionary(size, samples * (1 + 10 // len(samples)), k=200, d=8).as_bytes()
 
 
-def _compress(batches: Iterator[pa.RecordBatch], dictionary: bytes, level: int) -> Iterator[pa.RecordBatch]:
-    """One task's archive, in pieces that follow its batches of records."""
+def _compress(
+    batches: Iterator[pa.RecordBatch], dictionary: bytes, level: int, archive_bytes: int
+) -> Iterator[pa.RecordBatch]:
+    """One task's archives in pieces, a row each. The first piece of every archive opens with the dictionary."""
     compressor = zstandard.ZstdCompressor(level, _loaded(dictionary), write_checksum=True)
     opening = struct.pack(_FRAME_HEADER, DICTIONARY_MAGIC, len(dictionary)) + dictionary if dictionary else b""
-    for batch in batches:
-        frames = map(compressor.compress, batch["record"].to_pylist())
-        yield pa.record_batch({"frames": [b"".join([opening, *frames])]})
-        opening = b""
+    frames = (compressor.compress(record) for batch in batches for record in batch["record"].to_pylist())
+    for number, piece in enumerate(_joined(frames, archive_bytes // _PIECES_PER_ARCHIVE)):
+        yield pa.record_batch({"frames": [piece if number % _PIECES_PER_ARCHIVE else opening + piece]})
+
+
+def _joined(frames: Iterator[bytes], least_bytes: int) -> Iterator[bytes]:
+    """Successive frames, joined until they are ``least_bytes`` long or none is left."""
+    piece = bytearray()
+    for frame in frames:
+        piece += frame
+        if len(piece) >= least_bytes:
+            yield bytes(piece)
+            piece.clear()
+    if piece:
+        yield bytes(piece)
 
 
 def _loaded(dictionary: bytes) -> zstandard.ZstdCompressionDict | None:
@@ -207,8 +239,9 @@ def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     rows, size = [], 0
     for batch in batches:
         for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for head, payload in _records_in(content.as_buffer(), path):
-                rows.append({"archive": path, "head": head.decode(errors="replace"), "payload": payload})
+            for start, end, head, payload in _records_in(content.as_buffer(), path):
+                place = {"archive": path, "offset": start, "frame_bytes": end - start}
+                rows.append(place | {"head": head.decode(errors="replace"), "payload": payload})
                 size += len(head) + len(payload)
                 if size >= BATCH_BYTES:
                     yield pa.RecordBatch.from_pylist(rows)
@@ -217,15 +250,15 @@ def _decompress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows)
 
 
-def _records_in(archive: pa.Buffer, path: str) -> Iterator[tuple[bytes, bytes]]:
-    """The WARC and HTTP header lines, and the payload, of each record."""
+def _records_in(archive: pa.Buffer, path: str) -> Iterator[tuple[int, int, bytes, bytes]]:
+    """The start and end of each record's frame, its WARC and HTTP header lines, and its payload."""
     content, dictionary = memoryview(archive), b""
     magic, size = struct.unpack_from(_FRAME_HEADER, content)
     if magic == DICTIONARY_MAGIC:
         dictionary = bytes(content[struct.calcsize(_FRAME_HEADER) :][:size])
     decompressor, at = zstandard.ZstdDecompressor(_loaded(dictionary)), 0
     while at < len(content):
-        frame, parts = decompressor.decompressobj(), []
+        frame, parts, start = decompressor.decompressobj(), [], at
         while not frame.eof:
             if not (chunk := content[at : at + _READ_BYTES]):
                 raise ValueError(f"{path} ends inside a record.")
@@ -233,4 +266,4 @@ def _records_in(archive: pa.Buffer, path: str) -> Iterator[tuple[bytes, bytes]]:
             at += len(chunk) - len(frame.unused_data)
         if record := b"".join(parts):
             warc_head, http_head, payload = record[: -len(_BLANK_LINE)].split(_BLANK_LINE, 2)
-            yield warc_head + b"\r\n" + http_head, payload
+            yield start, at, warc_head + b"\r\n" + http_head, payload

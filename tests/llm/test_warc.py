@@ -14,12 +14,16 @@ TEMPLATE = f"<html><nav>{corpora.prose('menu', 150)}</nav><p>{{}}</p></html>"
 PAGES = [(at, f"https://site.example/{at}", TEMPLATE.format(corpora.prose(at % 190, 20))) for at in range(200)]
 
 
-def frames_of(path):
-    """An archive's dictionary and its records, read frame by frame with nothing but the compression library."""
-    content = path.read_bytes()
+def opened(content):
+    """An archive's dictionary, and what follows it."""
     magic, size = struct.unpack_from("<II", content)
     assert magic == 0x184D2A5D
-    dictionary, rest, records = zstandard.ZstdCompressionDict(content[8 : 8 + size]), content[8 + size :], []
+    return zstandard.ZstdCompressionDict(content[8 : 8 + size]), content[8 + size :]
+
+
+def frames_of(path):
+    """An archive's records, read frame by frame with nothing but the compression library."""
+    (dictionary, rest), records = opened(path.read_bytes()), []
     while rest:
         frame = zstandard.ZstdDecompressor(dictionary).decompressobj()
         if record := frame.decompress(rest):
@@ -58,6 +62,19 @@ def test_files_are_a_dictionary_and_one_frame_per_record(spark, output):
     assert archive.stat().st_size < 0.75 * sum(len(zstandard.compress(record)) for record in records)
 
 
+def test_one_large_task_writes_small_archives_whose_records_can_be_read_alone(spark, output):
+    warc.write_archives(corpora.from_rows(spark, PAGES, "pages").coalesce(1), output, archive_bytes=8 << 10)
+    archives = {path.name: path.read_bytes() for path in Path(output).glob("*.warc.zst")}
+    assert len(archives) > 1 and all(len(opened(content)[1]) < 24 << 10 for content in archives.values())
+    index = warc.read_archives(spark, output).collect()
+    assert sorted(row.page_id for row in index) == list(range(200))
+    for row in index:
+        content = archives[Path(row.archive).name]
+        frame = content[row.offset : row.offset + row.frame_bytes]
+        record = zstandard.ZstdDecompressor(opened(content)[0]).decompress(frame, allow_extra_data=False)
+        assert fields_of(record)["Page-ID"] == str(row.page_id)
+
+
 def test_payloads_come_back_whole_and_small_ones_need_not_be_revisits(spark, output):
     warc.write_archives(corpora.from_rows(spark, corpora.ODD_PAGES, "pages"), output, min_revisit_bytes=12)
     records = warc.read_archives(spark, output)
