@@ -66,6 +66,12 @@ def _is_ip_address(found: Column) -> Column:
     return F.forall(F.split(found, r"\."), lambda part: F.coalesce(part.try_cast("int") <= 255, F.lit(False)))
 
 
+def _is_ipv6_address(found: Column) -> Column:
+    """Eight groups, or fewer around one ``::``."""
+    groups, gaps = F.regexp_count(found, F.lit("[^:]+")), F.regexp_count(found, F.lit("::"))
+    return gaps == F.when(groups == 8, 0).otherwise(1)
+
+
 def _is_card_number(found: Column) -> Column:
     return let(_digits(found), lambda digits: F.length(digits).between(14, 19) & passes_luhn(digits))
 
@@ -83,6 +89,12 @@ def _is_social_security_number(found: Column) -> Column:
     return ~found.rlike("^(000|666|9)|-00-|-0000$")
 
 
+_ADDRESS_CUES = ("address", "client", "host", "ip", "server")
+_CARD_CUES = ("amex", "card", "credit", "debit", "mastercard", "visa")
+
+# The digits of a payment card in the groups in which they are printed: 4-4-4-4 or 4-6-5.
+_PRINTED_CARD = r"[2-6][0-9]{3}(?:(?:[ -]?[0-9]{4}){3}|[ -]?[0-9]{6}[ -]?[0-9]{5})"
+
 # These score so high that no context takes them below MIN_SCORE. Their look-behinds and possessive repeats
 # change no match; they keep the search linear, and off the stack, in very long runs of letters or digits.
 CERTAIN_RECOGNIZERS = (
@@ -93,12 +105,8 @@ CERTAIN_RECOGNIZERS = (
         ("contact", "e-mail", "email", "mail", "write"),
         needs_digit=False,
     ),
-    Recognizer(
-        "ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 70, ("address", "client", "host", "ip", "server"), _is_ip_address
-    ),
-    Recognizer(
-        "card", r"[0-9](?:[ -]?[0-9])++", 80, ("amex", "card", "credit", "debit", "mastercard", "visa"), _is_card_number
-    ),
+    Recognizer("ip", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}", 70, _ADDRESS_CUES, _is_ip_address),
+    Recognizer("card", r"[0-9](?:[ -]?[0-9])++", 80, _CARD_CUES, _is_card_number),
     Recognizer("phone", r"\+[0-9][ ().0-9-]+[0-9]", 70, ("call", "fax", "mobile", "phone", "tel"), _is_phone_number),
 )
 RECOGNIZERS = (
@@ -123,6 +131,21 @@ RECOGNIZERS = (
         30,
         ("call", "fax", "phone", "tel", "telephone"),
     ),
+    # A card's primary account number next to other digits, such as its expiry, with which it fails as a "card".
+    Recognizer(
+        "pan",
+        rf"(?=[2-6])(?<![0-9])(?:{_PRINTED_CARD}(?=[ -][0-9])|(?<=[0-9][ -]){_PRINTED_CARD}(?![0-9]))",
+        30,
+        _CARD_CUES,
+        _is_card_number,
+    ),
+    Recognizer(
+        "ipv6",
+        r"(?<![\w:])\p{XDigit}{1,4}+(?:::?\p{XDigit}{1,4}+){2,7}+(?![:.]?\w)",
+        70,
+        _ADDRESS_CUES,
+        _is_ipv6_address,
+    ),
 )
 
 
