@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwatch.llm import bpe, decontamination, jaccard, language, pii, repeats, sharding, warc
+from basketwatch.llm import bpe, decontamination, fingerprints, jaccard, language, pii, repeats, sharding, warc
 from basketwatch.llm.batches import utf8
 from basketwatch.llm.inputs import BYTE_RANKS, WORD_TOKENIZER, read_documents, read_table, vocabulary_path
 from basketwatch.llm.token_counts import with_token_counts
@@ -80,6 +80,12 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
+def text_fingerprints(spark: SparkSession, folder: str, kmer_words: int = 5, slots: int = 64) -> DataFrame:
+    """Give each document an Order MinHash signature, which changes the more the more its text is edited."""
+    signed = fingerprints.with_fingerprints(read_documents(spark, folder), kmer_words=kmer_words, slots=slots)
+    return signed.select("doc_id", fingerprints.as_hex("fingerprint").alias("fingerprint"))
+
+
 def near_duplicates(spark: SparkSession, folder: str, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
     """Group the documents that share most of their word shingles, and count each one's links."""
     return jaccard.near_duplicate_groups(read_documents(spark, folder), shingle_words, min_percent)
