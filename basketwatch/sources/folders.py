@@ -16,7 +16,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwatch.functions.dates import utc_date
@@ -66,8 +66,7 @@ def list_files(spark: SparkSession, folder: str, top_names: str = "") -> tuple[F
 
     Only the folder's entries that match the pattern ``top_names`` are searched, each by a task, to any depth.
     """
-    path, uri = Folder(spark, folder).qualified()
-    tree = FileTree(path, re.sub("^s3[an]:", "s3:", uri))
+    tree = _tree(spark, folder)
 
     def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -83,7 +82,7 @@ def list_files(spark: SparkSession, folder: str, top_names: str = "") -> tuple[F
     entries = root.mapInArrow(top, _ENTRY).where(F.col("name").rlike(top_names)).repartition(cores, "name")
     files = materialize_columnar(entries.mapInArrow(search, _ENTRY).where("NOT is_folder").drop("is_folder"))
     tasks = max(cores, (files.select(F.sum("size")).first()[0] or 0) // _TASK_BYTES)
-    return tree, files.withColumn("path", F.concat(F.lit(f"{path}/"), "name")).repartition(tasks, "name")
+    return tree, files.withColumn("path", F.concat(F.lit(f"{tree.path}/"), "name")).repartition(tasks, "name")
 
 
 def read_download_folder(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
@@ -93,6 +92,34 @@ def read_download_folder(spark: SparkSession, folder: str, run_date: date | None
     it, or else to the day it was saved.
     """
     tree, files = list_files(spark, folder)
+    # The content is a computed column, so filters on the others apply before any file is opened.
+    dated_folder = F.regexp_extract("path", r"^.*/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
+    return files.select(
+        "path",
+        F.coalesce(F.lit(run_date), dated_folder, utc_date("saved_at")).alias("run_date"),
+        _content(tree, "name").alias("content"),
+        "saved_at",
+    )
+
+
+def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
+    """A hand-kept text manifest with the columns of the ``manifest_lines`` table; ids are line numbers."""
+    manifest = Folder(spark, path)
+    if not manifest.is_file():
+        raise FileNotFoundError(f"There is no file {path}.")
+    folder, _, name = manifest.qualified()[0].rpartition("/")
+    file = spark.range(0, 1, 1, 1).select(_content(_tree(spark, f"{folder}/."), F.lit(name)).alias("content"))
+    numbered = file.select(F.posexplode(split_lines(decode_text("content"))).alias("position", "line"))
+    return numbered.select((F.col("position") + 1).cast("bigint").alias("job_id"), "line")
+
+
+def _tree(spark: SparkSession, folder: str) -> FileTree:
+    path, uri = Folder(spark, folder).qualified()
+    return FileTree(path, re.sub("^s3[an]:", "s3:", uri))
+
+
+def _content(tree: FileTree, name: Column | str) -> Column:
+    """The bytes of the tree's file of that ``name``."""
 
     @F.arrow_udf("binary")
     def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -107,18 +134,4 @@ def read_download_folder(spark: SparkSession, folder: str, run_date: date | None
                     yield pa.array(contents, pa.binary())
                     contents, size = [], 0
 
-    # The content is a computed column, so filters on the others apply before any file is opened.
-    dated_folder = F.regexp_extract("path", r"^.*/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
-    return files.select(
-        "path",
-        F.coalesce(F.lit(run_date), dated_folder, utc_date("saved_at")).alias("run_date"),
-        read_files("name").alias("content"),
-        "saved_at",
-    )
-
-
-def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
-    """A hand-kept text manifest with the columns of the ``manifest_lines`` table; ids are line numbers."""
-    lines = split_lines(decode_text("content"))
-    numbered = spark.read.format("binaryFile").load(path).select(F.posexplode(lines).alias("position", "line"))
-    return numbered.select((F.col("position") + 1).cast("bigint").alias("job_id"), "line")
+    return read_files(name)
