@@ -9,11 +9,8 @@ Token ids are kept as training loaders read them: little-endian unsigned 32-bit
 from __future__ import annotations
 
 import base64
-import struct
 from collections.abc import Callable, Mapping
 from functools import lru_cache
-from heapq import heapify, heappop, heappush
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,6 +22,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.llm.batches import BATCH_BYTES, utf8, with_computed
 from basketwatch.llm.chunks import Memo, split_chunks
+from basketwatch.llm.merging import Merger
 from basketwatch.llm.perfect_hash import PerfectHash
 from basketwatch.llm.ragged import byte_view, from_byte_view
 
@@ -88,7 +86,7 @@ def _decoding(ranks_file: str) -> Callable[[pa.Array], list]:
     return decode
 
 
-def _join_groups(values: pa.Array, indices: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def _join_groups(values: pa.Array, indices: np.ndarray | pa.Array, bounds: np.ndarray) -> pa.Array:
     """The indexed ``values``, joined within each group of indices."""
     taken = values.take(indices)
     if taken.null_count:
@@ -113,10 +111,8 @@ class Encoder:
     """The two tiers over one vocabulary."""
 
     def __init__(self, ranks: Mapping[bytes, int]):
-        if any(bytes([byte]) not in ranks for byte in range(256)):
-            raise ValueError("A byte-level vocabulary has a token for every byte.")
         tokens = list(ranks)
-        self._ranks, self._hash = ranks, PerfectHash(tokens)
+        self._merger, self._hash = Merger(ranks), PerfectHash(tokens)
         by_slot = np.argsort(self._hash.slots(tokens))
         self._slot_tokens = pa.array(tokens, pa.large_binary()).take(by_slot)
         self._slot_ids = np.array(list(ranks.values()), TOKEN_ID)[by_slot]
@@ -124,43 +120,18 @@ class Encoder:
     def encode_chunks(self, chunks: list[bytes]) -> list[bytes]:
         """The packed ids of each chunk of text."""
         split = regex.compile(SPLIT_PATTERN).findall
-        by_chunk = [split(chunk.decode(errors="replace")) for chunk in chunks]
-        distinct = list(set(chain.from_iterable(by_chunk)))
-        ids = dict(zip(distinct, self._encode_pre_tokens([word.encode() for word in distinct])))
-        return [b"".join([ids[word] for word in words]) for words in by_chunk]
-
-    def _encode_pre_tokens(self, words: list[bytes]) -> list[bytes]:
-        slots = self._hash.slots(words)
-        encoded = self._slot_ids[slots].view("V4").tolist()
-        is_missed = pc.not_equal(self._slot_tokens.take(slots), pa.array(words, pa.large_binary()))
-        for at in np.flatnonzero(is_missed).tolist():
-            ids = merge_bytes(words[at], self._ranks)
-            encoded[at] = struct.pack(f"<{len(ids)}I", *ids)
-        return encoded
-
-
-def merge_bytes(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
-    """Join neighbouring parts of ``word``, lowest rank first and leftmost on ties, while they make a token.
-
-    A part is named by its first byte, and ``after`` and ``before`` link it to its neighbours. The heap holds the
-    rank, start and end of pairs; one that an earlier merge has broken up is skipped when its turn comes.
-    """
-    size, rank_of = len(word), ranks.get
-    after, before = list(range(1, size + 1)), list(range(-1, size))
-    heap = [(rank, at, at + 2) for at in range(size - 1) if (rank := rank_of(word[at : at + 2])) is not None]
-    heapify(heap)
-    while heap:
-        _, start, end = heappop(heap)
-        middle = after[start]
-        if middle >= end or after[middle] != end:
-            continue
-        after[start], after[middle], before[end] = end, size, start
-        if start and (rank := rank_of(word[before[start] : end])) is not None:
-            heappush(heap, (rank, before[start], end))
-        if end < size and (rank := rank_of(word[start : after[end]])) is not None:
-            heappush(heap, (rank, start, after[end]))
-    ids, start = [], 0
-    while start < size:
-        ids.append(ranks[word[start : after[start]]])
-        start = after[start]
-    return ids
+        by_chunk = [tuple(split(chunk.decode(errors="replace"))) for chunk in chunks]
+        lists = pa.array(by_chunk, pa.large_list(pa.large_binary()))
+        words = lists.flatten().dictionary_encode()
+        ids = _join_groups(self._encode_pre_tokens(words.dictionary), words.indices, lists.offsets.to_numpy())
+        return ids.to_numpy(zero_copy_only=False).tolist()
+
+    def _encode_pre_tokens(self, words: pa.Array) -> pa.Array:
+        slots = self._hash.slots(words.to_numpy(zero_copy_only=False))
+        is_missed = pc.not_equal(self._slot_tokens.take(slots), words)
+        whole = _packed(self._slot_ids[slots], np.arange(len(words) + 1))
+        return pc.replace_with_mask(whole, is_missed, _packed(*self._merger.merge(words.filter(is_missed))))
+
+
+def _packed(ids: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return from_byte_view(ids.astype(TOKEN_ID).tobytes(), bounds * TOKEN_ID.itemsize)
