@@ -71,6 +71,8 @@ def decontaminate(
     columns stay as they are, and repeated rows share one fate. Only the cut texts are stored, at the price of a
     second pass over the documents.
     """
+    if not 0 <= max_coverage <= 1:
+        raise ValueError("max_coverage is a share of a document's words, from 0 to 1.")
     name = unused_name(documents, "found")
     found = F.col(name)
     is_clean = F.size(found.words) == 0
@@ -95,6 +97,8 @@ def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
 
 def _search(documents: DataFrame, parts: Iterator[pa.Table], window: int, name: str) -> DataFrame:
     """Add the column ``name`` with the findings of all parts."""
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
 
     def search(rows: DataFrame, items: pa.Table, column: str) -> DataFrame:
         return with_computed(rows, utf8("text"), _Matcher(items, window), f"{column} {_FINDINGS}", BATCH_BYTES)

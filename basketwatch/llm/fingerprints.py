@@ -37,6 +37,8 @@ def with_fingerprints(
     A text of fewer than ``kmer_words`` words is one k-mer, and null is the text without words. Equal texts have
     equal signatures. Every row stays, repeated or not, and nothing is shuffled.
     """
+    if min(kmer_words, tuple_size, slots) < 1:
+        raise ValueError("kmer_words, tuple_size and slots must be at least 1.")
     words = F.transform(F.regexp_extract_all(or_empty(text), F.lit(WORD), 0), lambda word: F.xxhash64(word))
     kmers = let(words, lambda words: _kmer_hashes(words, kmer_words))
     return documents.withColumn(name, let(kmers, lambda kmers: _signature(kmers, tuple_size, slots)))

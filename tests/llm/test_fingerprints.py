@@ -73,3 +73,9 @@ def test_a_long_repetitive_text_is_read_to_its_end(spark):
     rows = with_fingerprints(corpora.frame(spark, [start, start + prose(1, 100_000)])).select(as_hex("fingerprint"))
     first, second = (row[0] for row in rows.collect())
     assert first != second and len(bytes.fromhex(first)) == 256
+
+
+@pytest.mark.parametrize("size", ["kmer_words", "tuple_size", "slots"])
+def test_impossible_sizes_are_refused(spark, size):
+    with pytest.raises(ValueError, match=size):
+        with_fingerprints(corpora.frame(spark, ["a b"]), **{size: 0})
