@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from basketwatch.functions.text import or_empty
 from basketwatch.llm.batches import limit_batches, with_computed
 from basketwatch.llm.ragged import bounds_of, byte_view, slices
+from basketwatch.llm.scratch import Store, broadcast_if_small, temporary_tables
 from basketwatch.operators.skew import top_per_group
 
 UNDETERMINED = "und"
@@ -44,11 +45,18 @@ MIN_CLOSENESS = 0.5
 # How far chance can lower the cosine of a text in each band. It shrinks with the root of the text's length.
 CHANCE_BY_BAND = 0.5 / np.sqrt(2.0 ** (np.arange(LENGTH_BANDS) - 1))
 
+# A text is signed by some of its passages. One that signs over this share of a language's band marks near copies.
+SIGNATURE_SLOTS, PASSAGE_LETTERS = 16, 16
+COPIED_SHARE = 0.01
+
 # The vectors of a slice are one dense matrix, which should fit in a processor's cache.
 SLICE_BYTES, SLICE_ROWS = 128 << 10, 32
 
 _SPACE = ord(" ")
 _LETTERS_ONLY = bytes(byte if byte >= 0x80 or chr(byte).isalpha() else _SPACE for byte in range(256))
+_LEAD_BYTES = bytes(range(0xC0, 0x100))
+_SLOTS = np.arange(SIGNATURE_SLOTS)
+_PERMUTATIONS = np.array([[pow(0x9E3779B1, slot + 1, 1 << 32)] for slot in range(SIGNATURE_SLOTS)], np.uint32)
 
 
 @dataclass(frozen=True)
@@ -143,33 +151,74 @@ def _inverse_document_frequencies(examples: DataFrame) -> np.ndarray:
 
 
 def _usual_cosines(examples: DataFrame, model: LanguageModel) -> np.ndarray:
-    """The mean cosine of the rightly identified examples. A band without any has that of the next shorter one."""
+    """The mean cosine of the rightly identified examples. A band without any has that of the next shorter one.
+
+    A large group of near copies draws a centroid to itself and scores about 1. It weighs as about one text, so that
+    it does not raise what is expected of the others.
+    """
     names = np.array([*model.languages, UNDETERMINED], object)
 
-    def measure(texts: pa.Array) -> tuple[np.ndarray, ...]:
+    def measure(texts: pa.Array) -> tuple:
         nearest, cosines, bands = _nearest(texts, model)
-        return names[nearest], cosines, bands
+        data, sizes = _lower_case_words(texts)
+        signatures = [_signature(words.tobytes()) for words in np.split(data, bounds_of(sizes)[1:-1])]
+        return names[nearest], cosines, bands, signatures
 
-    columns = "nearest string, cosine double, band int"
+    columns = "nearest string, cosine double, band int, signature array<bigint>"
     measured = with_computed(examples, F.col("text"), measure, columns, SLICE_BYTES, SLICE_ROWS)
-    means = measured.where("nearest = lang").groupBy("lang", "band").agg(F.round(F.avg("cosine"), 6))
+    with temporary_tables(examples.sparkSession) as store:
+        measured = store(measured.where("nearest = lang").drop("text", "nearest"))
+        weighted_mean = F.sum(F.col("cosine") / F.col("copies")) / F.sum(1 / F.col("copies"))
+        means = _with_copies(measured, store).groupBy("lang", "band").agg(F.round(weighted_mean, 6)).collect()
     usual = np.zeros_like(model.usual_cosines)
-    for lang, band, mean in sorted(means.collect()):
+    for lang, band, mean in sorted(means):
         usual[names[:-1] == lang, band:] = mean
     return usual
 
 
-def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """How often each text has each feature, and its length once it is reduced to lower-case words."""
+def _with_copies(signed: DataFrame, store: Store) -> DataFrame:
+    """Add ``copies``: the size of the largest group that a passage of the row's ``signature`` marks, or else 1."""
+    band = ["lang", "band"]
+    limits = signed.groupBy(band).agg((COPIED_SHARE * F.count("*")).alias("limit"))
+    shared = signed.select(*band, F.explode("signature").alias("passage")).groupBy(*band, "passage").count()
+    marks = shared.where("count > 1").join(F.broadcast(limits), band).where(F.col("count") > F.col("limit"))
+    groups = marks.groupBy(band).agg(F.map_from_entries(F.collect_list(F.struct("passage", "count"))).alias("sizes"))
+    groups = broadcast_if_small(store(groups), 16 * F.size("sizes"))
+    sizes = F.transform("signature", lambda passage: F.try_element_at("sizes", passage))
+    return signed.join(groups, band, "left").withColumn("copies", F.coalesce(F.array_max(sizes), F.lit(1)))
+
+
+def _signature(words: bytes) -> np.ndarray:
+    """The MinHash of a text's passages. Those of a short text are shorter, so that an edit leaves most of them."""
+    # Without UTF-8's lead bytes, a Greek or Cyrillic letter takes one byte as a Latin one does.
+    letters = words.translate(None, _LEAD_BYTES).ljust(4)
+    width = min(max(4 * (len(letters).bit_length() - 4), 4), PASSAGE_LETTERS)
+    passages = np.zeros(len(letters) - width + 1, np.uint32)
+    for offset in range(0, width, 4):
+        passages += np.ndarray(len(passages), "<u4", letters, offset, strides=1)
+        passages *= np.uint32(0x85EBCA6B)
+        passages ^= passages >> np.uint32(15)
+    parts = (passages[start : start + SLICE_BYTES] for start in range(0, len(passages), SLICE_BYTES))
+    least = reduce(np.minimum, ((_PERMUTATIONS * part).min(axis=1) for part in parts))
+    return least.astype(np.int64) * SIGNATURE_SLOTS + _SLOTS
+
+
+def _lower_case_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of the texts' words, between single spaces, and how many of them each text has."""
     space, nothing = pa.scalar(" ", texts.type), pa.scalar("", texts.type)
     data, bounds = byte_view(pc.binary_join_element_wise(nothing, pc.utf8_lower(texts), nothing, space))
     data = np.frombuffer(data.tobytes().translate(_LETTERS_ONLY), np.uint8)
     is_kept = np.ones(len(data), bool)
     is_kept[1:] = (data[1:] != _SPACE) | (data[:-1] != _SPACE)
     is_kept[bounds[:-1]] = True
-    sizes = np.diff(bounds - np.searchsorted(np.flatnonzero(~is_kept), bounds))
+    return data[is_kept], np.diff(bounds - np.searchsorted(np.flatnonzero(~is_kept), bounds))
+
+
+def ngram_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """How often each text has each feature, and its length once it is reduced to lower-case words."""
+    data, sizes = _lower_case_words(texts)
     # The four bytes from each position on, as one number.
-    ahead = np.ndarray(sizes.sum(), "<u4", data[is_kept].tobytes() + bytes(3), strides=1)
+    ahead = np.ndarray(sizes.sum(), "<u4", data.tobytes() + bytes(3), strides=1)
     # A text that is longer than a slice is counted in parts, as each position takes some forty bytes meanwhile.
     starts, bounds = range(0, len(ahead), 2 * SLICE_BYTES), bounds_of(sizes)
     parts = (_count_features(ahead[start : start + 2 * SLICE_BYTES].copy(), bounds - start) for start in starts)

@@ -1,3 +1,4 @@
+import random
 import zlib
 
 import numpy as np
@@ -79,3 +80,21 @@ def test_ngrams_stay_within_their_text():
     assert sizes.tolist() == [7, 1, 4, 3, 600_001]
     assert together.sum(axis=1).tolist() == [6 + 5 + 4, 0, 3 + 2 + 1, 2 + 1, 3 * 599_999]
     assert all((language.ngram_counts(pa.array([text]))[0] == counts).all() for text, counts in zip(texts, together))
+
+
+@pytest.mark.parametrize(("lang", "words"), [("aa", 4), ("aa", 14), ("bb", 14)])
+def test_near_copies_of_a_short_text_change_no_other_verdict(spark, lang, words):
+    # The languages, the copies and the junk are made up for the test.
+    chance, alphabets = random.Random(1), {"aa": "abcdefghijklmnopqrstuvwxyz", "bb": "абвгдежзиклмнопрстуфхцчшэя"}
+    vocabulary = ["".join(chance.choices(alphabets[lang], k=5)) for _ in range(400)]
+    ordinary = [" ".join(chance.choices(vocabulary, k=size)) for size in [words] * 20 + [100, 600] * 190]
+    junk = [f"{word} " * 600 for word in vocabulary[:4]]
+    original = chance.choices(vocabulary, k=words)
+    copies = [" ".join([*original[:-1], "".join(chance.choices(alphabets[lang], k=5))]) for _ in range(202)]
+
+    def kept(texts):
+        documents = corpora.from_rows(spark, [(at, text, lang) for at, text in enumerate(texts)], "documents")
+        return {row.text for row in language.drop_rejected(documents, language.fit(documents)).collect()}
+
+    assert kept(ordinary + junk) == set(ordinary)
+    assert kept(ordinary + junk + copies) == set(ordinary + copies)
