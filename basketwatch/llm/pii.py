@@ -193,17 +193,20 @@ def _spans(text: Column, recognizer: Recognizer, order: int) -> Column:
     """The recognizer's proposals, with a null score if unconfirmed; null if none is confirmed.
 
     Spark tells what a pattern matches but not where. Splitting at the matches gives the stretches between
-    them, which are the context, and whose lengths add up to the positions.
+    them, whose lengths add up to the positions. The context is cut from the whole text, so it takes in other matches.
     """
 
-    def located(matches: Column, gaps: Column) -> Column:
+    def located(matches: Column, gaps: Column, wide: Column) -> Column:
         steps = F.transform(matches, lambda found, at: F.length(F.get(gaps, at)) + F.length(found))
 
         def span(end: Column, at: Column) -> Column:
             found = F.get(matches, at)
-            score = F.when(recognizer.confirm(found), _score(recognizer, F.get(gaps, at), F.get(gaps, at + 1)))
+            start = end - F.length(found)
+            before = _between(wide, F.greatest(start - CONTEXT_CHARS, F.lit(0)), start)
+            after = _between(wide, end, end + CONTEXT_CHARS)
+            score = F.when(recognizer.confirm(found), _score(recognizer, before, after))
             return F.struct(
-                (end - F.length(found)).alias("start"),
+                start.alias("start"),
                 F.lit(order).alias("order"),
                 end.alias("end"),
                 F.lit(recognizer.kind).alias("kind"),
@@ -213,14 +216,15 @@ def _spans(text: Column, recognizer: Recognizer, order: int) -> Column:
         return F.transform(running(steps, operator.add), span)
 
     def confirmed(matches: Column) -> Column:
-        spans = let(F.split(text, recognizer.pattern), lambda gaps: located(matches, gaps))
+        gaps, wide = F.split(text, recognizer.pattern), F.encode(text, "UTF-32")
+        spans = let(gaps, lambda gaps: let(wide, lambda wide: located(matches, gaps, wide)))
         return F.when(F.exists(matches, lambda found: recognizer.confirm(found)), spans)
 
     return let(F.regexp_extract_all(text, F.lit(recognizer.pattern), 0), confirmed)
 
 
 def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
-    context = F.concat_ws(" ", F.substring(before, -CONTEXT_CHARS, CONTEXT_CHARS), F.substring(after, 1, CONTEXT_CHARS))
+    context = F.concat_ws(" ", before, after)
 
     def points(words: Sequence[str], amount: int) -> Column:
         pattern = "(?iu)" + WORD_START + "(?:" + "|".join(rf"\Q{word}\E" for word in words) + ")" + WORD_END
@@ -229,13 +233,16 @@ def _score(recognizer: Recognizer, before: Column, after: Column) -> Column:
     return F.least(recognizer.score + points(recognizer.cues, CUE_POINTS) - points(DOUBTS, DOUBT_POINTS), F.lit(100))
 
 
-def _replace(text: Column, runs: Column) -> Column:
-    """Cuts are made in UTF-32, where a code point's place is known without counting from the text's start."""
+def _between(wide: Column, start: Column, end: Column) -> Column:
+    """Part of a text given in UTF-32, where a code point's place is known without counting from the text's start."""
+    return F.decode(F.concat(F.lit(_UTF32_MARK), F.substring(wide, 4 * start + 1, 4 * (end - start))), "UTF-32")
+
 
+def _replace(text: Column, runs: Column) -> Column:
     def pieces(wide: Column) -> Column:
         def piece(gap: Column, run: Column) -> Column:
-            kept = F.concat(F.lit(_UTF32_MARK), F.substring(wide, 4 * gap.start + 1, 4 * (gap.end - gap.start)))
-            return F.concat_ws("", F.decode(kept, "UTF-32"), F.concat(F.lit("["), F.upper(run.kind), F.lit("]")))
+            kept = _between(wide, gap.start, gap.end)
+            return F.concat_ws("", kept, F.concat(F.lit("["), F.upper(run.kind), F.lit("]")))
 
         return F.zip_with(gaps_between(runs, F.length(text)), runs, piece)
 
