@@ -10,6 +10,9 @@
 ``bpe``              byte-level BPE encoding and decoding
 ``sharding``         weighted rendezvous hashing
 ``warc``             dictionary-compressed web archives
+``vector_search``    exact top-k search by pivot-table elimination
+``conversations``    the cheapest repair of a conversation's structure, by iterative-deepening A*
+``spelling``         spelling variants by a bit-sliced position index
 ``queries``          runnable jobs that apply the operators to stored tables
 """
 

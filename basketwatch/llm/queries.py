@@ -1,6 +1,7 @@
 """Jobs that apply the corpus operators to the stored tables and report a digest of what each did.
 
-The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html) and ``benchmark`` (item_id, text).
+The tables are ``documents`` (doc_id, text, lang), ``pages`` (page_id, url, html), ``benchmark`` (item_id, text),
+``embeddings`` (vec_id, embedding) and ``conversations`` (conv_id, turn, role, text).
 """
 
 from __future__ import annotations
@@ -8,10 +9,24 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwatch.llm import bpe, decontamination, fingerprints, jaccard, language, pii, repeats, sharding, warc
+from basketwatch.llm import (
+    bpe,
+    conversations,
+    decontamination,
+    fingerprints,
+    jaccard,
+    language,
+    pii,
+    repeats,
+    sharding,
+    spelling,
+    vector_search,
+    warc,
+)
 from basketwatch.llm.batches import utf8
 from basketwatch.llm.inputs import BYTE_RANKS, WORD_TOKENIZER, read_documents, read_table, vocabulary_path
 from basketwatch.llm.token_counts import with_token_counts
+from basketwatch.llm.transcripts import repair_report
 from basketwatch.session import scratch_folder
 
 
@@ -114,5 +129,24 @@ def benchmark_contamination(spark: SparkSession, folder: str, window: int = 10)
     )
 
 
+def nearest_vectors(spark: SparkSession, folder: str, k: int = 10, query_step: int = 100) -> DataFrame:
+    """For each embedding whose id is a multiple of a step, find the others with the highest inner products."""
+    vectors = read_table(spark, folder, "embeddings")
+    return vector_search.search(vector_search.build_index(vectors), vectors.where(F.col("vec_id") % query_step == 0), k)
+
+
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Count each conversation's faults, and find the cheapest edits that make its roles take turns."""
+    return repair_report(conversations.repair(read_table(spark, folder, "conversations")))
+
+
+def spelling_variants(
+    spark: SparkSession, folder: str, min_length: int = 7, min_count: int = 2, min_ratio: float = 10
+) -> DataFrame:
+    """Point each rare word of the documents to a much commoner one that differs from it by one letter."""
+    occurrences = spelling.words_of(read_documents(spark, folder), min_length=min_length)
+    return spelling.group_variants(occurrences, min_length, min_count, min_ratio)
+
+
 def _n_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")

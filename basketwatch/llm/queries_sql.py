@@ -59,3 +59,53 @@ SELECT doc_id, len(words) AS n_words, coalesce(n_hit, 0) AS n_hit, coalesce(len(
        sha256(coalesce(array_to_string(items, ','), '')) AS items_sha256, items IS NOT NULL AS contaminated
 FROM texts LEFT JOIN hits USING (doc_id)
 """
+
+NEAREST_VECTORS = """
+WITH
+vectors AS (
+    SELECT vec_id, [floor(1024 * x::DOUBLE)::BIGINT FOR x IN embedding] AS vector
+    FROM embeddings
+    WHERE len([x FOR x IN embedding IF isfinite(x)]) = len(embedding)
+),
+scores AS (
+    SELECT query.vec_id AS query_id, other.vec_id,
+           coalesce(list_sum([pair[1] * pair[2] FOR pair IN list_zip(query.vector, other.vector)]), 0)::BIGINT AS score
+    FROM vectors AS query JOIN vectors AS other ON query.vec_id <> other.vec_id
+    WHERE query.vec_id % 100 = 0
+)
+SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)::INTEGER AS rank, vec_id, score
+FROM scores
+QUALIFY rank <= 10
+"""
+
+SPELLING_VARIANTS = rf"""
+WITH RECURSIVE
+runs AS (SELECT unnest(regexp_extract_all({_LOWER_CASE}, '[a-z\xC0-\xFF]+')) AS word FROM documents),
+words AS (SELECT word, count(*) AS n FROM runs WHERE length(word) >= 7 GROUP BY word HAVING n >= 2),
+cuts AS (
+    SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
+    FROM (SELECT word, unnest(range(length(word))) AS place FROM words)
+),
+shortened AS (SELECT cuts.word, rest FROM cuts JOIN words ON words.word = rest),
+near (word, other) AS (
+    SELECT one.word, other.word FROM cuts AS one JOIN cuts AS other USING (place, rest) WHERE one.word <> other.word
+    UNION SELECT word, rest FROM shortened
+    UNION SELECT rest, word FROM shortened
+),
+best AS (
+    SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best, max(n) AS best_n
+    FROM near JOIN words ON words.word = other
+    GROUP BY near.word
+),
+forms AS (
+    SELECT word, if(best_n >= 10 * n, best, NULL) AS form, n, coalesce(n_near, 0) AS n_near,
+           if(best_n >= 10 * n, best_n, NULL) AS form_n
+    FROM words LEFT JOIN best USING (word)
+),
+roots (word, root) AS (
+    SELECT word, word FROM forms WHERE form IS NULL
+    UNION ALL
+    SELECT forms.word, root FROM forms JOIN roots ON roots.word = form
+)
+SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
+"""

@@ -2,6 +2,7 @@
 
 import base64
 import hashlib
+import math
 import re
 import string
 from collections import Counter, defaultdict
@@ -105,3 +106,86 @@ def archived(pages):
     for page_id, payload in payloads:
         kind = ("response", None) if greatest[payload] == page_id else ("revisit", greatest[payload])
         yield page_id, len(payload), base64.b32encode(hashlib.sha1(payload).digest()).decode(), *kind
+
+
+def nearest_vectors(vectors, queries, k, scale=1024, skip_own=True):
+    """Each query's id with the rank, id and score of its best candidates, from all inner products."""
+
+    def usable(rows):
+        given = [(key, row) for key, row in rows if key is not None and row is not None and None not in row]
+        return [(key, [math.floor(scale * x) for x in row]) for key, row in given if all(map(math.isfinite, row))]
+
+    candidates = usable(vectors)
+    for query_id, query in usable(queries):
+        others = [(key, row) for key, row in candidates if key != query_id or not skip_own]
+        scored = sorted((-sum(a * b for a, b in zip(query, row)), key) for key, row in others)
+        yield from ((query_id, rank, key, -score) for rank, (score, key) in enumerate(scored[:k], 1))
+
+
+def one_edit_apart(first, second):
+    short, long = sorted((first, second), key=len)
+    if len(short) == len(long):
+        return sum(a != b for a, b in zip(short, long)) == 1
+    return len(long) == len(short) + 1 and any(long[:at] + long[at + 1 :] == short for at in range(len(long)))
+
+
+def spelling_variants(words, min_length=7, min_count=2, min_ratio=10):
+    """Each word with its form, root, count, number of near words and its form's count, from all pairs."""
+    counts = {word: n for word, n in Counter(words).items() if len(word or "") >= min_length and n >= min_count}
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: form for word, form in best.items() if counts[form] >= min_ratio * counts[word]}
+    for word, n in counts.items():
+        root = word
+        while root in forms:
+            root = forms[root]
+        yield word, forms.get(word), root, n, len(near[word]), counts.get(forms.get(word))
+
+
+def cheapest_repair(rows, faults, costs):
+    """The cost, audit and messages of the best repair, keeping the best edits for every string of initials so far."""
+    rerole, delete, insert, truncated = costs
+
+    def best_of(options):
+        best = {}
+        for option in sorted(options, key=lambda option: option[:2]):
+            initials = "".join((role or "?")[0] for role, _ in option[2])
+            if re.fullmatch("s?(ua)*u?", initials):
+                best.setdefault(initials, option)
+        return best
+
+    def with_insertions(options):
+        for _ in range(3):
+            longer = [(c + insert, a + "I", [*m, (role, "")]) for c, a, m in options for role in ("user", "assistant")]
+            options = list(best_of(options + longer).values())
+        return options
+
+    options = with_insertions([(0, "", [])])
+    for (role, text), fault in zip(rows, faults):
+        edits = [(delete, "D", [])]
+        if fault not in ("blank", "duplicate"):
+            more = truncated if fault else 0
+            edits += [(more, "K", [(role, text)])]
+            edits += [(more + rerole, "R", [(new_role, text)]) for new_role in ("user", "assistant")]
+        options = with_insertions([(c + price, a + edit, m + out) for c, a, m in options for price, edit, out in edits])
+    return min(option for initials, option in best_of(options).items() if re.fullmatch("(s?(ua)+)?", initials))
+
+
+def conversation_repairs(turns, costs=(1, 2, 5, 5)):
+    """Each conversation's id, gaps, three fault counts, illegal successions, cost, audit and digest."""
+    by_id = defaultdict(list)
+    for conv_id, *row in turns:
+        by_id[conv_id].append(row)
+    for conv_id, numbered in by_id.items():
+        numbered.sort(key=lambda row: [(value is not None, value) for value in row])
+        numbers, rows, faults = {row[0] for row in numbered} - {None}, [tuple(row[1:]) for row in numbered], []
+        for at, (_, text) in enumerate(rows):
+            last = re.sub(r"[\x20\x09-\x0D]", "", text or "")[-1:]
+            flaws = {"blank": not last, "duplicate": rows[at] in rows[:at], "truncated": last not in ".!?"}
+            faults.append(next((name for name, applies in flaws.items() if applies), None))
+        gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+        initials = [(role or "?")[0] for role, _ in rows]
+        illegal = sum(a + b not in ("su", "ua", "au") for a, b in zip(initials, initials[1:]))
+        cost, audit, messages = cheapest_repair(rows, faults, costs)
+        digest = sha256("\n".join(f"{role}:{text}" for role, text in messages))
+        yield conv_id, gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, cost, audit, digest

@@ -11,7 +11,7 @@ def odd_corpus(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def empty_corpus(tmp_path_factory):
-    return corpora.write(tmp_path_factory.mktemp("empty_corpus"), documents=[], benchmark=[], pages=[])
+    return corpora.write(tmp_path_factory.mktemp("empty_corpus"), **dict.fromkeys(corpora.SCHEMAS, []))
 
 
 @pytest.fixture(scope="session", params=["sample", "odd_corpus"])
