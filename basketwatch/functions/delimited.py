@@ -55,6 +55,19 @@ def is_sound(record: Column, delimiter: str) -> Column:
     return ~record.contains('"') | record.rlike(rf"^{_SOUND_RECORD.format(d=re.escape(delimiter))}\z")
 
 
+def ends_inside_quotes(line: Column, delimiter: str) -> Column:
+    """Whether a line is the beginning of a record, sound so far, whose last cell's quote is still open."""
+    return line.rlike(rf"^(?:{_CELL}{{d}})*+{_OPEN_QUOTE}\z".format(d=re.escape(delimiter)))
+
+
+def cell_count(record: Column, delimiter: str) -> Column:
+    """How many cells a sound record has."""
+    cell = F.lit(f"{_CELL}{{d}}".format(d=re.escape(delimiter)))
+    delimiters = F.octet_length(record) - F.octet_length(F.replace(record, F.lit(delimiter)))
+    quoted_count = F.regexp_count(F.concat(record, F.lit(delimiter)), cell)
+    return F.when(record.contains('"'), quoted_count).otherwise(delimiters + 1)
+
+
 def split_cells(record: Column, delimiter: Column) -> Column:
     """The unquoted cells of one sound record."""
     raw_cells = F.regexp_extract_all(F.concat(record, delimiter), _pattern(f"({_CELL}){{d}}", delimiter), 1)

@@ -26,13 +26,15 @@ _MIN_TEXT_LINES = 3
 def inventory(raw_files: DataFrame) -> DataFrame:
     """The files that the cleaner takes, with their ``ext``, ``size_bytes`` and fund.
 
-    The fund is the first two to six capitals in the file's name, or else the name up to its first dot.
+    The fund is the first two to six capitals in the file's name, or else the name up to its first dot. Where the
+    source knows the sizes, the content is left unread.
     """
     name = base_name("path")
+    size = F.col("size_bytes") if "size_bytes" in raw_files.columns else F.length("content")
     return raw_files.withColumns(
         {
             "ext": F.lower(F.regexp_extract("path", r"\.([^./]*)\z", 1)),
-            "size_bytes": F.length("content").cast("bigint"),
+            "size_bytes": size.cast("bigint"),
             "etf_ticker": F.coalesce(first_match(name, "([A-Z]{2,6})"), F.substring_index(name, ".", 1)),
         }
     ).where(

@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import SparkSession
 
 
+def literal_glob(path: str) -> str:
+    """The glob pattern that matches only ``path``."""
+    return re.sub(r"[][{}*?\\]", r"\\\g<0>", path)
+
+
 class Folder:
     """A folder on any file system that the session can reach. It need not exist yet."""
 
@@ -33,6 +40,10 @@ class Folder:
         """The bytes in all files beneath the folder."""
         return self._files.getContentSummary(self._location).getLength() if self.exists() else 0
 
+    def modified_millis(self) -> int:
+        """When the folder or file was last changed, in milliseconds since 1970."""
+        return self._files.getFileStatus(self._location).getModificationTime()
+
     def qualified(self) -> tuple[str, str]:
         """The absolute path with its scheme: as it is spelt, and escaped as a URI."""
         location = self._files.makeQualified(self._location)
@@ -43,6 +54,16 @@ class Folder:
         entries = self._files.listStatus(self._location) if self.exists() else []
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def find(self, names: str) -> Iterator[Folder]:
+        """The entries at any depth whose names match a glob pattern. The others are never fetched from Hadoop."""
+        level = literal_glob(self.qualified()[0])
+        while self._matches(f"{level}/*"):
+            yield from (Folder(self.spark, entry.getPath().toString()) for entry in self._matches(f"{level}/{names}"))
+            level += "/*"
+
+    def _matches(self, pattern: str) -> Sequence:
+        return self._files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""
         source, target = (self._location.suffix(f"/{entry}") for entry in (name, new_name))

@@ -1,137 +1,60 @@
-"""Inputs that live as loose files: a folder of downloads and the manifest.
-
-Spark's file sources skip empty files and every name that starts with a dot or an underscore, and they keep the
-whole listing in one process. So folders are listed and read by tasks, through Arrow's file systems.
-"""
+"""Inputs that live as loose files, on any storage that the session can read: the downloads and the manifest."""
 
 from __future__ import annotations
 
-import re
-import sys
-from collections.abc import Callable, Iterable, Iterator
 from datetime import date
-from itertools import islice
-from typing import NamedTuple
 
 import pyarrow as pa
-from pyarrow import fs
-from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwatch.functions.dates import utc_date
-from basketwatch.functions.text import decode_text, split_lines
-from basketwatch.session import materialize_columnar
+from basketwatch.functions.text import decode_text
 from basketwatch.sources.filesystem import Folder
+from basketwatch.sources.lines import is_compressed, read_lines
+from basketwatch.sources.scans import real_path, scan_files
 
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-# What Hadoop's writers leave beside their data.
-_BOOKKEEPING = re.compile(r"(?:^|/)(?:_SUCCESS|\.[^/]*\.crc)\Z|(?:^|/)_temporary/")
-
-_ENTRY = "name string, is_folder boolean, size bigint, saved_at timestamp"
-_ENTRIES_PER_BATCH = 10_000
-_BATCH_BYTES, _TASK_BYTES = 8 << 20, 128 << 20
-
-
-class FileTree(NamedTuple):
-    """A folder as tasks reach it. It may be local or lie in HDFS, S3, Google Cloud Storage or Azure.
-
-    It travels to the tasks, so it uses nothing else from this package.
-    """
-
-    path: str
-    uri: str
-
-    def opener(self) -> Callable[[str], pa.NativeFile]:
-        """A function that opens the files by their names."""
-        system, root = fs.FileSystem.from_uri(self.uri)
-        return lambda name: system.open_input_file(f"{root}/{name}")
-
-    def entries(self, folders: Iterable[str], schema: pa.Schema, recursive: bool) -> Iterator[pa.RecordBatch]:
-        """What lies in some of the tree's folders."""
-        system, root = fs.FileSystem.from_uri(self.uri)
-        found = (
-            {"name": name, "is_folder": not entry.is_file, "size": entry.size, "saved_at": entry.mtime}
-            for folder in folders
-            for entry in system.get_file_info(fs.FileSelector(f"{root}/{folder}", recursive=recursive))
-            if not _BOOKKEEPING.search(name := entry.path.removeprefix(root).lstrip("/"))
-        )
-        while batch := list(islice(found, _ENTRIES_PER_BATCH)):
-            yield pa.RecordBatch.from_pylist(batch, schema)
-
-
-def list_files(spark: SparkSession, folder: str, top_names: str = "") -> tuple[FileTree, DataFrame]:
-    """A folder, and the ``path``, relative ``name``, ``size`` and ``saved_at`` of its files, dealt out to tasks.
-
-    Only the folder's entries that match the pattern ``top_names`` are searched, each by a task, to any depth.
-    """
-    tree = _tree(spark, folder)
-
-    def top(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from tree.entries([""], batch.schema, False)
-
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch
-            yield from tree.entries(batch["name"].filter(batch["is_folder"]).to_pylist(), batch.schema, True)
-
-    cores = spark.sparkContext.defaultParallelism
-    root = spark.range(0, 1, 1, 1).select(F.lit(None).cast(f"struct<{_ENTRY}>").alias("entry")).select("entry.*")
-    entries = root.mapInArrow(top, _ENTRY).where(F.col("name").rlike(top_names)).repartition(cores, "name")
-    files = materialize_columnar(entries.mapInArrow(search, _ENTRY).where("NOT is_folder").drop("is_folder"))
-    tasks = max(cores, (files.select(F.sum("size")).first()[0] or 0) // _TASK_BYTES)
-    return tree, files.withColumn("path", F.concat(F.lit(f"{tree.path}/"), "name")).repartition(tasks, "name")
+_DATE = r"\d{4}-\d{2}-\d{2}"
 
 
 def read_download_folder(spark: SparkSession, folder: str, run_date: date | None = None) -> DataFrame:
     """Every file beneath ``folder``, at any depth and under any name, with the columns of the ``raw_files`` table.
 
-    Without ``run_date`` a file belongs to the run named by the innermost ``YYYY-MM-DD`` folder above
-    it, or else to the day it was saved.
+    ``size_bytes`` is added from the file system, so a job that does not use ``content`` opens no file.
+    Without ``run_date`` a file belongs to the run named by a ``run_date=YYYY-MM-DD`` folder above it, or else by the
+    innermost ``YYYY-MM-DD`` folder, or else to the day it was saved. A filter on the run or the path is applied to
+    the listing.
     """
-    tree, files = list_files(spark, folder)
-    # The content is a computed column, so filters on the others apply before any file is opened.
-    dated_folder = F.regexp_extract("path", r"^.*/(\d{4}-\d{2}-\d{2})/", 1).try_cast("date")
-    return files.select(
-        "path",
-        F.coalesce(F.lit(run_date), dated_folder, utc_date("saved_at")).alias("run_date"),
-        _content(tree, "name").alias("content"),
-        "saved_at",
+    scan = scan_files(spark, [folder], "binaryFile")
+    filled = scan.rows.select(
+        real_path("_metadata.file_path").alias("path"),
+        "content",
+        F.col("_metadata.file_modification_time").alias("saved_at"),
+        F.col("_metadata.file_size").alias("size_bytes"),
     )
+    files = filled.unionByName(_empty_files(scan.files.join(filled, "path", "anti")))
+    named = (F.regexp_extract("path", f"^.*/{key}({_DATE})/", 1).try_cast("date") for key in ("run_date=", ""))
+    run = F.coalesce(F.lit(run_date), *named, utc_date("saved_at"))
+    return files.select("path", run.alias("run_date"), "content", "saved_at", "size_bytes")
 
 
 def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
     """A hand-kept text manifest with the columns of the ``manifest_lines`` table; ids are line numbers."""
-    manifest = Folder(spark, path)
-    if not manifest.is_file():
+    if not Folder(spark, path).is_file():
         raise FileNotFoundError(f"There is no file {path}.")
-    folder, _, name = manifest.qualified()[0].rpartition("/")
-    file = spark.range(0, 1, 1, 1).select(_content(_tree(spark, f"{folder}/."), F.lit(name)).alias("content"))
-    numbered = file.select(F.posexplode(split_lines(decode_text("content"))).alias("position", "line"))
-    return numbered.select((F.col("position") + 1).cast("bigint").alias("job_id"), "line")
+    lines, files = read_lines(spark, [path])
+    if not files.where(is_compressed("path")).isEmpty():
+        raise ValueError(f"The manifest {path} must be plain text.")
+    return lines.select(F.col("line_no").alias("job_id"), decode_text(F.col("line").cast("binary")).alias("line"))
 
 
-def _tree(spark: SparkSession, folder: str) -> FileTree:
-    path, uri = Folder(spark, folder).qualified()
-    return FileTree(path, re.sub("^s3[an]:", "s3:", uri))
-
-
-def _content(tree: FileTree, name: Column | str) -> Column:
-    """The bytes of the tree's file of that ``name``."""
-
-    @F.arrow_udf("binary")
-    def read_files(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        open_file = tree.opener()
-        for names in batches:
-            contents, size = [], 0
-            for left, name in zip(range(len(names) - 1, -1, -1), names.to_pylist()):
-                with open_file(name) as file:
-                    contents.append(file.read())
-                size += len(contents[-1])
-                if size >= _BATCH_BYTES or not left:
-                    yield pa.array(contents, pa.binary())
-                    contents, size = [], 0
-
-    return read_files(name)
+def _empty_files(unread: DataFrame) -> DataFrame:
+    """Spark lists a file without bytes but gives no row for it, so the file system is asked when it was saved."""
+    spark, paths = unread.sparkSession, unread.toArrow()["path"]
+    times = pa.array((Folder(spark, path.as_py()).modified_millis() for path in paths), pa.int64())
+    return spark.createDataFrame(pa.table({"path": paths, "millis": times})).select(
+        "path",
+        F.lit(b"").alias("content"),
+        F.timestamp_millis("millis").alias("saved_at"),
+        F.lit(0).cast("bigint").alias("size_bytes"),
+    )

@@ -5,7 +5,7 @@ import io
 import json
 import string
 import zipfile
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, date, datetime
 from pathlib import Path
 from xml.sax.saxutils import escape
@@ -89,6 +89,27 @@ class Tables:
         )
 
 
+def write_files(folder, files):
+    """Write ``{name: text or bytes}`` beneath a folder, and return its path."""
+    for name, content in files.items():
+        path = Path(folder, name)
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(content.encode() if isinstance(content, str) else content)
+    return str(folder)
+
+
+def make_unreadable(path):
+    """Put a wrong checksum beside a file, so that Hadoop can still list it but fails if it reads it."""
+    Path(path).with_name(f".{Path(path).name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+
+
+def plan_of(frame):
+    """The physical plan of a DataFrame, as text."""
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
 def table_rows(tables, name):
     return pq.read_table(f"{tables}/{name}.parquet").to_pylist()
 

@@ -1,7 +1,8 @@
-"""The text manifest is read whatever its name is."""
+"""The text manifest is read whatever its name is and wherever it lies."""
 
 import pytest
 
+from basketwatch.plans.downloads import manifest_jobs
 from basketwatch.sources.folders import read_manifest_file
 from tests.support import tuples
 
@@ -13,6 +14,19 @@ def test_every_line_is_read_and_numbered(spark, tmp_path, name):
     assert tuples(read_manifest_file(spark, str(tmp_path / name))) == expected
 
 
+def test_a_mounted_manifest_gives_the_same_jobs_as_a_local_one(spark, tmp_path, mounted):
+    # A made-up list with every kind of line break and a byte that is not UTF-8.
+    (tmp_path / "urls.txt").write_bytes(b"\xef\xbb\xbfhttps://a.example/x A\xffA\r\n\r# resting\rhttps://b.example/y\n")
+    local, remote = (tuples(manifest_jobs(spark, "", manifest=f"{root}/urls.txt")) for root in (tmp_path, mounted))
+    assert local == remote and [(job[0], job[-1]) for job in remote] == [(1, "AA"), (4, "y")]
+
+
+def test_a_compressed_manifest_is_refused(spark, tmp_path):
+    (tmp_path / "urls.txt.gz").write_bytes(b"packed")
+    with pytest.raises(ValueError, match="plain text"):
+        read_manifest_file(spark, str(tmp_path / "urls.txt.gz"))
+
+
 def test_a_missing_manifest_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError, match="urls.txt"):
         read_manifest_file(spark, str(tmp_path / "urls.txt"))
