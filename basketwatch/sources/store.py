@@ -53,10 +53,9 @@ class StoredTable:
 
     def newest_dates(self, count: int, until: date = date.max) -> list[date]:
         """The ``count`` newest dates up to ``until`` that have rows, newest first. Older files stay unopened."""
-        prefix = f"{self.by_date}="
         folders = [self.folder, *(staged for staged, _ in self._unpublished_merges())]
-        names = {name for folder in folders for name in folder.names() if name.startswith(prefix)}
-        listed = sorted((date.fromisoformat(name.removeprefix(prefix)) for name in names), reverse=True)
+        names = {name for folder in folders for name in self._date_folders(folder)}
+        listed = sorted((date.fromisoformat(name.partition("=")[2]) for name in names), reverse=True)
         return list(islice((day for day in listed if day <= until and not self.read([day]).isEmpty()), count))
 
     def overwrite(self, rows: DataFrame) -> None:
@@ -64,14 +63,20 @@ class StoredTable:
         self._write(self._laid_out(rows), self.folder, "static")
 
     def replace_dates(self, rows: DataFrame, dates: Sequence[date] = ()) -> None:
-        """Replace the dates that ``rows`` has and no others. Any of ``dates`` that it lacks is emptied."""
+        """Replace the dates that ``rows`` has and no others. Any of ``dates`` that it lacks is emptied.
+
+        As in :meth:`merge`, readers get a date's old rows or its new ones wherever this run stops, and never none.
+        """
         self._finish_interrupted_merges()
-        stored = [day for day in dates if self.folder.has(self._date_folder(day))]
-        if stored:
-            rows = materialize(rows)
-            filled = {row[0] for row in rows.select(self.by_date).distinct().collect()}
-            self._empty(self._date_folder(day) for day in stored if day not in filled)
-        self._write(self._laid_out(rows, len(dates)), self.folder, "dynamic")
+        laid_out, named = self._laid_out(rows, len(dates)), set(map(self._date_folder, dates))
+        stored = self._date_folders(self.folder)
+        if not (stored & named if named else stored):
+            self._write(laid_out, self.folder, "dynamic")
+            return
+        staged = self._staged(laid_out)
+        days = sorted(named | self._date_folders(staged))
+        buckets = [f"/{_BUCKET}={bucket}" for bucket in range(self._buckets)] if self.by_key else [""]
+        self._swap_in(staged, [day + bucket for day in days for bucket in buckets])
 
     def upsert(self, rows: DataFrame, keys: Sequence[str], replaced: DataFrame | None = None) -> None:
         """Add ``rows`` in place of the stored rows with the same ``keys``; all other rows survive.
@@ -99,9 +104,15 @@ class StoredTable:
         merged = self._laid_out(combine(self._scan(self.folder, stored)), len(partitions))
         if not stored and not as_a_whole:
             self._write(merged, self.folder, "dynamic")
-            return
+        else:
+            self._swap_in(self._staged(merged), partitions)
+
+    def _staged(self, rows: DataFrame) -> StagingFolder:
         staged = StagingFolder(self.folder.child(_STAGING))
-        self._write(merged, staged, "static")
+        self._write(rows, staged, "static")
+        return staged
+
+    def _swap_in(self, staged: StagingFolder, partitions: list[str]) -> None:
         staged.write_json(_TO_PUBLISH, partitions)
         self._publish(staged, partitions)
         staged.remove()
@@ -150,6 +161,9 @@ class StoredTable:
     def _date_folder(self, day: date) -> str:
         return f"{self.by_date}={day}"
 
+    def _date_folders(self, folder: Folder) -> set[str]:
+        return {name for name in folder.names() if name.startswith(f"{self.by_date}=")}
+
     def _partition(self) -> Column:
         """The folder, relative to the table, that a row belongs in."""
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._partition_columns))
@@ -169,3 +183,14 @@ class StoredTable:
 
     def _no_rows(self) -> DataFrame:
         return self._conform(self.spark.range(0).drop("id")).limit(0)
+
+
+class NewestDateView:
+    """The rows of a table's newest date. It is no copy, so it cannot lag behind the table or be lost in a rewrite."""
+
+    def __init__(self, table: StoredTable):
+        self._table = table
+
+    def read(self) -> DataFrame:
+        """The rows as they are now. Only that date's files are listed."""
+        return self._table.read(self._table.newest_dates(1))

@@ -15,7 +15,7 @@ from basketwatch.functions.text import BYTE_ORDER_MARK
 from basketwatch.session import materialize, scratch_folder
 from basketwatch.sources.filesystem import Folder
 from basketwatch.sources.keyed import KeyedTable
-from basketwatch.sources.store import StoredTable
+from basketwatch.sources.store import NewestDateView, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -93,9 +93,9 @@ class Warehouse:
         return self.table("snapshots", schemas.SNAPSHOTS, by_date="run_date")
 
     @property
-    def latest_snapshot(self) -> StoredTable:
-        """A copy of the newest snapshot, for tools that read one fixed path."""
-        return self.table("latest_snapshot", schemas.SNAPSHOTS)
+    def latest_snapshot(self) -> NewestDateView:
+        """The newest snapshot. Storing a snapshot is all that it takes to publish it here."""
+        return NewestDateView(self.snapshots)
 
     @property
     def quotes(self) -> StoredTable:

@@ -104,6 +104,31 @@ def test_rerunning_an_old_snapshot_leaves_the_rest_and_the_latest_table(spark, a
     assert tuples(warehouse.latest_snapshot.read()) == tuples(warehouse.snapshots.read([may(12)]))
 
 
+@pytest.mark.parametrize(("stopped", "shares"), [("_swap_in", 2), ("_publish", 3)])
+def test_a_stop_never_leaves_readers_without_the_latest_snapshot(spark, output, monkeypatch, stopped, shares):
+    def store(*lots):
+        rows = spark.createDataFrame(lots, "run_date date, shares double")
+        snapshots.store_snapshots(Warehouse(spark, output), rows, [day for day, _ in lots])
+
+    def stop(self, _, partitions):
+        if stopped == "_publish":
+            self._empty(partitions)
+        raise Stop
+
+    store((may(6), 1.0), (may(7), 2.0))
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(StoredTable, stopped, stop)
+        store((may(7), 3.0))
+    assert tuples(snapshots.latest_snapshot(spark, output), "run_date", "shares") == [(may(7), shares)]
+
+
+def test_replacing_a_date_empties_the_buckets_that_it_no_longer_fills(spark, output):
+    table = Warehouse(spark, output).table("table", SCHEMA, by_date="day", by_key="key")
+    table.replace_dates(spark.createDataFrame([(may(6 + bool(key)), f"K{key}", 1) for key in range(40)], SCHEMA))
+    table.replace_dates(spark.createDataFrame([(may(7), "K1", 2)], SCHEMA))
+    assert tuples(table.read()) == [(may(6), "K0", 1), (may(7), "K1", 2)]
+
+
 def test_pricing_keeps_the_scores_and_can_be_repeated(spark, tables, tmp_path, output):
     warehouse, holdings = Warehouse(spark, output), [(may(11), "AAA", "ALFA", 2, 5), (may(11), "AAA", "USD", 7, 7)]
     tables.add("file_log", [])
