@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import json
 import logging
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime
+from pathlib import Path
 from types import ModuleType
 
 from pyspark.sql import DataFrame
@@ -79,13 +81,23 @@ def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.Argume
 
 
 def _parsing(hint: object) -> dict[str, object]:
-    """How argparse reads a parameter of type ``T``, ``T | None`` or ``Sequence[T]``."""
+    """How argparse reads a parameter of type ``T``, ``T | None``, ``Sequence[T]`` or ``Mapping``."""
     if hint is bool:
         return {"action": argparse.BooleanOptionalAction}
     kind = next(iter(typing.get_args(hint)), hint)
+    if Mapping in (typing.get_origin(hint), typing.get_origin(kind)):
+        return {"type": _rule_table, "metavar": "JSON"}
     return {"type": _PARSERS.get(kind, kind), "nargs": "+" if typing.get_origin(hint) is Sequence else None}
 
 
+def _rule_table(given: str) -> dict:
+    """A JSON object, given itself or by the path of a local file."""
+    try:
+        return json.loads(given if given.lstrip().startswith("{") else Path(given).read_text(encoding="utf-8"))
+    except (OSError, ValueError) as error:
+        raise argparse.ArgumentTypeError(f"expected a JSON object or a file that holds one: {error}") from error
+
+
 def main(arguments: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> int:
     """Run one job of the ``modules`` and return the process's exit status."""
     options = vars(build_parser(modules).parse_args(arguments))

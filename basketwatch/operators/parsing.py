@@ -6,6 +6,7 @@ stage without a shuffle, and Spark skips the steps whose results a job does not
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,13 +16,14 @@ from basketwatch import rules
 from basketwatch.functions import delimited
 from basketwatch.functions.dates import leftmost_date
 from basketwatch.functions.numbers import or_zero
-from basketwatch.functions.text import LINE_BREAK, WORD_END, WORD_START, any_of, constant, decode_text, split_lines
+from basketwatch.functions.text import LINE_BREAK, WORD_END, WORD_START, constant, decode_text, split_lines
 from basketwatch.functions.workbooks import first_sheet
+from basketwatch.rules import CleaningRules
 
 _PARSED_COLUMNS = ("path", "run_date", "etf_ticker", "header_row", "score", "header", "table", "read_error", "lines")
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, cleaning: CleaningRules = CleaningRules()) -> DataFrame:
     """One row per inventory file, with:
 
     - ``header_row`` and ``score``: the line that looks most like a header, and how much;
@@ -30,11 +32,11 @@ def parse_files(files: DataFrame) -> DataFrame:
     - ``read_error``: why they are null;
     - ``file_date``: the date that the file says it describes, if any.
     """
-    parsed = parse_text_files(files).unionByName(parse_workbooks(files))
+    parsed = parse_text_files(files, cleaning).unionByName(parse_workbooks(files, cleaning))
     return parsed.withColumn("file_date", _announced_date(F.col("lines"))).drop("lines")
 
 
-def parse_text_files(files: DataFrame) -> DataFrame:
+def parse_text_files(files: DataFrame, cleaning: CleaningRules = CleaningRules()) -> DataFrame:
     """The delimited text files among ``files``, parsed, with their lower-cased ``lines`` in place of a date."""
     text, body, header_row, delimiter = map(F.col, ("text", "body", "header_row", "delimiter"))
     header_line, is_readable = F.get("lines", header_row), F.isnull("read_error")
@@ -52,7 +54,7 @@ def parse_text_files(files: DataFrame) -> DataFrame:
         .withColumn("lines", split_lines(F.lower(text)))
     )
     return (
-        _with_header_row(decoded, F.slice("lines", 1, rules.HEADER_TEXT_LINES))
+        _with_header_row(decoded, _top("lines", cleaning.header_depth, beyond=1), cleaning.header_keywords)
         .withColumn("delimiter", delimited.sniff_delimiter(header_line))
         .withColumn("body", F.element_at(F.split(text, LINE_BREAK, header_row + 1), -1))
         .withColumn("header_record", delimited.first_record(body, delimiter))
@@ -63,12 +65,12 @@ def parse_text_files(files: DataFrame) -> DataFrame:
     )
 
 
-def parse_workbooks(files: DataFrame) -> DataFrame:
+def parse_workbooks(files: DataFrame, cleaning: CleaningRules = CleaningRules()) -> DataFrame:
     """Like :func:`parse_text_files` for the workbooks. The old binary ``.xls`` format is not read."""
     is_xlsx, header_row = F.col("ext") == "xlsx", F.col("header_row")
 
     def lines(count: int, cells: Callable[[Column], Column]) -> Column:
-        return F.transform(F.slice("grid", 1, count), lambda row: F.lower(F.array_join(cells(row), " ")))
+        return F.transform(_top("grid", count), lambda row: F.lower(F.array_join(cells(row), " ")))
 
     header = F.get("grid", header_row)
     has_header = or_zero(F.array_size(header)) > 0
@@ -83,7 +85,7 @@ def parse_workbooks(files: DataFrame) -> DataFrame:
     }
     workbooks = files.where(F.col("ext").isin(*rules.WORKBOOK_EXTENSIONS))
     opened = workbooks.withColumn("grid", first_sheet(F.when(is_xlsx, F.col("content"))))
-    located = _with_header_row(opened, lines(rules.HEADER_SHEET_ROWS, lambda row: row))
+    located = _with_header_row(opened, lines(cleaning.header_depth, lambda row: row), cleaning.header_keywords)
     return located.withColumns(results).select(*_PARSED_COLUMNS)
 
 
@@ -95,14 +97,24 @@ def table_rows(parsed: DataFrame) -> DataFrame:
     return rows.dropna(subset="row_no").select("path", "row_no", F.concat("cells", padding).alias("cells"))
 
 
-def _with_header_row(files: DataFrame, lines: Column) -> DataFrame:
+def _top(lines: str, depth: int, beyond: int = 0) -> Column:
+    """The lines that a search of some ``depth`` looks at."""
+    if depth < 0:
+        raise ValueError(f"A search depth is a number of rows, or {rules.ANY_DEPTH} for all.")
+    return F.col(lines) if depth == rules.ANY_DEPTH else F.slice(lines, 1, depth + beyond)
+
+
+def _with_header_row(files: DataFrame, lines: Column, keywords: Sequence[str]) -> DataFrame:
     """Score each lower-cased line by its distinct header keywords; the earliest best line is the header."""
-    whole_keyword = F.lit(f"{WORD_START}{any_of(rules.HEADER_KEYWORDS)}{WORD_END}")
+    words = sorted({keyword.lower() for keyword in keywords})
+    patterns = constant([f"{WORD_START}{re.escape(word)}{WORD_END}" for word in words], "array<string>")
 
     def line_score(line: Column) -> Column:
-        # The plain search spares nearly all lines the pattern.
-        keywords = F.array_distinct(F.regexp_extract_all(line, whole_keyword, 0))
-        return F.when(_has_any(line, rules.HEADER_KEYWORDS), F.size(keywords))
+        def is_on_line(word: Column, index: Column) -> Column:
+            # The plain search spares nearly all lines the pattern.
+            return F.contains(line, word) & F.regexp_like(line, F.get(patterns, index))
+
+        return F.size(F.filter(constant(words, "array<string>"), is_on_line))
 
     score = or_zero(F.array_max("scores"))
     header_row = or_zero(F.when(score >= rules.MIN_HEADER_SCORE, F.array_position("scores", score) - 1))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,9 @@ from basketwatch.operators import cleaning, files, freshness, layouts, parsing
 from basketwatch.operators.aliases import suggest_aliases
 from basketwatch.operators.calendar import all_dates
 from basketwatch.operators.identity import resolve_identities
+from basketwatch.operators.trials import try_rules
 from basketwatch.plans import inputs
+from basketwatch.rules import CleaningRules
 from basketwatch.session import materialize, materialize_columnar, run_together, temporary_folder
 from basketwatch.sources.folders import read_download_folder
 from basketwatch.sources.tables import Folders, read_header_aliases, read_table
@@ -25,14 +28,19 @@ def clean_holdings_files(
     output: str | None = None,
     downloads: str | None = None,
     junk: Sequence[str] = rules.JUNK_TICKER_FRAGMENTS,
+    aliases: Mapping[str, str] | None = None,
+    header_keywords: Sequence[str] = rules.HEADER_KEYWORDS,
+    header_depth: int = rules.HEADER_DEPTH,
 ) -> DataFrame:
     """Turn issuers' text files and workbooks into one typed holdings table, stored by run date and fund.
 
-    A rerun replaces the funds that it delivers. Unusable files are set aside and never stop the run.
+    A rerun replaces the funds that it delivers. Unusable files are set aside and never stop the run. ``aliases`` add
+    to the alias table, and a ``header_depth`` of 0 seeks the header in the whole file.
     """
     warehouse = Warehouse(spark, output)
+    records = _records(spark, tables, downloads, CleaningRules(junk, aliases or {}, header_keywords, header_depth))
     with temporary_folder(spark) as scratch:
-        store_cleaned(warehouse, materialize_columnar(_records(spark, tables, downloads, junk), scratch))
+        store_cleaned(warehouse, materialize_columnar(records, scratch))
     return warehouse.cleaned.read()
 
 
@@ -42,9 +50,13 @@ def freshness_report(
     output: str | None = None,
     downloads: str | None = None,
     junk: Sequence[str] = rules.JUNK_TICKER_FRAGMENTS,
+    aliases: Mapping[str, str] | None = None,
+    header_keywords: Sequence[str] = rules.HEADER_KEYWORDS,
+    header_depth: int = rules.HEADER_DEPTH,
 ) -> DataFrame:
     """Report for every file its date, whether it is fresh and readable, and how many rows it gave."""
-    return write_freshness_report(Warehouse(spark, output), _records(spark, tables, downloads, junk))
+    records = _records(spark, tables, downloads, CleaningRules(junk, aliases or {}, header_keywords, header_depth))
+    return write_freshness_report(Warehouse(spark, output), records)
 
 
 def rejected_rows_audit(
@@ -53,15 +65,37 @@ def rejected_rows_audit(
     output: str | None = None,
     downloads: str | None = None,
     junk: Sequence[str] = rules.JUNK_TICKER_FRAGMENTS,
+    aliases: Mapping[str, str] | None = None,
+    header_keywords: Sequence[str] = rules.HEADER_KEYWORDS,
+    header_depth: int = rules.HEADER_DEPTH,
 ) -> DataFrame:
     """Quarantine every record that cleaning drops, with the reason, so that wrongly dropped holdings can be found."""
-    rejected = cleaning.rejected_records(_records(spark, tables, downloads, junk))
+    records = _records(spark, tables, downloads, CleaningRules(junk, aliases or {}, header_keywords, header_depth))
+    rejected = cleaning.rejected_records(records)
     quarantine = Warehouse(spark, output).table("rejected_records", rejected.schema, by_date="run_date")
     dates = all_dates(inputs.raw_files(spark, tables, downloads))
     quarantine.replace_dates(rejected, dates)
     return quarantine.read(dates).drop("run_date")
 
 
+def cleaning_rule_trial(
+    spark: SparkSession,
+    tables: Folders,
+    downloads: str | None = None,
+    trials: Mapping[str, Mapping[str, object]] = rules.EXAMPLE_TRIALS,
+    current: Mapping[str, object] | None = None,
+) -> DataFrame:
+    """Try proposed cleaning rules on all downloads, showing which files each would rescue, break or alter.
+
+    Each of the named ``trials`` gives new values for some of ``junk``, ``aliases``, ``header_keywords`` and
+    ``header_depth``. ``current`` gives those in use, where they are not the defaults. Nothing stored is changed.
+    """
+    in_use = CleaningRules(**(current or {}))
+    proposals = {name: in_use._replace(**changes) for name, changes in trials.items()}
+    readable = _inventory(spark, tables, downloads).where(F.col("ext") != "xls")
+    return try_rules(readable, read_header_aliases(spark, tables), in_use, proposals)
+
+
 def unusable_files(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
     """List the files that give no holdings, with what is wrong with each."""
     return cleaning.unusable_files(materialize(cleaning.file_outcomes(_records(spark, tables, downloads))))
@@ -138,6 +172,17 @@ def store_cleaned(warehouse: Warehouse, records: DataFrame) -> None:
     )
 
 
+def replace_cleaned(warehouse: Warehouse, records: DataFrame, dates: Sequence[date]) -> None:
+    """Like :func:`store_cleaned` for the records of all files of ``dates``, so that nothing older stays on those."""
+    delivered = materialize_columnar(cleaning.deliveries(records))
+    run_together(
+        warehouse.spark,
+        lambda: warehouse.cleaned.replace_dates(cleaning.cleaned_holdings(records, delivered), dates),
+        lambda: warehouse.deliveries.replace_dates(delivered, dates),
+        lambda: warehouse.unusable_files.replace_dates(cleaning.unusable_files(records), dates),
+    )
+
+
 def write_freshness_report(warehouse: Warehouse, records: DataFrame) -> DataFrame:
     """Write one report per run date of ``records``, the files that need attention first."""
     graded = freshness.grade_files(cleaning.file_outcomes(records))
@@ -155,6 +200,7 @@ def _layouts(spark: SparkSession, tables: Folders, downloads: str | None) -> Dat
 
 
 def _records(
-    spark: SparkSession, tables: Folders, downloads: str | None, junk: Sequence[str] = rules.JUNK_TICKER_FRAGMENTS
+    spark: SparkSession, tables: Folders, downloads: str | None, cleaning_rules: CleaningRules = CleaningRules()
 ) -> DataFrame:
-    return cleaning.read_records(inputs.raw_files(spark, tables, downloads), read_header_aliases(spark, tables), junk)
+    found = inputs.raw_files(spark, tables, downloads)
+    return cleaning.read_records(found, read_header_aliases(spark, tables), cleaning_rules)

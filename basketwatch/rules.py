@@ -1,6 +1,8 @@
 """The business vocabulary: word lists, thresholds and labels that shape the results."""
 
+from collections.abc import Mapping, Sequence
 from datetime import date
+from typing import NamedTuple
 
 # Downloaded files
 
@@ -16,9 +18,9 @@ HEADER_KEYWORDS = (
 )
 MIN_HEADER_SCORE = 2
 
-# How far down a header or a workbook's date may stand.
-HEADER_TEXT_LINES = 301
-HEADER_SHEET_ROWS = 300
+# Among how many rows of a sheet its header and its date are sought. A text file's header may stand one line lower.
+HEADER_DEPTH = 300
+ANY_DEPTH = 0
 DATE_SHEET_ROWS = 200
 
 # Phrases that announce a file's date, and the phrase that marks a bond's date instead.
@@ -43,6 +45,24 @@ JUNK_TICKER_FRAGMENTS = ("total", "cash", "--", "nan", "as of", "asof", "date",
 # Freshness statuses in the order in which the report lists them.
 STATUS_ORDER = ("unknown", "no_ticker_column", "read_failed", "stale", "anomalous", "fresh")
 
+
+class CleaningRules(NamedTuple):
+    """The values that decide how a downloaded file is read."""
+
+    junk: Sequence[str] = JUNK_TICKER_FRAGMENTS
+    aliases: Mapping[str, str] = {}  # the field of each header that the alias table lacks, or has wrong
+    header_keywords: Sequence[str] = HEADER_KEYWORDS
+    header_depth: int = HEADER_DEPTH
+
+
+# The proposals that a trial of cleaning rules tests if it is given none. Each lists the values that it changes.
+EXAMPLE_TRIALS = {
+    "aliases": {"aliases": dict.fromkeys(("TICKER", "SYMBOL", "IDENTIFIER"), "holding_ticker")},
+    "keywords": {"header_keywords": sorted({*HEADER_KEYWORDS, "weighting", "nominal"} - {"name", "shares"})},
+    "depth": {"header_depth": ANY_DEPTH},
+    "junk": {"junk": sorted({*JUNK_TICKER_FRAGMENTS, "usd"} - {"nan"})},
+}
+
 # Snapshots and reports
 
 # A lot is a data risk from this part of its security's total and this many weekdays of lag.
@@ -110,10 +130,10 @@ LINK_PHRASE_POINTS = {
     "ticker=": 12,
     "portfolio": 10,
 }
+
+# Points for the signs that are more than a phrase: a portal export, the whole word, a file's URL, a file's type.
 PORTAL_DOWNLOAD_POINTS = 260
-HOLDINGS_WORD_POINTS = 120
-FILE_URL_POINTS = 45
-BINARY_TYPE_POINTS = 35
+LINK_SIGN_POINTS = {"portal_download": PORTAL_DOWNLOAD_POINTS, "holding_word": 120, "file_url": 45, "binary_type": 35}
 
 # Fund literature that is not a holdings file, and the points that each mention costs.
 LITERATURE_PHRASES = (
@@ -123,6 +143,9 @@ LITERATURE_PHRASES = (
 )
 LITERATURE_POINTS = -90
 
+# Every link rule with its points. A rule is one of the signs by its name, or else a phrase.
+LINK_POINTS = {**LINK_SIGN_POINTS, **LINK_PHRASE_POINTS, **dict.fromkeys(LITERATURE_PHRASES, LITERATURE_POINTS)}
+
 # Scores that a link needs, bonuses for links seen after a click, and links tried per job.
 PAGE_LINK_THRESHOLD = 60
 NETWORK_LINK_THRESHOLD = 45

@@ -46,6 +46,8 @@ SAVED_FILES = "file_name string, content binary, size_bytes bigint, is_valid boo
 FILE_GRADES = f"{DELIVERIES}, expected_date date, status string, row_count bigint"
 UNUSABLE_FILES = "path string, run_date date, etf_ticker string, problem string, detail string"
 REJECTED_PAYLOADS = "payload_id bigint, quote_date date, fetched_at timestamp, status int, problem string, body string"
+FIGURES = "run_date date, holding_ticker string, figure string, value double"
+REVISIONS = "run_date date, holding_ticker string, figure string, value_before double, value_after double"
 
 LIVE_LEDGER = f"record_date date, holding_ticker string, total_market_shares double, lot_count bigint, {_QUOTE}"
 LIVE_QUOTES = f"{QUOTES}, fetched_at timestamp, payload_id bigint, position int"

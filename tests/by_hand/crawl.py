@@ -44,6 +44,7 @@ class Link:
         self.binary = has_any(content_type, rules.BINARY_CONTENT_TYPES)
         self.routes = (["browser"] if self.browser_page else ["direct"] * self.direct) + ["static", "browser"]
         wording = f"{url} {text or ''} {content_type}".lower()
+        self.wording = wording
         self.score = (
             sum(points for phrase, points in rules.LINK_PHRASE_POINTS.items() if phrase in wording)
             - 90 * sum(phrase in wording for phrase in rules.LITERATURE_PHRASES)
@@ -108,6 +109,7 @@ class Page(HTMLParser):
 class Response:
     def __init__(self, row):
         self.key = (row["job_id"], row["attempt"], row["seq"])
+        self.asked = row["url"].partition("#")[0].strip()
         self.kind, self.status, self.body = row["kind"], row["status"], row["body"] or b""
         self.url, content_type = (row["final_url"] or "").partition("#")[0], (row["content_type"] or "").lower()
         link = Link(self.url, "", content_type)

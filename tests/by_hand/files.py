@@ -11,6 +11,7 @@ from functools import cache
 from xml.dom import minidom
 
 from basketwatch import rules
+from basketwatch.rules import CleaningRules
 from tests.support import table_rows
 
 WRITTEN_DATE = re.compile(
@@ -25,8 +26,8 @@ MONTHS = {
 class File:
     """Everything that the jobs say about one downloaded file."""
 
-    def __init__(self, row, aliases):
-        self.path, self.run_date = row["path"], row["run_date"]
+    def __init__(self, row, aliases, cleaning=CleaningRules()):
+        self.path, self.run_date, self._rules = row["path"], row["run_date"], cleaning
         name = self.path.rpartition("/")[2]
         self.ext = name.rpartition(".")[2].lower()
         self.fund = next(iter(re.findall("[A-Z]{2,6}", name)), name.partition(".")[0])
@@ -36,7 +37,7 @@ class File:
             self._read_sheet(_sheet(row["content"]) if self.ext == "xlsx" else {})
         self.table = [cells + [""] * (len(self.table[0]) - len(cells)) for cells in self.table]
         self.headers = [re.sub("[\r\n]", "", cell.strip()) for cells in self.table[:1] for cell in cells]
-        self.fields = [aliases.get(header) for header in self.headers]
+        self.fields = [(aliases | cleaning.aliases).get(header) for header in self.headers]
         self.problem = None if "holding_ticker" in self.fields else "no_ticker_column"
         if len(self.table) < 2:
             self.problem = "read_failed"
@@ -46,7 +47,8 @@ class File:
 
     def _read_text(self, content):
         lines = io.StringIO(content.decode("utf-8-sig", "ignore"), newline="").readlines()
-        self._scan_lines(lines[:301], [line.rstrip("\r\n") for line in lines])
+        depth = self._rules.header_depth or len(lines)
+        self._scan_lines(lines[: depth + 1], [line.rstrip("\r\n") for line in lines])
         self.table, rest = [], lines[self.header_row :]
         if content.decode("utf-8", "ignore").encode() != content or not rest or not rest[0].strip("\r\n"):
             return
@@ -68,15 +70,16 @@ class File:
             filled = rows.get(number, {})
             return [filled.get(place, "") for place in range(width or max(filled, default=-1) + 1)]
 
+        depth = self._rules.header_depth or max(rows, default=0) + 1
         self._scan_lines(
-            [" ".join(cells(n)) for n in range(300)], [" ".join(filter(None, cells(n))) for n in range(200)]
+            [" ".join(cells(n)) for n in range(depth)], [" ".join(filter(None, cells(n))) for n in range(200)]
         )
         width = len(cells(self.header_row))
         self.table = [cells(number, width) for number in sorted(rows) if width and number >= self.header_row]
 
     def _scan_lines(self, header_lines, date_lines):
         scores = [
-            sum(bool(re.search(rf"\b{word}\b", line.lower())) for word in rules.HEADER_KEYWORDS)
+            sum(bool(re.search(rf"\b{word}\b", line.lower())) for word in self._rules.header_keywords)
             for line in header_lines
         ]
         self.score = max(scores, default=0)
@@ -87,7 +90,7 @@ class File:
         ticker, name, shares = (cells.get(field) for field in ("holding_ticker", "holding_name", "shares"))
         reasons = {
             "null_ticker": ticker in rules.NULL_TOKENS,
-            "junk_ticker": any(junk in ticker.lower() for junk in rules.JUNK_TICKER_FRAGMENTS),
+            "junk_ticker": any(junk in ticker.lower() for junk in self._rules.junk),
             "unreadable_shares": shares is not None and _number(shares) is None,
             "non_positive_shares": shares is not None and (_number(shares) or 0) <= 0,
         }
@@ -105,11 +108,14 @@ class File:
 
 @cache
 def read_files(tables):
+    return read_files_under(tables, CleaningRules(header_depth=300))
+
+
+def read_files_under(tables, cleaning):
     aliases = {row["header"]: row["field"] for row in table_rows(tables, "header_aliases")}
     rows = sorted(table_rows(tables, "raw_files"), key=lambda row: (row["run_date"], row["path"]))
-    return [
-        File(row, aliases) for row in rows if re.fullmatch(r"(?is)(?!.*download_log).*\.(csv|bin|xlsx?)", row["path"])
-    ]
+    taken = [row for row in rows if re.fullmatch(r"(?is)(?!.*download_log).*\.(csv|bin|xlsx?)", row["path"])]
+    return [File(row, aliases, cleaning) for row in taken]
 
 
 def winning_files(tables):

@@ -1,9 +1,11 @@
 """The jobs over manifests, pages and responses agree with judging each row in plain Python."""
 
+import re
 from collections import Counter, defaultdict
 from functools import cache
 from urllib.parse import urlsplit
 
+from basketwatch import rules
 from basketwatch.plans import downloads, downloads_sql, links
 from tests.by_hand.crawl import Link, Page, Response, best_links, suffix, validity
 from tests.comparing import assert_rows, run_sql
@@ -159,6 +161,39 @@ def test_browser_ranking(spark, any_tables):
     assert_rows(links.browser_candidate_ranking(spark, any_tables), expected)
 
 
+def test_the_rule_audit_equals_ranking_everything_again_without_each_rule(spark, any_tables):
+    def matches(rule, link):
+        has_word = bool({"holding", "holdings"} & set(re.findall(r"\w+", link.wording)))
+        signs = {"portal_download": link.portal_download, "file_url": link.file, "binary_type": link.binary}
+        return {"none": False, "holding_word": has_word, **signs}.get(rule, rule in link.wording)
+
+    def ranking_without(rule, weight):
+        seen = defaultdict(list)
+        for row, link in captures:
+            base = link.score - weight * matches(rule, link)
+            threshold, bonus = (45, 80) if row["origin"] == "network" else (60, 40)
+            if base >= threshold:
+                seen[row["job_id"]].append((row["url"].partition("#")[0].strip(), base + bonus * row["after_click"]))
+        return defaultdict(list, {job: [url for _, url, _ in best_links(each, 24)] for job, each in seen.items()})
+
+    rows = [row for row, _, _ in scored_captures(any_tables)]
+    captures = [(row, Link(row["url"], row["link_text"], row["content_type"])) for row in rows]
+    proven = {job: winner.asked for job, winner in winners(any_tables).items() if job in jobs(any_tables)}
+    baseline, expected = ranking_without("none", 0), []
+    for rule, weight in {"none": 0, **rules.LINK_POINTS}.items():
+        ranked = ranking_without(rule, weight)
+        counts = [
+            [matches(rule, link) for _, link in captures],
+            [len(urls) for urls in ranked.values()],
+            [ranked[job][:1] != baseline[job][:1] for job in {*ranked, *baseline}],
+            [url in ranked[job] for job, url in proven.items()],
+            [[url] == ranked[job][:1] for job, url in proven.items()],
+        ]
+        expected.append((rule, weight, *map(sum, counts)))
+    assert len(expected) == 31
+    assert_rows(links.link_rule_audit(spark, any_tables), expected)
+
+
 def test_static_ranking(spark, any_tables):
     expected = []
     for page in pages(any_tables):
