@@ -96,5 +96,27 @@ def positions_on(versions: DataFrame, day: date) -> DataFrame:
     )
 
 
+def positions_from_lots(lots: DataFrame, day: date) -> DataFrame:
+    """Like :func:`positions_on` without stored versions. Only the positions held on that day are followed in time."""
+    ends = F.coalesce("next_date", F.lit(STILL_OPEN))
+    days = with_fund_calendar(lots.select(*FUND_DAY).distinct()).withColumn("valid_to", ends)
+    covers = (F.col("run_date") <= day) & (F.col("valid_to") > day)
+    held = lookup(lots.where(F.col("run_date") <= day), days.where(covers), FUND_DAY, "semi").select(*POSITION)
+    observed = lookup(to_positions(lots.join(held, list(POSITION), "semi")), days, FUND_DAY)
+    same_size = Window.partitionBy(*POSITION, "shares").orderBy("day_no")
+    return (
+        observed.withColumn("shares", rounded("shares", rules.SHARE_DECIMALS))
+        .withColumn("stretch", F.col("day_no") - F.row_number().over(same_size))
+        .groupBy(*POSITION, "shares", "stretch")
+        .agg(
+            F.max(F.when(covers, F.col("run_date"))).alias("snapshot_date"),
+            F.min("run_date").alias("valid_from"),
+            F.nullif(F.max("valid_to"), F.lit(STILL_OPEN)).alias("valid_to"),
+        )
+        .dropna(subset="snapshot_date")
+        .select(*POSITION, F.lit(day).alias("held_on"), "snapshot_date", "shares", "valid_from", "valid_to")
+    )
+
+
 def _covering(versions: DataFrame, day: date) -> DataFrame:
     return versions.where((F.col("valid_from") <= day) & (F.col("valid_to") > day))

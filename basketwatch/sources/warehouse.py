@@ -97,6 +97,11 @@ class Warehouse:
         """The newest snapshot. Storing a snapshot is all that it takes to publish it here."""
         return NewestDateView(self.snapshots)
 
+    @property
+    def position_versions(self) -> StoredTable:
+        """Every position as dated versions, by the date on which each one ends."""
+        return self.table("position_history", schemas.POSITION_VERSIONS, by_date="valid_to")
+
     @property
     def quotes(self) -> StoredTable:
         """End-of-day quotes by trading day."""

@@ -12,7 +12,7 @@ from basketwatch.sources.store import BUCKETS_SETTING, StoredTable
 from basketwatch.sources.warehouse import Warehouse
 from basketwatch.streaming.feeds import stream_latest_quotes
 from tests.comparing import assert_matches_sql
-from tests.support import Stop, Tables, at, may, payload, settings, tuples
+from tests.support import Stop, Tables, at, make_unreadable, may, payload, settings, tuples
 
 SCHEMA = "day date, key string, value int"
 KEYS = ["day", "key"]
@@ -190,6 +190,24 @@ def test_position_history_does_not_depend_on_the_order_of_dates(spark, tables, o
     assert_matches_sql(history.present_versions(store.read()), snapshots_sql.POSITION_VERSIONS, path)
 
 
+def test_a_lookup_in_the_history_skips_the_versions_that_closed_before_its_day(spark, tables, output):
+    shares = {"BACK": [1, 2, 2, 1], "SAME": [3, 3, 3, 3], "GONE": [1, 0, 0, 1]}
+    rows = [(may(day), "AAA", ticker, held) for ticker, each in shares.items() for day, held in zip((4, 5, 6, 8), each)]
+    path = tables.add_holdings([*rows, (may(8), "NEW", "SAME", 1)])
+    with pytest.raises(FileNotFoundError, match="history"):
+        snapshots.positions_on_date(spark, path, may(7), output)
+    snapshots.position_history(spark, path, output)
+    closed = data_files(f"{output}/position_history/valid_to=2026-05-05")
+    assert closed
+    for file in closed:
+        make_unreadable(file)
+    for warehouse in (None, output):
+        assert tuples(snapshots.positions_on_date(spark, path, may(7), warehouse)) == [
+            ("AAA", "BACK", may(7), may(6), 2, may(5), may(8)),
+            ("AAA", "SAME", may(7), may(6), 3, may(4), None),
+        ]
+
+
 def test_a_partial_rerun_keeps_the_other_audit_rows(spark, tables, tmp_path, output):
     warehouse = Warehouse(spark, output)
     ingest.clean_holdings_files(spark, tables.add_files(may(7), {"AAA.csv": "broken", "BBB.csv": "broken"}), output)
