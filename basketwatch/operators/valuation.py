@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketwatch.functions.numbers import is_positive, or_zero
+from basketwatch.functions.numbers import is_positive, or_zero, rounded
 from basketwatch.operators.calendar import all_dates, in_both_comparisons
 from basketwatch.operators.pricing import attach_quotes
 from basketwatch.operators.skew import lookup
 from basketwatch.operators.snapshots import FUND_DAY
 from basketwatch.operators.trading import compare_sides, with_fund_calendar
+from basketwatch.session import materialize_columnar
 
 
 def value_attribution(lots: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -45,6 +46,28 @@ def value_attribution(lots: DataFrame, quotes: DataFrame) -> DataFrame:
     )
 
 
+def tracking_differences(attribution: DataFrame, families: DataFrame, decimals: int = 9) -> DataFrame:
+    """What each fund's holdings earned from prices alone in each period, against the mean of its family.
+
+    Only returns over the same two dates are compared, so a fund that skipped a run may be alone in its period.
+    """
+    group, fund_return = ["family_id", "run_date", "previous_date"], F.col("repriced_value") / F.col("start_value") - 1
+    valued = attribution.where(F.col("start_value") > 0).join(families, "etf_ticker")
+    returns = materialize_columnar(valued.select("etf_ticker", *group, fund_return.alias("fund_return")))
+    means = returns.groupBy(*group).agg(F.count("*").alias("member_count"), F.avg("fund_return").alias("family_return"))
+    difference = F.col("fund_return") - F.col("family_return")
+    fractions = {
+        "fund_return": F.col("fund_return"),
+        "family_return": F.col("family_return"),
+        "tracking_difference": difference,
+        "cumulative_difference": F.sum(difference).over(Window.partitionBy("etf_ticker").orderBy("run_date")),
+    }
+    return lookup(returns, means, group).select(
+        *("etf_ticker", "run_date", "previous_date", "family_id", "member_count"),
+        *(rounded(fraction, decimals).alias(name) for name, fraction in fractions.items()),
+    )
+
+
 def price_risk(positions: DataFrame, moves: DataFrame, tail: float = 0.05) -> DataFrame:
     """Replay each date's ``price_return`` of the ``moves`` on one date's valued positions.
 

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketwatch.operators import trends, valuation
+from basketwatch.operators.cost_basis import cost_basis
+from basketwatch.operators.dating import implied_dates
 from basketwatch.operators.snapshots import valued_positions
 from basketwatch.plans.inputs import LatestRun, all_lots
+from basketwatch.plans.networks import fund_families
 from basketwatch.session import materialize_columnar
 from basketwatch.sources.tables import Folders, read_table
 
@@ -23,3 +26,21 @@ def fund_price_risk(spark: SparkSession, tables: Folders, tail: float = 0.05) ->
     """
     moves = materialize_columnar(trends.price_moves(read_table(spark, tables, "share_ledger")))
     return valuation.price_risk(valued_positions(LatestRun(spark, tables).lots), moves, tail)
+
+
+def fund_tracking_difference(spark: SparkSession, tables: Folders, min_jaccard: float = 0.7) -> DataFrame:
+    """Compare each fund's return from prices with its family's mean, to spot funds that drift from their index."""
+    families = fund_families(spark, tables, min_jaccard)
+    return valuation.tracking_differences(fund_value_attribution(spark, tables), families)
+
+
+def price_implied_dates(spark: SparkSession, tables: Folders, tolerance: float = 0.001) -> DataFrame:
+    """Find the trading day at whose closes each file was valued, to date undated files and expose misread dates."""
+    quotes, file_log = read_table(spark, tables, "daily_quotes"), read_table(spark, tables, "file_log")
+    return implied_dates(all_lots(spark, tables), quotes, file_log, tolerance)
+
+
+def security_cost_basis(spark: SparkSession, tables: Folders) -> DataFrame:
+    """Estimate what the funds together paid per share of each security, and whether they hold and sell it at a gain."""
+    ledger = read_table(spark, tables, "share_ledger")
+    return cost_basis(ledger, trends.split_factors(ledger))
