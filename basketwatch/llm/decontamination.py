@@ -8,25 +8,31 @@ from __future__ import annotations
 
 import math
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from basketwatch.llm.arrays import cut_out, merge_spans, total_length
 from basketwatch.llm.batches import BATCH_BYTES, unused_name, utf8, with_computed
-from basketwatch.llm.ragged import Words, byte_view, runs_of, split_words
-from basketwatch.llm.scratch import stored, successive_tables
+from basketwatch.llm.item_routing import ItemRouter
+from basketwatch.llm.ragged import Words, byte_view, runs_of, slices, split_words
+from basketwatch.llm.scratch import broadcast_if_small, stored, temporary_tables
 from basketwatch.llm.suffix_automaton import SuffixAutomaton
 
 SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 
-# The item text that goes into one automaton. It is built once, and every task gets a copy.
+# The item text that goes into one automaton.
 AUTOMATON_BYTES = 4 << 20
 
+# With several automata, about how much of the documents' text a task compares with one of them.
+ROUTED_BYTES = 32 << 20
+
 _SPANS = "array<struct<start int, end int>>"
 _FINDINGS = f"struct<n_words long, words {_SPANS}, bytes {_SPANS}, item_ids array<string>, longest_match long>"
 
@@ -41,9 +47,12 @@ def with_contamination(
     ``item_ids``: the matched items, as text, distinct and sorted. An item without an id matches but is not listed.
     ``hit_spans``: the ``start`` and ``end`` of the matches in the text's UTF-8 bytes, merged and in order.
 
-    A null text has no words, and an item without words matches nothing. Every row stays, repeated or not, and the
-    documents are not shuffled. A benchmark of more than ``automaton_bytes`` is dealt into parts of about that
-    size, which take a pass each and give the same result.
+    A null text has no words, a long one is read to its end, and an item without words matches nothing. Every row
+    stays, repeated or not, and no rows give no rows.
+
+    A benchmark of up to ``automaton_bytes`` is one automaton that every task gets, so the documents are read once and
+    not shuffled. A larger one is dealt into parts of about that size, whose automata are built by the tasks to which
+    the texts that may match them are sent. That gives the same result in three scans, however many parts there are.
     """
     name = unused_name(documents, "found")
     found = F.col(name)
@@ -54,7 +63,7 @@ def with_contamination(
         "item_ids": F.sort_array(found.item_ids),
         "hit_spans": found.bytes,
     }
-    return _search(documents, _parts(benchmark, automaton_bytes), window, name).withColumns(results).drop(name)
+    return _searcher(benchmark, window, automaton_bytes)(documents, name).withColumns(results).drop(name)
 
 
 def decontaminate(
@@ -75,50 +84,76 @@ def decontaminate(
         raise ValueError("max_coverage is a share of a document's words, from 0 to 1.")
     name = unused_name(documents, "found")
     found = F.col(name)
-    is_clean = F.size(found.words) == 0
-
-    def search(rows: DataFrame) -> DataFrame:
-        return _search(rows, _parts(benchmark, automaton_bytes), window, name)
-
-    searched = search(documents)
+    is_clean, search = F.size(found.words) == 0, _searcher(benchmark, window, automaton_bytes)
+    searched = search(documents, name)
     to_cut = searched.where(~is_clean & (total_length(found.words) <= max_coverage * found.n_words))
     cut = stored(to_cut.withColumn("text", cut_out(utf8("text"), found.bytes).cast("string")).drop(name))
-    return searched.union(search(cut)).where(is_clean).drop(name)
+    return searched.union(search(cut, name)).where(is_clean).drop(name)
 
 
-def _parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table]:
-    """The distinct items, measured first and then fetched one part at a time. There is always a first part."""
+def _searcher(benchmark: DataFrame, window: int, part_bytes: int) -> Callable[[DataFrame, str], DataFrame]:
+    """A function that adds the findings to documents, in a column of the given name."""
+    if window < 1:
+        raise ValueError("A window needs at least one word.")
     items = benchmark.select(F.col("item_id").cast("string"), utf8("text").alias("text")).distinct()
     size = items.select(F.sum(F.length("text") + F.length(utf8("item_id")))).first()[0]
-    count = math.ceil((size or 1) / part_bytes)
-    for part in range(count):
-        yield items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(count)) == part).toArrow()
+    parts = math.ceil((size or 1) / part_bytes)
+    if parts == 1:
+        matcher = _Matcher(items.toArrow(), window)
+        return lambda documents, name: _matched(documents, matcher, name)
 
+    items = stored(items.withColumn("part", F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))))
+    router, counting_words = ItemRouter(items, window, SEPARATORS), _Matcher(items.limit(0).toArrow(), window)
 
-def _search(documents: DataFrame, parts: Iterator[pa.Table], window: int, name: str) -> DataFrame:
-    """Add the column ``name`` with the findings of all parts."""
-    if window < 1:
-        raise ValueError("A window needs at least one word.")
+    def search(documents: DataFrame, name: str) -> DataFrame:
+        digest, more = F.sha2(utf8("text"), 256), unused_name(documents, f"{name}_more")
+        texts = documents.select(digest.alias("digest"), utf8("text").alias("text"))
+        found = _routed_findings(texts, items, router, window).select(F.struct("digest", "found").alias(more))
+        found = broadcast_if_small(found, 2 * F.length(F.to_json(more)))
+        joined = _matched(documents, counting_words, name).join(found, digest == F.col(more).digest, "left")
+        return joined.withColumn(name, F.coalesce(F.col(more).found, name)).drop(more)
+
+    return search
+
+
+def _matched(documents: DataFrame, matcher: _Matcher, name: str) -> DataFrame:
+    return with_computed(documents, utf8("text"), matcher, f"{name} {_FINDINGS}", BATCH_BYTES)
+
+
+def _routed_findings(texts: DataFrame, items: DataFrame, router: ItemRouter, window: int) -> DataFrame:
+    """What all parts have ``found`` in each distinct text that may match one. A part with many texts is shared out."""
+    kind = to_arrow_type(DataType.fromDDL(_FINDINGS))
+
+    def search(part: pa.Table, visitors: pa.Table) -> pa.Table:
+        matcher, batches = _Matcher(part, window), slices(visitors["text"].combine_chunks(), BATCH_BYTES, 10_000)
+        found = pa.chunked_array([pa.array(matcher(batch)[0], kind) for batch in batches], kind)
+        return pa.table({"digest": visitors["digest"], "found": found})
+
+    with temporary_tables(texts.sparkSession) as store:
+        routes = store(router.routes(texts))
+        suspects = store(texts.join(broadcast_if_small(routes), "digest", "semi").dropDuplicates(["digest"]))
+        visits = suspects.join(routes, "digest")
+        loads = visits.groupBy("part").agg(F.ceil(F.sum(F.length("text")) / ROUTED_BYTES).alias("shares"))
+        loads, shares = store(loads), F.col("shares")
+        hosts = items.join(loads, "part").withColumn("share", F.explode(F.sequence(F.lit(0), shares - 1)))
+        guests = visits.join(loads, "part").withColumn("share", F.pmod(F.xxhash64("digest"), shares))
+        meetings = hosts.drop("shares").groupBy("part", "share").cogroup(guests.drop("shares").groupBy("part", "share"))
+        by_part = meetings.applyInArrow(search, f"digest string, found {_FINDINGS}")
+        return stored(by_part.groupBy("digest").agg(_combined(F.col("found")).alias("found")))
 
-    def search(rows: DataFrame, items: pa.Table, column: str) -> DataFrame:
-        return with_computed(rows, utf8("text"), _Matcher(items, window), f"{column} {_FINDINGS}", BATCH_BYTES)
 
-    searched = search(documents, next(parts), name)
-    more, store = unused_name(searched, name), successive_tables(documents.sparkSession)
-    for items in parts:
-        # Storing each pass means that no task and no plan holds more than one automaton.
-        searched = search(store(searched), items, more)
-        searched = searched.withColumn(name, _combined(F.col(name), F.col(more))).drop(more)
-    return searched
+def _combined(found: Column) -> Column:
+    """An aggregate of one text's findings in several parts."""
 
+    def gathered(field: str) -> Column:
+        return F.flatten(F.collect_set(found[field]))
 
-def _combined(first: Column, second: Column) -> Column:
     return F.struct(
-        first.n_words.alias("n_words"),
-        merge_spans(F.concat(first.words, second.words)).alias("words"),
-        merge_spans(F.concat(first.bytes, second.bytes)).alias("bytes"),
-        F.array_union(first.item_ids, second.item_ids).alias("item_ids"),
-        F.greatest(first.longest_match, second.longest_match).alias("longest_match"),
+        F.max(found.n_words).alias("n_words"),
+        merge_spans(gathered("words")).alias("words"),
+        merge_spans(gathered("bytes")).alias("bytes"),
+        F.array_distinct(gathered("item_ids")).alias("item_ids"),
+        F.max(found.longest_match).alias("longest_match"),
     )
 
 

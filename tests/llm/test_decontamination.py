@@ -2,7 +2,7 @@ import random
 
 import pytest
 
-from basketwatch.llm import decontamination, queries
+from basketwatch.llm import decontamination, queries, scratch
 from tests.comparing import assert_rows
 from tests.llm import brute_force, corpora
 from tests.llm.corpora import prose
@@ -55,6 +55,31 @@ def test_no_match_is_left_whether_by_one_automaton_or_several(spark):
     assert_rows(decontamination.decontaminate(documents, benchmark, 4, automaton_bytes=50), kept)
 
 
+def test_many_parts_take_three_scans_and_store_no_clean_text(spark, monkeypatch):
+    items = [(at, prose(f"item {at}", 12)) for at in range(200)]
+    texts = [prose(at, 60, "bb") for at in range(300)] + [f"{items[7][1]} {items[at][1]}" for at in range(20)]
+    rows_read, texts_stored, store = spark.sparkContext.accumulator(0), [], scratch.materialize_columnar
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    def watched(rows, within):
+        table = store(rows, within)
+        if {"digest", "text"} <= set(table.columns):
+            texts_stored.extend(bytes(row.text).decode() for row in table.collect())
+        return table
+
+    monkeypatch.setattr(scratch, "materialize_columnar", watched)
+    monkeypatch.setattr(decontamination, "ROUTED_BYTES", 500)
+    documents, benchmark = corpora.frame(spark, texts), corpora.from_rows(spark, items, "benchmark")
+    found = decontamination.with_contamination(documents.mapInArrow(counted, documents.schema), benchmark, 10, 400)
+    expected = brute_force.contamination(enumerate(texts), items, 10)
+    assert_rows(found.select("doc_id", "n_words", "n_hit", "item_ids"), expected)
+    assert rows_read.value == 3 * len(texts) and sorted(texts_stored) == sorted(texts[300:])
+
+
 def test_an_empty_benchmark_matches_nothing(spark):
     kept = decontamination.decontaminate(corpora.frame(spark, ["a b"]), corpora.from_rows(spark, [], "benchmark"))
     assert_rows(kept, [(0, "a b")])
