@@ -40,8 +40,8 @@ IDENTICAL_PAYLOAD = "http://netpreserve.org/warc/1.1/revisit/identical-payload-d
 NO_URL = "about:invalid"
 NO_DATE = datetime(1970, 1, 1, tzinfo=UTC)
 
-# Longer records gain little from a dictionary, and leaving them out of its training bounds the sample's size.
-MAX_SAMPLE_BYTES = 32 << 10
+# The dictionary is trained on pieces of records. Their size and their number bound the sample's bytes.
+SAMPLE_PIECE_BYTES = 32 << 10
 
 
 def write_archives(
@@ -61,9 +61,10 @@ def write_archives(
     a null id is the least. Null html is an empty payload and a null URL is archived as ``about:invalid``. Other
     columns are ignored, and no pages give no records.
 
-    The dictionary is trained on at most ``sample_records`` records. Spark's own writer commits the files, so they
-    may lie on any of its file systems, and a task that runs twice leaves one copy. A task begins a new file after
-    about ``archive_bytes``, which bounds what a reader holds however the pages are partitioned.
+    The dictionary is trained on at most ``sample_records`` records, or 32 KB pieces of longer ones, which is 32 MB by
+    default. A page of any length is archived whole, as one frame. Spark's own writer commits the files, so they may
+    lie on any of its file systems, and a task that runs twice leaves one copy. A task begins a new file after about
+    ``archive_bytes``, which bounds what a reader holds however the pages are partitioned.
     """
     spark = pages.sparkSession
     limit_batches(spark)
@@ -200,8 +201,10 @@ def _train_dictionary(captures: DataFrame, size: int, sample_records: int) -> by
     # Thinning first keeps every task from offering a full sample of its own.
     thinned = captures.where(F.pmod(draw, F.lit(max(captures.count() // (2 * sample_records), 1))) == 0)
     records = thinned.select(draw.alias("draw"), _record(F.lit(None).cast("struct<id long, url string>")))
-    sample = records.where(F.length("record") <= MAX_SAMPLE_BYTES).orderBy("draw", "record").limit(sample_records)
-    samples = [bytes(row.record) for row in sample.collect()]
+    starts = F.sequence(F.lit(1), F.length("record"), F.lit(SAMPLE_PIECE_BYTES))
+    cut = F.transform(starts, lambda start: F.substring("record", start, SAMPLE_PIECE_BYTES))
+    pieces = records.select("draw", F.posexplode_outer(cut).alias("at", "piece"))
+    samples = [bytes(row.piece) for row in pieces.orderBy(F.xxhash64("draw", "at"), "piece").take(sample_records)]
     if not samples:
         return b""
     # The trainer refuses fewer than a handful of samples.

@@ -47,6 +47,16 @@ def test_the_records_read_back_match_the_pages(spark, corpus):
     assert_rows(queries.archived_pages(spark, corpus), brute_force.archived(pages))
 
 
+def test_a_table_of_only_large_pages_still_gets_a_dictionary(spark, output):
+    frame = corpora.prose("page frame", 17_000)
+    pages = [(at, f"https://site.example/{at}", f"{frame}<p>{corpora.prose(at, 20)}</p>") for at in range(60)]
+    assert len(frame) > 100_000
+    warc.write_archives(corpora.from_rows(spark, pages, "pages").coalesce(1), output)
+    [archive] = Path(output).glob(f"*{warc.EXTENSION}")
+    assert len(frames_of(archive)) == 60
+    assert archive.stat().st_size < 60 * len(zstandard.compress(frame.encode())) / 2
+
+
 def test_files_are_a_dictionary_and_one_frame_per_record(spark, output):
     warc.write_archives(corpora.from_rows(spark, PAGES, "pages").coalesce(1), output, datetime(2026, 5, 1, tzinfo=UTC))
     (archive,) = Path(output).glob("*.warc.zst")
