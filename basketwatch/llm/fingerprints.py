@@ -20,6 +20,9 @@ from basketwatch.llm.arrays import count_below, let
 _UNSPACED = r"\x{0E00}-\x{0EFF}\x{2E80}-\x{9FFF}"
 WORD = rf"[^\s{_UNSPACED}]+|[{_UNSPACED}]"
 
+# Longer k-mers would leave a short text too few for an edited copy of it to share any tuple.
+KMER_WORDS = 2
+
 # An element is one long: a hash in the high bits and, in the low ones, its place among a text's at most 2**30 words.
 _PLACE = (1 << 30) - 1
 
@@ -28,14 +31,15 @@ def with_fingerprints(
     documents: DataFrame,
     text: str = "text",
     name: str = "fingerprint",
-    kmer_words: int = 5,
+    kmer_words: int = KMER_WORDS,
     tuple_size: int = 2,
     slots: int = 64,
 ) -> DataFrame:
     """Add or replace the column ``name``: the signature of ``text``, an array of ``slots`` integers.
 
     A text of fewer than ``kmer_words`` words is one k-mer, and null is the text without words. Equal texts have
-    equal signatures. Every row stays, repeated or not, and nothing is shuffled.
+    equal signatures, and every word of a very long text counts. Every row stays, repeated or not, no rows give no
+    rows, and nothing is shuffled.
     """
     if min(kmer_words, tuple_size, slots) < 1:
         raise ValueError("kmer_words, tuple_size and slots must be at least 1.")

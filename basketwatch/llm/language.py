@@ -67,17 +67,23 @@ class LanguageModel:
     usual_cosines: np.ndarray  # of the language's own texts, by centroid and length band
 
 
-def fit(examples: DataFrame, centroids_per_language: int = 4, sample_per_language: int = 500) -> LanguageModel:
+def fit(
+    examples: DataFrame,
+    centroids_per_language: int = 4,
+    sample_per_language: int = 500,
+    max_languages: int = MAX_LANGUAGES,
+) -> LanguageModel:
     """Learn the languages of the rows that have a ``lang`` and a letter in their ``text``.
 
     Document frequencies and the usual cosines come from all of those rows. Only the clustering uses a sample, of
     at most ``sample_per_language`` distinct texts, chosen by their hash. Without any such rows the model knows no
-    language.
+    language. Every task gets the model, which takes 64 KB a centroid. So more than ``max_languages`` labels, which
+    usually mean a wrong column, are an error until that limit is raised.
     """
     limit_batches(examples.sparkSession)
     examples = examples.where(F.col("lang").isNotNull() & F.col("text").rlike(LETTER))
     examples = examples.select("lang", F.make_valid_utf8("text").alias("text"))
-    sample = _sample(examples, sample_per_language)
+    sample = _sample(examples, sample_per_language, max_languages)
     idf = _inverse_document_frequencies(examples)
 
     def cluster(texts: pa.Table) -> pa.Table:
@@ -121,13 +127,13 @@ def drop_rejected(documents: DataFrame, model: LanguageModel, min_closeness: flo
     return identified.where(~F.col("rejected")).select("row.*")
 
 
-def _sample(examples: DataFrame, size: int) -> DataFrame:
+def _sample(examples: DataFrame, size: int, max_languages: int) -> DataFrame:
     """Each language's ``size`` texts of least hash, with their ``rank``. Few more than those are shuffled."""
     drawn = examples.withColumn("draw", F.shiftrightunsigned(F.xxhash64("text"), 11) / 2.0**53)
     enough = F.greatest(2 * size / F.approx_count_distinct("draw"), F.min("draw"))
-    limits = drawn.groupBy("lang").agg(enough).limit(MAX_LANGUAGES + 1).collect()
-    if len(limits) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values; is it the right column?")
+    limits = drawn.groupBy("lang").agg(enough).limit(max_languages + 1).collect()
+    if len(limits) > max_languages:
+        raise ValueError(f"lang has more than {max_languages} values. If it is the right column, raise max_languages.")
     limit_of = F.create_map(*(F.lit(value) for row in limits for value in row)).cast("map<string, double>")
     candidates = drawn.where(F.col("draw") <= F.try_element_at(limit_of, "lang")).distinct()
     return top_per_group(candidates, ["lang"], ["draw"], size)

@@ -25,7 +25,7 @@ def spark_hash(*values):
     return seed
 
 
-def chosen_tuples(text, size=5, slots=64):
+def chosen_tuples(text, size=2, slots=64):
     """Each slot's two least occurrence-numbered k-mers in text order, by a full pass for every permutation."""
     words = [struct.pack("<Q", spark_hash(word)) for word in (text or "").encode().split()]
     kmers = [spark_hash(*words[at : at + size]) for at in range(max(len(words) - size + 1, 1))]
@@ -55,6 +55,13 @@ def test_likeness_falls_as_edits_grow(spark):
     assert means[0] == 1 and means[-1] == 0 and all(more > less for more, less in zip(means, means[1:]))
 
 
+def test_a_short_text_with_half_its_words_replaced_is_nearer_than_an_unrelated_one(spark):
+    texts = {size: prose(size, size) for size in range(8, 30)}
+    pairs = [(text, edited(text, range(size // 2, size))) for size, text in texts.items()]
+    found = likenesses(spark, pairs + [(text, prose(-size, size)) for size, text in texts.items()])
+    assert mean(near > far for near, far in zip(found, found[len(pairs) :])) > 0.7
+
+
 def test_order_and_repeats_count_where_sets_are_equal(spark):
     words = [f"w{number}" for number in range(3000)]
     halves_swapped, backwards = words[1500:] + words[:1500], words[::-1]

@@ -1,5 +1,8 @@
+import math
 import random
+import re
 import zlib
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -98,3 +101,33 @@ def test_near_copies_of_a_short_text_change_no_other_verdict(spark, lang, words)
 
     assert kept(ordinary + junk) == set(ordinary)
     assert kept(ordinary + junk + copies) == set(ordinary + copies)
+
+
+def plain_vector(text):
+    """The square roots of the counts of a text's hashed n-grams."""
+    letters = re.sub(rb"[^a-z\x80-\xff]+", b" ", f" {text.lower()} ".encode())
+    ngrams = (letters[at : at + size] for size in (2, 3, 4) for at in range(len(letters) - size + 1))
+    counts = Counter(int.from_bytes(ngram, "little") * 0x9E3779B1 % 2**32 >> 18 for ngram in ngrams)
+    return {feature: math.sqrt(count) for feature, count in counts.items()}
+
+
+def test_predictions_and_scores_match_plain_cosines(spark, model):
+    holders = Counter(feature for _, text, _ in EXAMPLES for feature in plain_vector(text))
+    texts = [f"{prose(at, 1 + at, lang)}, 42 {prose(at, 3).upper()}!" for at in range(9) for lang in ("aa", "bb", "cc")]
+    for row in language.with_languages(corpora.frame(spark, texts), model).collect():
+        vector = {
+            feature: value * (1 + math.log((1 + len(EXAMPLES)) / (1 + holders[feature])))
+            for feature, value in plain_vector(row.text).items()
+        }
+        products = [sum(value * centroid[feature] for feature, value in vector.items()) for centroid in model.centroids]
+        assert row.lang_pred == model.languages[products.index(max(products))]
+        assert row.score == pytest.approx(max(products) / math.hypot(*vector.values()), abs=1e-4)
+
+
+def test_the_limit_on_languages_can_be_raised_and_ties_go_to_the_first_name(spark):
+    rows = [(at, prose(at, 30), f"l{at:03}") for at in range(language.MAX_LANGUAGES)]
+    examples = corpora.from_rows(spark, [*rows, (0, "ж", "zy"), (0, "ж", "zx")], "documents")
+    with pytest.raises(ValueError, match="max_languages"):
+        language.fit(examples)
+    model = language.fit(examples, max_languages=502)
+    assert [lang for lang, _ in verdicts(spark, model, [rows[499][1], "ж"])] == ["l499", "zx"]
