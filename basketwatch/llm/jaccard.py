@@ -6,9 +6,9 @@ at least t of its shingles, so:
 
 - A row with more than 1 - t of its shingles in columns of its own has no link. One block of the columns proves
   that for most rows, so only that block of the whole matrix is ever shuffled.
-- Two linked rows meet among the rarest 1 - t of their columns, their prefixes (Chaudhuri and others, 2006). So
-  passages that many documents share bring no rows together.
-- The smaller of two linked sets has at least t times the size of the larger.
+- Two linked rows meet among the rarest 1 - t of their columns, their prefixes (Chaudhuri and others, 2006).
+- Two linked rows overlap in t / (1 + t) of their summed sizes, so each has that many columns from the first in which
+  they meet (Xiao and others, 2008). That keeps apart the texts that share a template, but too little of it to link.
 
 Equal sets are one row. The rows that are left are cut into blocks of bounded size, and a tile of the product is
 computed only for blocks whose prefixes meet. A tile returns link counts and a spanning forest, never its pairs.
@@ -34,20 +34,26 @@ from basketwatch.operators.skew import lookup
 
 
 def near_duplicate_groups(
-    documents: DataFrame, shingle_words: int = 5, min_percent: int = 80, block_rows: int = BLOCK_ROWS
+    documents: DataFrame,
+    shingle_words: int = 5,
+    min_percent: int = 80,
+    block_rows: int = BLOCK_ROWS,
+    count_links: bool = False,
 ) -> DataFrame:
-    """Give each row's ``doc_id``, ``n_shingles``, ``component_id`` and ``n_links``.
+    """Give each row's ``doc_id``, ``n_shingles`` and ``component_id``, and with ``count_links`` its ``n_links``.
 
     A document's set is the distinct runs of ``shingle_words`` words in its ``text``, split at ASCII white space and
     with A to Z in lower case; fewer words are one shingle. Two documents are linked if they share at least
-    ``min_percent`` of their union. ``n_links`` counts the other rows that a row is linked with, and
-    ``component_id`` is the least id that it reaches by links, or its own.
+    ``min_percent`` of their union. ``component_id`` is the least id that a row reaches by links, or its own.
+    ``n_links`` counts the other rows that it is linked with. That takes time with the square of a group of near
+    copies, whereas the components alone take linear time.
 
     A null text or one without words has an empty set and no links. Rows are told apart by themselves and not by
-    their ids, so repeated rows are copies, and a null id names no component. Other columns are ignored.
+    their ids, so repeated rows are copies, and a null id names no component. A very long text is shingled whole.
+    Other columns are ignored, and no rows give no rows.
     """
-    groups = _groups(documents, shingle_words, min_percent, block_rows, all_links)
-    return groups.select("doc_id", "n_shingles", "component_id", "n_links")
+    groups = _groups(documents, shingle_words, min_percent, block_rows, all_links if count_links else spanning_links)
+    return groups.select("doc_id", "n_shingles", "component_id", *(["n_links"] if count_links else []))
 
 
 def drop_near_duplicates(

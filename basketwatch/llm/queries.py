@@ -68,11 +68,11 @@ def shard_assignments(spark: SparkSession, folder: str, shards: int = 16) -> Dat
     return placed.withColumn("grown_shard", sharding.shard_of("doc_id", [1] * (shards + 1)))
 
 
-def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
+def language_predictions(spark: SparkSession, folder: str, max_languages: int = language.MAX_LANGUAGES) -> DataFrame:
     """Learn the languages from three quarters of the documents, and identify that of every document."""
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
     documents = read_documents(spark, folder).withColumn("held_out", held_out)
-    model = language.fit(documents.where(~F.col("held_out")))
+    model = language.fit(documents.where(~F.col("held_out")), max_languages=max_languages)
     return language.with_languages(documents, model).select("doc_id", "held_out", "lang_pred", "score", "rejected")
 
 
@@ -95,15 +95,20 @@ def archived_pages(spark: SparkSession, folder: str, output: str | None = None)
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
 
 
-def text_fingerprints(spark: SparkSession, folder: str, kmer_words: int = 5, slots: int = 64) -> DataFrame:
+def text_fingerprints(
+    spark: SparkSession, folder: str, kmer_words: int = fingerprints.KMER_WORDS, slots: int = 64
+) -> DataFrame:
     """Give each document an Order MinHash signature, which changes the more the more its text is edited."""
     signed = fingerprints.with_fingerprints(read_documents(spark, folder), kmer_words=kmer_words, slots=slots)
     return signed.select("doc_id", fingerprints.as_hex("fingerprint").alias("fingerprint"))
 
 
-def near_duplicates(spark: SparkSession, folder: str, shingle_words: int = 5, min_percent: int = 80) -> DataFrame:
-    """Group the documents that share most of their word shingles, and count each one's links."""
-    return jaccard.near_duplicate_groups(read_documents(spark, folder), shingle_words, min_percent)
+def near_duplicates(
+    spark: SparkSession, folder: str, shingle_words: int = 5, min_percent: int = 80, count_links: bool = False
+) -> DataFrame:
+    """Group the documents that share most of their word shingles, and if asked count each one's links."""
+    documents = read_documents(spark, folder)
+    return jaccard.near_duplicate_groups(documents, shingle_words, min_percent, count_links=count_links)
 
 
 def token_round_trips(spark: SparkSession, folder: str, ranks: str = BYTE_RANKS) -> DataFrame:

@@ -27,8 +27,7 @@ reached (doc_id, member) AS (
     UNION
     SELECT reached.doc_id, linked FROM reached JOIN links ON links.doc_id = member
 )
-SELECT doc_id, size AS n_shingles, min(member) AS component_id,
-       (SELECT count(*) FROM links WHERE links.doc_id = sizes.doc_id) AS n_links
+SELECT doc_id, size AS n_shingles, min(member) AS component_id
 FROM sizes JOIN reached USING (doc_id)
 GROUP BY sizes.doc_id, size
 """

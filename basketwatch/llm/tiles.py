@@ -1,8 +1,8 @@
 """The blocked product of the incidence matrix with its transpose: which tiles to compute, and what one returns.
 
-A row has its ``row`` number, its set's ``size``, its ``copies``, the ``shingles`` that it shares with any other, the
-``prefix`` of those and a ``home``. Near copies mostly have one home, so blocks that are cut from homes leave little
-outside the diagonal tiles.
+A row has its ``row`` number, its set's ``size``, its ``copies``, the ``shingles`` that it shares with any other,
+rarest first, the ``prefix`` of those and a ``home``. Near copies mostly have one home, so blocks that are cut from
+homes leave little outside the diagonal tiles.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from basketwatch.llm.scratch import Store
 from basketwatch.llm.shingles import overlaps
 from basketwatch.operators.graphs import connected_components
-from basketwatch.operators.skew import join_many_to_many
+from basketwatch.operators.skew import join_many_to_many, lookup
 
 # A block holds about this many rows, or fewer if they have more than ROW_ENTRIES shingles each.
 BLOCK_ROWS, ROW_ENTRIES = 1000, 500
@@ -33,19 +33,29 @@ def spanning_links(rows: DataFrame, percent: int, block_rows: int, store: Store)
     The number of tiles in a home grows with the square of its blocks. Here each block is first multiplied with the
     next alone, which connects a group of near copies. Every large component then becomes a team, whose blocks are
     multiplied with those of others but not with its own.
+
+    The smaller row of every link is a leader: it shares enough to link with a row of its own size. Where leaders are
+    few, they get blocks of their own, so that the other rows find them in few tiles.
     """
     crowded = _crowded_homes(rows, block_rows, store)
     if crowded.isEmpty():
         return all_links(rows, percent, block_rows, store)
-    ring = _in_blocks(rows, crowded).where(F.isnotnull("blocks"))
-    ring = ring.withColumn("other", F.explode(F.array_distinct(F.array(_block(-1), _block(1)))))
-    forest = store(_multiply(ring, percent))
+    leads = (100 + percent) * F.size("shingles").cast("long") >= 2 * percent * F.col("size")
+    crowds = rows.join(crowded, "home", "semi")
+    led_by_few = crowds.groupBy("home").agg(F.avg(leads.cast("int")).alias("share")).where("share < 0.5")
+    leaders = crowds.where(leads).join(store(led_by_few), "home", "semi").withColumn("home", F.xxhash64("home"))
+    rings = crowds.unionByName(leaders)
+    rings = _in_blocks(rings, _crowded_homes(rings, block_rows, store))
+    neighbours = F.explode(F.array_distinct(F.array(_block(-1), _block(1))))
+    forest = store(_multiply(rings.withColumn("other", neighbours), percent))
 
     # Homes are row numbers, so negative numbers are free to name the teams.
     components = connected_components(forest.select("row", "root")).toDF("row", "component")
     members = rows.join(components, "row").withColumn("home", -1 - F.col("component"))
     teams = members.join(_crowded_homes(members, block_rows, store), "home").select("row", F.col("home").alias("team"))
-    rows = store(rows.join(teams, "row", "left").withColumn("home", F.coalesce("team", "home")))
+    new_home = F.when(F.isnotnull("team") | F.isnotnull("blocks"), F.xxhash64(F.coalesce("team", "home"), leads))
+    rows = rows.join(teams, "row", "left").join(crowded, "home", "left")
+    rows = store(rows.withColumn("home", new_home.otherwise(F.col("home"))).drop("blocks"))
     matrix = _in_blocks(rows, _crowded_homes(rows, block_rows, store))
     unsettled = _at_home(matrix.where(F.isnull("team")))
     abroad = _abroad(matrix.withColumn("team", F.coalesce("team", "block")), percent, store)
@@ -75,27 +85,47 @@ def _at_home(matrix: DataFrame) -> DataFrame:
 
 def _abroad(matrix: DataFrame, percent: int, store: Store) -> DataFrame:
     """Each row once for every ``other`` block, of another team, in which prefixes and sizes allow it a link."""
-    columns = store(
-        matrix.select("team", "block", "size", F.explode("prefix").alias("shingle"))
-        .groupBy("shingle", "team", "block")
-        .agg(F.min("size").alias("smallest"), F.max("size").alias("largest"))
-    )
-    teams = columns.select("shingle", "team").distinct()
-    others = columns.withColumnsRenamed({"team": "other_team", "block": "other"})
+    columns = _meeting_columns(matrix, percent, store)
+    teams = columns.groupBy("shingle", "team").agg(*_extremes())
+    others = columns.withColumnsRenamed({name: f"other_{name}" for name in ("team", "block", "size", "reach")})
     meetings = (
         join_many_to_many(teams, others, ["shingle"], "team")
-        .where("team != other_team")
-        .groupBy("team", "other")
+        .where((F.col("team") != F.col("other_team")) & _within_reach())
+        .groupBy("team", F.col("other_block").alias("other"))
         .agg(
             F.collect_list("shingle").alias("common"),
-            F.min("smallest").alias("smallest"),
-            F.max("largest").alias("largest"),
+            F.min("other_size").alias("other_size"),
+            F.max("other_reach").alias("other_reach"),
         )
     )
-    size = F.col("size")
-    may_fit = (100 * F.col("largest") >= percent * size) & (100 * size >= percent * F.col("smallest"))
-    visits = matrix.join(meetings, "team").where(may_fit & F.arrays_overlap("prefix", "common"))
-    return visits.select(*matrix.columns, "other")
+    overlap = F.ceil(percent * (F.col("size") + F.col("other_size")) / (100 + percent))
+    early_enough = F.slice("prefix", 1, F.greatest(F.size("shingles") - overlap + 1, F.lit(0)).cast("int"))
+    may_link = (F.col("size") <= F.col("other_reach")) & F.arrays_overlap(early_enough, "common")
+    return matrix.join(meetings, "team").where(may_link).select(*matrix.columns, "other")
+
+
+def _meeting_columns(matrix: DataFrame, percent: int, store: Store) -> DataFrame:
+    """The prefix columns in which each block may meet another team, with the :func:`_extremes` of its rows there.
+
+    A row's ``reach`` in a column is the size of the largest set that it can link with if they first meet there.
+    """
+    shared = F.size("shingles").cast("long").alias("shared")
+    entries = matrix.select("team", "block", "size", shared, "prefix")
+    entries = entries.select("*", F.posexplode("prefix").alias("place", "shingle"))
+    reach = F.floor((100 + percent) * (F.col("shared") - F.col("place")) / percent) - F.col("size")
+    columns = store(entries.withColumn("reach", reach).groupBy("shingle", "team", "block").agg(*_extremes()))
+    holders = columns.groupBy("shingle").agg(*_extremes("other_"), (F.min("team") < F.max("team")).alias("are_teams"))
+    promising = lookup(columns, holders.where("are_teams"), ["shingle"]).where(_within_reach())
+    return store(promising.select(*columns.columns))
+
+
+def _extremes(side: str = "") -> list[Column]:
+    """The least ``size`` and the greatest ``reach`` among some rows."""
+    return [F.min("size").alias(f"{side}size"), F.max("reach").alias(f"{side}reach")]
+
+
+def _within_reach() -> Column:
+    return (F.col("size") <= F.col("other_reach")) & (F.col("other_size") <= F.col("reach"))
 
 
 def _multiply(visits: DataFrame, percent: int) -> DataFrame:

@@ -4,7 +4,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from basketwatch.llm import jaccard, queries, shingles
+from basketwatch.llm import jaccard, queries, shingles, tiles
 from basketwatch.llm.scratch import temporary_tables
 from basketwatch.llm.tiles import spanning_links
 from basketwatch.operators.graphs import connected_components
@@ -18,7 +18,7 @@ def numbered_words(first, last):
 
 
 def test_the_groups_match_all_pairs(spark, corpus, documents):
-    assert_rows(queries.near_duplicates(spark, corpus), brute_force.near_duplicates(documents))
+    assert_rows(queries.near_duplicates(spark, corpus, count_links=True), brute_force.near_duplicates(documents))
 
 
 def test_the_threshold_is_inclusive_and_links_chain(spark):
@@ -26,7 +26,7 @@ def test_the_threshold_is_inclusive_and_links_chain(spark):
     texts = [numbered_words(1, 12), numbered_words(1, 14), numbered_words(1, 16)]
     texts += [numbered_words(101, 111), numbered_words(101, 113)]
     expected = [(0, 8, 0, 1), (1, 10, 0, 2), (2, 12, 0, 1), (3, 7, 3, 0), (4, 9, 4, 0)]
-    assert_rows(jaccard.near_duplicate_groups(corpora.frame(spark, texts)), expected)
+    assert_rows(jaccard.near_duplicate_groups(corpora.frame(spark, texts), count_links=True), expected)
 
 
 @pytest.mark.parametrize(("words", "percent"), [(5, 80), (1, 55)])
@@ -36,7 +36,7 @@ def test_no_link_is_lost_between_small_blocks(spark, words, percent):
     texts += [numbered_words(3 * at, 3 * at + 50) for at in range(40)]
     texts += [f"{prose(at, at % 12)} {boilerplate}" for at in range(100, 160)]
     chance.shuffle(texts)
-    groups = jaccard.near_duplicate_groups(corpora.frame(spark, texts), words, percent, block_rows=7)
+    groups = jaccard.near_duplicate_groups(corpora.frame(spark, texts), words, percent, block_rows=7, count_links=True)
     expected = list(brute_force.near_duplicates(enumerate(texts), words, percent))
     assert_rows(groups, expected)
     kept = jaccard.drop_near_duplicates(corpora.frame(spark, texts), words, percent, block_rows=7)
@@ -58,6 +58,25 @@ def test_a_large_group_of_near_copies_is_connected_by_few_tiles(spark):
         assert_rows(connected_components(forest.select("row", "root")).groupBy("component").count(), [(0, 3000)])
 
 
+@pytest.mark.parametrize(
+    ("own_words", "groups"),
+    [(lambda at: 2, 1), (lambda at: 15, 2000), (lambda at: 15 if at % 100 else 2, 1)],
+    ids=["near copies", "a template that links nothing", "a template with a few hubs"],
+)
+def test_a_row_enters_few_tiles_although_its_group_fills_fifty_blocks(spark, monkeypatch, own_words, groups):
+    template, tile_rows, multiply = numbered_words(1, 89), [], tiles._multiply
+    texts = [" ".join([template, *(f"{at}x{word}" for word in range(own_words(at)))]) for at in range(2000)]
+
+    def counted(visits, percent):
+        tile_rows.append(visits.count())
+        return multiply(visits, percent)
+
+    monkeypatch.setattr(tiles, "_multiply", counted)
+    found = jaccard.near_duplicate_groups(corpora.frame(spark, texts), block_rows=40)
+    assert found.select("component_id").distinct().count() == groups
+    assert sum(tile_rows) <= 5 * len(texts)
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(seed, 100) for seed in range(3))
     rows = [(9, first), (4, edited(first, {0})), (None, first), (7, second), (7, second), (7, edited(second, {0}))]

@@ -84,7 +84,7 @@ def test_operators_that_return_their_own_columns_ignore_the_others(spark, output
     extra = {name: F.lit("own") for name in [*CLASHING, "page", "payload", "original", "digest", "n_links"]}
     documents = corpora.frame(spark, [(3, "a b"), (3, "a b"), (None, "A B"), (None, None)]).withColumns(extra)
     expected = [(3, 1, 3, 2), (3, 1, 3, 2), (None, 1, 3, 2), (None, 0, None, 0)]
-    assert_rows(jaccard.near_duplicate_groups(documents), expected)
+    assert_rows(jaccard.near_duplicate_groups(documents, count_links=True), expected)
     warc.write_archives(corpora.from_rows(spark, [(1, "u", "x")], "pages").withColumns(extra), output)
     assert_rows(warc.read_archives(spark, output).select("page_id", "url", "payload"), [(1, "u", b"x")])
 
