@@ -14,6 +14,11 @@
 ``conversations``    the cheapest repair of a conversation's structure, by iterative-deepening A*
 ``spelling``         spelling variants by a bit-sliced position index
 ``queries``          runnable jobs that apply the operators to stored tables
+
+The operators touch two settings of the session. Unless it has its own, ``spark.sql.execution.arrow.maxBytesPerBatch``
+is set to 4 MB and stays so, as the results are computed later. While an intermediate table is being written,
+``spark.sql.classic.shuffleDependency.fileCleanup.enabled`` is on. To keep both from other work, and from other
+threads, read the operators' input in a session of its own: ``spark.newSession()``.
 """
 
 import sys

@@ -37,8 +37,8 @@ _ENCODED, _DECODED = "token_ids binary, n_tokens long", "decoded binary"
 def with_token_ids(documents: DataFrame, ranks_file: str) -> DataFrame:
     """Add or replace ``token_ids`` and ``n_tokens``: ``text`` encoded by a rank file. Executors need no copy.
 
-    There are no special tokens. A null or empty text has no ids. Every row stays, repeated or not, and nothing is
-    shuffled.
+    There are no special tokens. A null or empty text has no ids, and a very long one is encoded whole. Every row
+    stays, repeated or not, no rows give no rows, and nothing is shuffled.
     """
     return with_computed(documents, utf8("text"), _encoding(ranks_file), _ENCODED, 2 * BATCH_BYTES)
 

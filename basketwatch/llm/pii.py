@@ -156,7 +156,8 @@ def with_personal_data(
 
     Positions count code points from 0 and ends are exclusive. Spans are ordered by start, then as the recognizers
     are; those of different kinds may overlap. A proposal that fails its validator is dropped, and no part of it
-    is tried again. A null or empty text has no spans, and every row stays, repeated or not.
+    is tried again. A null or empty text has no spans, and a very long one is searched to its end. Every row stays,
+    repeated or not, and no rows give no rows.
     """
     return documents.withColumn("personal_data", _all_spans(or_empty("text"), recognizers, min_score))
 
@@ -167,7 +168,7 @@ def redact(
     """Replace the personal data in ``text`` by placeholders such as ``[EMAIL]``.
 
     Spans that overlap or touch become one placeholder, that of the first. Null and clean texts and all other
-    columns stay as they are.
+    columns stay as they are. A very long text is redacted to its end, and no rows give no rows.
     """
     text = F.col("text")
 

@@ -55,7 +55,8 @@ def without_repeats(documents: DataFrame, length: int = 100, bucket_bytes: int =
     ``kept`` is binary.
 
     A null text is empty and a null id comes last. Rows that are equal in id and text are one document and get one
-    result; different texts under one id are ordered by their hashes. Every row stays.
+    result; different texts under one id are ordered by their hashes. A very long text is searched whole, also for
+    repeats within itself. Every row stays, and no rows give no rows.
     """
     if not 0 < 4 * length <= bucket_bytes <= MAX_BYTES:
         raise ValueError(f"A bucket must hold at least four windows and at most {MAX_BYTES} bytes.")

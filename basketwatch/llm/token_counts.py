@@ -28,7 +28,8 @@ def with_token_counts(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add or replace ``n_tokens``: the tokens in ``text`` by a BPE tokenizer's JSON file. Executors need no copy.
 
     No special tokens are added, and one that is spelt out in a text counts 1. Nothing is truncated or padded.
-    A null text counts 0. Every row stays, repeated or not, and nothing is shuffled.
+    A null text counts 0, and a very long one is counted whole. Every row stays, repeated or not, no rows give no
+    rows, and nothing is shuffled.
     """
     counts_of = Memo(_counter(tokenizer_file).count_chunks)
 

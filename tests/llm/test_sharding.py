@@ -1,10 +1,15 @@
+import math
+import struct
 import zlib
 from collections import Counter, defaultdict
 
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 from basketwatch.llm import queries, sharding
+from tests.comparing import assert_rows
+from tests.llm import corpora
 
 
 def assert_gapless(rows):
@@ -62,3 +67,22 @@ def test_written_shards_hold_their_own_rows(spark, output):
 def test_impossible_weights_are_refused(weights):
     with pytest.raises(ValueError, match="weights"):
         sharding.shard_of("id", weights)
+
+
+def test_shards_and_slots_match_every_shard_bidding_in_plain_python(spark, tmp_path):
+    def key_hash(doc_id):
+        return struct.pack("<Q", 42 if doc_id is None else xxhash.xxh64_intdigest(str(doc_id).encode(), 42))
+
+    def winner(doc_id, shards):
+        seed = xxhash.xxh64_intdigest(key_hash(doc_id), 42)
+        draws = [xxhash.xxh64_intdigest(struct.pack("<i", shard), seed) >> 12 for shard in range(shards)]
+        return max(range(shards), key=lambda shard: -1 / math.log((draws[shard] + 0.5) / 2**52))
+
+    documents = [(at, "é" * (at % 7)) for at in range(-100, 400)] + [(5, "b"), (5, "a"), (5, None), (None, "x")]
+    sized = [(key, len((text or "").encode()) + 1, zlib.crc32((text or "").encode())) for key, text in documents]
+    taken, expected = Counter(), []
+    for row in sorted(sized, key=lambda row: (struct.unpack("<q", key_hash(row[0])), row[1:])):
+        shard = winner(row[0], 16)
+        expected.append((*row, "key", shard, taken[shard], winner(row[0], 17)))
+        taken[shard] += 1
+    assert_rows(queries.shard_assignments(spark, corpora.write(tmp_path, documents=documents)), expected)
