@@ -107,10 +107,17 @@ def raw_file_inventory(spark: SparkSession, tables: Folders, downloads: str | No
     return files.inventory(found).select("path", "run_date", "ext", "size_bytes", "etf_ticker")
 
 
-def header_row_detection(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:
+def header_row_detection(
+    spark: SparkSession,
+    tables: Folders,
+    downloads: str | None = None,
+    header_keywords: Sequence[str] = rules.HEADER_KEYWORDS,
+    header_depth: int = rules.HEADER_DEPTH,
+) -> DataFrame:
     """Find the header row of each holdings file beneath a preamble of unknown length."""
     readable = _inventory(spark, tables, downloads).where(F.col("ext") != "xls")
-    return parsing.parse_files(readable).select("path", "header_row", "score")
+    search = CleaningRules(header_keywords=header_keywords, header_depth=header_depth)
+    return parsing.parse_files(readable, search).select("path", "header_row", "score")
 
 
 def delimited_file_rows(spark: SparkSession, tables: Folders, downloads: str | None = None) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketwatch import schemas
+from basketwatch import rules, schemas
 from basketwatch.functions.numbers import stable_sum
 from basketwatch.operators import cleaning, ledger, snapshots, trading
 from basketwatch.operators.calendar import all_dates
@@ -19,20 +21,29 @@ from basketwatch.streaming.runner import catch_up
 
 
 def stream_file_cleaning(
-    spark: SparkSession, tables: Folders, output: str | None = None, files_per_batch: int | None = None
+    spark: SparkSession,
+    tables: Folders,
+    output: str | None = None,
+    files_per_batch: int | None = None,
+    junk: Sequence[str] = rules.JUNK_TICKER_FRAGMENTS,
+    aliases: Mapping[str, str] | None = None,
+    header_keywords: Sequence[str] = rules.HEADER_KEYWORDS,
+    header_depth: int = rules.HEADER_DEPTH,
 ) -> DataFrame:
     """Clean issuers' files as they arrive and keep each fund's current holdings up to date.
 
     The table keeps each current file's row 0 beside its records, so a fund that a newer file emptied
     is not filled again by an older file that comes late.
     """
-    warehouse, aliases = Warehouse(spark, output), read_header_aliases(spark, tables)
+    warehouse, known_headers = Warehouse(spark, output), read_header_aliases(spark, tables)
+    cleaning_rules = rules.CleaningRules(junk, aliases or {}, header_keywords, header_depth)
     current = warehouse.keyed_table("live/holdings", schemas.CLEANED_HOLDINGS, "etf_ticker", ["run_date", "path"])
     set_aside = warehouse.table("live/unusable_files", schemas.UNUSABLE_FILES, by_date="run_date")
 
     def store_batch(files: DataFrame, _: int) -> None:
         with temporary_folder(spark) as scratch:
-            records = materialize_columnar(cleaning.read_records(use_all_cores(files, "path"), aliases), scratch)
+            records = cleaning.read_records(use_all_cores(files, "path"), known_headers, cleaning_rules)
+            records = materialize_columnar(records, scratch)
             usable, unusable = records.where(F.isnull("problem") & F.isnull("reason")), cleaning.unusable_files(records)
             newest = lookup(usable, cleaning.newest_files(records).select("path"), ["path"], "left_semi")
             run_together(spark, lambda: current.put(newest), lambda: set_aside.upsert(unusable, ["path"], unusable))

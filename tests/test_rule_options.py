@@ -8,6 +8,7 @@ from basketwatch import cli
 from basketwatch.operators.layouts import overridden
 from basketwatch.plans import daily, ingest, links
 from basketwatch.sources.warehouse import Warehouse
+from basketwatch.streaming.holdings import stream_file_cleaning
 from tests.support import may, report_rows, tuples, workbook
 
 NEW_LAYOUT = {
@@ -39,6 +40,13 @@ def test_the_daily_run_takes_cleaning_rules_a_watch_list_and_themes(spark, table
         assert [row["holding_ticker"] for row in report_rows(output, f"{report}_20260507")] == [ticker]
 
 
+def test_the_stream_and_the_header_report_take_the_same_rules(spark, tables):
+    path = tables.add_files(may(7), NEW_LAYOUT)
+    assert tuples(stream_file_cleaning(spark, path, **NEW_RULES), "holding_ticker") == [("ALFA",), ("BETA",)]
+    found = ingest.header_row_detection(spark, path, header_keywords=NEW_RULES["header_keywords"], header_depth=351)
+    assert tuples(found, "header_row", "score") == [(0, 0), (350, 2)]
+
+
 def test_trials_start_from_the_current_rules_and_never_from_each_other(spark, tables):
     path = tables.add_files(may(7), {**NEW_LAYOUT, "CCC.csv": "Ticker,Shares\nSUMMER,1\nCASHEW,1\nCASHEW,2\n"})
     trials = {"german": NEW_RULES, "no junk": {"junk": []}, "nothing": {}}
