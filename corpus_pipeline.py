@@ -2,7 +2,7 @@
 
 A stage takes the session, the documents that the stage before it kept, and the folder of the input tables. All but
 the last return the documents' own columns, whatever those are besides ``doc_id``, ``text`` and ``lang``. Each stage
-takes null, empty and repeated rows as its operator does, and no rows give no rows.
+takes null, empty and repeated rows as its operator does, and reads a very long text whole. No rows give no rows.
 """
 
 from __future__ import annotations
