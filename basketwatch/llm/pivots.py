@@ -15,8 +15,10 @@ import pyarrow as pa
 # can amount to, and costs only a few needless evaluations.
 ROUNDING_ALLOWANCE = 1e-5
 
-# Doubles multiply and add whole numbers exactly up to here, and much faster than 64-bit integers.
-EXACT_IN_DOUBLES = 2.0**52
+# Up to these sizes, doubles and 64-bit integers multiply and add whole numbers exactly.
+EXACT_IN_DOUBLES, EXACT_IN_LONGS = 2.0**52, 2.0**62
+
+MAX_SCORE = 2**63 - 1
 
 # Candidates are evaluated in runs that start at this length and then grow fourfold.
 FIRST_RUN = 32
@@ -59,19 +61,18 @@ class PivotTable:
         square = query @ query
         allowance = self._allowance + _allowance(square, to_pivots)
         apart = np.maximum(np.abs(differences, out=differences).max(axis=0, initial=0) - allowance, 0)
-        return (square + self._squares - apart**2 + allowance**2) / 2
+        return np.maximum((square + self._squares - apart**2 + allowance**2) / 2, -float(MAX_SCORE))
 
     def improve(self, best: Best, query: np.ndarray, to_pivots: np.ndarray, k: int, barred_id: int | None) -> Best:
         """Evaluate the vectors from the highest bound down, until a bound shows that no more can enter ``best``."""
         bounds = self.score_bounds(query, to_pivots)
         alive = np.flatnonzero((bounds >= best.floor(k)) & (self._ids != barred_id))
         waiting, run = alive[np.argsort(-bounds[alive])], FIRST_RUN
-        kind = np.float64 if self._longest * np.sqrt(query @ query) < EXACT_IN_DOUBLES else np.int64
+        largest = self._longest * np.sqrt(query @ query)
         while len(waiting) and bounds[waiting[0]] >= best.floor(k):
             rows, waiting, run = waiting[:run], waiting[run:], 4 * run
             rows = rows[bounds[rows] >= best.floor(k)]
-            scores = self._vectors.take(rows, axis=0).astype(kind, copy=False) @ query.astype(kind, copy=False)
-            best = best.offered(self._ids[rows], scores.astype(np.int64), k)
+            best = best.offered(self._ids[rows], _scores(self._vectors.take(rows, axis=0), query, largest), k)
             self.evaluated += len(rows)
         return best
 
@@ -90,9 +91,9 @@ def squared_lengths(vectors: np.ndarray) -> np.ndarray:
 
 
 def distances(vectors: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    """The Euclidean distance of each vector to each pivot."""
+    """The Euclidean distance of each vector to each pivot. Capping one that no float can hold only loosens a bound."""
     squares = squared_lengths(vectors)[:, None] + squared_lengths(pivots) - 2 * vectors @ pivots.T
-    return np.sqrt(np.maximum(squares, 0)).astype(np.float32)
+    return np.sqrt(squares.clip(0, float(np.finfo(np.float32).max) ** 2)).astype(np.float32)
 
 
 def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
@@ -104,5 +105,15 @@ def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
     return sample[chosen]
 
 
+def _scores(vectors: np.ndarray, query: np.ndarray, largest: float) -> np.ndarray:
+    """Exact inner products, in the fastest arithmetic that can hold the ``largest`` that they might be."""
+    if largest < EXACT_IN_DOUBLES:
+        return (vectors @ query).astype(np.int64)
+    if largest < EXACT_IN_LONGS:
+        return vectors.astype(np.int64) @ query.astype(np.int64)
+    unbounded = np.frompyfunc(int, 1, 1)
+    return (unbounded(vectors) @ unbounded(query)).clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
+
+
 def _allowance(squares: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
     return ROUNDING_ALLOWANCE * (np.sqrt(squares) + to_pivots.max(axis=-1, initial=0))

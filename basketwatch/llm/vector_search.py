@@ -26,10 +26,11 @@ from basketwatch.operators.skew import top_per_group
 # The memory that one block of queries and their best candidates may take in a task.
 QUERY_BLOCK_BYTES = 64 << 20
 
-# Two vectors of less than this squared length have an inner product that fits 64 bits.
-_MAX_SQUARED_LENGTH = 2.0**62
+# Below this, sums of a few squared lengths are still finite doubles. No vector of finite floats comes near it.
+_MAX_SQUARED_LENGTH = 1e300
 
-_ENTRY = "id long, vector array<int>, to_pivots array<float>"
+# The components are whole numbers of any size, which the doubles that they were computed in hold exactly.
+_ENTRY = "id long, vector array<double>, to_pivots array<float>"
 _CANDIDATE = "query long, query_id long, vec_id long, score long"
 
 
@@ -46,8 +47,8 @@ def build_index(vectors: DataFrame, scale: float = 1024, pivots: int = 32, pivot
 
     The ``pivots`` are chosen among ``pivot_sample`` vectors. They decide how fast a search is, never what it finds.
     A row takes no part if its id, its vector or a component is null, if a component is not finite, or if the scaled
-    vector's length reaches 2**31, as its scores might not fit 64 bits. Shorter vectors, empty ones too, count as
-    filled up with zeros. Repeated rows all count, other columns are ignored, and no rows give an empty index.
+    vector's length reaches 1e150. Shorter vectors, empty ones too, count as filled up with zeros. Repeated rows all
+    count, other columns are ignored, and no rows give an empty index.
     """
     if pivots < 1 or pivot_sample < 1:
         raise ValueError("An index needs at least one pivot, and a sample to choose it from.")
@@ -65,7 +66,8 @@ def search(
 
     Queries are read as :func:`build_index` reads vectors. Ranks start at 1, and ties go to the smaller ``vec_id``.
     With ``skip_own``, no row under the query's own id is a candidate. Queries that share an id are answered each
-    by itself. No queries, or an empty index, give no rows. Each ``block_bytes`` of queries take one scan of the index.
+    by itself. A score beyond 64 bits counts as 2**63 - 1, or as its negative. No queries, or an empty index, give no
+    rows. Each ``block_bytes`` of queries take one scan of the index.
     """
     if k < 1:
         raise ValueError("k must be at least 1.")
@@ -102,7 +104,7 @@ def _entries(given: DataFrame, pivots: np.ndarray, scale: float) -> DataFrame:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             vectors, takes_part = _scaled(batch["embedding"], pivots.shape[1], scale)
-            lists = as_rows(vectors.astype(np.int32)), as_rows(distances(vectors, pivots))
+            lists = as_rows(vectors), as_rows(distances(vectors, pivots))
             yield pa.record_batch([batch["id"].filter(takes_part), *lists], names=["id", "vector", "to_pivots"])
 
     return given.mapInArrow(measure, _ENTRY)
