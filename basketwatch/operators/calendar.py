@@ -7,13 +7,16 @@ may collect or broadcast without asking how many there are.
 from __future__ import annotations
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Container, Iterable, Mapping, Sequence
 from datetime import date
+from itertools import pairwise
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from basketwatch.functions.text import constant
+
 log = logging.getLogger(__name__)
 
 
@@ -41,6 +44,21 @@ class DatePair(NamedTuple):
         return self.older is not None
 
 
+def successive_pairs(dates: Iterable[date], ending_on: Container[date]) -> list[DatePair]:
+    """Each of ``dates`` that is in ``ending_on`` with the one before it, oldest first. The very first has no pair."""
+    return [DatePair(newer, older) for older, newer in pairwise(sorted(set(dates))) if newer in ending_on]
+
+
+def compared_dates(pairs: Iterable[DatePair]) -> list[date]:
+    """The distinct dates of ``pairs``, oldest first."""
+    return sorted({day for pair in pairs for day in pair.dates})
+
+
+def date_array(dates: Iterable[date]) -> Column:
+    """Dates as one literal."""
+    return constant([str(day) for day in dates], "array<string>").cast("array<date>")
+
+
 def all_dates(rows: DataFrame, column: str = "run_date") -> list[date]:
     """The distinct dates of a column, oldest first."""
     return rows.select(F.sort_array(F.collect_set(column))).first()[0]
@@ -84,3 +102,16 @@ def in_both_comparisons(rows: DataFrame, column: str) -> DataFrame:
     others = [name for name in rows.columns if name not in (column, "previous_date", "next_date")]
     both = rows.select(*others, sides.alias(column, "previous_date", "is_newer"))
     return both.dropna(subset=[column, "previous_date"])
+
+
+def in_comparisons(rows: DataFrame, pairs: Sequence[DatePair], column: str = "run_date") -> DataFrame:
+    """:func:`in_both_comparisons` for just these ``pairs`` of successive dates. The scan skips all other dates."""
+
+    def partner(of: Mapping[date, date]) -> Column:
+        return F.try_element_at(F.map_from_arrays(date_array(of), date_array(of.values())), column)
+
+    neighbours = {
+        "previous_date": partner({pair.newer: pair.older for pair in pairs if pair}),
+        "next_date": partner({pair.older: pair.newer for pair in pairs if pair}),
+    }
+    return in_both_comparisons(rows.where(F.col(column).isin(compared_dates(pairs))).withColumns(neighbours), column)

@@ -12,7 +12,7 @@ from basketwatch import rules
 from basketwatch.functions.dates import previous_weekday
 from basketwatch.functions.numbers import finite, or_zero, percent_text, relative_change, rounded, stable_sum
 from basketwatch.functions.text import normal_ticker
-from basketwatch.operators.calendar import DatePair, in_both_comparisons, with_calendar
+from basketwatch.operators.calendar import DatePair, in_both_comparisons, in_comparisons, with_calendar
 from basketwatch.operators.freshness import last_file_per_fund
 from basketwatch.operators.pricing import attach_quotes
 from basketwatch.operators.skew import lookup, top_rows
@@ -77,13 +77,13 @@ def restated_totals(lots: DataFrame, file_log: DataFrame, days: Sequence[date])
     )
 
 
-def market_changes(ledger: DataFrame, dates: DatePair, currencies: DataFrame) -> DataFrame:
-    """The securities whose total differs between two ledger dates; ``t0`` is the newer.
+def market_changes(ledger: DataFrame, pairs: Sequence[DatePair], currencies: DataFrame) -> DataFrame:
+    """The securities whose total differs between each pair's ``record_date`` (``t0``) and ``previous_date`` (``t1``).
 
     Rows are matched by ``stored_ticker``, so two spellings of one ``holding_ticker`` give two rows.
     """
-    sides = ledger.where(F.col("record_date").isin(*dates)).withColumn("is_newer", F.col("record_date") == dates.newer)
-    return _changes(sides, [], currencies).withColumns(
+    sides = in_comparisons(ledger, pairs, "record_date")
+    return _changes(sides, ["record_date", "previous_date"], currencies).withColumns(
         {"stored_ticker": F.col("holding_ticker"), "holding_ticker": normal_ticker("holding_ticker")}
     )
 

@@ -58,5 +58,5 @@ def revalue(rows: DataFrame, quotes: DataFrame, lookback: int = rules.QUOTE_LOOK
 
 
 def snapshot_prices(priced: DataFrame) -> DataFrame:
-    """The ``price`` of each ticker in one priced snapshot, in which all its lots carry the same quote."""
-    return priced.groupBy("holding_ticker").agg(F.max("price").alias("price"))
+    """The ``price`` of each ticker in each priced snapshot, in which all its lots carry the same quote."""
+    return priced.groupBy("run_date", "holding_ticker").agg(F.max("price").alias("price"))

@@ -66,6 +66,17 @@ def top_per_group(rows: DataFrame, groups: Sequence[str], order: Sequence[Column
     return rows.withColumn("rank", rank).where(F.col("rank") <= count)
 
 
+def leading_rows(rows: DataFrame, groups: Sequence[str], order: Sequence[Column | str], count: int) -> DataFrame:
+    """Like :func:`top_per_group` for any ``count``, and for groups that are never null.
+
+    Spark cuts groups down in the map tasks only up to some count. Beyond it, the ranks come from a range sort.
+    """
+    if count <= int(rows.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold")):
+        return top_per_group(rows, groups, order, count)
+    ranked = rank_within(rows, groups, order).where(F.col("rank") <= count)
+    return ranked.select(*rows.columns, F.col("rank").cast("int"))
+
+
 def top_rows(rows: DataFrame, order: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows overall, with their ``rank`` in front. Only they meet in one task."""
     return rows.orderBy(*order).limit(count).select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "*")

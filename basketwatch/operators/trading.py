@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 
 from basketwatch import rules
 from basketwatch.functions.numbers import or_zero, positive, rounded
-from basketwatch.operators.calendar import DatePair, in_both_comparisons
+from basketwatch.operators.calendar import DatePair, in_both_comparisons, in_comparisons
 from basketwatch.operators.skew import lookup, medians, top_per_group
-from basketwatch.operators.snapshots import FUND_DAY
+from basketwatch.operators.snapshots import FUND_DAY, SECURITY_DAY
 
 POSITION = ["etf_ticker", "holding_ticker"]
+POSITION_DAY = ["run_date", *POSITION]
 
 
 def compare_sides(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataFrame:
@@ -31,19 +32,14 @@ def compare_sides(rows: DataFrame, keys: Sequence[str], *extra: Column) -> DataF
     )
 
 
-def on_both_dates(rows: DataFrame, dates: DatePair) -> DataFrame:
-    """The rows of two run dates, told apart by ``is_newer``."""
-    return rows.where(F.col("run_date").isin(*dates)).withColumn("is_newer", F.col("run_date") == dates.newer)
-
-
-def position_changes(lots: DataFrame, dates: DatePair) -> DataFrame:
-    """The positions that were opened, closed or resized between two run dates."""
-    return compare_sides(on_both_dates(lots, dates), POSITION).where(F.col("delta_shares") != 0)
+def position_changes(lots: DataFrame, pairs: Sequence[DatePair]) -> DataFrame:
+    """The positions that were opened, closed or resized between each pair of run dates, under the newer one."""
+    return compare_sides(in_comparisons(lots, pairs), POSITION_DAY).where(F.col("delta_shares") != 0)
 
 
 def value_changes(changes: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add each change's ``price`` and its ``market_value_delta``, which is 0 without a price."""
-    priced = lookup(changes, prices.select("holding_ticker", "price"), ["holding_ticker"], "left")
+    """Add each change's ``price`` on its run date and its ``market_value_delta``, which is 0 without a price."""
+    priced = lookup(changes, prices.select(*SECURITY_DAY, "price"), SECURITY_DAY, "left")
     value = or_zero(F.col("delta_shares") * F.col("price")) + 0.0
     return priced.select(*changes.columns, "price", value.alias("market_value_delta"))
 
@@ -71,7 +67,7 @@ def active_trades(lots: DataFrame, dates: DatePair, min_shares: float = 1.0, min
     Flows scale all of a fund's positions alike, so the median growth of its positions measures them.
     """
     today, previous = F.col("shares_today"), F.col("shares_prev")
-    positions = compare_sides(on_both_dates(lots, dates), POSITION)
+    positions = compare_sides(in_comparisons(lots, [dates]), POSITION)
     growth = positions.withColumn("growth", F.when(today > 0, F.try_divide(today, previous)))
     expected = previous * F.col("flow_factor")
     noise = rounded(F.greatest(F.lit(min_shares), min_part * expected), rules.SHARE_DECIMALS)

@@ -17,7 +17,7 @@ from basketwatch.operators.skew import lookup, top_per_group
 from basketwatch.plans import inputs
 from basketwatch.session import materialize, materialize_columnar, temporary_folder
 from basketwatch.sources.tables import Folders, has_table, read_table
-from basketwatch.sources.warehouse import Warehouse, dated
+from basketwatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -225,7 +225,7 @@ def _start_cache(warehouse: Warehouse, tables: Folders) -> None:
 def _write_log(warehouse: Warehouse, job: str, outcomes: DataFrame, run_date: date, **wording: str) -> DataFrame:
     """Write a run's log in manifest order, and record its counts. Only the file tells the ``saved_path``."""
     rows = responses.download_log(outcomes, run_date, **wording)
-    written = warehouse.report(dated("download_log", run_date), rows, ["job_id"])
+    written = warehouse.report(f"download_log/run_date={run_date}", rows, ["job_id"])
     total, succeeded = written.select(F.count("*"), F.count_if(F.col("ok") == "Y")).first()
     warehouse.summarize(job, jobs=total, succeeded=succeeded, failed=total - succeeded)
     return written.drop("saved_path")

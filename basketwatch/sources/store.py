@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from basketwatch.operators.calendar import all_dates
 from basketwatch.session import materialize
 from basketwatch.sources.filesystem import Folder, StagingFolder
 
@@ -53,11 +54,13 @@ class StoredTable:
 
     def newest_dates(self, count: int, until: date = date.max) -> list[date]:
         """The ``count`` newest dates up to ``until`` that have rows, newest first. Older files stay unopened."""
-        folders = [self.folder, *(staged for staged, _ in self._unpublished_merges())]
-        names = {name for folder in folders for name in self._date_folders(folder)}
-        listed = sorted((date.fromisoformat(name.partition("=")[2]) for name in names), reverse=True)
+        listed = sorted(self._listed_dates(), reverse=True)
         return list(islice((day for day in listed if day <= until and not self.read([day]).isEmpty()), count))
 
+    def dates_between(self, first: date, last: date) -> list[date]:
+        """The dates from ``first`` to ``last`` that have rows, oldest first, found in one job however many they are."""
+        return all_dates(self.read([day for day in self._listed_dates() if first <= day <= last]), self.by_date)
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table."""
         self._write(self._laid_out(rows), self.folder, "static")
@@ -164,6 +167,11 @@ class StoredTable:
     def _date_folders(self, folder: Folder) -> set[str]:
         return {name for name in folder.names() if name.startswith(f"{self.by_date}=")}
 
+    def _listed_dates(self) -> set[date]:
+        """The dates that have a folder, published or staged. An emptied date keeps its folder."""
+        folders = [self.folder, *(staged for staged, _ in self._unpublished_merges())]
+        return {date.fromisoformat(name.partition("=")[2]) for folder in folders for name in self._date_folders(folder)}
+
     def _partition(self) -> Column:
         """The folder, relative to the table, that a row belongs in."""
         return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), name) for name in self._partition_columns))

@@ -3,30 +3,25 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from basketwatch import schemas
-from basketwatch.functions.numbers import plain_text
-from basketwatch.functions.text import BYTE_ORDER_MARK
-from basketwatch.session import materialize, scratch_folder
+from basketwatch.session import scratch_folder
 from basketwatch.sources.filesystem import Folder
 from basketwatch.sources.keyed import KeyedTable
+from basketwatch.sources.reports import DatedReport, Order, Presentation, write_dated_report, write_report
 from basketwatch.sources.store import NewestDateView, StoredTable
 
 log = logging.getLogger(__name__)
 
-# Set this session setting to "true" to start every report file with the byte order mark by which
-# spreadsheet programs recognise UTF-8.
-BYTE_ORDER_MARK_SETTING = "spark.basketwatch.reports.byteOrderMark"
 
-
-def dated(name: str, day: date | None) -> str:
-    """The name of a report or summary of one run date, if there is one."""
-    return f"{name}_{day:%Y%m%d}" if day else name
+def dated(name: str, day: date) -> str:
+    """The name of a summary of one run date."""
+    return f"{name}_{day:%Y%m%d}"
 
 
 class Warehouse:
@@ -121,33 +116,21 @@ class Warehouse:
             table.overwrite(rows)
         return table.read()
 
-    def report(
-        self,
-        name: str,
-        rows: DataFrame,
-        order: Sequence[Column | str],
-        present: Callable[[DataFrame], DataFrame] = lambda rows: rows,
-        by_date: str | None = None,
-    ) -> DataFrame:
+    def report(self, name: str, rows: DataFrame, order: Order, by_date: str | None = None) -> DataFrame:
         """Write ``rows`` to ``reports/<name>`` as headed UTF-8 CSV and return them, computed once.
 
-        The sort is distributed: a large report is several files that are in order by name.
-        ``present`` formats the rows for the file only. With ``by_date`` each date is a report of its own.
+        With ``by_date`` each date that the rows have is a report of its own.
+        """
+        return write_report(f"{self.root.path}/reports/{name}", rows, order, [by_date] if by_date else [])
+
+    def dated_report(
+        self, name: str, rows: DataFrame, order: Order, present: Presentation | None = None, **dates: Sequence[date]
+    ) -> DatedReport:
+        """Write ``reports/<name>`` for any number of dates in one plan, also for those that have no rows.
+
+        ``run_date=[...]`` names the dates and their column. ``present`` formats the rows for the files only.
         """
-        rows = materialize(rows)
-        dates = [by_date] if by_date else []
-        shown = present(rows.orderBy(*dates, *order))
-        shown = shown.withColumns({column: plain_text(column) for column, kind in shown.dtypes if kind == "double"})
-        if self.spark.conf.get(BYTE_ORDER_MARK_SETTING, "false") == "true":
-            shown = shown.withColumnRenamed(shown.columns[0], BYTE_ORDER_MARK + shown.columns[0])
-        shown.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*dates).csv(
-            f"{self.root.path}/reports/{name}",
-            header=True,
-            escape='"',
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
-        return rows
+        return write_dated_report(f"{self.root.path}/reports/{name}", rows, order, dates, present)
 
     def summarize(self, job: str, **figures: object) -> None:
         """Log a job's headline figures and keep them as ``summaries/<job>.json``."""

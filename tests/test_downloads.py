@@ -19,12 +19,12 @@ def test_a_restart_keeps_stored_files_unless_told_to_overwrite(spark, tables, ou
     def run(**options):
         downloads.resolve_downloads(spark, tables.path, output, run_date=may(5), **options)
         stored = tuples(Warehouse(spark, output).downloads.read(), "file_name", "content")
-        return [row["via"] for row in report_rows(output, "download_log_20260505")], stored
+        return [row["via"] for row in report_rows(output, "download_log/run_date=2026-05-05")], stored
 
     tables.add("manifest_lines", MANIFEST)
     tables.add("fetch_responses", [response(1, 2, TABLE), response(1, 1, b"short"), response(3, 0, b"short")])
     assert run() == (["direct-link (Fallback T-2)", "none"], [("AAA.csv", TABLE)])
-    assert report_rows(output, "download_log_20260505")[0]["page_url"] == "https://a.example/h_20260430.csv"
+    assert report_rows(output, "download_log/run_date=2026-05-05")[0]["page_url"] == "https://a.example/h_20260430.csv"
     assert Warehouse(spark, output).summary("resolve_downloads") == {"jobs": 2, "succeeded": 1, "failed": 1}
 
     tables.add("fetch_responses", [response(1, 0, TABLE * 2), response(3, 1, TABLE)])

@@ -55,10 +55,11 @@ def test_every_job_shows_how_far_it_got(spark, tables, output, monkeypatch):
     warehouse = Warehouse(spark, output)
     lots = warehouse.snapshots.read([may(8)]).where("holding_ticker = 'ALFA'")
     assert tuples(lots.where("data_risk"), "etf_ticker", "market_value") == [("AAA", 10), ("DDD", 2), ("EEE", 6)]
-    assert [row["expected_name"] for row in report_rows(output, "missing_funds_20260508")] == ["BBB", "CCC", "FFF"]
+    missing = report_rows(output, "daily_missing_funds/run_date=2026-05-08")
+    assert [row["expected_name"] for row in missing] == ["BBB", "CCC", "FFF"]
     assert warehouse.summary("missing_funds_20260508") == {"manifest_lines": 8, "stored_funds": 3, "missing_funds": 3}
-    assert [row["delta_shares"] for row in report_rows(output, "flow_signals_20260508")] == ["4.0"]
-    assert [row["total_net_shares"] for row in report_rows(output, "stock_flows_20260508")] == ["4.0"]
+    assert [row["delta_shares"] for row in report_rows(output, "flow_signals/run_date=2026-05-08")] == ["4.0"]
+    assert [row["total_net_shares"] for row in report_rows(output, "stock_flows/run_date=2026-05-08")] == ["4.0"]
 
     tables.add("fetch_responses", [response(7, holdings(1))])
     assert run()[-1] == (7, "FFF.csv", "FFF", "fresh", 2, "loaded", False, 0)
@@ -86,7 +87,7 @@ def test_a_runs_files_survive_an_inserted_line_and_a_failed_overwrite(spark, tmp
     def run(responses, *labels, **options):
         folder = Tables(tmp_path / f"run{len(list(tmp_path.iterdir()))}").add("fetch_responses", responses)
         downloads.resolve_downloads(spark, folder, output, may(8), manifest=manifest(tmp_path, *labels), **options)
-        return [(row["via"], row["saved_path"]) for row in report_rows(output, "download_log_20260508")]
+        return [(row["via"], row["saved_path"]) for row in report_rows(output, "download_log/run_date=2026-05-08")]
 
     ((_, saved_path),) = run([response(1, holdings(1))], "AAA")
     assert run([], "# a new line", "AAA") == [("cached", saved_path)]
@@ -110,7 +111,7 @@ def test_the_cache_gains_only_what_is_missing_or_invalid(spark, tables, tmp_path
     assert run("A", "B", "B", "B", "OLD") == [("A", 1, "cached", "A.v2.csv"), ("B", 3, "downloaded", "B.csv"), failed]
     assert saved() == {"A.v2.csv": holdings(1), "B.csv": holdings(3)}
     assert run("B", "A") == [("A", 1, "cached", "A.v2.csv"), ("B", 1, "cached", "B.csv")]
-    log = report_rows(output, "download_log_20260508")
+    log = report_rows(output, "download_log/run_date=2026-05-08")
     assert [(row["via"], row["saved_path"]) for row in log] == [("pre-cache", "B.csv"), ("pre-cache", "A.v2.csv")]
     assert run("B", "A", overwrite=True) == [("A", 1, "cached", "A.v2.csv"), ("B", 1, "downloaded", "B.csv")]
     assert saved() == {"A.v2.csv": holdings(1), "B.csv": holdings(1)}
