@@ -2,10 +2,15 @@
 
 By the triangle inequality, two vectors are at least as far apart as their distances to any pivot differ. As
 ``2 q·x = |q|² + |x|² - |q - x|²``, the largest such difference also bounds their inner product from above.
+
+A bound costs nearly as much as the product that it may spare. So neighbouring vectors share a table, which is bounded
+as a whole by the range of its distances to each pivot. Most tables of clustered vectors are then never opened.
 """
 
 from __future__ import annotations
 
+import math
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -23,6 +28,9 @@ MAX_SCORE = 2**63 - 1
 # Candidates are evaluated in runs that start at this length and then grow fourfold.
 FIRST_RUN = 32
 
+# The most vectors in one table. Smaller tables have tighter bounds, but each costs some calls to open.
+TABLE_ROWS = 2048
+
 
 class Best(NamedTuple):
     """A query's best candidates so far: the highest score first, and of equal ones the least id."""
@@ -60,8 +68,15 @@ class PivotTable:
         differences = self._by_pivot - to_pivots[:, None]
         square = query @ query
         allowance = self._allowance + _allowance(square, to_pivots)
-        apart = np.maximum(np.abs(differences, out=differences).max(axis=0, initial=0) - allowance, 0)
-        return np.maximum((square + self._squares - apart**2 + allowance**2) / 2, -float(MAX_SCORE))
+        apart = np.abs(differences, out=differences).max(axis=0, initial=0)
+        return _score_bound(square + self._squares, apart, allowance)
+
+    def ceilings(self, queries: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
+        """For each of many ``queries``, a number that none of its :meth:`score_bounds` exceeds."""
+        outside = np.maximum(self._by_pivot.min(axis=1) - to_pivots, to_pivots - self._by_pivot.max(axis=1))
+        squares = squared_lengths(queries)
+        allowance = self._allowance.max() + _allowance(squares, to_pivots)
+        return _score_bound(squares + self._squares.max(), outside.max(axis=1, initial=0), allowance)
 
     def improve(self, best: Best, query: np.ndarray, to_pivots: np.ndarray, k: int, barred_id: int | None) -> Best:
         """Evaluate the vectors from the highest bound down, until a bound shows that no more can enter ``best``."""
@@ -77,6 +92,31 @@ class PivotTable:
         return best
 
 
+def tables_of_neighbours(
+    ids: np.ndarray, vectors: np.ndarray, to_pivots: np.ndarray, table_rows: int = TABLE_ROWS
+) -> list[PivotTable]:
+    """Deal one or more vectors into tables, in the order of their nearest pivot and of their distance to it."""
+    order = np.lexsort((to_pivots.min(axis=1), to_pivots.argmin(axis=1))) if to_pivots.size else np.arange(len(ids))
+    parts = np.array_split(order, math.ceil(len(order) / table_rows))
+    return [PivotTable(ids[rows], vectors[rows], to_pivots[rows]) for rows in parts]
+
+
+def improve_all(
+    tables: Sequence[PivotTable],
+    found: list[Best],
+    queries: np.ndarray,
+    to_pivots: np.ndarray,
+    k: int,
+    barred_ids: Sequence[int | None],
+) -> None:
+    """Update what each query has ``found``. It opens tables from the highest ceiling down, until one cannot help."""
+    for at, ceilings in enumerate(np.column_stack([table.ceilings(queries, to_pivots) for table in tables])):
+        for number in np.argsort(-ceilings):
+            if ceilings[number] < found[at].floor(k):
+                break
+            found[at] = tables[number].improve(found[at], queries[at], to_pivots[at], k, barred_ids[at])
+
+
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Lists of numbers as rows of doubles, filled up with zeros to at least ``width``. A null number is NaN."""
     sizes = vectors.value_lengths().to_numpy()
@@ -115,5 +155,10 @@ def _scores(vectors: np.ndarray, query: np.ndarray, largest: float) -> np.ndarra
     return (unbounded(vectors) @ unbounded(query)).clip(-MAX_SCORE, MAX_SCORE).astype(np.int64)
 
 
+def _score_bound(squares: np.ndarray, apart: np.ndarray, allowance: np.ndarray) -> np.ndarray:
+    """The most that two vectors score whose squared lengths sum to ``squares`` and that are at least that ``apart``."""
+    return np.maximum((squares - np.maximum(apart - allowance, 0) ** 2 + allowance**2) / 2, -float(MAX_SCORE))
+
+
 def _allowance(squares: np.ndarray, to_pivots: np.ndarray) -> np.ndarray:
     return ROUNDING_ALLOWANCE * (np.sqrt(squares) + to_pivots.max(axis=-1, initial=0))

@@ -2,7 +2,7 @@
 
 The index is a stored table of every vector with its distances to a few dozen pivots. It is never shuffled. A block
 of queries, of bounded size, visits all its partitions, and each task carries the queries' best candidates from one
-batch of rows to the next, so that its bounds eliminate more as it goes. Only k rows for each query leave a task.
+stretch of rows to the next, so that its bounds eliminate more as it goes. Only k rows for each query leave a task.
 """
 
 from __future__ import annotations
@@ -18,7 +18,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from basketwatch.llm.pivots import Best, PivotTable, as_matrix, choose_pivots, distances, squared_lengths
+from basketwatch.llm.pivots import (
+    Best,
+    as_matrix,
+    choose_pivots,
+    distances,
+    improve_all,
+    squared_lengths,
+    tables_of_neighbours,
+)
 from basketwatch.llm.ragged import as_lists
 from basketwatch.llm.scratch import stored
 from basketwatch.operators.skew import top_per_group
@@ -26,6 +34,9 @@ from basketwatch.operators.skew import top_per_group
 # The memory that one block of queries and their best candidates may take in a task.
 QUERY_BLOCK_BYTES = 64 << 20
 
+# About how much of the index a task sorts into tables of neighbours at a time.
+STRETCH_BYTES = 32 << 20
+
 # Below this, sums of a few squared lengths are still finite doubles. No vector of finite floats comes near it.
 _MAX_SQUARED_LENGTH = 1e300
 
@@ -117,11 +128,9 @@ def _answer(index: VectorIndex, block: pa.Table, k: int, skip_own: bool) -> Data
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ids, vectors, to_pivots = _unpacked(shared.value, shape)
-        found = [Best()] * len(ids)
-        for batch in batches:
-            table = PivotTable(*_unpacked(batch, shape))
-            for at, best in enumerate(found):
-                found[at] = table.improve(best, vectors[at], to_pivots[at], k, ids[at] if skip_own else None)
+        found, barred = [Best()] * len(ids), ids if skip_own else [None] * len(ids)
+        for stretch in _stretches(batches):
+            improve_all(tables_of_neighbours(*_unpacked(stretch, shape)), found, vectors, to_pivots, k, barred)
         if found:
             owners = np.repeat(np.arange(len(ids)), [len(best.ids) for best in found])
             columns = [shared.value["query"].to_numpy()[owners], ids[owners], *map(np.concatenate, zip(*found))]
@@ -134,10 +143,22 @@ def _answer(index: VectorIndex, block: pa.Table, k: int, skip_own: bool) -> Data
     return answers
 
 
-def _unpacked(entries: pa.Table | pa.RecordBatch, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def _stretches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    gathered, size = [], 0
+    for batch in filter(len, batches):
+        gathered.append(batch)
+        size += batch.nbytes
+        if size >= STRETCH_BYTES:
+            yield pa.Table.from_batches(gathered)
+            gathered, size = [], 0
+    if gathered:
+        yield pa.Table.from_batches(gathered)
+
+
+def _unpacked(entries: pa.Table, shape: tuple[int, int]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The ids, vectors and distances of entries, for pivots of that ``shape``."""
 
     def matrix(name: str, width: int) -> np.ndarray:
         return pc.list_flatten(entries[name]).to_numpy().reshape(len(entries), width)
 
-    return entries["id"].to_numpy(), matrix("vector", shape[1]).astype(np.float64), matrix("to_pivots", shape[0])
+    return entries["id"].to_numpy(), matrix("vector", shape[1]), matrix("to_pivots", shape[0])

@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from basketwatch.llm import queries
-from basketwatch.llm.pivots import Best, PivotTable, choose_pivots, distances
+from basketwatch.llm import queries, vector_search
+from basketwatch.llm.pivots import Best, PivotTable, choose_pivots, distances, improve_all, tables_of_neighbours
 from basketwatch.llm.vector_search import build_index, search
 from tests.comparing import assert_rows
 from tests.llm import brute_force, corpora
@@ -53,7 +53,8 @@ def test_odd_vectors_and_scores_beyond_the_reach_of_doubles(spark, tmp_path):
     assert_rows(queries.nearest_vectors(spark, corpora.write(tmp_path, embeddings=ODD_VECTORS)), expected)
 
 
-def test_ties_survive_small_batches_and_many_query_blocks(spark):
+def test_ties_survive_small_batches_and_many_query_blocks(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "STRETCH_BYTES", 2000)
     rows = [(at, (vector // 64).tolist()) for at, vector in enumerate(clustered(600, 3, seed=1))]
     rows += [(1000 - at, rows[0][1]) for at in range(300)]
     asked = rows[::40]
@@ -96,6 +97,37 @@ def test_pivots_eliminate_most_of_a_clustered_table():
     assert table.evaluated < 50 * 5000 / 10
 
 
+@pytest.mark.parametrize("offset", [0, 10**7])
+def test_no_bound_exceeds_its_tables_ceiling(offset):
+    vectors = clustered(500, 8, seed=4) + offset
+    to_pivots = distances(vectors, choose_pivots(vectors, 16))
+    for table in tables_of_neighbours(np.arange(500), vectors, to_pivots, table_rows=30):
+        highest = [table.score_bounds(query, own).max() for query, own in zip(vectors, to_pivots)]
+        assert (table.ceilings(vectors, to_pivots) >= highest).all()
+
+
+def test_most_tables_of_clustered_vectors_are_never_opened(monkeypatch):
+    opened, improve = [], PivotTable.improve
+    monkeypatch.setattr(PivotTable, "improve", lambda table, *given: opened.append(table) or improve(table, *given))
+    ids, vectors = np.arange(10_000), clustered(10_000, 32, seed=5)
+    to_pivots = distances(vectors, choose_pivots(vectors, 32))
+    tables, found = tables_of_neighbours(ids, vectors, to_pivots, table_rows=100), [Best()] * 50
+    improve_all(tables, found, vectors[:50], to_pivots[:50], 10, [None] * 50)
+    assert [best.scores.tolist() for best in found] == [sorted(vectors @ query)[:-11:-1] for query in vectors[:50]]
+    assert len(opened) < 50 * len(tables) / 4
+
+
+@pytest.mark.parametrize("pivots", [0, 4])
+def test_copies_in_many_tables_tie_to_the_least_ids(pivots):
+    ids, vectors = np.arange(900)[::-1], clustered(900, 3, seed=6) // 64
+    vectors[::3] = vectors[np.argmax((vectors**2).sum(axis=1))]
+    to_pivots, found = distances(vectors, choose_pivots(vectors, pivots)), [Best()] * 30
+    improve_all(tables_of_neighbours(ids, vectors, to_pivots, 20), found, vectors[:30], to_pivots[:30], 7, ids)
+    for own, query, best in zip(ids, vectors, found):
+        ranked = sorted((-score, other) for score, other in zip(vectors @ query, ids) if other != own)
+        assert best.ids.tolist() == [other for _, other in ranked[:7]]
+
+
 def test_impossible_sizes_are_refused(spark):
     with pytest.raises(ValueError, match="pivot"):
         build_index(frame(spark, []), pivots=0)
