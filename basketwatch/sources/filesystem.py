@@ -6,9 +6,13 @@ import json
 import re
 import uuid
 from collections.abc import Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import SparkSession
 
+# How many questions about single files may wait for the file system at once.
+CONCURRENT_REQUESTS = 16
+
 
 def literal_glob(path: str) -> str:
     """The glob pattern that matches only ``path``."""
@@ -21,7 +25,9 @@ class Folder:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
+        # Naming the class in one piece takes one call to the JVM, where a dotted name takes a slow one for each part.
+        self._locate = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._locate(self.path)
         self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def child(self, name: str) -> Folder:
@@ -40,9 +46,21 @@ class Folder:
         """The bytes in all files beneath the folder."""
         return self._files.getContentSummary(self._location).getLength() if self.exists() else 0
 
-    def modified_millis(self) -> int:
-        """When the folder or file was last changed, in milliseconds since 1970."""
-        return self._files.getFileStatus(self._location).getModificationTime()
+    def file_count(self) -> int:
+        """The files at any depth, hidden or not. HDFS answers this in one request."""
+        return self._files.getContentSummary(self._location).getFileCount()
+
+    def modified_millis(self, paths: Sequence[str]) -> list[int]:
+        """When the files at these full ``paths`` beneath the folder last changed, in milliseconds since 1970."""
+        times = [0] * len(paths)
+
+        def ask(first: int) -> None:
+            for at in range(first, len(paths), CONCURRENT_REQUESTS):
+                times[at] = self._files.getFileStatus(self._locate(paths[at])).getModificationTime()
+
+        with ThreadPoolExecutor(CONCURRENT_REQUESTS) as pool:
+            list(pool.map(ask, range(min(len(paths), CONCURRENT_REQUESTS))))
+        return times
 
     def qualified(self) -> tuple[str, str]:
         """The absolute path with its scheme: as it is spelt, and escaped as a URI."""
@@ -55,14 +73,14 @@ class Folder:
         return sorted(entry.getPath().getName() for entry in entries)
 
     def find(self, names: str) -> Iterator[Folder]:
-        """The entries at any depth whose names match a glob pattern. The others are never fetched from Hadoop."""
+        """The entries whose names match a glob pattern, level by level. The others are never fetched from Hadoop."""
         level = literal_glob(self.qualified()[0])
-        while self._matches(f"{level}/*"):
-            yield from (Folder(self.spark, entry.getPath().toString()) for entry in self._matches(f"{level}/{names}"))
+        while (found := self._matches(f"{level}/{names}")) or self._matches(f"{level}/*"):
+            yield from (Folder(self.spark, entry.getPath().toString()) for entry in found)
             level += "/*"
 
     def _matches(self, pattern: str) -> Sequence:
-        return self._files.globStatus(self.spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+        return self._files.globStatus(self._locate(pattern)) or []
 
     def rename(self, name: str, new_name: str) -> None:
         """Give an entry a name that is not taken yet."""

@@ -32,7 +32,7 @@ def read_download_folder(spark: SparkSession, folder: str, run_date: date | None
         F.col("_metadata.file_modification_time").alias("saved_at"),
         F.col("_metadata.file_size").alias("size_bytes"),
     )
-    files = filled.unionByName(_empty_files(scan.files.join(filled, "path", "anti")))
+    files = filled.unionByName(_empty_files(Folder(spark, folder), scan.files.join(filled, "path", "anti")))
     named = (F.regexp_extract("path", f"^.*/{key}({_DATE})/", 1).try_cast("date") for key in ("run_date=", ""))
     run = F.coalesce(F.lit(run_date), *named, utc_date("saved_at"))
     return files.select("path", run.alias("run_date"), "content", "saved_at", "size_bytes")
@@ -48,11 +48,11 @@ def read_manifest_file(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(F.col("line_no").alias("job_id"), decode_text(F.col("line").cast("binary")).alias("line"))
 
 
-def _empty_files(unread: DataFrame) -> DataFrame:
+def _empty_files(root: Folder, unread: DataFrame) -> DataFrame:
     """Spark lists a file without bytes but gives no row for it, so the file system is asked when it was saved."""
-    spark, paths = unread.sparkSession, unread.toArrow()["path"]
-    times = pa.array((Folder(spark, path.as_py()).modified_millis() for path in paths), pa.int64())
-    return spark.createDataFrame(pa.table({"path": paths, "millis": times})).select(
+    paths = unread.toArrow()["path"]
+    times = pa.array(root.modified_millis(paths.to_pylist()), pa.int64())
+    return root.spark.createDataFrame(pa.table({"path": paths, "millis": times})).select(
         "path",
         F.lit(b"").alias("content"),
         F.timestamp_millis("millis").alias("saved_at"),

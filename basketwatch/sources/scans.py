@@ -2,15 +2,16 @@
 
 Spark lists the folders, in parallel if there are many, and reads them through the session's Hadoop file systems, so
 its mounts and credentials apply. But it leaves out whatever has a name that starts with a dot or an underscore, and a
-fund's file may well have one. Only those entries are looked for separately. A hidden folder is then listed as one more
-root, and a hidden file is mounted under a plain name, so that the same readers get to see them too.
+fund's file may well have one. Such entries are looked for only if the file system counts more files than Spark listed.
+A hidden folder is then listed as one more root, and a hidden file is mounted under a plain name, so that the same
+readers get to see them too.
 """
 
 from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -39,14 +40,15 @@ def scan_files(spark: SparkSession, roots: Sequence[str], source: str, **options
 
     A root is taken as it is spelt and never as a pattern. One that does not exist is an error.
     """
-    table, paths, mounts = _MOUNT_TABLE + uuid.uuid4().hex, [], {}
-    for entry in (entry for root in roots for entry in _with_hidden_entries(Folder(spark, root))):
-        path, uri = entry.qualified()
-        if _HIDDEN_NAME.search(path) and entry.is_file():
-            mounts[f"fs.viewfs.mounttable.{table}.link./{path.encode().hex()}"] = uri
-            path = f"viewfs://{table}/{path.encode().hex()}"
-        paths.append(literal_glob(path))
-    rows = spark.read.load(paths, source, recursiveFileLookup=True, **options, **mounts)
+    folders = [Folder(spark, root) for root in roots]
+    if absent := [folder.path for folder in folders if not folder.exists()]:
+        raise FileNotFoundError(f"There is no {absent[0]}.")
+    rows = _load(spark, folders, source, options)
+    # Spark lists a few hidden names, such as Parquet's ``_metadata``, although it does not read them.
+    listed = _listing(rows).where(~F.col("value").rlike(_HIDDEN_NAME.pattern)).count()
+    unlisted = sum(folder.file_count() for folder in folders) - listed
+    if unlisted and (hidden := list(_hidden_entries(folders, unlisted))):
+        rows = _load(spark, folders + hidden, source, options)
     return FileScan(rows, _listing(rows).select(real_path("value").alias("path")))
 
 
@@ -57,12 +59,28 @@ def real_path(uri: Column | str) -> Column:
     return F.when(F.startswith(uri, F.lit(f"viewfs://{_MOUNT_TABLE}")), mounted).otherwise(spelt)
 
 
-def _with_hidden_entries(root: Folder) -> Iterator[Folder]:
-    if not root.exists():
-        raise FileNotFoundError(f"There is no {root.path}.")
-    yield root
-    top = root.qualified()[0]
-    yield from (entry for entry in root.find("[._]*") if not _BOOKKEEPING.search(entry.path.removeprefix(top)))
+def _load(spark: SparkSession, entries: Sequence[Folder], source: str, options: Mapping[str, str]) -> DataFrame:
+    table, paths, mounts = _MOUNT_TABLE + uuid.uuid4().hex, [], {}
+    for entry in entries:
+        path, uri = entry.qualified()
+        if _HIDDEN_NAME.search(path) and entry.is_file():
+            mounts[f"fs.viewfs.mounttable.{table}.link./{path.encode().hex()}"] = uri
+            path = f"viewfs://{table}/{path.encode().hex()}"
+        paths.append(literal_glob(path))
+    return spark.read.load(paths, source, recursiveFileLookup=True, **options, **mounts)
+
+
+def _hidden_entries(roots: Sequence[Folder], unlisted: int) -> Iterator[Folder]:
+    """The hidden entries that hold data. The search ends once bookkeeping explains all ``unlisted`` files."""
+    for root in roots:
+        top = root.qualified()[0]
+        for entry in root.find("[._]*"):
+            if not _BOOKKEEPING.search(entry.path.removeprefix(top)):
+                yield entry
+            elif entry.is_file():
+                unlisted -= 1
+                if not unlisted:
+                    return
 
 
 def _listing(rows: DataFrame) -> DataFrame:

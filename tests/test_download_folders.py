@@ -1,11 +1,13 @@
 """Folders of downloads are listed and read by Spark, through the session's own file systems."""
 
+import os
 import re
 
 import pytest
 from pyspark.sql import functions as F
 
 from basketwatch.plans import ingest
+from basketwatch.sources.filesystem import Folder
 from basketwatch.sources.folders import read_download_folder
 from tests.support import make_unreadable, may, plan_of, tuples, write_files
 
@@ -48,5 +50,35 @@ def test_one_runs_files_are_read_without_opening_the_others(spark, tmp_path):
     assert tuples(read_download_folder(spark, folder).where(F.col("run_date") == may(8)), "content") == [(b"new",)]
 
 
+@pytest.mark.parametrize(("beside", "searches"), [({}, 0), ({"_SUCCESS": ""}, 1)])
+def test_a_folder_without_hidden_data_is_not_searched_through(spark, tmp_path, mounted, monkeypatch, beside, searches):
+    patterns, matches = [], Folder._matches
+    monkeypatch.setattr(Folder, "_matches", lambda own, pattern: patterns.append(pattern) or matches(own, pattern))
+    write_files(tmp_path, {f"2026-05-0{day}/issuer/AAA.csv": "plain" for day in (6, 7, 8)} | beside)
+    assert read_download_folder(spark, mounted).count() == 3
+    assert len(patterns) == searches
+
+
+def test_bookkeeping_files_do_not_hide_a_deeper_hidden_file(spark, tmp_path):
+    data = {"_metadata": "a", "_a=b.csv": "b", "one/AAA.csv": "c", "one/two/three/_BBB.csv": "d"}
+    folder = write_files(tmp_path, data | {"_SUCCESS": "", "one/_SUCCESS": "", "_temporary/_SUCCESS": ""})
+    assert tuples(read_download_folder(spark, folder), "content") == [(text.encode(),) for text in data.values()]
+
+
+@pytest.mark.parametrize("name", ["_BBB.csv", ".BBB.csv", "_metadata.csv", "_common_metadata", "_metadata/BBB.csv"])
+def test_a_single_hidden_file_is_noticed(spark, tmp_path, name):
+    folder = write_files(tmp_path, {"AAA.csv": "plain", name: "hidden"})
+    assert tuples(read_download_folder(spark, folder), "content") == [(b"hidden",), (b"plain",)]
+
+
+def test_many_empty_files_keep_their_own_times(spark, tmp_path, mounted):
+    files = {f"F{number:03}.csv": "filled" if number % 3 else "" for number in range(150)}
+    write_files(tmp_path, files)
+    for number, name in enumerate(files):
+        os.utime(tmp_path / name, (0, 1000 + number))
+    found = read_download_folder(spark, mounted).select("path", F.unix_seconds("saved_at"))
+    assert tuples(found) == [(f"{mounted}/{name}", 1000 + number) for number, name in enumerate(files)]
+
+
 def test_an_empty_folder_has_no_files(spark, tmp_path):
     assert read_download_folder(spark, str(tmp_path)).isEmpty()
