@@ -15,7 +15,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketwatch.llm.pivots import (
@@ -30,6 +30,7 @@ from basketwatch.llm.pivots import (
 from basketwatch.llm.ragged import as_lists
 from basketwatch.llm.scratch import stored
 from basketwatch.operators.skew import top_per_group
+from basketwatch.sources.filesystem import Folder, literal_glob
 
 # The memory that one block of queries and their best candidates may take in a task.
 QUERY_BLOCK_BYTES = 64 << 20
@@ -44,6 +45,9 @@ _MAX_SQUARED_LENGTH = 1e300
 _ENTRY = "id long, vector array<double>, to_pivots array<float>"
 _CANDIDATE = "query long, query_id long, vec_id long, score long"
 
+# What a saved index consists of.
+_ENTRIES_FOLDER, _PIVOTS_FILE = "entries", "pivots.json"
+
 
 class VectorIndex(NamedTuple):
     """What :func:`build_index` returns. It can serve any number of searches."""
@@ -70,6 +74,40 @@ def build_index(vectors: DataFrame, scale: float = 1024, pivots: int = 32, pivot
     return VectorIndex(stored(_entries(given, chosen, scale)), chosen, scale)
 
 
+def extend_index(index: VectorIndex, vectors: DataFrame) -> VectorIndex:
+    """A new index that also has ``vectors``, read as :func:`build_index` reads them. Only they are measured.
+
+    It finds what an index built of all the rows would, so an id that is already there counts once more. The pivots
+    stay, and eliminate less the further the new vectors stray from the old. No rows change nothing.
+    """
+    given = _given(vectors)
+    wider_by = max((given.select(F.max(F.size("embedding"))).first()[0] or 0) - index.pivots.shape[1], 0)
+    # Zeros that are added to both a vector and a pivot leave their distance as it is.
+    pivots = np.pad(index.pivots, ((0, 0), (0, wider_by)))
+    widened = index.entries.withColumn("vector", F.concat("vector", F.array_repeat(F.lit(0.0), wider_by)))
+    added = stored(_entries(given, pivots, index.scale))
+    return VectorIndex((widened if wider_by else index.entries).union(added), pivots, index.scale)
+
+
+def save_index(index: VectorIndex, folder: str) -> None:
+    """Keep an index in a new ``folder`` for other sessions. The pivots are written last, and mark it as complete."""
+    target = Folder(index.entries.sparkSession, folder)
+    if target.exists():
+        raise FileExistsError(f"There already is a {folder}.")
+    index.entries.write.parquet(target.child(_ENTRIES_FOLDER).path)
+    described = {"scale": float(index.scale), "shape": index.pivots.shape, "pivots": index.pivots.tolist()}
+    target.write_json(_PIVOTS_FILE, described)
+
+
+def load_index(spark: SparkSession, folder: str) -> VectorIndex:
+    """Open what :func:`save_index` wrote, without reading a vector. An index that was never finished is an error."""
+    source = Folder(spark, folder)
+    if (described := source.read_json(_PIVOTS_FILE)) is None:
+        raise FileNotFoundError(f"There is no complete index in {folder}.")
+    entries = spark.read.schema(_ENTRY).parquet(literal_glob(source.child(_ENTRIES_FOLDER).path))
+    return VectorIndex(entries, np.reshape(described["pivots"], described["shape"]), described["scale"])
+
+
 def search(
     index: VectorIndex, queries: DataFrame, k: int = 10, skip_own: bool = True, block_bytes: int = QUERY_BLOCK_BYTES
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from basketwatch.llm import queries, vector_search
 from basketwatch.llm.pivots import Best, PivotTable, choose_pivots, distances, improve_all, tables_of_neighbours
-from basketwatch.llm.vector_search import build_index, search
+from basketwatch.llm.vector_search import build_index, extend_index, load_index, save_index, search
 from tests.comparing import assert_rows
 from tests.llm import brute_force, corpora
 from tests.support import settings
@@ -128,6 +128,28 @@ def test_copies_in_many_tables_tie_to_the_least_ids(pivots):
         assert best.ids.tolist() == [other for _, other in ranked[:7]]
 
 
+@pytest.mark.parametrize("first_rows", [0, 60])
+def test_an_index_that_was_saved_and_extended_finds_what_a_whole_one_would(spark, mounted, first_rows):
+    rows = [(1000 + at, (vector / 256).tolist()) for at, vector in enumerate(clustered(120, 2, seed=7))]
+    first, later = build_index(frame(spark, rows[:first_rows]), scale=256), rows[first_rows:]
+    save_index(first, f"{mounted}/index [1]")
+    index = load_index(spark, f"{mounted}/index [1]")
+    assert np.array_equal(index.pivots, first.pivots)
+    for added in (later, ODD_VECTORS, []):
+        index = extend_index(index, frame(spark, added))
+    asked = [*rows[::30], (7, [1, -1, 2, 4]), (-100, [])]
+    expected = brute_force.nearest_vectors(rows + ODD_VECTORS, asked, 10, scale=256)
+    assert_rows(search(index, frame(spark, asked)), expected)
+
+
+def test_a_saved_index_replaces_nothing_and_an_unfinished_one_is_not_opened(spark, tmp_path):
+    (tmp_path / "pivots.json").write_text('{"scale": 1024, "sha')
+    with pytest.raises(FileNotFoundError, match="no complete index"):
+        load_index(spark, str(tmp_path))
+    with pytest.raises(FileExistsError):
+        save_index(build_index(frame(spark, [])), str(tmp_path))
+
+
 def test_impossible_sizes_are_refused(spark):
     with pytest.raises(ValueError, match="pivot"):
         build_index(frame(spark, []), pivots=0)
