@@ -26,7 +26,7 @@ from basketwatch.llm import (
 from basketwatch.llm.batches import utf8
 from basketwatch.llm.inputs import BYTE_RANKS, WORD_TOKENIZER, read_documents, read_table, vocabulary_path
 from basketwatch.llm.token_counts import with_token_counts
-from basketwatch.llm.transcripts import repair_report
+from basketwatch.llm.transcripts import repair_report, repaired_turns
 from basketwatch.session import scratch_folder
 
 
@@ -145,6 +145,11 @@ def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return repair_report(conversations.repair(read_table(spark, folder, "conversations")))
 
 
+def repaired_conversations(spark: SparkSession, folder: str) -> DataFrame:
+    """Give the conversations' turns after their repair, numbered afresh and ready for a chat template."""
+    return repaired_turns(conversations.repair(read_table(spark, folder, "conversations")))
+
+
 def spelling_variants(
     spark: SparkSession, folder: str, min_length: int = 7, min_count: int = 2, min_ratio: float = 10
 ) -> DataFrame:

@@ -77,9 +77,11 @@ FROM scores
 QUALIFY rank <= 10
 """
 
-SPELLING_VARIANTS = rf"""
+LETTER_RUNS = rf"SELECT doc_id, unnest(regexp_extract_all({_LOWER_CASE}, '[a-z\xC0-\xFF]+')) AS word FROM documents"
+
+# Over a table ``runs`` with a row for each occurrence of a ``word``.
+VARIANTS_OF_RUNS = """
 WITH RECURSIVE
-runs AS (SELECT unnest(regexp_extract_all({_LOWER_CASE}, '[a-z\xC0-\xFF]+')) AS word FROM documents),
 words AS (SELECT word, count(*) AS n FROM runs WHERE length(word) >= 7 GROUP BY word HAVING n >= 2),
 cuts AS (
     SELECT word, place, left(word, place) || substr(word, place + 2) AS rest
@@ -108,3 +110,67 @@ roots (word, root) AS (
 )
 SELECT word, form, root, n, n_near, form_n FROM forms JOIN roots USING (word)
 """
+
+SPELLING_VARIANTS = f"WITH runs AS ({LETTER_RUNS}) FROM ({VARIANTS_OF_RUNS})"
+
+# Over a table ``turns``. Instead of searching, it keeps for each row the best way to end on each role.
+REPAIRS_OF_TURNS = r"""
+WITH RECURSIVE
+ordered AS (
+    SELECT conv_id, turn, role, text, coalesce(left(role, 1), '') AS initial,
+           right(regexp_replace(coalesce(text, ''), '[\x20\x09-\x0D]', '', 'g'), 1) AS ending,
+           row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role NULLS FIRST, text NULLS FIRST) AS nth
+    FROM turns
+),
+judged AS (
+    SELECT *, lag(initial) OVER (PARTITION BY conv_id ORDER BY nth) || initial NOT IN ('su', 'ua', 'au') AS is_illegal,
+           CASE WHEN ending = '' THEN 'blank'
+                WHEN nth > min(nth) OVER (PARTITION BY conv_id, role, text) THEN 'duplicate'
+                WHEN ending NOT IN ('.', '!', '?') THEN 'truncated' ELSE 'none' END AS fault
+    FROM ordered
+),
+faults AS (
+    SELECT conv_id, count(*) AS nth, coalesce(max(turn)::BIGINT - min(turn) + 1 - count(DISTINCT turn), 0) AS gaps,
+           count(*) FILTER (fault = 'blank') AS blank, count(*) FILTER (fault = 'duplicate') AS duplicate,
+           count(*) FILTER (fault = 'truncated') AS truncated, count(*) FILTER (is_illegal) AS illegal
+    FROM judged
+    GROUP BY conv_id
+),
+grammar (latest, due, lacking) AS (
+    VALUES ('', 'user', []), ('system', 'user', ['user', 'assistant']),
+           ('user', 'assistant', ['assistant']), ('assistant', 'user', [])
+),
+moves (latest, inserted, taken) AS (
+    SELECT '', NULL::VARCHAR, 'system'
+    UNION ALL SELECT latest, NULL, due FROM grammar
+    UNION ALL SELECT one.latest, one.due, two.due FROM grammar AS one JOIN grammar AS two ON two.latest = one.due
+),
+steps (conv_id, nth, latest, reached, price, edits, added) AS (
+    SELECT conv_id, nth, latest, latest, 2, 'D', '' FROM judged, grammar
+    UNION ALL
+    SELECT conv_id, nth, latest, taken, if(inserted IS NULL, 0, 5) + if(fits, 0, 1) + if(fault = 'truncated', 5, 0),
+           if(inserted IS NULL, '', 'I') || if(fits, 'K', 'R'),
+           concat(chr(10) || inserted || ':', chr(10), if(fits, role, taken), ':', text)
+    FROM (SELECT *, initial = left(taken, 1) AS fits FROM judged, moves)
+    WHERE fault IN ('none', 'truncated') AND (fits OR taken <> 'system')
+),
+ways (conv_id, nth, latest, cost, audit, lines) AS (
+    SELECT conv_id, 0::BIGINT, '', 0::BIGINT, '', '' FROM faults
+    UNION ALL
+    SELECT steps.conv_id, steps.nth, reached, cost + price, audit || edits, lines || added
+    FROM ways JOIN steps
+      ON steps.conv_id IS NOT DISTINCT FROM ways.conv_id AND steps.nth = ways.nth + 1 AND steps.latest = ways.latest
+    QUALIFY row_number() OVER (PARTITION BY steps.conv_id, reached ORDER BY cost + price, audit || edits) = 1
+),
+closed AS (
+    SELECT faults.* EXCLUDE (nth), cost + 5 * len(lacking) AS cost, audit || repeat('I', len(lacking)) AS audit,
+           concat(lines, array_to_string([chr(10) || each_role || ':' FOR each_role IN lacking], '')) AS lines
+    FROM ways JOIN grammar USING (latest)
+    JOIN faults ON faults.conv_id IS NOT DISTINCT FROM ways.conv_id AND faults.nth = ways.nth
+)
+SELECT * EXCLUDE (lines), sha256(substr(lines, 2)) AS repaired_sha256
+FROM closed
+QUALIFY row_number() OVER (PARTITION BY conv_id ORDER BY cost, audit) = 1
+"""
+
+CONVERSATION_REPAIRS = f"WITH turns AS (FROM conversations) FROM ({REPAIRS_OF_TURNS})"

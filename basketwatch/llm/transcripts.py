@@ -1,4 +1,4 @@
-"""One row for each repaired conversation, with a digest by which its transcript can be verified or deduplicated."""
+"""The repaired conversations as a table of turns, and as one row each with a digest of the transcript."""
 
 from __future__ import annotations
 
@@ -13,12 +13,26 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from basketwatch.llm.conversations import FIGURES
+from basketwatch.operators.skew import rank_within
 
 EMPTY_SHA256 = hashlib.sha256().hexdigest()
 
 _REPORTS_PER_BATCH = 1000
 
 
+def repaired_turns(parts: DataFrame) -> DataFrame:
+    """The ``parts`` that :func:`conversations.repair` gives as ``conv_id``, ``turn``, ``role`` and ``text`` again.
+
+    Turns are numbered from 0 without gaps; those of a split conversation by a range sort, so that it never meets in one
+    task. A null ``conv_id`` is one conversation, and a conversation that keeps no turn has no row.
+    """
+    numbered = F.posexplode("messages").alias("turn", "message")
+    messages = parts.select(F.struct("conv_id").alias("key"), "part", "is_split", numbered)
+    split = rank_within(messages.where("is_split"), ["key"], ["part", "turn"]).withColumn("turn", F.col("rank") - 1)
+    turns = messages.where("NOT is_split").union(split.select(*messages.columns))
+    return turns.select("key.conv_id", "turn", "message.*")
+
+
 def repair_report(parts: DataFrame) -> DataFrame:
     """Sum up the ``parts`` that :func:`conversations.repair` gives: each ``conv_id``, its figures and its ``audit``.
 

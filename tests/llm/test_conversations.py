@@ -1,6 +1,7 @@
 """Repairing conversations. All chat turns are made up for the tests."""
 
 import random
+from collections import defaultdict
 from itertools import product
 
 import pytest
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from basketwatch.llm import edit_search, queries
 from basketwatch.llm.conversations import repair
 from basketwatch.llm.edit_search import Costs, audit, cheapest_ways, layers_of
-from basketwatch.llm.transcripts import repair_report
+from basketwatch.llm.transcripts import repair_report, repaired_turns
 from tests.comparing import assert_rows
 from tests.llm import brute_force, corpora
 
@@ -70,6 +71,20 @@ def test_splitting_a_conversation_changes_nothing(spark, costs, part_turns):
     assert_rows(report, brute_force.conversation_repairs(turns, costs))
 
 
+@pytest.mark.parametrize(("costs", "part_turns"), [(Costs(), 500), (CHEAP_INSERTS, 8)])
+def test_the_repaired_turns_are_numbered_without_gaps_and_spell_the_transcript(spark, costs, part_turns):
+    lengths = {None: 40, -1: 60, **{conv_id: 1 + conv_id % 12 for conv_id in range(24)}}
+    turns = [turn for conv_id, length in lengths.items() for turn in disorderly(conv_id, length)]
+    turns += [(100, None, "user", " ")] * 20
+    repaired, lines = repaired_turns(repair(frame(spark, turns), costs, part_turns)), defaultdict(list)
+    for conv_id, turn, role, text in sorted(repaired.collect(), key=lambda row: row.turn):
+        assert turn == len(lines[conv_id])
+        lines[conv_id].append(f"{role}:{text}")
+    digests = {conv_id: digest for conv_id, *_, digest in brute_force.conversation_repairs(turns, costs)}
+    assert 100 not in lines and lines.keys() <= digests.keys()
+    assert {conv_id: brute_force.sha256("\n".join(lines[conv_id])) for conv_id in digests} == digests
+
+
 def test_a_huge_conversation_is_searched_in_bounded_parts(spark):
     role = F.when((F.col("id") % 2 == 0) | (F.col("id") % 100 == 1), "user").otherwise("assistant")
     text = F.format_string("Turn %d.", "id")

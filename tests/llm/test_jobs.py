@@ -109,8 +109,9 @@ def test_a_scan_needs_no_shuffle_and_a_filter_no_second_pass(spark, sample, caps
         (queries.benchmark_contamination, queries_sql.CONTAMINATION),
         (queries.nearest_vectors, queries_sql.NEAREST_VECTORS),
         (queries.spelling_variants, queries_sql.SPELLING_VARIANTS),
+        (queries.conversation_repairs, queries_sql.CONVERSATION_REPAIRS),
     ],
-    ids=["near_duplicates", "benchmark_contamination", "nearest_vectors", "spelling_variants"],
+    ids=["near_duplicates", "benchmark_contamination", "nearest_vectors", "spelling_variants", "conversation_repairs"],
 )
 def test_job_matches_its_statement(spark, data_root, job, statement):
     folder = data_root / "sf0.001"
