@@ -1,10 +1,14 @@
 """Jobs that load folders of CSV files, such as the archives of an earlier system.
 
-Unreadable files and damaged rows never stop a job. They are stored with the reason and counted in its summary.
+Unreadable files and damaged rows never stop a job. They are stored with the reason and counted in its summary, both
+of which describe the latest load. Every job can be given the ``names`` of the files that count and told to ``unpack``
+compressed ones. A damaged compressed file does stop it, before anything is stored.
 """
 
 from __future__ import annotations
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,12 +19,26 @@ from basketwatch.operators.ledger import LEDGER_KEY
 from basketwatch.operators.skew import top_per_group
 from basketwatch.session import materialize_columnar, run_together
 from basketwatch.sources import csv_folders
+from basketwatch.sources.csv_columns import by_layout
+from basketwatch.sources.lines import FileChoice
 from basketwatch.sources.warehouse import Warehouse
 
+_READERS = {
+    "cleaned": csv_folders.read_cleaned_holdings,
+    "snapshot": csv_folders.read_snapshot_archive,
+    "ledger": csv_folders.read_ledger_files,
+}
+
+
+def merge_cleaned_files(
+    spark: SparkSession, folder: str, output: str | None = None, names: str = "*", unpack: bool = False
+) -> DataFrame:
+    """Unite the funds' cleaned CSV files, whose columns differ, into the master table, replacing the earlier one.
 
-def merge_cleaned_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Unite the funds' cleaned CSV files, whose columns differ, into the master table, replacing the earlier one."""
-    warehouse, found = Warehouse(spark, output), csv_folders.read_cleaned_holdings(spark, folder)
+    ``names`` such as ``*_cleaned.csv`` keep backups and earlier merges in the same folder from doubling rows.
+    """
+    found = csv_folders.read_cleaned_holdings(spark, folder, FileChoice(names, unpack))
+    warehouse = Warehouse(spark, output)
     master = warehouse.table("master_holdings", schemas.MASTER_HOLDINGS)
     _, skipped = run_together(
         spark, lambda: master.overwrite(found.rows), lambda: _set_aside(warehouse, "cleaned", found)
@@ -29,9 +47,26 @@ def merge_cleaned_files(spark: SparkSession, folder: str, output: str | None = N
     return master.read()
 
 
-def load_snapshot_archive(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Load CSV snapshots that are dated only by their names, and count what each date holds per fund."""
-    warehouse, found = Warehouse(spark, output), csv_folders.read_snapshot_archive(spark, folder)
+def load_snapshot_archive(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    names: str = "*",
+    unpack: bool = False,
+    since: date | None = None,
+    until: date | None = None,
+    newest: int | None = None,
+    only_new: bool = False,
+) -> DataFrame:
+    """Load CSV snapshots that are dated only by their names, and count what each date holds per fund.
+
+    The dates are the ``newest`` few from ``since`` to ``until``, by default all, and each replaces the stored one. With
+    ``only_new``, stored dates stay and their files are not opened, so a growing archive costs only what it gained.
+    """
+    warehouse = Warehouse(spark, output)
+    known = set(warehouse.snapshots.dates_between(date.min, date.max)) if only_new else ()
+    dates = csv_folders.DateChoice(since, until, newest, known)
+    found = csv_folders.read_snapshot_archive(spark, folder, FileChoice(names, unpack), dates)
     named = found.rows.fillna("", ["etf_ticker", "holding_ticker"])
     rows = named.withColumn("reported_value", F.coalesce("reported_value", "market_value"))
     _, skipped = run_together(
@@ -51,26 +86,53 @@ def load_snapshot_archive(spark: SparkSession, folder: str, output: str | None =
     )
 
 
-def load_ledger_files(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
+def load_ledger_files(
+    spark: SparkSession, folder: str, output: str | None = None, names: str = "*", unpack: bool = False
+) -> DataFrame:
     """Upsert ledger CSV files with old or new column headers into the typed ledger.
 
-    Rows without a date are set aside. Where files overlap, the greatest path wins.
+    Rows without a date are set aside. Where files overlap, the greatest path wins, and the rows that disagree with
+    it are kept as ``overruled_ledger_rows``.
     """
-    warehouse, found = Warehouse(spark, output), csv_folders.read_ledger_files(spark, folder)
+    warehouse, found = Warehouse(spark, output), csv_folders.read_ledger_files(spark, folder, FileChoice(names, unpack))
     rows = materialize_columnar(found.rows.fillna("", "holding_ticker"))
     is_dated = F.isnotnull("record_date")
     preference = [F.desc(name) for name in rows.columns if name not in LEDGER_KEY]
     newest = top_per_group(rows.where(is_dated), LEDGER_KEY, preference, 1)
-    _, rejected, skipped = run_together(
+    # Inside a struct, a null figure equals itself.
+    figures = F.struct(*rows.drop("path").columns).alias("figures")
+    disagreeing = rows.where(is_dated).select("path", figures).join(newest.select(figures), "figures", "anti")
+    _, rejected, overruled, skipped = run_together(
         spark,
         lambda: warehouse.ledger.upsert(newest, LEDGER_KEY, replaced=rows.where(is_dated)),
         lambda: warehouse.save("rejected_ledger_rows", rows.where(~is_dated)).count(),
+        lambda: warehouse.save("overruled_ledger_rows", disagreeing.select("path", "figures.*")).count(),
         lambda: _set_aside(warehouse, "ledger", found),
     )
-    warehouse.summarize("load_ledger_files", rejected_rows=rejected, **skipped)
+    warehouse.summarize("load_ledger_files", rejected_rows=rejected, overruled_rows=overruled, **skipped)
     return warehouse.ledger.read()
 
 
+def audit_archive_columns(
+    spark: SparkSession,
+    folder: str,
+    output: str | None = None,
+    names: str = "*",
+    unpack: bool = False,
+    kind: str = "cleaned",
+) -> DataFrame:
+    """Show which cells a load of CSV files would lose, by header line and column, without loading anything.
+
+    A load reads ``1,200`` or ``n/a`` in a column of numbers as null and passes over a header that it does not know,
+    although the row is sound. ``kind`` names the load: ``cleaned``, ``snapshot`` or ``ledger``.
+    """
+    if kind not in _READERS:
+        raise ValueError(f"kind must be one of {', '.join(_READERS)}.")
+    columns = by_layout(_READERS[kind](spark, folder, FileChoice(names, unpack)).columns)
+    order = [F.desc("lost_cells"), "layout", "place", "column_name"]
+    return Warehouse(spark, output).report(f"{kind}_archive_columns", columns, order)
+
+
 def _set_aside(warehouse: Warehouse, kind: str, found: csv_folders.CsvFolder) -> dict[str, int]:
     files, rows = run_together(
         warehouse.spark,

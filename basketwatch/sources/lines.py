@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from basketwatch.functions.text import base_name
 from basketwatch.session import materialize_columnar
 from basketwatch.sources.scans import FileScan, real_path, scan_files
 
@@ -18,12 +21,36 @@ _ANY_BYTES = "ISO-8859-1"
 
 
 def is_compressed(path: Column | str) -> Column:
-    """Whether a file is named as a compressed one. Such a file gives no lines."""
+    """Whether a file is named as a compressed one."""
     return F.substring_index(path, ".", -1).isin(*_COMPRESSED, *map(str.upper, _COMPRESSED))
 
 
+class FileChoice(NamedTuple):
+    """Which files are read. Their names decide, so the others are never opened.
+
+    A file counts if its own name matches ``names``, in which ``*`` is any text and ``?`` any character. A compressed
+    one gives lines only with ``unpack``. Spark cannot skip a damaged one without hiding that rows are lost, so the
+    read then fails and names it. A bzip2 file is read in splits; any other compressed file streams through one task.
+    """
+
+    names: str = "*"
+    unpack: bool = False
+
+    def counts(self, path: Column | str) -> Column:
+        if self.names == "*":
+            return F.lit(True)
+        pattern = "".join({"*": ".*", "?": "."}.get(character, re.escape(character)) for character in self.names)
+        return base_name(path).rlike(rf"(?s)\A{pattern}\z")
+
+    def opens(self, uri: Column) -> Column:
+        return self.counts(real_path(uri)) & (F.lit(self.unpack) | ~is_compressed(uri))
+
+
 def read_lines(
-    spark: SparkSession, roots: Sequence[str], describe: Callable[[DataFrame], DataFrame] = lambda lines: lines
+    spark: SparkSession,
+    roots: Sequence[str],
+    describe: Callable[[DataFrame], DataFrame] = lambda lines: lines,
+    choice: FileChoice = FileChoice(),
 ) -> FileScan:
     """Each ``line`` with its ``path``, its ``line_no`` from 1, its ``ending`` and the offset of its input ``split``.
 
@@ -36,12 +63,12 @@ def read_lines(
     """
     scan = scan_files(spark, roots, "text", lineSep="\n")
     uri, split = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
-    located = scan.rows.where(~is_compressed(uri)).select(uri, split.alias("split"), "value")
+    located = scan.rows.where(choice.opens(uri)).select(uri, split.alias("split"), "value")
     places = {"place": F.monotonically_increasing_id(), "is_filled": F.col("line") != ""}
     lines = materialize_columnar(describe(_cut_at_returns(located)).withColumns(places))
     numbered = lines.join(materialize_columnar(_splits(lines)), ["file_path", "split"])
     numbered = numbered.withColumn("line_no", F.col("place") + F.col("shift"))
-    return FileScan(numbered.drop("file_path", "shift", *places), scan.files)
+    return FileScan(numbered.drop("file_path", "shift", *places), scan.files.where(choice.counts("path")))
 
 
 def _cut_at_returns(rows: DataFrame) -> DataFrame:

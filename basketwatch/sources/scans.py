@@ -24,8 +24,10 @@ _HIDDEN_NAME = re.compile(r"/(?:\.[^/]*|_[^/=]*)\Z")
 # What Hadoop's writers leave beside their data.
 _BOOKKEEPING = re.compile(r"/(?:_SUCCESS|\.[^/]*\.crc)\Z|/_temporary(?:/|\Z)")
 
-# The mount tables of hidden files are named like this. In them, a file's name is its real path in hexadecimal.
+# The mount tables of hidden files are named like this. In them, a file's name is its real path in hexadecimal,
+# followed by its own ending, by which Hadoop knows how to unpack it.
 _MOUNT_TABLE = "hidden-files-"
+_ENDING = re.compile(r"(?:\.[A-Za-z0-9]+)?\Z")
 
 
 class FileScan(NamedTuple):
@@ -55,7 +57,7 @@ def scan_files(spark: SparkSession, roots: Sequence[str], source: str, **options
 def real_path(uri: Column | str) -> Column:
     """The path, as it is spelt in its own file system, of a file that a scan knows by its escaped ``uri``."""
     spelt = F.url_decode(F.replace(F.regexp_replace(uri, "^([^:/]+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
-    mounted = F.unhex(F.substring_index(uri, "/", -1)).cast("string")
+    mounted = F.unhex(F.substring_index(F.substring_index(uri, "/", -1), ".", 1)).cast("string")
     return F.when(F.startswith(uri, F.lit(f"viewfs://{_MOUNT_TABLE}")), mounted).otherwise(spelt)
 
 
@@ -64,8 +66,9 @@ def _load(spark: SparkSession, entries: Sequence[Folder], source: str, options:
     for entry in entries:
         path, uri = entry.qualified()
         if _HIDDEN_NAME.search(path) and entry.is_file():
-            mounts[f"fs.viewfs.mounttable.{table}.link./{path.encode().hex()}"] = uri
-            path = f"viewfs://{table}/{path.encode().hex()}"
+            name = path.encode().hex() + _ENDING.search(path)[0]
+            mounts[f"fs.viewfs.mounttable.{table}.link./{name}"] = uri
+            path = f"viewfs://{table}/{name}"
         paths.append(literal_glob(path))
     return spark.read.load(paths, source, recursiveFileLookup=True, **options, **mounts)
 
