@@ -128,7 +128,7 @@ def audit_archive_columns(
     """
     if kind not in _READERS:
         raise ValueError(f"kind must be one of {', '.join(_READERS)}.")
-    columns = by_layout(_READERS[kind](spark, folder, FileChoice(names, unpack)).columns)
+    columns = by_layout(_READERS[kind](spark, folder, FileChoice(names, unpack)).audit())
     order = [F.desc("lost_cells"), "layout", "place", "column_name"]
     return Warehouse(spark, output).report(f"{kind}_archive_columns", columns, order)
 

@@ -46,7 +46,7 @@ def test_the_cells_that_are_not_lost_are_the_values_that_a_load_gives(spark, tmp
         files[f"master_holdings_2026050{day}.csv"] = "\n".join(map(",".join, lines))
     files["master_holdings_2026-05-01.csv"] = ""
     found = csv_folders.read_snapshot_archive(spark, write_files(tmp_path, files))
-    kept = found.columns.groupBy("column_name").agg(F.sum(F.col("filled_cells") - F.col("lost_cells")))
+    kept = found.audit().groupBy("column_name").agg(F.sum(F.col("filled_cells") - F.col("lost_cells")))
     kept, loaded = dict(tuples(kept)), found.rows.select(*map(F.count, names)).first()
     assert all(loaded) and [kept[name] for name in names] == list(loaded)
     assert "run_date" not in kept
