@@ -7,9 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketwatch.plans import ingest
+from basketwatch.sources import folders
 from basketwatch.sources.filesystem import Folder
 from basketwatch.sources.folders import read_download_folder
-from tests.support import make_unreadable, may, plan_of, tuples, write_files
+from tests.support import make_unreadable, may, plan_of, settings, tuples, write_files
 
 FILES = {
     "2026-05-07/AAA.csv": "plain",
@@ -82,3 +83,20 @@ def test_many_empty_files_keep_their_own_times(spark, tmp_path, mounted):
 
 def test_an_empty_folder_has_no_files(spark, tmp_path):
     assert read_download_folder(spark, str(tmp_path)).isEmpty()
+
+
+def test_small_files_share_tasks_without_changing_the_session(spark, tmp_path):
+    cores = spark.sparkContext.defaultParallelism
+    folder = write_files(tmp_path, {f"F{number}.csv": "filled" for number in range(40 * cores)})
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "4m"}):
+        before = spark.conf.getAll
+        files = read_download_folder(spark, folder)
+        assert files.sparkSession is spark and spark.conf.getAll == before
+        assert files.rdd.getNumPartitions() <= 6 * cores and files.count() == 40 * cores
+
+
+def test_a_mount_in_the_sessions_own_settings_is_used(spark, tmp_path):
+    write_files(tmp_path, {"AAA.csv": "plain"})
+    with settings(spark, {"fs.viewfs.mounttable.own-settings.link./data": tmp_path.as_uri()}):
+        reader = folders._for_small_files(spark).read.format("binaryFile")
+        assert tuples(reader.load("viewfs://own-settings/data"), "content") == [(b"plain",)]
