@@ -84,28 +84,41 @@ def suggest_positions(members: DataFrame, groups: DataFrame, count: int = 10) ->
 
     The method ``peers`` orders tickers by the votes of the fund's group, in which each fund spreads one vote over
     its holdings, then by their holders in the whole market, then by name. The baseline ``popularity`` leaves out the
-    votes. All funds of a group share one order, so even if a fund holds all the favourites, its best new ones are
-    among the first ``size + count`` of its group or of the market. Nothing else has to be paired with it.
+    votes. All funds of a group share one order, so a fund's best new tickers are among the first ``count`` that it
+    lacks of its group's or of the market's. Nothing else has to be paired with it.
     """
     funds = materialize_columnar(groups.join(_sizes(members), "etf_ticker"))
     holders = members.groupBy("holding_ticker").agg(F.count("*").alias("holders"))
-    votes = lookup(members, funds, ["etf_ticker"]).groupBy("group", "holding_ticker")
-    votes = lookup(votes.agg(F.sum(_units(F.col("size"))).alias("votes")), holders, ["holding_ticker"])
+    held = lookup(members, funds, ["etf_ticker"]).withColumn("market", F.lit(0))
+    votes = held.groupBy("group", "holding_ticker").agg(F.sum(_units(F.col("size"))).alias("votes"))
     order = [or_zero("votes").desc(), F.desc("holders"), "holding_ticker"]
-    places = funds.withColumn("rank", F.explode(F.sequence(F.lit(1), F.col("size") + count)))
-    from_peers = lookup(places, rank_within(votes, ["group"], order), ["group", "rank"])
-    from_market = lookup(places, rank_within(holders.withColumn("market", F.lit(0)), ["market"], order[1:]), ["rank"])
+    from_peers = _first_lacking(held, lookup(votes, holders, ["holding_ticker"]), "group", order, count)
+    from_market = _first_lacking(held, holders.withColumn("market", F.lit(0)), "market", order[1:], count)
     candidates = (
         from_market.withColumn("method", F.explode(F.lit(["peers", "popularity"])))
         .unionByName(from_peers.withColumn("method", F.lit("peers")), allowMissingColumns=True)
+        .repartition("etf_ticker")
         .groupBy("method", *POSITION, "holders")
         .agg(F.max("votes").alias("votes"))
-        .join(members, POSITION, "left_anti")
     )
     best = top_per_group(candidates, ["method", "etf_ticker"], order, count)
     return best.select("method", "etf_ticker", "rank", "holding_ticker")
 
 
+def _first_lacking(held: DataFrame, tickers: DataFrame, scope: str, order: list[Column | str], count: int) -> DataFrame:
+    """For each fund, the first ``count`` of the ``tickers`` of its ``scope`` that it has not ``held``.
+
+    Even if it holds all the favourites, these are among the first ``size + count``. The places that it takes there are
+    struck out, so a fund gives ``count`` rows at most however large it is.
+    """
+    ranked, reach = rank_within(tickers, [scope], order), F.col("size") + count
+    places = lookup(held, ranked.select(scope, "holding_ticker", "rank"), [scope, "holding_ticker"])
+    taken = F.collect_list(F.when(F.col("rank") <= reach, F.col("rank"))).alias("taken")
+    funds = places.repartition("etf_ticker").groupBy("etf_ticker", scope, "size").agg(taken)
+    free = F.slice(F.array_except(F.sequence(F.lit(1), reach), "taken"), 1, max(count, 0))
+    return lookup(funds.select("etf_ticker", scope, F.explode(free).alias("rank")), ranked, [scope, "rank"])
+
+
 def _sizes(members: DataFrame) -> DataFrame:
     return members.groupBy("etf_ticker").agg(F.count("*").alias("size"))
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from basketwatch.operators import cleaning, skew
+from basketwatch.operators import cleaning, peers, skew
 from basketwatch.plans import exposure, ingest, links, networks, trading
 from basketwatch.plans.inputs import LatestRun
 from basketwatch.session import scratch_folder, shared_folder
@@ -133,3 +133,30 @@ def test_the_newest_date_of_a_table_by_date_is_found_without_opening_older_files
     # Damaged on purpose: reading this file would fail the test.
     Path(output, "fund_holdings.parquet/run_date=2026-05-04/part-x.parquet").write_text("not Parquet")
     assert LatestRun(spark, output).date == may(5)
+
+
+def rows_generated(frame):
+    """Run ``frame`` and count the rows that the largest generator of its plan gives."""
+
+    def counts(node):
+        if node.nodeName() == "Generate":
+            yield node.metrics().apply("numOutputRows").value()
+        for at in range(node.children().size()):
+            yield from counts(node.children().apply(at))
+
+    frame.collect()
+    return max(counts(frame._jdf.queryExecution().executedPlan()))
+
+
+def test_a_funds_candidates_do_not_grow_with_its_size(spark):
+    held = [("BIG", f"T{number:03}") for number in range(300)] + [("PEER", "T000"), ("PEER", "NEW"), ("LONE", "OWN")]
+    members = spark.createDataFrame(held, "etf_ticker string, holding_ticker string")
+    groups = spark.createDataFrame([("BIG", "a"), ("PEER", "a"), ("LONE", "b")], "etf_ticker string, group string")
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        suggested = peers.suggest_positions(members, groups, 2)
+        assert rows_generated(suggested) <= 2 * 2 * 3
+        assert tuples(suggested.where("method = 'peers'").drop("method")) == [
+            *(("BIG", 1, "NEW"), ("BIG", 2, "OWN")),
+            *(("LONE", 1, "T000"), ("LONE", 2, "NEW")),
+            *(("PEER", 1, "T001"), ("PEER", 2, "T002")),
+        ]
