cleaning_rule_trial: search headers for all trials in one pass

Symptom: Every trial that changes the header search opened all files again, and then scanned them once more for those whose header had moved.
Evidence: On the 10x tables raw_files was scanned 9 times and the parsed files 14 times, and every workbook was unpacked at least three times.
Fix: A file is opened once, searched under all rules and parsed once per distinct header row; its header rows stay with it, so the trials need no joins to find them and meet the old outcomes in one join.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1177 -> 810 s, shuffle 0.50 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.58 GB, longest task 23 -> 27 s, peak JVM execution memory of a task 107 -> 69 MB; at 6 GB of input CPU 4804 -> 3109 s, shuffle 2.98 -> 2.30 GB, spill 0.00 -> 0.00 GB, read 28.86 -> 15.46 GB, longest task 43 -> 48 s, peak JVM execution memory of a task 211 -> 143 MB; with hot keys, at 1 GB of input CPU 1204 -> 819 s, shuffle 0.50 -> 0.39 GB, spill 0.00 -> 0.00 GB, read 4.82 -> 2.58 GB, longest task 24 -> 29 s, peak JVM execution memory of a task 107 -> 69 MB.

@@ -20,23 +20,33 @@ from basketwatch.functions.text import LINE_BREAK, WORD_END, WORD_START, constan
 from basketwatch.functions.workbooks import first_sheet
 from basketwatch.rules import CleaningRules
 
-_PARSED_COLUMNS = ("path", "run_date", "etf_ticker", "header_row", "score", "header", "table", "read_error", "lines")
+_PARSED_COLUMNS = (
+    "path", "run_date", "etf_ticker", "header_row", "header_rows", "score", "header", "table", "read_error", "lines",
+)
 
 
-def parse_files(files: DataFrame, cleaning: CleaningRules = CleaningRules()) -> DataFrame:
+def parse_files(
+    files: DataFrame, cleaning: CleaningRules = CleaningRules(), alternatives: Sequence[CleaningRules] = ()
+) -> DataFrame:
     """One row per inventory file, with:
 
     - ``header_row`` and ``score``: the line that looks most like a header, and how much;
     - ``header``: its cells, or null;
     - ``table``: the header's cells followed by each record's, or null;
     - ``read_error``: why they are null;
-    - ``file_date``: the date that the file says it describes, if any.
+    - ``file_date``: the date that the file says it describes, if any;
+    - ``header_rows``: the header row under ``cleaning``, and then under each of the ``alternatives``.
+
+    A file is opened once, however many rules search it. It gets a further row for each other header row that the
+    alternatives find, parsed from there on. The ``score`` is always that under ``cleaning``.
     """
-    parsed = parse_text_files(files, cleaning).unionByName(parse_workbooks(files, cleaning))
+    parsed = parse_text_files(files, cleaning, alternatives).unionByName(parse_workbooks(files, cleaning, alternatives))
     return parsed.withColumn("file_date", _announced_date(F.col("lines"))).drop("lines")
 
 
-def parse_text_files(files: DataFrame, cleaning: CleaningRules = CleaningRules()) -> DataFrame:
+def parse_text_files(
+    files: DataFrame, cleaning: CleaningRules = CleaningRules(), alternatives: Sequence[CleaningRules] = ()
+) -> DataFrame:
     """The delimited text files among ``files``, parsed, with their lower-cased ``lines`` in place of a date."""
     text, body, header_row, delimiter = map(F.col, ("text", "body", "header_row", "delimiter"))
     header_line, is_readable = F.get("lines", header_row), F.isnull("read_error")
@@ -54,7 +64,7 @@ def parse_text_files(files: DataFrame, cleaning: CleaningRules = CleaningRules()
         .withColumn("lines", split_lines(F.lower(text)))
     )
     return (
-        _with_header_row(decoded, _top("lines", cleaning.header_depth, beyond=1), cleaning.header_keywords)
+        _at_header_rows(decoded, lambda depth: _top("lines", depth, beyond=1), [cleaning, *alternatives])
         .withColumn("delimiter", delimited.sniff_delimiter(header_line))
         .withColumn("body", F.element_at(F.split(text, LINE_BREAK, header_row + 1), -1))
         .withColumn("header_record", delimited.first_record(body, delimiter))
@@ -65,7 +75,9 @@ def parse_text_files(files: DataFrame, cleaning: CleaningRules = CleaningRules()
     )
 
 
-def parse_workbooks(files: DataFrame, cleaning: CleaningRules = CleaningRules()) -> DataFrame:
+def parse_workbooks(
+    files: DataFrame, cleaning: CleaningRules = CleaningRules(), alternatives: Sequence[CleaningRules] = ()
+) -> DataFrame:
     """Like :func:`parse_text_files` for the workbooks. The old binary ``.xls`` format is not read."""
     is_xlsx, header_row = F.col("ext") == "xlsx", F.col("header_row")
 
@@ -85,7 +97,7 @@ def parse_workbooks(files: DataFrame, cleaning: CleaningRules = CleaningRules())
     }
     workbooks = files.where(F.col("ext").isin(*rules.WORKBOOK_EXTENSIONS))
     opened = workbooks.withColumn("grid", first_sheet(F.when(is_xlsx, F.col("content"))))
-    located = _with_header_row(opened, lines(cleaning.header_depth, lambda row: row), cleaning.header_keywords)
+    located = _at_header_rows(opened, lambda depth: lines(depth, lambda row: row), [cleaning, *alternatives])
     return located.withColumns(results).select(*_PARSED_COLUMNS)
 
 
@@ -104,6 +116,19 @@ def _top(lines: str, depth: int, beyond: int = 0) -> Column:
     return F.col(lines) if depth == rules.ANY_DEPTH else F.slice(lines, 1, depth + beyond)
 
 
+def _at_header_rows(files: DataFrame, lines: Callable[[int], Column], rule_sets: Sequence[CleaningRules]) -> DataFrame:
+    """Each file once for every distinct ``header_row`` that the rule sets find in its ``lines`` down to their depth."""
+    searches = [(tuple(each.header_keywords), each.header_depth) for each in rule_sets]
+    columns = {search: f"header_row_{number}" for number, search in enumerate(searches)}
+    # The first search comes last, so that its score stays.
+    for (keywords, depth), name in reversed(columns.items()):
+        files = _with_header_row(files, lines(depth), keywords).withColumn(name, F.col("header_row"))
+    files = files.withColumn("header_rows", F.array(*(columns[search] for search in searches)))
+    if len(columns) == 1:
+        return files
+    return files.withColumn("header_row", F.explode_outer(F.array_distinct("header_rows")))
+
+
 def _with_header_row(files: DataFrame, lines: Column, keywords: Sequence[str]) -> DataFrame:
     """Score each lower-cased line by its distinct header keywords; the earliest best line is the header."""
     words = sorted({keyword.lower() for keyword in keywords})
